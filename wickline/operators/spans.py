@@ -1,0 +1,46 @@
+"""Narrowing a stored candle table to the part that a batch can touch, before any shuffle."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wickline.functions.calendar import add_days
+from wickline.operators.joins import lookup
+from wickline.scratch import materialize
+
+
+def time_spans(batch: DataFrame) -> DataFrame:
+    """(symbol, span_start, span_end): the first and last `ts` of each symbol in a batch."""
+    return batch.groupBy("symbol").agg(F.min("ts").alias("span_start"), F.max("ts").alias("span_end"))
+
+
+@dataclass(frozen=True)
+class Spans:
+    """A stretch of time for each of some symbols, and the bounds of all stretches in epoch microseconds."""
+
+    per_symbol: DataFrame
+    earliest: int
+    latest: int
+
+    @classmethod
+    def measure(cls, per_symbol: DataFrame) -> "Spans":
+        """`per_symbol` has the columns of `time_spans`. It is read often, so cache or materialize it."""
+        earliest, latest = per_symbol.agg(F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_end"))).first()
+        return cls(per_symbol, earliest or 0, latest or 0)
+
+    def select(self, rows: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
+        """The rows within their symbol's stretch, widened by some days.
+
+        The overall bounds are constants, so they reach the Parquet scan and skip older data unread.
+        """
+        ts = F.col("ts")
+        earliest, latest = F.timestamp_micros(F.lit(self.earliest)), F.timestamp_micros(F.lit(self.latest))
+        bounded = rows.where(ts.between(add_days(earliest, -days_before), add_days(latest, days_after)))
+        inside = ts.between(add_days("span_start", -days_before), add_days("span_end", days_after))
+        return lookup(bounded, self.per_symbol, "symbol").where(inside).select(*rows.columns)
+
+
+def touched_by(batch: DataFrame, candles: DataFrame) -> DataFrame:
+    """The candles that lie between the first and the last row of their symbol in `batch`."""
+    return Spans.measure(materialize(time_spans(batch))).select(candles)
