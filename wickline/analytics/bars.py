@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.analytics.daily import by_day, market_calendar
 from wickline.functions.calendar import utc_date
 from wickline.functions.values import first_known, last_known, positive
+from wickline.scratch import checkpoint
 
 
 def bar_values(order: str) -> list[Column]:
@@ -35,7 +36,7 @@ def filled_closes(candles: DataFrame) -> DataFrame:
     """A close for every market day between a symbol's first and last, carrying the latest one over gaps."""
     dated = candles.select("symbol", "ts", utc_date("ts").alias("day"), positive("close").alias("close"))
     days = dated.groupBy("symbol", "day").agg(last_known("close", "ts").alias("close"))
-    calendar = F.broadcast(market_calendar(days).checkpoint())
+    calendar = F.broadcast(checkpoint(market_calendar(days)))
 
     closes = days.where(F.col("close").isNotNull()).join(calendar, "day")
     in_force = closes.select(

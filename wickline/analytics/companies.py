@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.graph import connected_components, follow_pointers
 from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 
 def market_cap_rollup(profiles: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
     both = F.create_map(F.lit("phone"), _comparable("phone"), F.lit("site"), _comparable("web_url"))
     contacts = profiles.select("symbol", F.explode(both).alias(*contact)).where(F.col("value") != "")
     holders = contacts.groupBy(*contact).agg(F.min("symbol").alias("anchor"), F.count("*").alias("holders"))
-    anchored = lookup(contacts, materialize(holders.where("holders > 1")), contact)
-    anchors = materialize(anchored.groupBy("symbol").agg(F.min("anchor").alias("node"), F.max("anchor").alias("other")))
+    anchored = lookup(contacts, checkpoint(holders.where("holders > 1")), contact)
+    anchors = checkpoint(anchored.groupBy("symbol").agg(F.min("anchor").alias("node"), F.max("anchor").alias("other")))
 
     components = connected_components(anchors.where(F.col("node") != F.col("other")))
     members = lookup(anchors, components, "node", "left").select("symbol", F.coalesce("component", "node").alias("component"))

@@ -10,7 +10,7 @@ from wickline.functions.values import as_double
 from wickline.operators.smoothing import exponential_averages, linear_recurrence
 from wickline.operators.windows import highest, lowest, running
 from wickline.schemas import CANDLE_KEY
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 TRADING_DAYS = 252
 
@@ -92,7 +92,7 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
         F.max(trough).alias("trough")
     )
     ended = running(
-        materialize(episodes), after={"next_peak": lowest(F.col("peak_ts"))}, include_current=False, order="peak_ts"
+        checkpoint(episodes), after={"next_peak": lowest(F.col("peak_ts"))}, include_current=False, order=["peak_ts"]
     )
     deepest = ended.groupBy("symbol").agg(F.max(F.struct("trough", "peak_ts", "peak_close", "next_peak")).alias("worst"))
     return deepest.select(

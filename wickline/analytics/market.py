@@ -18,7 +18,7 @@ from wickline.functions.calendar import utc_date
 from wickline.functions.values import as_double
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import exact_medians, with_place
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint, materialize
 
 # A larger daily move is taken for a split or a bad price.
 LARGEST_INDEX_MOVE = 0.375
@@ -99,7 +99,7 @@ def near_high_deciles(candles: DataFrame) -> DataFrame:
         (as_double("close") / as_double("top_close")).alias("nearness"),
         (of_next_month("close").cast("double") / as_double("close") - 1).alias("next_return"),
     )
-    placed = with_place(materialize(cases), ["month"], ["nearness", "symbol"])
+    placed = with_place(checkpoint(cases), ["month"], ["nearness", "symbol"])
     decile = F.expr("CAST(10 * (place - 1) DIV group_size + 1 AS INT)")
     return placed.groupBy("month", decile.alias("decile")).agg(
         F.count("*").alias("symbols"),
@@ -131,7 +131,7 @@ def ipo_cohorts(
         return F.struct(F.lit(weeks).alias("weeks"), (as_double(f"week_{weeks}") / as_double("week_0") - 1).alias("gain"))
 
     cohort = ["ipo_year", "weeks"]
-    gains = materialize(prices.select("ipo_year", F.inline(F.array(*map(outcome, horizons)))).dropna())
+    gains = checkpoint(prices.select("ipo_year", F.inline(F.array(*map(outcome, horizons)))).dropna())
     counts = gains.groupBy(*cohort).agg(F.count("*").alias("companies"), F.count_if(F.col("gain") > 0).alias("gainers"))
     return counts.join(exact_medians(gains, cohort, "gain"), cohort).select(
         *counts.columns, F.col("median").alias("median_return")

@@ -16,7 +16,7 @@ from wickline.operators.ranking import with_place
 from wickline.operators.sliding_median import trailing_median
 from wickline.operators.windows import Fold, highest, lowest, running, tally, total, trailing
 from wickline.schemas import CANDLE_KEY
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 
 def _range_folds(suffix: str) -> dict[str, Fold]:
@@ -33,13 +33,12 @@ def _range_columns(suffix: str) -> list[Column | str]:
     return [f"high_{suffix}", f"low_{suffix}", mean_volume.alias(f"volume_{suffix}_avg")]
 
 
-def with_52wk_statistics(candles: DataFrame, *, counted: Column | None = None, **more: Fold) -> DataFrame:
+def with_52wk_statistics(candles: DataFrame, **more: Fold) -> DataFrame:
     """Add `high_52wk`, `low_52wk`, `volume_52wk_avg`, `timestamp_52wk_count` and any `more` folds.
 
-    Nulls are skipped. The count takes in every row of the window, or those that are `counted`.
+    Nulls are skipped, but the count takes in every candle of the window.
     """
-    count = tally(F.lit(True) if counted is None else counted)
-    folded = trailing(candles, {YEAR_DAYS: {**_range_folds("52wk"), "timestamp_52wk_count": count, **more}})
+    folded = trailing(candles, {YEAR_DAYS: {**_range_folds("52wk"), "timestamp_52wk_count": tally(F.lit(True)), **more}})
     return folded.select(*candles.columns, *_range_columns("52wk"), "timestamp_52wk_count", *more)
 
 
@@ -77,12 +76,12 @@ def summarize_window(window_candles: DataFrame) -> DataFrame:
 
 def screener(candles: DataFrame, stocks: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each stock's latest positive close against its 52-week range, ranked within its industry."""
-    latest = statistics_at(candles, materialize(newest_candles(candles.where(F.col("close") > 0))))
+    latest = statistics_at(candles, checkpoint(newest_candles(candles.where(F.col("close") > 0))))
     companies = stocks.select("symbol", "description").join(
         profiles.select("symbol", "name", "industry", "market_capitalization"), "symbol", "left"
     )
     off_high = as_double("close") / positive("high_52wk").cast("double") - 1
-    rows = materialize(companies.join(latest.drop("timestamp_52wk_count"), "symbol").withColumn("off_high", off_high))
+    rows = checkpoint(companies.join(latest.drop("timestamp_52wk_count"), "symbol").withColumn("off_high", off_high))
 
     tie = ["industry", "off_high"]
     ranked = rows.where((F.col("industry") != "") & F.col("off_high").isNotNull()).select("symbol", *tie)
@@ -130,7 +129,7 @@ def new_extremes(candles: DataFrame) -> DataFrame:
     """
     folds = {"upper": highest(positive("high")), "lower": lowest(positive("low"))}
     breaks = trailing(candles, {YEAR_DAYS: folds}, include_current=False).select(*CANDLE_KEY, broken_levels("upper", "lower"))
-    judged_from = materialize(candles.groupBy("symbol").agg(add_days(F.min("ts"), YEAR_DAYS).alias("judged_from")))
+    judged_from = checkpoint(candles.groupBy("symbol").agg(add_days(F.min("ts"), YEAR_DAYS).alias("judged_from")))
     judged = lookup(breaks, judged_from, "symbol", skewed_like=candles).where(F.col("ts") >= F.col("judged_from"))
     return judged.select(*CANDLE_KEY, "side", "price", F.col("level").alias("previous_extreme"))
 
@@ -156,7 +155,8 @@ def yearly_returns(candles: DataFrame, tolerance_days: int = 14) -> DataFrame:
     is_base = F.col("is_base")
     doubled = candles.where(F.col("close") > 0).select(*CANDLE_KEY, "close", F.explode(F.lit([False, True])).alias("is_base"))
     timeline = doubled.withColumn("effective", F.when(is_base, add_days("ts", YEAR_DAYS)).otherwise(F.col("ts")))
-    carried = running(timeline, before={"base": highest(F.when(is_base, F.struct("ts", "close")))}, order="effective")
+    newest_base = highest(F.when(is_base, F.struct("ts", "close")))
+    carried = running(timeline, before={"base": newest_base}, order=["effective", "ts"])
     base = F.when(F.col("base.ts") >= add_days("ts", -YEAR_DAYS - tolerance_days), F.col("base"))
     return carried.where(~is_base).select(
         *CANDLE_KEY,

@@ -12,7 +12,7 @@ from wickline.functions.calendar import utc_date
 from wickline.functions.values import as_double
 from wickline.operators.joins import lookup
 from wickline.schemas import CANDLE_KEY, PRICES
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 # New shares per old share in common splits; a reverse split has the reciprocal.
 SPLIT_RATIOS = (2.0, 3.0, 4.0, 5.0, 10.0)
@@ -34,7 +34,7 @@ def adjust_for_splits(candles: DataFrame, splits: DataFrame) -> DataFrame:
     A symbol's few splits travel as one array, so the candles need neither a sort nor a range join.
     """
     by_symbol = splits.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("day", "factor"))).alias("splits"))
-    dated = lookup(candles, materialize(by_symbol), "symbol", "left").withColumn("candle_day", utc_date("ts"))
+    dated = lookup(candles, checkpoint(by_symbol), "symbol", "left").withColumn("candle_day", utc_date("ts"))
     later = F.filter("splits", lambda split: split["day"] > F.col("candle_day"))
     product = F.aggregate(later, F.lit(1.0), lambda so_far, split: so_far * split["factor"])
     adjustment = F.col("adjustment")

@@ -10,7 +10,7 @@ from wickline.operators.joins import lookup
 from wickline.operators.windows import highest, lowest, running
 from wickline.plans.requests import high_water_marks
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 
 def coverage(
@@ -20,7 +20,7 @@ def coverage(
 
     A history is `stale` if it ends more than `grace_days` before the newest candle of any symbol.
     """
-    marked = lookup(candles, materialize(high_water_marks(candles, job_runs)), "symbol", "left")
+    marked = lookup(candles, checkpoint(high_water_marks(candles, job_runs)), "symbol", "left")
     histories = marked.groupBy("symbol").agg(
         F.count("*").alias("candles"),
         F.min("ts").alias("first_ts"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
 from wickline.audits import histories, incoming, integrity
+from wickline.scratch import checkpoint
 from wickline.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs a strict load would fail, and at which step. The cause of each failure is logged."""
     inputs = Inputs(spark, data_dir)
-    verdicts = incoming.strict_verdicts(inputs.raw_listings, inputs.raw_candles).checkpoint()
+    verdicts = checkpoint(incoming.strict_verdicts(inputs.raw_listings, inputs.raw_candles))
     for failure in sorted(verdicts.where("NOT success").collect()):
         log.error(failure["error"])
     return verdicts.drop("error")

@@ -8,7 +8,7 @@ from wickline.functions.values import positive
 from wickline.operators.joins import lookup
 from wickline.operators.windows import highest, lowest, running
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint, materialize
 from wickline.session import in_parallel
 
 # How many times its symbol's typical size a measure must reach to score 0.5.
@@ -38,8 +38,8 @@ def score_candles(candles: DataFrame, min_market_candles: int = 10) -> DataFrame
     )
     habits, market_days = in_parallel(
         candles.sparkSession,
-        lambda: materialize(measured.groupBy("symbol").agg(F.count("*").alias("seen"), F.struct(*typical).alias("own"))),
-        lambda: materialize(days.where(F.col("candles") >= min_market_candles).drop("candles")),
+        lambda: checkpoint(measured.groupBy("symbol").agg(F.count("*").alias("seen"), F.struct(*typical).alias("own"))),
+        lambda: checkpoint(days.where(F.col("candles") >= min_market_candles).drop("candles")),
     )
     market = habits.agg(*(F.percentile_approx(f"own.{name}", 0.5, _ACCURACY).alias(name) for name in sizes)).first()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.models.series import calendar_of, informative, return_series, to_matrix
 from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 _FINGERPRINT_WORDS = 8
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
@@ -31,13 +31,13 @@ def comoving_pairs(
     A pair right at the threshold is missed with probability `miss_rate`, a closer one far less often.
     Bands get longer as the market grows, which keeps chance meetings rare.
     """
-    series = materialize(informative(return_series(candles), min_returns))
+    series = checkpoint(informative(return_series(candles), min_returns))
     agreement = 1 - math.acos(threshold) / math.pi
     band_bits = max(10, series.count().bit_length() + 2)
     bands = math.ceil(-math.log(miss_rate) / agreement**band_bits)
-    candidates = _candidates(materialize(_sketches(series, bands, band_bits)), agreement, tile_size)
+    candidates = _candidates(checkpoint(_sketches(series, bands, band_bits)), agreement, tile_size)
 
-    pairs = candidates = materialize(candidates)
+    pairs = candidates = checkpoint(candidates)
     for side in ("a", "b"):
         own = series.select(F.col("symbol").alias(f"symbol_{side}"), F.struct("days", "returns").alias(side))
         pairs = lookup(pairs, own, f"symbol_{side}", skewed_like=candidates)
@@ -72,7 +72,7 @@ def _candidates(sketches: DataFrame, agreement: float, tile_size: int) -> DataFr
     """
     members = sketches.select("symbol", "fingerprint", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    members = lookup(members, materialize(sizes.where("tiles > 1")), "bucket", "left").fillna({"tiles": 1})
+    members = lookup(members, checkpoint(sizes.where("tiles > 1")), "bucket", "left").fillna({"tiles": 1})
     members = members.withColumn("own", F.pmod(F.xxhash64("symbol"), "tiles"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
 

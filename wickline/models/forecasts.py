@@ -13,7 +13,7 @@ from wickline.analytics.daily import by_day, daily_moves, growth, month_closes,
 from wickline.functions.calendar import utc_date
 from wickline.functions.values import as_double
 from wickline.models.series import CLIP
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint, materialize
 
 # A little ridge penalty keeps a fit finite when the training data is tiny or perfectly separable.
 _PENALTY = 1e-3
@@ -68,7 +68,7 @@ def predict_breakouts(candles: DataFrame, cutoff: date) -> DataFrame:
         "high_is_fresh": (F.col("month_high") == F.col("top_close")).cast("double"),
     }
     described = months.withColumns({**features, "broke_out": of_next_month("month_high") > F.col("top_close")})
-    cases = materialize(described.where(F.col("broke_out").isNotNull()))
+    cases = checkpoint(described.where(F.col("broke_out").isNotNull()))
     training = cases.where(F.col("month") < cutoff).withColumn("label", F.col("broke_out").cast("double"))
     log_odds = _fitted_score(LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4), training, list(features))
     return cases.where(F.col("month") >= cutoff).select(

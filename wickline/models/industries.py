@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 # Every profile has this word, so its counts are the industries' overall shares. No real word is empty.
 _ANY_PROFILE = ""
@@ -25,7 +25,7 @@ def infer_industry(profiles: DataFrame, stocks: DataFrame) -> DataFrame:
     """
     described = profiles.select("symbol", "industry", "name").join(stocks.select("symbol", "description"), "symbol", "left")
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    uses = materialize(
+    uses = checkpoint(
         described.select("symbol", "industry", F.explode(F.array_union(words, F.lit([_ANY_PROFILE]))).alias("word"))
     )
 
@@ -44,7 +44,7 @@ def infer_industry(profiles: DataFrame, stocks: DataFrame) -> DataFrame:
         share = others / (F.col("users") - labelled.cast("long") + _DOUBT)
         return F.struct((-share).alias("minus_share"), leader["predicted"].alias("predicted"))
 
-    choices = lookup(uses, materialize(leaders), "word").select(
+    choices = lookup(uses, checkpoint(leaders), "word").select(
         "symbol", F.array_min(F.transform("leaders", without_own)).alias("choice")
     )
     votes = choices.select("symbol", "choice.*").where("minus_share < 0").groupBy("symbol", "predicted")

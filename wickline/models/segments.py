@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.values import as_double
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 FEATURES = ("price_level", "liquidity", "spread")
 
@@ -29,7 +29,7 @@ def trading_features(candles: DataFrame, min_candles: int = 20) -> DataFrame:
 
 def cluster_symbols(candles: DataFrame, clusters: int = 5) -> DataFrame:
     """The trading features with a k-means `cluster` of their standardised values."""
-    features = materialize(trading_features(candles))
+    features = checkpoint(trading_features(candles))
     moments = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     scores = {
         f"z_{name}": (F.col(name) - mean) / deviation if deviation and deviation > _CONSTANT else F.lit(0.0)

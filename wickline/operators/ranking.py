@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 _SKETCH_ACCURACY = 10_000
 
@@ -18,7 +18,7 @@ def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[Column | s
     numbers its own rows, and a table with one row per group and partition supplies the offsets.
     Group columns must not be null.
     """
-    numbered = materialize(
+    numbered = checkpoint(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -48,7 +48,7 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     )
     own, bracket = F.col("_value"), F.col("_bracket")
     collapsed = F.when(own < bracket[0], float("-inf")).when(own > bracket[1], float("inf")).otherwise(own)
-    counts = lookup(rows, materialize(brackets), group).groupBy(*group, collapsed.alias("_value")).count()
+    counts = lookup(rows, checkpoint(brackets), group).groupBy(*group, collapsed.alias("_value")).count()
 
     whole_group = Window.partitionBy(*group)
     cumulative = counts.withColumns(

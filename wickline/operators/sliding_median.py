@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
 from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 
 EXACT_ROWS = 20_000
 _POINTS = 64
@@ -26,7 +26,7 @@ def trailing_median(rows: DataFrame, value: str, days: int, *, exact_rows: int =
     """
     slice_days = math.gcd(SLICE_DAYS, days)
     reach = days // slice_days
-    busy = materialize(rows.groupBy("symbol").count().where(F.col("count") > exact_rows))
+    busy = checkpoint(rows.groupBy("symbol").count().where(F.col("count") > exact_rows))
     points = rows.select(
         "symbol",
         time_slice("ts", slice_days).alias("slice"),

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import add_days
-from wickline.operators.joins import lookup
-from wickline.scratch import materialize
+from wickline.functions.calendar import DAY_MICROS, add_days
+from wickline.operators.joins import lookup, total_bytes
+from wickline.scratch import checkpoint
 
 
 def time_spans(batch: DataFrame) -> DataFrame:
@@ -17,17 +17,24 @@ def time_spans(batch: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Spans:
-    """A stretch of time for each of some symbols, and the bounds of all stretches in epoch microseconds."""
+    """A stretch of time for each of some symbols; the bounds of all stretches are in epoch microseconds."""
 
     per_symbol: DataFrame
     earliest: int
     latest: int
+    size_in_bytes: int
 
     @classmethod
     def measure(cls, per_symbol: DataFrame) -> "Spans":
-        """`per_symbol` has the columns of `time_spans`. It is read often, so cache or materialize it."""
-        earliest, latest = per_symbol.agg(F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_end"))).first()
-        return cls(per_symbol, earliest or 0, latest or 0)
+        """`per_symbol` has the columns of `time_spans`. It is read often, so cache or checkpoint it."""
+        bounds = F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_end"))
+        earliest, latest, size = per_symbol.agg(*bounds, total_bytes(per_symbol)).first()
+        return cls(per_symbol, earliest or 0, latest or 0, size)
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> "Spans":
+        """From each symbol's first to its last row in `batch`."""
+        return cls.measure(checkpoint(time_spans(batch)))
 
     def select(self, rows: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
         """The rows within their symbol's stretch, widened by some days.
@@ -35,12 +42,9 @@ class Spans:
         The overall bounds are constants, so they reach the Parquet scan and skip older data unread.
         """
         ts = F.col("ts")
-        earliest, latest = F.timestamp_micros(F.lit(self.earliest)), F.timestamp_micros(F.lit(self.latest))
-        bounded = rows.where(ts.between(add_days(earliest, -days_before), add_days(latest, days_after)))
+        earliest = F.timestamp_micros(F.lit(self.earliest - days_before * DAY_MICROS))
+        latest = F.timestamp_micros(F.lit(self.latest + days_after * DAY_MICROS))
+        bounded = rows.where(ts.between(earliest, latest))
+        joined = lookup(bounded, self.per_symbol, "symbol", dimension_bytes=self.size_in_bytes)
         inside = ts.between(add_days("span_start", -days_before), add_days("span_end", days_after))
-        return lookup(bounded, self.per_symbol, "symbol").where(inside).select(*rows.columns)
-
-
-def touched_by(batch: DataFrame, candles: DataFrame) -> DataFrame:
-    """The candles that lie between the first and the last row of their symbol in `batch`."""
-    return Spans.measure(materialize(time_spans(batch))).select(candles)
+        return joined.where(inside).drop("span_start", "span_end")

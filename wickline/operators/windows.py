@@ -3,12 +3,12 @@
 `Window.partitionBy("symbol")` has two faults at scale: a busy symbol is sorted by a single task,
 and a sliding frame is aggregated afresh for every row, which is quadratic in the window's size.
 The operators here cut each symbol's history into time slices instead. Rows meet only the rows of
-their own slice, through growing frames that cost one step a row. What lies outside the slice
-reaches it as one seed row, worked out from a table with a single summary row per slice.
+their own slice, through growing frames that cost one step a row. What lies outside the slice is
+worked out on a table with a single summary row per slice, and joined in on the same partitioning.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
 
+_SLICE_KEY = ["symbol", "_slice"]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -53,7 +55,7 @@ def trailing(rows: DataFrame, windows: Mapping[int, Folds], *, include_current:
     """Add folds over the rows of the same `symbol` from `ts` minus a number of days up to `ts`.
 
     `windows` maps each width in days to its folds by output name. The start of a window is always
-    included, its end unless `include_current` is false.
+    included, its end unless `include_current` is false. (symbol, ts) must be unique.
 
     Every width is a whole number of slices, so a window is the end of one slice, a stretch of whole
     slices, and the start of the row's own slice. The first part is read from echoes: copies of the
@@ -63,30 +65,27 @@ def trailing(rows: DataFrame, windows: Mapping[int, Folds], *, include_current:
     slice_days = math.gcd(SLICE_DAYS, *windows)
     widths = {name: days for days, folds in windows.items() for name in folds}
     folds = {name: windows[days][name] for name, days in widths.items()}
-    points = _points(rows, folds, time_slice("ts", slice_days), F.unix_micros("ts"))
-
-    def whole_slices(name: str) -> Column:
-        reach = widths[name] // slice_days - 1
-        frame = Window.partitionBy("symbol").orderBy("_slice").rangeBetween(-reach, -1)
-        return folds[name].aggregate(name).over(frame) if reach else F.lit(None)
-
-    seeds = _summaries(points, folds).withColumns({"_shift": F.lit(0), **{name: whole_slices(name) for name in folds}})
+    sliced = rows.withColumn("_slice", time_slice("ts", slice_days))
 
     shift = F.col("_shift")
-    echoed = points.withColumn("_shift", F.explode(F.lit([0, *windows]))).withColumns(
-        {"_slice": F.col("_slice") + (shift / slice_days).cast("int"), "_at": F.col("_at") + shift * DAY_MICROS}
+    echoed = sliced.withColumn("_shift", F.explode(F.lit([0, *windows]))).withColumn(
+        "_slice", F.col("_slice") + (shift / slice_days).cast("int")
     )
-    later = _within_slice(F.col("_at").desc_nulls_first(), include_current=True)
-    earlier = _within_slice(F.col("_at").asc_nulls_first(), include_current)
-    oldest_part = {
-        f"_oldest_{name}": fold.aggregate(F.when(shift == widths[name], F.col(name))).over(later)
+    later = _growing(_SLICE_KEY, [(F.unix_micros("ts") + shift * DAY_MICROS).desc(), shift.desc()], include_current=True)
+    oldest = {
+        f"_oldest_{name}": fold.aggregate(F.when(shift == widths[name], fold.value)).over(later)
         for name, fold in folds.items()
     }
-    results = {
-        name: fold.combine(fold.aggregate(name).over(earlier), F.col(f"_oldest_{name}")) for name, fold in folds.items()
+    earlier = _growing(_SLICE_KEY, ["ts"], include_current)
+    both_ends = {
+        name: fold.combine(fold.aggregate(fold.value).over(earlier), F.col(f"_oldest_{name}"))
+        for name, fold in folds.items()
     }
-    folded = echoed.unionByName(seeds, allowMissingColumns=True).withColumns(oldest_part).where(shift == 0)
-    return _restore(folded.withColumns(results), rows, folds)
+    partial = echoed.withColumns(oldest).where(shift == 0).withColumns(both_ends)
+
+    slices = Window.partitionBy("symbol").orderBy("_slice")
+    between = {name: slices.rangeBetween(1 - days // slice_days, -1) for name, days in widths.items() if days > slice_days}
+    return _add_other_slices(partial, sliced, folds, between).select(*rows.columns, *folds)
 
 
 def running(
@@ -95,56 +94,40 @@ def running(
     before: Folds | None = None,
     after: Folds | None = None,
     include_current: bool = True,
-    order: str = "ts",
+    order: Sequence[str] = ("ts",),
     slice_by: Column | None = None,
 ) -> DataFrame:
     """Add folds over all earlier (`before`) or all later (`after`) rows of the same `symbol`.
 
-    Rows are ordered by `slice_by`, then by `order`; by default that is the order of time. Folding
-    a struct that starts with the ordering columns fetches the previous or next row's values.
+    `order` must be unique within a symbol. Its first column is a time, unless `slice_by` gives other
+    slices that rise with it. Folding a struct that starts with the ordering columns fetches the values
+    of the previous or the next row.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}
-    points = _points(rows, folds, time_slice(order) if slice_by is None else slice_by, F.col(order))
-
-    def direction(name: str, column: str) -> Column:
-        return F.col(column).asc_nulls_first() if name in before else F.col(column).desc_nulls_first()
-
-    def other_slices(name: str) -> WindowSpec:
-        return Window.partitionBy("symbol").orderBy(direction(name, "_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    directions = {name: F.asc if name in before else F.desc for name in folds}
+    sliced = rows.withColumn("_slice", time_slice(order[0]) if slice_by is None else slice_by)
 
-    seeds = _summaries(points, folds).withColumns(
-        {name: fold.aggregate(name).over(other_slices(name)) for name, fold in folds.items()}
-    )
-    results = {
-        name: fold.aggregate(name).over(_within_slice(direction(name, "_at"), include_current))
+    inside = {
+        name: fold.aggregate(fold.value).over(_growing(_SLICE_KEY, map(directions[name], order), include_current))
         for name, fold in folds.items()
     }
-    return _restore(points.unionByName(seeds, allowMissingColumns=True).withColumns(results), rows, folds)
-
-
-def _points(rows: DataFrame, folds: Folds, slice_by: Column, order: Column) -> DataFrame:
-    return rows.select(
-        "symbol",
-        slice_by.alias("_slice"),
-        order.alias("_at"),
-        *(F.col(name).alias(f"_row_{name}") for name in rows.columns if name != "symbol"),
-        *(fold.value.alias(name) for name, fold in folds.items()),
-    )
+    outside = {name: _growing(["symbol"], [directions[name]("_slice")], include_current=False) for name in folds}
+    return _add_other_slices(sliced.withColumns(inside), sliced, folds, outside).select(*rows.columns, *folds)
 
 
-def _summaries(points: DataFrame, folds: Folds) -> DataFrame:
-    return points.groupBy("symbol", "_slice").agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+def _growing(partition: Sequence[str], order: Iterable[Column | str], include_current: bool) -> WindowSpec:
+    last = Window.currentRow if include_current else -1
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _within_slice(order: Column, include_current: bool) -> WindowSpec:
-    """A growing frame that starts at the seed row, whose `_at` is null."""
-    window = Window.partitionBy("symbol", "_slice").orderBy(order)
-    if include_current:
-        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _restore(folded: DataFrame, rows: DataFrame, folds: Folds) -> DataFrame:
-    originals = [name if name == "symbol" else F.col(f"_row_{name}").alias(name) for name in rows.columns]
-    return folded.where(F.col("_at").isNotNull()).select(*originals, *folds)
+def _add_other_slices(partial: DataFrame, sliced: DataFrame, folds: Folds, frames: Mapping[str, WindowSpec]) -> DataFrame:
+    """Combine each partial result with the fold of the whole slices in its frame."""
+    if not frames:
+        return partial
+    summaries = sliced.groupBy(*_SLICE_KEY).agg(*(folds[name].aggregate(folds[name].value).alias(name) for name in frames))
+    others = summaries.select(
+        *_SLICE_KEY, *(folds[name].aggregate(name).over(frame).alias(f"_other_{name}") for name, frame in frames.items())
+    )
+    joined = partial.join(others.hint("merge"), _SLICE_KEY, "left")
+    return joined.withColumns({name: folds[name].combine(F.col(name), F.col(f"_other_{name}")) for name in frames})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.operators.joins import lookup
 from wickline.operators.windows import highest, lowest, running, tally
 from wickline.schemas import INSTANT, INT, LONG, PROFILE_VALUES, STOCK_VALUES, TEXT, TableSpec, struct
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 from wickline.sources import screening
 from wickline.sources.listings import run_listings
 from wickline.sources.profiles import decode_profiles
@@ -22,7 +22,7 @@ PROFILE_VERSIONS = TableSpec(
 
 def listing_changes(raw_listings: DataFrame) -> DataFrame:
     """The symbols that each run added, removed or described differently, compared with the run before."""
-    listings = materialize(run_listings(raw_listings))
+    listings = checkpoint(run_listings(raw_listings))
     in_order = Window.orderBy("job_run_id")
     runs = listings.select("job_run_id").distinct()
     neighbours = runs.withColumns(
@@ -46,17 +46,17 @@ def profile_versions(raw_profiles: DataFrame) -> DataFrame:
     """The successive versions of each company's `TRACKED` fields, with the time that each was in force."""
     usable = screening.accepted(decode_profiles(raw_profiles.where(screening.answered())))
     responses = usable.select("symbol", "job_run_id", "source_id", "fetched_at", F.struct(*TRACKED).alias("fields"))
-    by_receipt = {"order": "source_id", "slice_by": F.struct("job_run_id", F.shiftright("source_id", 16))}
+    by_receipt = {"order": ["source_id"], "slice_by": F.struct("job_run_id", F.shiftright("source_id", 16))}
 
     compared = running(
-        materialize(responses.distinct()),
+        checkpoint(responses.distinct()),
         before={"previous": highest(F.struct("job_run_id", "source_id", "fields"))},
         include_current=False,
         **by_receipt,
     )
     starts = compared.where(~F.col("fields").eqNullSafe(F.col("previous.fields"))).drop("previous")
     versions = running(
-        materialize(starts),
+        checkpoint(starts),
         before={"earlier": tally(F.lit(True))},
         after={"next": lowest(F.struct("job_run_id", "source_id", "fetched_at"))},
         include_current=False,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickline import schemas
 from wickline.functions.calendar import instant
 from wickline.plans import exports, history, maintenance, requests, staging
-from wickline.plans.landing import Feeds, land_run, read_landed
+from wickline.plans.landing import Feeds, land, read_landed, screen_readable
 from wickline.plans.load import LoadOptions, backfill, load
 from wickline.plans.refresh import refresh_52wk
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
@@ -33,7 +33,7 @@ LOAD_TIME = datetime(2024, 3, 25, tzinfo=UTC)
 EXCHANGE_ZONE = "America/Chicago"
 
 _STATISTICS = ("high_52wk", "low_52wk", "volume_52wk_avg")
-_CANDLE_LOAD = LoadOptions(steps=(CANDLES, CANDLES_52WK))
+_CANDLE_LOAD = LoadOptions(steps=(CANDLES, CANDLES_52WK), catch_up=True)
 
 
 def _seeded(inputs: Inputs, folder: str | None, *specs: schemas.TableSpec) -> Warehouse:
@@ -113,7 +113,7 @@ def load_candles(
 def load_candles_52wk(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Load the candle responses run by run, refreshing the 52-week table; returns its report view."""
+    """Load the waiting candle responses and refresh the 52-week table; returns its report view."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.CANDLES)
     load(warehouse, _candle_feeds(inputs), now, _CANDLE_LOAD)
@@ -142,12 +142,14 @@ def restart_stopped_load(
     inputs = Inputs(spark, data_dir)
     feeds = _candle_feeds(inputs)
     last_run = feeds.candles.agg(F.max("job_run_id")).first()[0]
+    earlier = feeds.of_runs([run for run in feeds.run_ids() if last_run is None or run < last_run])
 
     def stop_after_last_candles(run_ids: Sequence[int], step: str) -> None:
         if step == CANDLES and last_run in run_ids:
             raise RunStopped(f"run {last_run} stopped before its 52-week rows")
 
     root = _seeded(inputs, folder, schemas.JOB_RUNS, schemas.CANDLES).root
+    load(Warehouse(spark, root), earlier, now, _CANDLE_LOAD)
     try:
         load(Warehouse(spark, root), feeds, now, replace(_CANDLE_LOAD, after_step=stop_after_last_candles))
     except RunStopped as stop:
@@ -186,8 +188,9 @@ def backfill_date_range(
 def land_latest_run(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Land the runs in turn, each resetting the landing zone; returns what it holds in the end."""
     warehouse, feeds = Warehouse(spark, folder), Feeds.from_inputs(Inputs(spark, data_dir))
+    screened = screen_readable(feeds)
     for run_id in feeds.run_ids():
-        land_run(warehouse, feeds, run_id)
+        land(warehouse, screened, [run_id])
     return read_landed(warehouse)
 
 

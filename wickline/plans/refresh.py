@@ -5,18 +5,19 @@ A refresh works through the candle writes after that version. It needs nothing e
 completes the work of a load that stopped after writing its candles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.ranges import with_52wk_statistics
 from wickline.functions.calendar import YEAR_DAYS
 from wickline.operators.upsert import classify
 from wickline.operators.windows import highest
-from wickline.operators.spans import Spans, time_spans
+from wickline.operators.spans import Spans
 from wickline.plans.staging import modified_rows
 from wickline.schemas import CANDLE_KEY, CANDLES_52WK
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint
 from wickline.warehouse.layout import Warehouse
+from wickline.warehouse.table import VERSION
 
 _LABEL_PREFIX = "candles-"
 _COMPARED = [name for name in CANDLES_52WK.columns if name not in (*CANDLE_KEY, "job_run_id")]
@@ -41,32 +42,29 @@ def refresh_52wk(warehouse: Warehouse) -> DataFrame | None:
     if reflected in (None, current):
         return None
 
-    # A candle written without a run was only detached from a purged one.
-    changes = warehouse.candles.changes(reflected).where(F.col("job_run_id").isNotNull())
-    outcomes = materialize(recompute_affected(warehouse.candles.read(), changes, warehouse.candles_52wk.read()))
+    spans = Spans.of(warehouse.candles.changes(reflected))
+    candles, changed = warehouse.candles.read(versions=True), F.col(VERSION) > reflected
+    outcomes = checkpoint(recompute_affected(candles, changed, spans, warehouse.candles_52wk.read()))
     counts = outcomes.groupBy("symbol").agg(
-        F.count("*").alias("rows_affected"), F.count_if(F.col("action") != "noop").alias("rows_modified")
+        F.lit(current).alias("candles_version"),
+        F.count("*").alias("rows_affected"),
+        F.count_if(F.col("action") != "noop").alias("rows_modified"),
+        F.lit(True).alias("is_new"),
     )
-    warehouse.refresh_counts.upsert(counts.withColumns({"candles_version": F.lit(current), "is_new": F.lit(True)}), label)
+    warehouse.refresh_counts.upsert(counts, label)
     warehouse.candles_52wk.upsert(modified_rows(outcomes), label)
     return outcomes
 
 
-def recompute_affected(candles: DataFrame, changes: DataFrame, stored_52wk: DataFrame) -> DataFrame:
-    """The 52-week row of every candle whose window holds one of the `changes`, with its `action`.
+def recompute_affected(candles: DataFrame, changed: Column, spans: Spans, stored_52wk: DataFrame) -> DataFrame:
+    """The 52-week row of every candle whose window holds a `changed` candle, with its `action`.
 
     A change reaches the windows of the 52 weeks after it, and these look 52 weeks back, so only that
-    much of each touched symbol is read. The changes enter the window as marker rows without values,
-    which finds the affected rows in the same pass that recomputes them. A row takes the newest run
-    among the changes in its window.
+    much is read around the `spans` of the changes. The same pass that recomputes the windows finds the
+    newest run among the changes in each, which stamps the row; a row without one is not affected.
     """
-    spans = Spans.measure(materialize(time_spans(changes)))
-    markers = changes.select(*CANDLE_KEY, F.col("job_run_id").alias("_marked_by"))
-    context = spans.select(candles, YEAR_DAYS, YEAR_DAYS).drop("job_run_id")
-    is_candle = F.col("_marked_by").isNull()
-    recomputed = with_52wk_statistics(
-        context.unionByName(markers, allowMissingColumns=True), counted=is_candle, job_run_id=highest(F.col("_marked_by"))
-    )
-    affected = recomputed.where(is_candle & F.col("job_run_id").isNotNull())
-    typed = affected.select(*(F.col(field.name).cast(field.dataType) for field in CANDLES_52WK.schema))
-    return classify(typed, spans.select(stored_52wk, 0, YEAR_DAYS), CANDLE_KEY, _COMPARED).drop("stored")
+    changed_by = highest(F.when(changed, F.col("job_run_id")))
+    recomputed = with_52wk_statistics(spans.select(candles, YEAR_DAYS, YEAR_DAYS), changed_by=changed_by)
+    affected = recomputed.where(F.col("changed_by").isNotNull()).withColumn("job_run_id", F.col("changed_by"))
+    stored = spans.select(stored_52wk, days_after=YEAR_DAYS)
+    return classify(affected.to(CANDLES_52WK.schema), stored, CANDLE_KEY, _COMPARED).drop("stored")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wickline.functions.calendar import instant
 from wickline.functions.strict_json import with_document
 from wickline.operators.upsert import classify, count_effects, latest, replay
-from wickline.operators.spans import touched_by
+from wickline.operators.spans import Spans
 from wickline.schemas import CANDLE_KEY, CANDLE_PAYLOAD, CANDLE_VALUES, PROFILE_VALUES, STOCK_VALUES
-from wickline.scratch import materialize
+from wickline.scratch import checkpoint, materialize
 from wickline.sources import screening
 from wickline.sources.candles import screen_updates, unfold
 from wickline.sources.listings import decode_listings
@@ -30,18 +30,21 @@ def landed_offers(warehouse: Warehouse, source: str) -> DataFrame:
     return decode_listings(landed)
 
 
-def stage(warehouse: Warehouse, target: str, offers: DataFrame, now: datetime, label: str = "") -> DataFrame:
-    """Apply the offers to a stage table in order, as one atomic write, and return their `replay` effects.
+def compare(warehouse: Warehouse, target: str, offers: DataFrame, label: str = "") -> DataFrame:
+    """The `replay` effects of applying the offers to a stage table in order.
 
-    Repeating a `label` writes nothing, and reports the same effects as the first time.
+    If they were already written under `label`, the effects are the same as the first time.
     """
     table = warehouse.stage[target]
     stored = table.read(before=label)
     if target == CANDLES:
-        stored = touched_by(offers, stored)
-    effects = materialize(replay(offers, stored, table.spec.key, _COMPARED[target]))
-    table.upsert(_stamped(effects.where("is_final"), now), label)
-    return effects
+        stored = Spans.of(offers).select(stored)
+    return checkpoint(replay(offers, stored, table.spec.key, _COMPARED[target]))
+
+
+def commit(warehouse: Warehouse, target: str, effects: DataFrame, now: datetime, label: str = "") -> None:
+    """Write the outcome of `compare`, all or nothing and at most once per label."""
+    warehouse.stage[target].upsert(_stamped(effects.where("is_final"), now), label)
 
 
 def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime) -> DataFrame:
@@ -54,7 +57,7 @@ def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime
     warehouse.quarantine[CANDLE_UPDATES].upsert(screening.rejected(screened).dropDuplicates(["source_id"]))
 
     offers = screening.accepted(screened).select(*CANDLE_KEY, "source_id", "job_run_id", *CANDLE_VALUES)
-    stored = touched_by(offers, warehouse.candles.read())
+    stored = Spans.of(offers).select(warehouse.candles.read())
     outcomes = classify(latest(offers, CANDLE_KEY, ["source_id"]), stored, CANDLE_KEY, CANDLE_VALUES)
     outcomes = materialize(outcomes.withColumn("created", F.col("stored.created")).drop("stored"))
     warehouse.candles.upsert(_stamped(modified_rows(outcomes), now))
@@ -74,7 +77,7 @@ def modified_rows(outcomes: DataFrame) -> DataFrame:
 def preview_updates(candles: DataFrame, stocks: DataFrame, candle_updates: DataFrame) -> DataFrame:
     """Count per run and symbol what applying the updates one by one would do. Nothing is written."""
     offers = screening.accepted(screen_updates(candle_updates, stocks))
-    effects = replay(offers.dropDuplicates(["source_id"]), touched_by(offers, candles), CANDLE_KEY, CANDLE_VALUES)
+    effects = replay(offers.dropDuplicates(["source_id"]), Spans.of(offers).select(candles), CANDLE_KEY, CANDLE_VALUES)
     return count_effects(effects, "job_run_id", "symbol")
 
 

@@ -30,11 +30,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint in the shared folder, and continue from there."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder and continue from that table.
+    """Like `checkpoint`, but into a Parquet table: for large results, and for loops.
 
-    This cuts the lineage and gives the optimizer the true size. The table's folder is made here
-    and is removed when the application ends.
+    The table is compressed, is read by column and tells the optimizer its true size, whereas a checkpoint
+    hands its estimate on, which a loop multiplies without bound. The table's folder is made here and is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")

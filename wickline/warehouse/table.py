@@ -23,6 +23,7 @@ from wickline.scratch import hadoop_path
 from wickline.session import literal_rows
 
 COMPACT_AFTER = 16
+VERSION = "_version"
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(snapshot|changes)-(.*)")
 _MARKER, _INSERTED, _REPLACED = "_SUCCESS", "is_new=true", "is_new=false"
@@ -46,7 +47,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
-        self._file_schema = T.StructType([*spec.schema, T.StructField("_version", T.LongType())])
+        self._file_schema = T.StructType([*spec.schema, T.StructField(VERSION, T.LongType())])
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -68,31 +69,32 @@ class Table:
         """Whether a write with this label has finished."""
         return bool(label) and bool(self._glob(f"????????-{{snapshot,changes}}-{label}/{_MARKER}"))
 
-    def read(self, *, before: str | None = None) -> DataFrame:
+    def read(self, *, before: str | None = None, versions: bool = False) -> DataFrame:
         """The current rows, or those from before the write labelled `before`, if there is one.
 
-        Later writes do not alter the returned DataFrame.
+        With `versions`, the column `_version` tells which write last touched a row. Later writes do not
+        alter the returned DataFrame.
         """
         commits = self.commits()
         labels = [commit.label for commit in commits]
-        live = _since_snapshot(commits[: labels.index(before)] if before and before in labels else commits)
-        rows = self._scan([commit.folder for commit in live if commit.is_snapshot] + _parts(live, _INSERTED))
-        if folders := _parts(live, _REPLACED):
-            replacements = self._scan(folders)
-            newest = replacements if len(folders) == 1 else latest(replacements, self.spec.key, ["_version"])
-            rows = rows.join(replacements, list(self.spec.key), "left_anti").unionByName(newest)
-        return rows.select(*self.spec.columns)
+        rows = self._merged(_since_snapshot(commits[: labels.index(before)] if before and before in labels else commits))
+        return rows if versions else rows.drop(VERSION)
 
     def changes(self, after_version: int) -> DataFrame:
-        """Every row upserted since a version; a key appears once for each write that touched it."""
-        commits = [commit for commit in self.commits() if commit.version > after_version]
-        return self._scan(_parts(commits, _INSERTED) + _parts(commits, _REPLACED)).drop("_version")
+        """The current rows that were written after a version. Older files are not opened."""
+        recent = [commit for commit in _since_snapshot(self.commits()) if commit.version > after_version]
+        return self._merged(recent).where(F.col(VERSION) > after_version).drop(VERSION)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table, empty or with these first rows, unless it exists."""
         if not self.commits():
             self.replace(self._scan([]) if rows is None else rows)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if not self.read().isEmpty():
+            self.replace(self._scan([]))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         if not self.has(label):
@@ -113,7 +115,7 @@ class Table:
     def compact(self) -> None:
         """Fold the changes since the last snapshot into a new one."""
         if any(not commit.is_snapshot for commit in _since_snapshot(self.commits())):
-            self.replace(self.read())
+            self._write(self.read(versions=True), "snapshot", "", keep_versions=True)
 
     def superseded(self) -> list[Commit]:
         """The writes that a new reader no longer needs. The last labelled one is kept for restarts."""
@@ -122,14 +124,14 @@ class Table:
         older = commits[: len(commits) - len(_since_snapshot(commits))]
         return [commit for index, commit in enumerate(older) if index not in labelled[-1:]]
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, *, keep_versions: bool = False) -> None:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label must be usable in a folder name: {label!r}")
         started = [_FOLDER_NAME.fullmatch(path.rpartition("/")[2]) for path in self._glob("*")]
         version = 1 + max((int(parts[1]) for parts in started if parts), default=0)
         partitions = ["is_new"] if kind == "changes" else []
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.spec.schema]
-        rows = rows.selectExpr(*columns, f"{version}L AS _version", *partitions)
+        rows = rows.selectExpr(*columns, VERSION if keep_versions else f"{version}L AS {VERSION}", *partitions)
         if "ts" in self.spec.key:
             rows = rows.sortWithinPartitions(*partitions, "ts")
         # Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
@@ -137,6 +139,14 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partitions).parquet(f"{self.path}/{version:08d}-{kind}-{label}")
 
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan([commit.folder for commit in commits if commit.is_snapshot] + _parts(commits, _INSERTED))
+        if folders := _parts(commits, _REPLACED):
+            replacements = self._scan(folders)
+            newest = replacements if len(folders) == 1 else latest(replacements, self.spec.key, [VERSION])
+            return newest.unionByName(rows.join(replacements, list(self.spec.key), "left_anti"))
+        return rows
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self._file_schema)
