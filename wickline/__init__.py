@@ -1,3 +1,10 @@
 """Wickline: a market-data warehouse of listings, company profiles and price candles on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few NumPy helpers travel with their tasks, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,7 +38,7 @@ _CANDLE_LOAD = LoadOptions(steps=(CANDLES, CANDLES_52WK), catch_up=True)
 
 def _seeded(inputs: Inputs, folder: str | None, *specs: schemas.TableSpec) -> Warehouse:
     warehouse = Warehouse(inputs.spark, folder)
-    warehouse.seed(inputs.by_name(*specs), check=False)
+    warehouse.seed(inputs.by_name(*specs))
     return warehouse
 
 
@@ -221,10 +221,12 @@ def refresh_52wk_incremental(
     return refresh_52wk(warehouse).select(*CANDLE_KEY, *CANDLE_VALUES, *_STATISTICS, "timestamp_52wk_count", "action")
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def create_warehouse(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """Set a warehouse up from existing ledger and stage tables; returns a summary of its report views."""
     warehouse = Warehouse(spark, folder)
-    maintenance.set_up(warehouse, Inputs(spark, data_dir).by_name(*schemas.STORED))
+    maintenance.set_up(warehouse, Inputs(spark, data_dir).by_name(*schemas.STORED), strict=strict)
     return maintenance.describe_views(warehouse)
 
 

@@ -29,6 +29,12 @@ def reflected_version(warehouse: Warehouse) -> int | None:
     return int(labels[-1].removeprefix(_LABEL_PREFIX)) if labels else None
 
 
+def mark_current(warehouse: Warehouse) -> None:
+    """Record that the candle writes since the last refresh left every 52-week statistic as it was."""
+    table = warehouse.candles_52wk
+    table.upsert(table.read().limit(0), f"{_LABEL_PREFIX}{warehouse.candles.version()}")
+
+
 def refresh_52wk(warehouse: Warehouse) -> DataFrame | None:
     """Bring the 52-week table up to date with the candle table.
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.strict_json import with_document
-from wickline.schemas import CANDLE_PAYLOAD, LONG, TEXT, struct
+from wickline.schemas import CANDLE_PAYLOAD, TEXT, struct
 from wickline.sources.candles import array_length, first_mismatch
 
-FILE_ROW = struct(value=TEXT, job_run_id=LONG)
 RESPONSE_LINE = struct(symbol=TEXT, data=CANDLE_PAYLOAD)
 CONDITIONS = ("corrupt", "without_candles", "ragged", "sound")
 
@@ -18,7 +17,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     The run comes from the folder name, so a filter on it skips the other runs' files. Sound lines
     are ready for `candles.unfold` once they are given a `source_id`.
     """
-    lines = with_document(spark.read.schema(FILE_ROW).text(folder), "value", RESPONSE_LINE)
+    texts = spark.read.text(folder)
+    run = F.col("job_run_id") if "job_run_id" in texts.columns else F.lit(None)
+    lines = with_document(texts.withColumn("job_run_id", run.cast("long")), "value", RESPONSE_LINE)
     arrays = F.col("document.data")
     condition = (
         F.when(arrays.isNull(), "corrupt")

@@ -1,4 +1,7 @@
-"""A folder of input tables, each stored as `<name>.parquet`: one file or a folder of many."""
+"""A folder of input tables, each stored as `<name>.parquet`: one file or a folder of many.
+
+A warehouse folder serves as an input folder too, with its current ledger and stage tables.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
 from wickline.schemas import TableSpec
+from wickline.scratch import hadoop_path
+from wickline.warehouse.layout import Warehouse
 
 
 def _table(spec: TableSpec) -> property:
@@ -21,6 +26,11 @@ class Inputs:
         return f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
+        file_system, location = hadoop_path(self.spark, self.path(spec))
+        if spec in schemas.STORED and not file_system.exists(location):
+            stored = Warehouse(self.spark, self.folder).table(spec.name)
+            if stored.version():
+                return stored.read()
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def by_name(self, *specs: TableSpec) -> dict[str, DataFrame]:

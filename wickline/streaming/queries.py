@@ -1,7 +1,8 @@
-"""Named streaming jobs that replay the raw tables of an input folder and return the final state.
+"""Named streaming jobs over the raw tables of an input folder.
 
-A job keeps its tables and its checkpoint in a new folder inside the shared checkpoint folder.
-To follow files as they arrive instead, build the same job on `runner.watch`.
+A job replays what is there and returns its final table. Given an interval as `every`, it keeps following
+the input tables' folders instead. Its tables and its checkpoint lie under `folder`, by default a new one
+in the shared checkpoint folder; starting it on the same folder again resumes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,55 +11,79 @@ from wickline.schemas import CANDLE_UPDATES, RAW_CANDLES, RAW_LISTINGS, RAW_PROF
 from wickline.scratch import new_folder
 from wickline.sources.tables import Inputs
 from wickline.streaming import feed, loads, monitors
-from wickline.streaming.runner import replay_table
+from wickline.streaming.runner import stream_table
 
 
-def stream_load_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_stocks(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The stock table kept current from listing entries, with when each symbol was last listed."""
-    inputs = Inputs(spark, data_dir)
-    job = loads.stock_load(replay_table(inputs, RAW_LISTINGS), inputs.stocks, new_folder(spark, "stock-stream"))
-    return job.drain().drop(*loads.VERSION)
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+    entries = stream_table(inputs, RAW_LISTINGS, follow=bool(every))
+    return loads.stock_load(entries, inputs.stocks, folder).run(every).drop(*loads.VERSION)
 
 
-def stream_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_profiles(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The profile table with responses merged in as they arrive."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "profile-stream")
-    job = loads.profile_load(replay_table(inputs, RAW_PROFILES), inputs.profiles, inputs.stocks, folder)
-    return job.drain().drop("job_run_id").withColumnRenamed("source_id", "response_id")
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+    responses = stream_table(inputs, RAW_PROFILES, follow=bool(every))
+    table = loads.profile_load(responses, inputs.profiles, inputs.stocks, folder).run(every)
+    return table.drop("job_run_id").withColumnRenamed("source_id", "response_id")
 
 
-def stream_load_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_candles(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The candle table with responses merged in as they arrive."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "candle-stream")
-    job = loads.candle_load(replay_table(inputs, RAW_CANDLES), inputs.candles, inputs.stocks, folder)
-    return job.drain().drop("job_run_id", "pos").withColumnRenamed("source_id", "response_id")
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+    responses = stream_table(inputs, RAW_CANDLES, follow=bool(every))
+    table = loads.candle_load(responses, inputs.candles, inputs.stocks, folder).run(every)
+    return table.drop("job_run_id", "pos").withColumnRenamed("source_id", "response_id")
 
 
-def stream_latest_52wk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_52wk(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each symbol's current 52-week statistics, kept live under new, late and corrected candles."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "latest-52wk-stream")
-    return feed.latest_52wk(replay_table(inputs, CANDLE_UPDATES), inputs.candles, inputs.stocks, folder).drain()
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+    updates = stream_table(inputs, CANDLE_UPDATES, follow=bool(every))
+    return feed.latest_52wk(updates, inputs.candles, inputs.stocks, folder).run(every)
 
 
-def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_bars(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Weekly bars kept from a feed in which candles are revised and come late."""
-    updates = replay_table(Inputs(spark, data_dir), CANDLE_UPDATES)
-    return feed.weekly_bars(updates, new_folder(spark, "weekly-bar-stream")).drain()
+    updates = stream_table(Inputs(spark, data_dir), CANDLE_UPDATES, follow=bool(every))
+    return feed.weekly_bars(updates, folder or new_folder(spark, "stream")).run(every)
 
 
-def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_breakout_alerts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """One alert for each arriving candle that breaks its symbol's stored 52-week range."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "alert-stream")
-    return feed.breakout_alerts(replay_table(inputs, CANDLE_UPDATES), inputs.candles, folder).drain()
+    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+    updates = stream_table(inputs, CANDLE_UPDATES, follow=bool(every))
+    return feed.breakout_alerts(updates, inputs.candles, folder).run(every)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Answered, throttled and failed requests per quarter of an hour."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "fetch-health-stream")
-    return monitors.fetch_health(replay_table(inputs, RAW_CANDLES), replay_table(inputs, RAW_PROFILES), folder).drain()
+    responses = _response_streams(Inputs(spark, data_dir), follow=bool(every))
+    return monitors.fetch_health(*responses, folder or new_folder(spark, "stream")).run(every)
 
 
-def stream_symbol_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_symbol_completion(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Which symbols of a run have both their candles and their profile."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "completion-stream")
-    return monitors.symbol_completion(replay_table(inputs, RAW_CANDLES), replay_table(inputs, RAW_PROFILES), folder).drain()
+    responses = _response_streams(Inputs(spark, data_dir), follow=bool(every))
+    return monitors.symbol_completion(*responses, folder or new_folder(spark, "stream")).run(every)
+
+
+def _response_streams(inputs: Inputs, follow: bool) -> list[DataFrame]:
+    return [stream_table(inputs, spec, follow=follow) for spec in (RAW_CANDLES, RAW_PROFILES)]

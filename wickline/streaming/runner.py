@@ -20,6 +20,7 @@ from wickline.sources import screening
 from wickline.sources.tables import Inputs
 from wickline.warehouse.table import Table
 
+_FILES_PER_BATCH = 1_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,29 +54,35 @@ class StreamJob:
         finally:
             conf.unset(_STATE_STORE)
 
-    def drain(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Process everything that has arrived, stop, and return the table.
+
+        With an interval such as "1 minute", keep looking for input instead, until the query is stopped.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.start(**trigger).awaitTermination()
         return self.table.read()
 
 
-def watch(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = 1_000) -> DataFrame:
+def watch(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream."""
     return spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(inputs: Inputs, spec: TableSpec, batches: int = 2) -> DataFrame:
-    """A stored input table as a stream of about `batches` batches.
+def stream_table(inputs: Inputs, spec: TableSpec, *, follow: bool = False) -> DataFrame:
+    """An input table as a stream: to `follow` as files arrive in its folder, or to replay in several batches.
 
-    A table of enough files is streamed where it lies. One with fewer is first cut into more.
+    A table of many files is replayed where it lies. A single file is first cut in two.
     """
-    rows, folder = inputs.read(spec), inputs.path(spec)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = new_folder(inputs.spark, spec.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(inputs.spark.read.schema(spec.schema).parquet(folder).inputFiles())
-    return watch(inputs.spark, folder, spec, math.ceil(files / batches))
+    spark, folder = inputs.spark, inputs.path(spec)
+    if follow:
+        return watch(spark, folder, spec)
+    rows = inputs.read(spec)
+    if len(rows.inputFiles()) < 2:
+        folder = new_folder(spark, spec.name)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(folder)
+        rows = spark.read.schema(spec.schema).parquet(folder)
+    return watch(spark, folder, spec, min(math.ceil(len(rows.inputFiles()) / 2), _FILES_PER_BATCH))
 
 
 def quarantine(screened: DataFrame, folder: str, label: str) -> None:

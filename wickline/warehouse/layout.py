@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import schemas
 from wickline.scratch import new_folder
 from wickline.session import in_parallel
-from wickline.warehouse import constraints
 from wickline.warehouse.table import Table
 
 STOCKS, PROFILES, CANDLES, CANDLES_52WK = "stocks", "company_profiles", "candles", "candles_52wk"
@@ -26,45 +25,39 @@ class Warehouse:
         self.root = root or new_folder(spark, "warehouse")
         self.tables: list[Table] = []
 
-        self.job_definitions = self._table("ledger/job_definitions", schemas.JOB_DEFINITIONS)
-        self.job_runs = self._table("ledger/job_runs", schemas.JOB_RUNS)
-        self.load_counts = self._table("ledger/load_counts", schemas.LOAD_COUNTS)
-        self.refresh_counts = self._table("ledger/refresh_counts", schemas.REFRESH_COUNTS)
-        self.candle_requests = self._table("ledger/candle_requests", schemas.CANDLE_REQUESTS)
+        self.job_definitions = self._add("ledger/job_definitions", schemas.JOB_DEFINITIONS)
+        self.job_runs = self._add("ledger/job_runs", schemas.JOB_RUNS)
+        self.load_counts = self._add("ledger/load_counts", schemas.LOAD_COUNTS)
+        self.refresh_counts = self._add("ledger/refresh_counts", schemas.REFRESH_COUNTS)
+        self.candle_requests = self._add("ledger/candle_requests", schemas.CANDLE_REQUESTS)
 
         landed = {STOCKS: schemas.LANDED, PROFILES: schemas.LANDED, CANDLES: schemas.LANDED_CANDLES}
-        self.landing = {source: self._table(f"landing/{source}", spec) for source, spec in landed.items()}
+        self.landing = {source: self._add(f"landing/{source}", spec) for source, spec in landed.items()}
         self.quarantine = {
-            source: self._table(f"quarantine/{source}", schemas.REJECTS) for source in (*landed, CANDLE_UPDATES)
+            source: self._add(f"quarantine/{source}", schemas.REJECTS) for source in (*landed, CANDLE_UPDATES)
         }
 
-        self.stocks = self._table(f"stage/{STOCKS}", schemas.STOCKS)
-        self.profiles = self._table(f"stage/{PROFILES}", schemas.PROFILES)
-        self.candles = self._table(f"stage/{CANDLES}", schemas.CANDLES)
-        self.candles_52wk = self._table(f"stage/{CANDLES_52WK}", schemas.CANDLES_52WK)
+        self.stocks = self._add(f"stage/{STOCKS}", schemas.STOCKS)
+        self.profiles = self._add(f"stage/{PROFILES}", schemas.PROFILES)
+        self.candles = self._add(f"stage/{CANDLES}", schemas.CANDLES)
+        self.candles_52wk = self._add(f"stage/{CANDLES_52WK}", schemas.CANDLES_52WK)
         self.stage = {STOCKS: self.stocks, PROFILES: self.profiles, CANDLES: self.candles, CANDLES_52WK: self.candles_52wk}
 
-    def _table(self, name: str, spec: schemas.TableSpec) -> Table:
+    def _add(self, name: str, spec: schemas.TableSpec) -> Table:
         self.tables.append(Table(self.spark, f"{self.root}/{name}", spec))
         return self.tables[-1]
 
+    def table(self, name: str) -> Table:
+        """A ledger or stage table by its declared name."""
+        return {table.spec.name: table for table in self.tables}[name]
+
     def create(self) -> None:
         """Create each missing table, empty and with its declared schema."""
         in_parallel(self.spark, *(table.create for table in self.tables))
 
-    def seed(self, rows_by_name: Mapping[str, DataFrame], *, check: bool = True) -> None:
-        """Import existing ledger and stage tables, given by table name. Tables that exist are left alone.
-
-        With `check`, nothing is written unless the imported rows meet their declared constraints.
-        """
-        tables = {table.spec.name: table for table in self.tables}
-        missing = {name: rows for name, rows in rows_by_name.items() if not tables[name].commits()}
-        if check and missing:
-            constraints.enforce(
-                [tables[name].spec for name in missing],
-                lambda spec: missing[spec.name] if spec.name in missing else tables[spec.name].read(),
-            )
-        in_parallel(self.spark, *(partial(tables[name].create, rows) for name, rows in missing.items()))
+    def seed(self, rows_by_name: Mapping[str, DataFrame]) -> None:
+        """Import ledger and stage tables as they are, given by name. Tables that exist are left alone."""
+        in_parallel(self.spark, *(partial(self.table(name).create, rows) for name, rows in rows_by_name.items()))
 
     def publish(self, *names: str) -> None:
         """Point the views `report_<name>`, by default all four, at the current rows of their stage tables."""

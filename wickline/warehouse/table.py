@@ -150,13 +150,18 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self._file_schema)
-        return self.spark.read.schema(self._file_schema).parquet(*folders)
+        return self.spark.read.schema(self._file_schema).parquet(*map(_literal, folders))
 
     def _glob(self, pattern: str) -> list[str]:
-        file_system, location = hadoop_path(self.spark, f"{self.path}/{pattern}")
+        file_system, location = hadoop_path(self.spark, f"{_literal(self.path)}/{pattern}")
         return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def _literal(path: str) -> str:
+    """Hadoop and Spark read a path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _since_snapshot(commits: list[Commit]) -> list[Commit]:
     return commits[max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
 
