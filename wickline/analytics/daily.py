@@ -5,11 +5,16 @@ shuffle. After that the calendar bounds every symbol at 366 rows a year, and pla
 are safe. For the same reason a table with one row per date may be sorted whole and broadcast.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import YEAR_DAYS, utc_date
+from wickline.functions.calendar import DAY_SECONDS, YEAR_DAYS, utc_date
 from wickline.functions.values import as_double
+from wickline.operators.windows import Folds, trailing
+
+_PARTS_PER_SUM = 10
 
 
 def by_day() -> WindowSpec:
@@ -17,9 +22,31 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("day")
 
 
-def trailing_year(*, include_today: bool = True) -> WindowSpec:
-    """A symbol's daily rows of the last 364 days."""
-    return Window.partitionBy("symbol").orderBy(F.unix_date("day")).rangeBetween(-YEAR_DAYS, 0 if include_today else -1)
+def over_trailing_year(days: DataFrame, folds: Folds, *, include_today: bool = True) -> DataFrame:
+    """Add folds over the last 364 days to daily rows.
+
+    Daily rows allow slices as long as the window. Each window then has just two parts, and rows that
+    are already partitioned by symbol are not shuffled again.
+    """
+    timed = days.withColumn("ts", F.timestamp_seconds(F.unix_date("day").cast("long") * DAY_SECONDS))
+    return trailing(timed, {YEAR_DAYS: folds}, include_current=include_today, slice_days=YEAR_DAYS).drop("ts")
+
+
+def with_moving_sums(days: DataFrame, value: Column, lengths: Iterable[int]) -> DataFrame:
+    """Add `sum_<n>` over each symbol's last n daily rows for each length; null until there are n.
+
+    A sliding frame would add up all n values again for every row. Here a long sum is put together
+    from a few shorter ones that end at earlier rows.
+    """
+    summed, ready = days.withColumn("sum_1", value), [1]
+    for length in sorted(lengths):
+        while (part := max(known for known in ready if length % known == 0)) < length:
+            divisors = [count for count in range(2, length // part + 1) if length % (part * count) == 0]
+            parts = max((count for count in divisors if count <= _PARTS_PER_SUM), default=divisors[0])
+            earlier = (F.lag(f"sum_{part}", part * step).over(by_day()) for step in range(1, parts))
+            summed = summed.withColumn(f"sum_{part * parts}", sum(earlier, F.col(f"sum_{part}")))
+            ready.append(part * parts)
+    return summed
 
 
 def daily_closes(candles: DataFrame) -> DataFrame:
@@ -58,7 +85,7 @@ def month_closes(closes: DataFrame, **measures: Column) -> DataFrame:
         F.collect_list(F.struct("day", "close")).alias("_days"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    overlapping = trailing_year()
+    overlapping = Window.partitionBy("symbol").orderBy(F.unix_date("day")).rangeBetween(-YEAR_DAYS, 0)
     months = months.withColumns(
         {"_oldest": F.first("_days").over(overlapping), "_highs": F.collect_list("month_high").over(overlapping)}
     )

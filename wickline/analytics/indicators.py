@@ -1,14 +1,12 @@
 """Trend, momentum and risk indicators of single symbols."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.daily import by_day, daily_closes, daily_moves, growth, trailing_year
+from wickline.analytics.daily import by_day, daily_closes, daily_moves, growth, over_trailing_year, with_moving_sums
 from wickline.functions.values import as_double
 from wickline.operators.smoothing import exponential_averages, linear_recurrence
-from wickline.operators.windows import highest, lowest, running
+from wickline.operators.windows import Fold, highest, lowest, running
 from wickline.schemas import CANDLE_KEY
 from wickline.scratch import checkpoint
 
@@ -58,24 +56,33 @@ def relative_strength(candles: DataFrame, periods: int = 14) -> DataFrame:
 
 def average_crosses(candles: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
     """The days on which the mean of the last `short` daily closes crosses that of the last `long` ones."""
-    means = {f"mean_{length}": F.avg("close").over(by_day().rowsBetween(1 - length, 0)) for length in (short, long)}
-    averaged = daily_closes(candles).withColumns({**means, "seen": F.row_number().over(by_day())})
+    means = {f"mean_{length}": F.col(f"sum_{length}") / length for length in (short, long)}
+    averaged = with_moving_sums(daily_closes(candles), as_double("close"), (short, long)).withColumns(means)
     above = F.col(f"mean_{short}") > F.col(f"mean_{long}") * _CROSS_MARGIN
-    states = averaged.where(F.col("seen") >= long).withColumn("crossed", above != F.lag(above).over(by_day()))
+    states = averaged.withColumn("crossed", above != F.lag(above).over(by_day()))
     return states.where("crossed").select(
         "symbol", "day", F.when(above, "up").otherwise("down").alias("direction"), "close", *means
     )
 
 
 def volatility(candles: DataFrame, min_returns: int = 20) -> DataFrame:
-    """Daily log returns and their annualised standard deviation over the trailing 52 weeks."""
-    year = trailing_year()
+    """Daily log returns and their annualised standard deviation over the trailing 52 weeks.
+
+    The two parts of a window are merged by their means and variances (Chan, Golub and LeVeque, 1979).
+    Unlike a sum of squares, that stays accurate when the returns hardly vary.
+    """
     returns = daily_moves(candles).select("symbol", "day", F.log(growth()).alias("log_return"))
-    measured = returns.withColumns(
-        {"returns_52wk": F.count("log_return").over(year).cast("int"), "volatility": F.stddev("log_return").over(year)}
+    moments = {"count": F.count, "mean": F.avg, "variance": F.var_pop}
+    parts = over_trailing_year(returns, {name: Fold(F.col("log_return"), of, F.array) for name, of in moments.items()})
+    count, mean, variance = ([F.coalesce(F.col(name)[part], F.lit(0)) for part in (0, 1)] for name in moments)
+    size = count[0] + count[1]
+    apart = (mean[0] - mean[1]) * (mean[0] - mean[1]) * count[0] * count[1] / size
+    squares = count[0] * variance[0] + count[1] * variance[1] + apart
+    return parts.select(
+        *returns.columns,
+        size.cast("int").alias("returns_52wk"),
+        F.when(size >= max(min_returns, 2), F.sqrt(squares / (size - 1) * TRADING_DAYS)).alias("volatility"),
     )
-    annualised = F.col("volatility") * math.sqrt(TRADING_DAYS)
-    return measured.withColumn("volatility", F.when(F.col("returns_52wk") >= min_returns, annualised))
 
 
 def max_drawdown(candles: DataFrame) -> DataFrame:

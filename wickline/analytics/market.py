@@ -12,12 +12,13 @@ from wickline.analytics.daily import (
     log_returns,
     month_closes,
     of_next_month,
-    trailing_year,
+    over_trailing_year,
 )
 from wickline.functions.calendar import utc_date
 from wickline.functions.values import as_double
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import exact_medians, with_place
+from wickline.operators.windows import highest, lowest
 from wickline.scratch import checkpoint, materialize
 
 # A larger daily move is taken for a split or a bad price.
@@ -45,10 +46,7 @@ def top_movers(candles: DataFrame, stocks: DataFrame, places: int = 10) -> DataF
 def breadth(candles: DataFrame) -> DataFrame:
     """Per day, how many symbols rose, fell or closed beyond their 52-week range, and the advance-decline line."""
     close, previous = F.col("close"), F.col("previous_close")
-    year_before = trailing_year(include_today=False)
-    ranged = daily_moves(candles).withColumns(
-        {"top": F.max(close).over(year_before), "bottom": F.min(close).over(year_before)}
-    )
+    ranged = over_trailing_year(daily_moves(candles), {"top": highest(close), "bottom": lowest(close)}, include_today=False)
     days = ranged.groupBy("day").agg(
         F.count("*").alias("symbols"),
         F.count_if(close > previous).alias("advancers"),

@@ -21,7 +21,10 @@ _SLICE_KEY = ["symbol", "_slice"]
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` that can be taken over its own partial results. Nulls are skipped."""
+    """An aggregate of `value`, and how to `combine` two partial results. Nulls are skipped.
+
+    For windows longer than a slice, it must also be valid to aggregate the partial results.
+    """
 
     value: Column
     aggregate: Callable[[Column | str], Column]
@@ -51,7 +54,9 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def trailing(rows: DataFrame, windows: Mapping[int, Folds], *, include_current: bool = True) -> DataFrame:
+def trailing(
+    rows: DataFrame, windows: Mapping[int, Folds], *, include_current: bool = True, slice_days: int = SLICE_DAYS
+) -> DataFrame:
     """Add folds over the rows of the same `symbol` from `ts` minus a number of days up to `ts`.
 
     `windows` maps each width in days to its folds by output name. The start of a window is always
@@ -62,7 +67,7 @@ def trailing(rows: DataFrame, windows: Mapping[int, Folds], *, include_current:
     rows moved forward by the width, which fall into the row's own slice at or after its own time.
     Partial results are only ever combined and never subtracted, so no rounding error builds up.
     """
-    slice_days = math.gcd(SLICE_DAYS, *windows)
+    slice_days = math.gcd(slice_days, *windows)
     widths = {name: days for days, folds in windows.items() for name in folds}
     folds = {name: windows[days][name] for name, days in widths.items()}
     sliced = rows.withColumn("_slice", time_slice("ts", slice_days))
