@@ -89,7 +89,8 @@ def test_a_run_is_stored_open_before_it_is_closed(warehouse):
 )
 def test_request_ranges(spark, now, options, first, last, swapped):
     marks = frame(spark, schemas.CANDLES, [candle("A", day(0))]).selectExpr("symbol", "ts AS latest_ts")
-    plan = requests.plan_requests(marks.select("symbol"), marks, datetime.fromisoformat(now), **options)
+    options = requests.RequestOptions(**options)
+    plan = requests.plan_requests(marks.select("symbol"), marks, datetime.fromisoformat(now), options)
     bounds = [datetime.fromisoformat(moment).timestamp() for moment in (first, last)]
     assert records(plan, "from_epoch", "to_epoch", "swapped") == [(*bounds, swapped)]
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.daily import by_day, market_calendar
-from wickline.functions.calendar import utc_date
+from wickline.analytics.daily import by_day, market_calendar, per_day
 from wickline.functions.values import first_known, last_known, positive
 from wickline.scratch import checkpoint
 
@@ -22,7 +21,7 @@ def bar_values(order: str) -> list[Column]:
 
 def resample(candles: DataFrame) -> DataFrame:
     """Daily (D), weekly (W, from Monday) and monthly (M) bars. The longer ones are built from the daily ones."""
-    days = candles.groupBy("symbol", utc_date("ts").alias("day")).agg(*bar_values("ts"), F.count("*").alias("candles"))
+    days = per_day(candles.withColumn("candles", F.lit(1)), *bar_values("ts"), F.sum("candles").alias("candles"))
     periods = F.create_map(F.lit("W"), F.trunc("day", "week"), F.lit("M"), F.trunc("day", "month"))
     longer = (
         days.select("*", F.explode(periods).alias("resolution", "period_start"))
@@ -34,8 +33,7 @@ def resample(candles: DataFrame) -> DataFrame:
 
 def filled_closes(candles: DataFrame) -> DataFrame:
     """A close for every market day between a symbol's first and last, carrying the latest one over gaps."""
-    dated = candles.select("symbol", "ts", utc_date("ts").alias("day"), positive("close").alias("close"))
-    days = dated.groupBy("symbol", "day").agg(last_known("close", "ts").alias("close"))
+    days = per_day(candles.withColumn("close", positive("close")), last_known("close", "ts").alias("close"))
     calendar = F.broadcast(checkpoint(market_calendar(days)))
 
     closes = days.where(F.col("close").isNotNull()).join(calendar, "day")

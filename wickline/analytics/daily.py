@@ -1,8 +1,8 @@
 """The daily series that most indicators start from.
 
-Reducing candles to one row per symbol and date is an aggregate, so a busy symbol shrinks before the
-shuffle. After that the calendar bounds every symbol at 366 rows a year, and plain windows per symbol
-are safe. For the same reason a table with one row per date may be sorted whole and broadcast.
+Once candles are reduced to one row per symbol and date, the calendar bounds every symbol at 366 rows a
+year, and plain windows per symbol are safe. For the same reason a table with one row per date may be
+sorted whole and broadcast.
 """
 
 from collections.abc import Iterable
@@ -10,13 +10,31 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_SECONDS, YEAR_DAYS, utc_date
+from wickline.functions.calendar import DAY_MICROS, DAY_SECONDS, YEAR_DAYS, utc_date
 from wickline.functions.values import as_double
 from wickline.operators.windows import Folds, trailing
 
 _PARTS_PER_SUM = 10
 
 
+def per_day(candles: DataFrame, *merges: Column) -> DataFrame:
+    """Merge candles into one row per `symbol` and UTC `day`, partitioned by symbol.
+
+    Each of the `merges` is an aggregate that is named like the column it reads and can merge its own results.
+
+    A symbol has at most one candle a day that starts at midnight, and most candles are such. These are
+    shuffled just once, by symbol. The others are merged per day first, so that a busy symbol has shrunk
+    to two rows a day before it meets in one task.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", "day").agg(F.max("ts").alias("ts"), *merges)
+
+    dated, at_midnight = candles.withColumn("day", utc_date("ts")), F.unix_micros("ts") % DAY_MICROS == 0
+    intraday = merged(dated.where(~at_midnight))
+    return merged(dated.where(at_midnight).select(*intraday.columns).union(intraday).repartition("symbol")).drop("ts")
+
+
 def by_day() -> WindowSpec:
     """A symbol's daily rows in date order."""
     return Window.partitionBy("symbol").orderBy("day")
@@ -51,8 +69,7 @@ def with_moving_sums(days: DataFrame, value: Column, lengths: Iterable[int]) ->
 
 def daily_closes(candles: DataFrame) -> DataFrame:
     """(symbol, day, close): the last positive close of each UTC date."""
-    priced = candles.where(F.col("close") > 0)
-    return priced.groupBy("symbol", utc_date("ts").alias("day")).agg(F.max_by("close", "ts").alias("close"))
+    return per_day(candles.where(F.col("close") > 0), F.max_by("close", "ts").alias("close"))
 
 
 def daily_moves(candles: DataFrame) -> DataFrame:
@@ -77,8 +94,7 @@ def month_closes(closes: DataFrame, **measures: Column) -> DataFrame:
     52 weeks up to the last. Only one window a month is wanted, so each is read from the daily closes
     of the 13 months that can overlap it, instead of sliding a frame over every day.
     """
-    months = closes.repartition("symbol").groupBy("symbol", F.trunc("day", "month").alias("month"))
-    months = months.agg(
+    months = closes.groupBy("symbol", F.trunc("day", "month").alias("month")).agg(
         F.max("day").alias("day"),
         F.max_by("close", "day").alias("close"),
         F.max("close").alias("month_high"),

@@ -9,36 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import YEAR_DAYS, add_days, utc_date
+from wickline.functions.calendar import YEAR_DAYS, add_days, time_slice, utc_date
 from wickline.functions.values import as_double, positive
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import with_place
 from wickline.operators.sliding_median import trailing_median
-from wickline.operators.windows import Fold, highest, lowest, running, tally, total, trailing
+from wickline.operators.windows import Fold, highest, lowest, previous, running, tally, total, trailing
 from wickline.schemas import CANDLE_KEY
 from wickline.scratch import checkpoint
 
 
+def _volume_folds(suffix: str) -> dict[str, Fold]:
+    return {f"_volume_{suffix}": total(F.col("volume")), f"_volumes_{suffix}": tally(F.isnotnull("volume"))}
+
+
+def _mean_volume(suffix: str) -> Column:
+    return F.try_divide(f"_volume_{suffix}", f"_volumes_{suffix}").alias(f"volume_{suffix}_avg")
+
+
 def _range_folds(suffix: str) -> dict[str, Fold]:
-    return {
-        f"high_{suffix}": highest(F.col("high")),
-        f"low_{suffix}": lowest(F.col("low")),
-        f"_volume_{suffix}": total(F.col("volume")),
-        f"_volumes_{suffix}": tally(F.col("volume").isNotNull()),
-    }
+    return {f"high_{suffix}": highest(F.col("high")), f"low_{suffix}": lowest(F.col("low")), **_volume_folds(suffix)}
 
 
 def _range_columns(suffix: str) -> list[Column | str]:
-    mean_volume = F.try_divide(f"_volume_{suffix}", f"_volumes_{suffix}")
-    return [f"high_{suffix}", f"low_{suffix}", mean_volume.alias(f"volume_{suffix}_avg")]
+    return [f"high_{suffix}", f"low_{suffix}", _mean_volume(suffix)]
 
 
-def with_52wk_statistics(candles: DataFrame, **more: Fold) -> DataFrame:
+def with_52wk_statistics(candles: DataFrame, between: tuple[Column, Column] | None = None, **more: Fold) -> DataFrame:
     """Add `high_52wk`, `low_52wk`, `volume_52wk_avg`, `timestamp_52wk_count` and any `more` folds.
 
-    Nulls are skipped, but the count takes in every candle of the window.
+    Nulls are skipped, but the count takes in every candle of the window. See `trailing` for `between`.
     """
-    folded = trailing(candles, {YEAR_DAYS: {**_range_folds("52wk"), "timestamp_52wk_count": tally(F.lit(True)), **more}})
+    folds = {**_range_folds("52wk"), "timestamp_52wk_count": tally(F.lit(True)), **more}
+    folded = trailing(candles, {YEAR_DAYS: folds}, between=between)
     return folded.select(*candles.columns, *_range_columns("52wk"), "timestamp_52wk_count", *more)
 
 
@@ -58,13 +61,18 @@ def statistics_at(candles: DataFrame, window_ends: DataFrame) -> DataFrame:
 
     With a single window per symbol this is a filter and an aggregate; nothing has to be sorted.
     """
+    return summarize_window(window_candles(candles.select(*CANDLE_KEY, "high", "low", "close", "volume"), window_ends))
+
+
+def window_candles(candles: DataFrame, window_ends: DataFrame) -> DataFrame:
+    """The candles in the 52 weeks up to their symbol's `window_end`."""
     inside = F.col("ts").between(add_days("window_end", -YEAR_DAYS), F.col("window_end"))
-    return summarize_window(lookup(candles, window_ends, "symbol").where(inside))
+    return lookup(candles, window_ends, "symbol").where(inside).drop("window_end")
 
 
-def summarize_window(window_candles: DataFrame) -> DataFrame:
+def summarize_window(candles: DataFrame) -> DataFrame:
     """Aggregate candles that make up one window per symbol."""
-    return window_candles.groupBy("symbol").agg(
+    return candles.groupBy("symbol").agg(
         F.max("ts").alias("ts"),
         F.max_by("close", "ts").alias("close"),
         F.max("high").alias("high_52wk"),
@@ -116,7 +124,8 @@ def broken_levels(upper: str, lower: str) -> Column:
     """Generator of (side, price, level): a row for a high above `upper`, one for a positive low below `lower`."""
 
     def side(name: str, level: str, broken: Column) -> Column:
-        return F.when(broken, F.struct(F.lit(name).alias("side"), F.col(name).alias("price"), F.col(level).alias("level")))
+        details = F.struct(F.lit(name).alias("side"), F.col(name).alias("price"), F.col(level).alias("level"))
+        return F.when(broken, details)
 
     above, below = F.col("high") > F.col(upper), positive("low") < F.col(lower)
     return F.inline(F.array_compact(F.array(side("high", upper, above), side("low", lower, below))))
@@ -128,7 +137,8 @@ def new_extremes(candles: DataFrame) -> DataFrame:
     A symbol's first 52 weeks are not judged, as its range is still forming.
     """
     folds = {"upper": highest(positive("high")), "lower": lowest(positive("low"))}
-    breaks = trailing(candles, {YEAR_DAYS: folds}, include_current=False).select(*CANDLE_KEY, broken_levels("upper", "lower"))
+    ranged = trailing(candles, {YEAR_DAYS: folds}, include_current=False)
+    breaks = ranged.select(*CANDLE_KEY, broken_levels("upper", "lower"))
     judged_from = checkpoint(candles.groupBy("symbol").agg(add_days(F.min("ts"), YEAR_DAYS).alias("judged_from")))
     judged = lookup(breaks, judged_from, "symbol", skewed_like=candles).where(F.col("ts") >= F.col("judged_from"))
     return judged.select(*CANDLE_KEY, "side", "price", F.col("level").alias("previous_extreme"))
@@ -137,8 +147,8 @@ def new_extremes(candles: DataFrame) -> DataFrame:
 def volume_spikes(candles: DataFrame, profiles: DataFrame, factor: float = 3.0, min_volumes: int = 20) -> DataFrame:
     """The candles whose volume exceeds `factor` times a positive 52-week mean of at least `min_volumes` values."""
     mean = F.col("volume_52wk_avg")
-    folded = trailing(candles, {YEAR_DAYS: _range_folds("52wk")}).where(F.col("_volumes_52wk") >= min_volumes)
-    spikes = folded.select(*CANDLE_KEY, "volume", *_range_columns("52wk")).where(
+    folded = trailing(candles, {YEAR_DAYS: _volume_folds("52wk")}).where(F.col("_volumes_52wk") >= min_volumes)
+    spikes = folded.select(*CANDLE_KEY, "volume", _mean_volume("52wk")).where(
         (mean > 0) & (as_double("volume") > factor * mean)
     )
     return lookup(spikes, profiles.select("symbol", "industry"), "symbol", "left", skewed_like=candles).select(
@@ -149,22 +159,18 @@ def volume_spikes(candles: DataFrame, profiles: DataFrame, factor: float = 3.0,
 def yearly_returns(candles: DataFrame, tolerance_days: int = 14) -> DataFrame:
     """Each positive close against the one in force 52 weeks earlier, if that was at most `tolerance_days` old.
 
-    This as-of join needs no join: every candle is repeated 52 weeks later as a base, and a running
-    maximum carries the newest base forward.
+    This as-of join needs no join: every candle is repeated 52 weeks later as a base, and the newest
+    base is carried forward.
     """
     is_base = F.col("is_base")
-    doubled = candles.where(F.col("close") > 0).select(*CANDLE_KEY, "close", F.explode(F.lit([False, True])).alias("is_base"))
+    closes = candles.where(F.col("close") > 0).select(*CANDLE_KEY, "close")
+    doubled = closes.withColumn("is_base", F.explode(F.lit([False, True])))
     timeline = doubled.withColumn("effective", F.when(is_base, add_days("ts", YEAR_DAYS)).otherwise(F.col("ts")))
-    newest_base = highest(F.when(is_base, F.struct("ts", "close")))
-    carried = running(timeline, before={"base": newest_base}, order=["effective", "ts"])
-    base = F.when(F.col("base.ts") >= add_days("ts", -YEAR_DAYS - tolerance_days), F.col("base"))
-    return carried.where(~is_base).select(
-        *CANDLE_KEY,
-        "close",
-        base["ts"].alias("base_ts"),
-        base["close"].alias("base_close"),
-        (as_double("close") / base["close"].cast("double") - 1).alias("return_52wk"),
-    )
+    newest_base = {f"base_{name}": previous(F.when(is_base, F.col(name))) for name in ("ts", "close")}
+    carried = running(timeline, before=newest_base, order=["effective", "ts"]).where(~is_base)
+    is_recent = F.col("base_ts") >= add_days("ts", -YEAR_DAYS - tolerance_days)
+    based = carried.select(*closes.columns, *(F.when(is_recent, F.col(name)).alias(name) for name in newest_base))
+    return based.withColumn("return_52wk", as_double("close") / as_double("base_close") - 1)
 
 
 def median_closes(candles: DataFrame) -> DataFrame:
@@ -177,17 +183,23 @@ def affected_windows(candles: DataFrame) -> DataFrame:
 
     Those `after_change` have a change in their window. A refresh that only looks back from each change
     picks those `before_change` instead, and leaves the `missed` ones stale.
+
+    The candles are not sorted. Time is cut into years of 52 weeks, and a change is within reach exactly if
+    the first or the last change of the candle's year, or of a year next to it, is.
     """
     newest_run = candles.agg(F.max("job_run_id")).first()[0]
     changed = F.coalesce(F.col("job_run_id") == F.lit(newest_run), F.lit(False))
-    change_ts = F.when(F.col("changed"), F.col("ts"))
-    nearest = running(
-        candles.select(*CANDLE_KEY, changed.alias("changed")),
-        before={"last_change": highest(change_ts)},
-        after={"next_change": lowest(change_ts)},
-    )
-    before = F.coalesce(F.col("next_change") <= add_days("ts", YEAR_DAYS), F.lit(False))
-    after = F.coalesce(F.col("last_change") >= add_days("ts", -YEAR_DAYS), F.lit(False))
-    return nearest.where(before | after).select(
-        *CANDLE_KEY, "changed", before.alias("before_change"), after.alias("after_change"), (after & ~before).alias("missed")
+    flagged = candles.select(*CANDLE_KEY, changed.alias("changed"), time_slice("ts", YEAR_DAYS).alias("year"))
+    ends = flagged.where("changed").groupBy("symbol", "year").agg(F.array(F.min("ts"), F.max("ts")).alias("ends"))
+    around = ends.withColumn("year", F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1)))
+    changes = around.groupBy("symbol", "year").agg(F.flatten(F.collect_list("ends")).alias("changes"))
+
+    ts = F.col("ts")
+    marked = lookup(flagged, checkpoint(changes), ["symbol", "year"]).select(
+        *CANDLE_KEY,
+        "changed",
+        F.exists("changes", lambda change: change.between(ts, add_days(ts, YEAR_DAYS))).alias("before_change"),
+        F.exists("changes", lambda change: change.between(add_days(ts, -YEAR_DAYS), ts)).alias("after_change"),
     )
+    before, after = F.col("before_change"), F.col("after_change")
+    return marked.where(before | after).withColumn("missed", after & ~before)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.analytics.daily import by_day, market_calendar
-from wickline.functions.calendar import add_days, time_slice, utc_date
+from wickline.analytics.daily import by_day, market_calendar, per_day
+from wickline.functions.calendar import add_days, time_slice
 from wickline.functions.values import as_double
 from wickline.operators.joins import lookup
-from wickline.operators.windows import highest, lowest, running
+from wickline.operators.windows import with_neighbours
 from wickline.plans.requests import high_water_marks
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
 from wickline.scratch import checkpoint
@@ -20,7 +20,8 @@ def coverage(
 
     A history is `stale` if it ends more than `grace_days` before the newest candle of any symbol.
     """
-    marked = lookup(candles, checkpoint(high_water_marks(candles, job_runs)), "symbol", "left")
+    marks = checkpoint(high_water_marks(candles, job_runs))
+    marked = lookup(candles.select(*CANDLE_KEY, "created"), marks, "symbol", "left")
     histories = marked.groupBy("symbol").agg(
         F.count("*").alias("candles"),
         F.min("ts").alias("first_ts"),
@@ -41,7 +42,7 @@ def coverage(
 
 def gaps(candles: DataFrame) -> DataFrame:
     """The stretches of market days that a symbol lacks between its first and its last candle."""
-    present = candles.select("symbol", utc_date("ts").alias("day")).distinct()
+    present = per_day(candles)
     market_day = F.when(F.col("is_market_day"), F.col("day"))
     passed = (Window.unboundedPreceding, -1)
     calendar = market_calendar(present).withColumns(
@@ -63,21 +64,25 @@ def gaps(candles: DataFrame) -> DataFrame:
 def broken_rules(candles: DataFrame, spike_factor: float = 5.0) -> DataFrame:
     """One row per candle and sanity rule that it breaks.
 
-    A `spike` is a close above `spike_factor` times both neighbouring positive closes.
+    A `spike` is a close above `spike_factor` times both neighbouring positive closes. It is the only
+    rule that needs a shuffle.
     """
-    priced = F.when(F.col("close") > 0, F.struct("ts", "close"))
-    beside = running(candles, before={"previous": highest(priced)}, after={"next": lowest(priced)}, include_current=False)
-    high, low, close = F.col("high"), F.col("low"), as_double("close")
+    high, low = F.col("high"), F.col("low")
     rules = {
         "missing_value": F.greatest(*map(F.isnull, CANDLE_VALUES)),
         "price_not_positive": F.least(*PRICES) <= 0,
         "negative_volume": F.col("volume") < 0,
         "high_below_low": high < low,
         "outside_range": (high >= low) & ((F.greatest("open", "close") > high) | (F.least("open", "close") < low)),
-        "spike": (close > spike_factor * as_double("previous.close")) & (close > spike_factor * as_double("next.close")),
     }
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    return beside.select(*CANDLE_KEY, F.explode(broken).alias("rule"), "job_run_id")
+    faulty = candles.where(F.greatest(*rules.values())).withColumn("rule", F.explode(broken))
+
+    closes = with_neighbours(candles.where(F.col("close") > 0), close=F.col("close"))
+    above = [as_double("close") > spike_factor * as_double(name) for name in ("previous_close", "next_close")]
+    spikes = closes.where(above[0] & above[1]).withColumn("rule", F.lit("spike"))
+    columns = (*CANDLE_KEY, "rule", "job_run_id")
+    return faulty.select(*columns).union(spikes.select(*columns))
 
 
 def frozen_spells(candles: DataFrame, min_candles: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * 1_000_000
 YEAR_DAYS = 52 * 7
-SLICE_DAYS = 14
+SLICE_DAYS = 28
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

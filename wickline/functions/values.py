@@ -13,11 +13,11 @@ def as_double(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def first_known(name: str, order: str) -> Column:
+def first_known(value: Column | str, order: str) -> Column:
     """Aggregate: the non-null value with the least `order`."""
-    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order)))
+    return F.min_by(value, F.when(F.isnotnull(value), F.col(order)))
 
 
-def last_known(name: str, order: str) -> Column:
+def last_known(value: Column | str, order: str) -> Column:
     """Aggregate: the non-null value with the greatest `order`."""
-    return F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order)))
+    return F.max_by(value, F.when(F.isnotnull(value), F.col(order)))

@@ -9,8 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.analytics.daily import by_day, daily_moves, growth, month_closes, of_next_month
-from wickline.functions.calendar import utc_date
+from wickline.analytics.daily import by_day, daily_moves, growth, month_closes, of_next_month, per_day
 from wickline.functions.values import as_double
 from wickline.models.series import CLIP
 from wickline.scratch import checkpoint, materialize
@@ -25,8 +24,8 @@ def forecast_volume(candles: DataFrame, cutoff: date, min_history: int = 20) ->
     A linear model predicts how far the day lies from the symbol's recent mean, given how far its last
     few days and its long-run mean do. As all terms are relative, one model serves every size of stock.
     """
-    traded = candles.where(F.col("volume") > 0)
-    days = traded.groupBy("symbol", utc_date("ts").alias("day")).agg(F.log(F.sum("volume")).alias("actual"))
+    traded = per_day(candles.where(F.col("volume") > 0), F.sum("volume").alias("volume"))
+    days = traded.withColumn("actual", F.log("volume"))
 
     def mean_since(first: int) -> Column:
         return F.avg("actual").over(by_day().rowsBetween(first, -1))

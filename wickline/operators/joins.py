@@ -15,22 +15,19 @@ def lookup(
     how: str = "inner",
     *,
     skewed_like: DataFrame | None = None,
-    dimension_bytes: int | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per key; `how` is inner, left, left_semi or left_anti.
 
     The dimension is measured first and broadcast only if it fits the session's broadcast limit.
     Beyond that the sides are shuffled, and every key with more rows than an average partition is
-    salted over as many partitions as it fills.
+    salted over as many partitions as it fills. The salt is a hash of the whole row, so that a task that
+    is run again deals its rows out as before; pass only the columns that are needed.
 
-    Measuring runs a job, unless the caller has `dimension_bytes` from `total_bytes`, so a costly dimension
-    should be checkpointed. Finding the hot keys reads `facts`; where those are costly, `skewed_like`
-    names cheaper rows with the same hot keys.
+    Measuring runs a job, so a costly dimension should be checkpointed. Finding the hot keys reads
+    `facts`; where those are costly, `skewed_like` names cheaper rows with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if dimension_bytes is None:
-        dimension_bytes = dimension.agg(total_bytes(dimension)).first()[0]
-    if dimension_bytes <= _broadcast_limit(facts.sparkSession):
+    if _size_in_bytes(dimension) <= _broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(dimension), keys, how)
 
     salts = _salts_per_key(facts if skewed_like is None else skewed_like, keys)
@@ -39,10 +36,10 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the uncompressed size of the rows, erring on the large side."""
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of the rows, erring on the large side."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * (len(rows.columns) + 1)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

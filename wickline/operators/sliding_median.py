@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
+from wickline.functions.calendar import DAY_MICROS, time_slice
 from wickline.operators.joins import lookup
 from wickline.scratch import checkpoint
 
 EXACT_ROWS = 20_000
+_SLICE_DAYS = 14
 _POINTS = 64
 _SKETCH_ACCURACY = 1_000
 
@@ -24,7 +25,7 @@ def trailing_median(rows: DataFrame, value: str, days: int, *, exact_rows: int =
     start, and sees each slice between them as 64 evenly spaced quantiles. That moves the median's
     rank by less than 1 percent of the window. `observations` is always exact.
     """
-    slice_days = math.gcd(SLICE_DAYS, days)
+    slice_days = math.gcd(_SLICE_DAYS, days)
     reach = days // slice_days
     busy = checkpoint(rows.groupBy("symbol").count().where(F.col("count") > exact_rows))
     points = rows.select(

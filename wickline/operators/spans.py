@@ -1,50 +1,59 @@
 """Narrowing a stored candle table to the part that a batch can touch, before any shuffle."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_MICROS, add_days
-from wickline.operators.joins import lookup, total_bytes
-from wickline.scratch import checkpoint
+from wickline.functions.calendar import DAY_MICROS
 
-
-def time_spans(batch: DataFrame) -> DataFrame:
-    """(symbol, span_start, span_end): the first and last `ts` of each symbol in a batch."""
-    return batch.groupBy("symbol").agg(F.min("ts").alias("span_start"), F.max("ts").alias("span_end"))
+# At three numbers a bucket, the spans of any batch take under 3 MB and can always be broadcast.
+BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
 class Spans:
-    """A stretch of time for each of some symbols; the bounds of all stretches are in epoch microseconds."""
+    """The stretch of time that a batch covers for each symbol, erring on the wide side.
+
+    Symbols are hashed into a fixed number of buckets, and those of a bucket share one stretch. Times are
+    in epoch microseconds; `earliest` and `latest` bound all stretches.
+    """
 
-    per_symbol: DataFrame
+    per_bucket: DataFrame
     earliest: int
     latest: int
-    size_in_bytes: int
-
-    @classmethod
-    def measure(cls, per_symbol: DataFrame) -> "Spans":
-        """`per_symbol` has the columns of `time_spans`. It is read often, so cache or checkpoint it."""
-        bounds = F.unix_micros(F.min("span_start")), F.unix_micros(F.max("span_end"))
-        earliest, latest, size = per_symbol.agg(*bounds, total_bytes(per_symbol)).first()
-        return cls(per_symbol, earliest or 0, latest or 0, size)
+    margins: tuple[int, int] = (0, 0)
 
     @classmethod
     def of(cls, batch: DataFrame) -> "Spans":
-        """From each symbol's first to its last row in `batch`."""
-        return cls.measure(checkpoint(time_spans(batch)))
+        """From each symbol's first to its last `ts` in `batch`."""
+        micros = F.unix_micros("ts")
+        buckets = batch.groupBy(_bucket().alias("_bucket"))
+        spans = buckets.agg(F.min(micros).alias("_start"), F.max(micros).alias("_end")).toArrow()
+        earliest, latest = pc.min(spans["_start"]).as_py(), pc.max(spans["_end"]).as_py()
+        return cls(batch.sparkSession.createDataFrame(spans), earliest or 0, latest or 0)
 
-    def select(self, rows: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
-        """The rows within their symbol's stretch, widened by some days.
+    def widened(self, days_before: int = 0, days_after: int = 0) -> "Spans":
+        """The same spans, but `select` also takes some days on either side of them."""
+        return replace(self, margins=(days_before * DAY_MICROS, days_after * DAY_MICROS))
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows within their symbol's stretch.
 
         The overall bounds are constants, so they reach the Parquet scan and skip older data unread.
         """
-        ts = F.col("ts")
-        earliest = F.timestamp_micros(F.lit(self.earliest - days_before * DAY_MICROS))
-        latest = F.timestamp_micros(F.lit(self.latest + days_after * DAY_MICROS))
-        bounded = rows.where(ts.between(earliest, latest))
-        joined = lookup(bounded, self.per_symbol, "symbol", dimension_bytes=self.size_in_bytes)
-        inside = ts.between(add_days("span_start", -days_before), add_days("span_end", days_after))
-        return joined.where(inside).drop("span_start", "span_end")
+        before, after = self.margins
+        overall = (F.timestamp_micros(F.lit(bound)) for bound in (self.earliest - before, self.latest + after))
+        inside = F.unix_micros("ts").between(F.col("_start") - before, F.col("_end") + after)
+        bounded = rows.where(F.col("ts").between(*overall))
+        return bounded.join(F.broadcast(self.per_bucket), (_bucket() == F.col("_bucket")) & inside, "left_semi")
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the times `span_start` and `span_end` to the rows of symbols that have a stretch."""
+        bounds = F.timestamp_micros("_start").alias("span_start"), F.timestamp_micros("_end").alias("span_end")
+        return rows.join(F.broadcast(self.per_bucket), _bucket() == F.col("_bucket")).select(*rows.columns, *bounds)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS))

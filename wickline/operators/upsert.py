@@ -41,6 +41,11 @@ def classify(offers: DataFrame, stored: DataFrame, key: Sequence[str], values: I
     return joined.withColumn("action", action)
 
 
+def modified_rows(outcomes: DataFrame) -> DataFrame:
+    """The rows of `classify` that have to be written, with `is_new` for the inserts."""
+    return outcomes.where(F.col("action") != "noop").withColumn("is_new", F.col("action") == "insert")
+
+
 def replay(offers: DataFrame, stored: DataFrame, key: Sequence[str], values: Iterable[str]) -> DataFrame:
     """Work out at once what upserting the offers one by one would do.
 

@@ -3,32 +3,41 @@
 `Window.partitionBy("symbol")` has two faults at scale: a busy symbol is sorted by a single task,
 and a sliding frame is aggregated afresh for every row, which is quadratic in the window's size.
 The operators here cut each symbol's history into time slices instead. Rows meet only the rows of
-their own slice, through growing frames that cost one step a row. What lies outside the slice is
-worked out on a table with a single summary row per slice, and joined in on the same partitioning.
+their own slice, through growing frames that cost one step a row. What lies in other slices is worked
+out on a table with one summary per slice, and enters each slice as one extra first row: its carry.
 """
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
+from wickline.functions.values import first_known, last_known
 
-_SLICE_KEY = ["symbol", "_slice"]
+# With fewer lanes than this, a lane would hold too large a share of a busy symbol.
+_MIN_LANES = 8
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value`, and how to `combine` two partial results. Nulls are skipped.
+    """An `aggregate` of `value` that skips nulls, and how to `combine` two partial results.
 
-    For windows longer than a slice, it must also be valid to aggregate the partial results.
+    For windows longer than a slice, it must also be valid to aggregate the partial results. An aggregate
+    that depends on the order of its rows needs a `summary`: the same result for rows in any order.
     """
 
     value: Column
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    summary: Column | None = None
+
+    def summarize(self) -> Column:
+        return self.aggregate(self.value) if self.summary is None else self.summary
 
 
 Folds = Mapping[str, Fold]
@@ -50,47 +59,60 @@ def tally(condition: Column) -> Fold:
     return Fold(condition.cast("long"), F.sum, _add)
 
 
+def previous(value: Column, order: str = "ts") -> Fold:
+    """The nearest non-null value, as a `before` fold of `running`."""
+    return Fold(value, partial(F.last, ignorenulls=True), F.coalesce, last_known(value, order))
+
+
+def following(value: Column, order: str = "ts") -> Fold:
+    """The nearest non-null value, as an `after` fold of `running`."""
+    return Fold(value, partial(F.last, ignorenulls=True), F.coalesce, first_known(value, order))
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
 def trailing(
-    rows: DataFrame, windows: Mapping[int, Folds], *, include_current: bool = True, slice_days: int = SLICE_DAYS
+    rows: DataFrame,
+    windows: Mapping[int, Folds],
+    *,
+    include_current: bool = True,
+    between: tuple[Column, Column] | None = None,
+    slice_days: int = SLICE_DAYS,
 ) -> DataFrame:
     """Add folds over the rows of the same `symbol` from `ts` minus a number of days up to `ts`.
 
     `windows` maps each width in days to its folds by output name. The start of a window is always
     included, its end unless `include_current` is false. (symbol, ts) must be unique.
 
-    Every width is a whole number of slices, so a window is the end of one slice, a stretch of whole
-    slices, and the start of the row's own slice. The first part is read from echoes: copies of the
-    rows moved forward by the width, which fall into the row's own slice at or after its own time.
-    Partial results are only ever combined and never subtracted, so no rounding error builds up.
+    Every width is a whole number of slices, so a window has three parts: the tail of its oldest slice,
+    the whole slices that the carry sums up, and the head of the row's own slice. The parts are only
+    ever combined and never subtracted, so no rounding error builds up.
+
+    `between` names a first and a last time, each constant within a symbol, and keeps only the rows between
+    them. Slices that are neither the head nor the tail of a kept window are then shuffled only as summaries.
     """
     slice_days = math.gcd(slice_days, *windows)
-    widths = {name: days for days, folds in windows.items() for name in folds}
-    folds = {name: windows[days][name] for name, days in widths.items()}
-    sliced = rows.withColumn("_slice", time_slice("ts", slice_days))
-
-    shift = F.col("_shift")
-    echoed = sliced.withColumn("_shift", F.explode(F.lit([0, *windows]))).withColumn(
-        "_slice", F.col("_slice") + (shift / slice_days).cast("int")
-    )
-    later = _growing(_SLICE_KEY, [(F.unix_micros("ts") + shift * DAY_MICROS).desc(), shift.desc()], include_current=True)
-    oldest = {
-        f"_oldest_{name}": fold.aggregate(F.when(shift == widths[name], fold.value)).over(later)
-        for name, fold in folds.items()
-    }
-    earlier = _growing(_SLICE_KEY, ["ts"], include_current)
-    both_ends = {
-        name: fold.combine(fold.aggregate(fold.value).over(earlier), F.col(f"_oldest_{name}"))
+    folds = {name: fold for named in windows.values() for name, fold in named.items()}
+    reaches = {name: days // slice_days for days, named in windows.items() for name in named}
+    slices = Window.partitionBy("symbol").orderBy("_slice")
+    whole_slices = {name: slices.rangeBetween(1 - reach, -1) for name, reach in reaches.items() if reach > 1}
+    sliced, values = _with_carries(rows.withColumn("_slice", time_slice("ts", slice_days)), folds, whole_slices)
+
+    kept = F.isnull("_carry")
+    if between:
+        first, last = (time_slice(bound, slice_days) for bound in between)
+        needed = ((F.col("_slice") + step).between(first, last) for step in {0, *reaches.values()})
+        sliced, kept = sliced.where(reduce(or_, needed, ~kept)), F.col("ts").between(*between)
+
+    head = _growing(["symbol", "_lane", "_slice"], [F.asc_nulls_first("ts")], include_current)
+    results = {
+        name: fold.combine(fold.aggregate(values[name]).over(head), F.col(f"_tail_{name}"))
         for name, fold in folds.items()
     }
-    partial = echoed.withColumns(oldest).where(shift == 0).withColumns(both_ends)
-
-    slices = Window.partitionBy("symbol").orderBy("_slice")
-    between = {name: slices.rangeBetween(1 - days // slice_days, -1) for name, days in widths.items() if days > slice_days}
-    return _add_other_slices(partial, sliced, folds, between).select(*rows.columns, *folds)
+    folded = _with_tails(sliced, folds, reaches, slice_days).withColumns(results)
+    return folded.where(kept).select(*rows.columns, *folds)
 
 
 def running(
@@ -104,35 +126,71 @@ def running(
 ) -> DataFrame:
     """Add folds over all earlier (`before`) or all later (`after`) rows of the same `symbol`.
 
-    `order` must be unique within a symbol. Its first column is a time, unless `slice_by` gives other
-    slices that rise with it. Folding a struct that starts with the ordering columns fetches the values
-    of the previous or the next row.
+    `order` must be unique within a symbol and never null. Its first column is a time, unless `slice_by`
+    gives other slices that rise with it.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}
-    directions = {name: F.asc if name in before else F.desc for name in folds}
+    directions = {name: F.asc_nulls_first if name in before else F.desc_nulls_first for name in folds}
+    other_slices = {name: _growing(["symbol"], [directions[name]("_slice")], include_current=False) for name in folds}
     sliced = rows.withColumn("_slice", time_slice(order[0]) if slice_by is None else slice_by)
+    sliced, values = _with_carries(sliced, folds, other_slices)
+
+    results = {}
+    for name, fold in folds.items():
+        so_far = _growing(["symbol", "_slice"], map(directions[name], order), include_current)
+        results[name] = fold.aggregate(values[name]).over(so_far)
+    return sliced.withColumns(results).where(F.isnull("_carry")).select(*rows.columns, *folds)
 
-    inside = {
-        name: fold.aggregate(fold.value).over(_growing(_SLICE_KEY, map(directions[name], order), include_current))
-        for name, fold in folds.items()
-    }
-    outside = {name: _growing(["symbol"], [directions[name]("_slice")], include_current=False) for name in folds}
-    return _add_other_slices(sliced.withColumns(inside), sliced, folds, outside).select(*rows.columns, *folds)
 
+def with_neighbours(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add `previous_<name>` and `next_<name>`: the symbol's nearest non-null value before and after each `ts`."""
+    before = {f"previous_{name}": previous(value) for name, value in values.items()}
+    after = {f"next_{name}": following(value) for name, value in values.items()}
+    return running(rows, before=before, after=after, include_current=False)
 
-def _growing(partition: Sequence[str], order: Iterable[Column | str], include_current: bool) -> WindowSpec:
+
+def _growing(partition: Sequence[str], order: Iterable[Column], include_current: bool) -> WindowSpec:
     last = Window.currentRow if include_current else -1
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _add_other_slices(partial: DataFrame, sliced: DataFrame, folds: Folds, frames: Mapping[str, WindowSpec]) -> DataFrame:
-    """Combine each partial result with the fold of the whole slices in its frame."""
+def _with_carries(
+    sliced: DataFrame, folds: Folds, frames: Mapping[str, WindowSpec]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add a row to each slice whose `_carry` holds each fold over the slices in its frame; the rest of it is null.
+
+    Also returns what each fold is to aggregate: a real row's value, and a carry row's partial result.
+    """
+    values = {name: F.when(F.isnull("_carry"), fold.value) for name, fold in folds.items()}
     if not frames:
-        return partial
-    summaries = sliced.groupBy(*_SLICE_KEY).agg(*(folds[name].aggregate(folds[name].value).alias(name) for name in frames))
-    others = summaries.select(
-        *_SLICE_KEY, *(folds[name].aggregate(name).over(frame).alias(f"_other_{name}") for name, frame in frames.items())
-    )
-    joined = partial.join(others.hint("merge"), _SLICE_KEY, "left")
-    return joined.withColumns({name: folds[name].combine(F.col(name), F.col(f"_other_{name}")) for name in frames})
+        return sliced.withColumn("_carry", F.lit(None)), values
+    values |= {name: values[name].otherwise(F.col("_carry")[name]) for name in frames}
+    summaries = sliced.groupBy("symbol", "_slice").agg(*(folds[name].summarize().alias(name) for name in frames))
+    carry = F.struct(*(folds[name].aggregate(name).over(frame).alias(name) for name, frame in frames.items()))
+    carries = summaries.select("symbol", "_slice", carry.alias("_carry"))
+    return sliced.unionByName(carries, allowMissingColumns=True), values
+
+
+def _with_tails(sliced: DataFrame, folds: Folds, reaches: Mapping[str, int], slice_days: int) -> DataFrame:
+    """Add `_tail_<name>`: each fold over what the row's window holds of the slice `reach` slices back.
+
+    It is read from echoes: copies of the rows moved forward by the window's width. Those inside a row's
+    window fall into the row's own slice, at or after its own time. Slices that are a width apart share a
+    lane. Where there are enough lanes, the rows are shuffled by lane first, and no echo is shuffled at all.
+    """
+    lanes = math.gcd(*reaches.values())
+    laned = sliced.withColumn("_lane", F.pmod("_slice", F.lit(lanes)))
+    if lanes >= _MIN_LANES:
+        laned = laned.repartition("symbol", "_lane")
+
+    step = F.col("_step")
+    steps = F.when(F.isnull("_carry"), F.lit([0, *sorted(set(reaches.values()))])).otherwise(F.lit([0]))
+    echoed = laned.withColumn("_step", F.explode(steps)).withColumn("_slice", F.col("_slice") + step)
+    moved = F.unix_micros("ts") + step * (slice_days * DAY_MICROS)
+    later = _growing(["symbol", "_lane", "_slice"], [moved.desc(), step.desc()], include_current=True)
+    tails = {
+        f"_tail_{name}": fold.aggregate(F.when(step == reaches[name], fold.value)).over(later)
+        for name, fold in folds.items()
+    }
+    return echoed.withColumns(tails).where(step == 0)

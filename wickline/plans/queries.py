@@ -18,14 +18,15 @@ from wickline import schemas
 from wickline.functions.calendar import instant
 from wickline.plans import exports, history, maintenance, requests, staging
 from wickline.plans.landing import Feeds, land, read_landed, screen_readable
-from wickline.plans.load import LoadOptions, backfill, load
+from wickline.plans.load import LoadOptions, backfill, load, scheduled_load
 from wickline.plans.refresh import refresh_52wk
+from wickline.plans.requests import RequestOptions
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
 from wickline.scratch import new_folder
 from wickline.sources.tables import Inputs
 from wickline.warehouse.layout import CANDLES, CANDLES_52WK, PROFILES, STOCKS, Warehouse
 from wickline.warehouse.ledger import LOAD_JOB, Ledger, RunStopped, UnknownJobError
-from wickline.warehouse.table import Table
+from wickline.warehouse.table import VERSION, Table
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +62,12 @@ def fetch_plan(
     resolution: str = "D",
     start: datetime | None = None,
     end: datetime | None = None,
+    skip: int = -1,
+    limit: int = -1,
 ) -> DataFrame:
     """The range of every stock's next candle request."""
     symbols, marks = Inputs(spark, data_dir).stocks.select("symbol"), high_water_marks(spark, data_dir)
-    return requests.plan_requests(symbols, marks, now, zone=zone, resolution=resolution, start=start, end=end)
+    return requests.plan_requests(symbols, marks, now, RequestOptions(zone, resolution, start, end, skip, limit))
 
 
 def symbol_page(spark: SparkSession, data_dir: str, *, skip: int = 5, limit: int = 50) -> DataFrame:
@@ -77,12 +80,13 @@ def weekly_load(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME, zone: str = "UTC"
 ) -> DataFrame:
     """The whole scheduled load, run by run; returns the rows staged and modified per run and target."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = _seeded(inputs, folder, *schemas.STORED)
-    return load(warehouse, Feeds.from_inputs(inputs), now, LoadOptions(zone=zone))
+    warehouse = _seeded(Inputs(spark, data_dir), folder, *schemas.STORED)
+    return scheduled_load(spark, data_dir, warehouse.root, now, LoadOptions(requests=RequestOptions(zone)))
 
 
-def load_stocks(spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME) -> DataFrame:
+def load_stocks(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
     """Load the waiting listings; returns the stock table."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.STOCKS)
@@ -120,10 +124,12 @@ def load_candles_52wk(
     return warehouse.report(CANDLES_52WK)
 
 
-def first_load(spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME) -> DataFrame:
+def first_load(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
     """Fill an empty warehouse from the raw tables alone; returns each stock with its latest 52-week row."""
     warehouse = Warehouse(spark, folder)
-    load(warehouse, Feeds.from_inputs(Inputs(spark, data_dir)), now, LoadOptions(catch_up=True))
+    scheduled_load(spark, data_dir, warehouse.root, now, LoadOptions(catch_up=True))
     histories = warehouse.report(CANDLES_52WK).groupBy("symbol").agg(
         F.count("*").alias("candles"),
         F.min("ts").alias("first_ts"),
@@ -262,11 +268,14 @@ def purge_old_runs(
     maintenance.purge_runs(warehouse, before)
 
     def outcome(table: Table) -> DataFrame:
-        key = list(table.spec.key)
-        detached = table.changes(versions[table]).select(*key, F.lit(True).alias("detached"))
-        rows = table.read().join(detached, key, "left").fillna({"detached": False})
-        ts = "ts" if "ts" in key else F.lit(None).cast("timestamp").alias("ts")
-        return rows.select(F.lit(table.spec.name).alias("table_name"), "symbol", ts, "job_run_id", "modified", "detached")
+        return table.read(versions=True).select(
+            F.lit(table.spec.name).alias("table_name"),
+            "symbol",
+            "ts" if "ts" in table.spec.key else F.lit(None).cast("timestamp").alias("ts"),
+            "job_run_id",
+            "modified",
+            (F.col(VERSION) > versions[table]).alias("detached"),
+        )
 
     return reduce(DataFrame.union, map(outcome, versions))
 

@@ -5,23 +5,25 @@ A refresh works through the candle writes after that version. It needs nothing e
 completes the work of a load that stopped after writing its candles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.ranges import with_52wk_statistics
-from wickline.functions.calendar import YEAR_DAYS
-from wickline.operators.upsert import classify
-from wickline.operators.windows import highest
+from wickline.functions.calendar import YEAR_DAYS, add_days
 from wickline.operators.spans import Spans
-from wickline.plans.staging import modified_rows
+from wickline.operators.upsert import classify, modified_rows
+from wickline.operators.windows import highest
 from wickline.schemas import CANDLE_KEY, CANDLES_52WK
 from wickline.scratch import checkpoint
 from wickline.warehouse.layout import Warehouse
-from wickline.warehouse.table import VERSION
+from wickline.warehouse.table import VERSION, Table
 
 _LABEL_PREFIX = "candles-"
 _COMPARED = [name for name in CANDLES_52WK.columns if name not in (*CANDLE_KEY, "job_run_id")]
 
+# Stands in for the run of a change that names none.
+_NO_RUN = -(2**63)
+
 
 def reflected_version(warehouse: Warehouse) -> int | None:
     """The version of the candle table that the 52-week table reflects; None if it was never filled."""
@@ -48,29 +50,54 @@ def refresh_52wk(warehouse: Warehouse) -> DataFrame | None:
     if reflected in (None, current):
         return None
 
-    spans = Spans.of(warehouse.candles.changes(reflected))
-    candles, changed = warehouse.candles.read(versions=True), F.col(VERSION) > reflected
-    outcomes = checkpoint(recompute_affected(candles, changed, spans, warehouse.candles_52wk.read()))
+    changes = Spans.of(warehouse.candles.written_keys(reflected))
+    affected = _affected_rows(warehouse.candles, reflected, changes)
+    stored = warehouse.candles_52wk.read(within=changes.widened(days_after=YEAR_DAYS))
+    outcomes = checkpoint(classify(affected, stored, CANDLE_KEY, _COMPARED).drop("stored"))
     counts = outcomes.groupBy("symbol").agg(
         F.lit(current).alias("candles_version"),
         F.count("*").alias("rows_affected"),
         F.count_if(F.col("action") != "noop").alias("rows_modified"),
-        F.lit(True).alias("is_new"),
     )
-    warehouse.refresh_counts.upsert(counts, label)
+    warehouse.refresh_counts.append(counts, label)
     warehouse.candles_52wk.upsert(modified_rows(outcomes), label)
     return outcomes
 
 
-def recompute_affected(candles: DataFrame, changed: Column, spans: Spans, stored_52wk: DataFrame) -> DataFrame:
-    """The 52-week row of every candle whose window holds a `changed` candle, with its `action`.
+def _affected_rows(candles: Table, after_version: int, changes: Spans) -> DataFrame:
+    """The 52-week row of every candle whose window holds a candle that was written after a version.
 
-    A change reaches the windows of the 52 weeks after it, and these look 52 weeks back, so only that
-    much is read around the `spans` of the changes. The same pass that recomputes the windows finds the
-    newest run among the changes in each, which stamps the row; a row without one is not affected.
+    A change reaches the windows of the 52 weeks after it, and these look 52 weeks back, so only that much
+    is read around the `changes`. For new candles at the end of the table, most of that year is needed only
+    as summaries. The pass that recomputes the windows also finds the newest run among the changes in each,
+    which stamps the row; a row without one is not affected.
     """
-    changed_by = highest(F.when(changed, F.col("job_run_id")))
-    recomputed = with_52wk_statistics(spans.select(candles, YEAR_DAYS, YEAR_DAYS), changed_by=changed_by)
-    affected = recomputed.where(F.col("changed_by").isNotNull()).withColumn("job_run_id", F.col("changed_by"))
-    stored = spans.select(stored_52wk, days_after=YEAR_DAYS)
-    return classify(affected.to(CANDLES_52WK.schema), stored, CANDLE_KEY, _COMPARED).drop("stored")
+    last_change = F.timestamp_micros(F.lit(changes.latest))
+    newest = candles.written_keys().where(F.col("ts") >= last_change).agg(F.unix_micros(F.max("ts"))).first()[0]
+    reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), F.timestamp_micros(F.lit(newest or 0)))
+
+    history = changes.attach(candles.read(within=changes.widened(YEAR_DAYS, YEAR_DAYS), versions=True))
+    changed_by = highest(F.when(F.col(VERSION) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
+    affected = with_52wk_statistics(history, between=reached, changed_by=changed_by).where(F.isnotnull("changed_by"))
+    return affected.withColumn("job_run_id", F.nullif("changed_by", F.lit(_NO_RUN))).to(CANDLES_52WK.schema)
+
+
+def drift(candles: DataFrame, stored_52wk: DataFrame) -> DataFrame:
+    """(symbol, ts, problem) where a 52-week table differs from a full recomputation: missing, orphaned or stale.
+
+    The mean volume may differ in its last bit, as it depends on the order in which the volumes were added.
+    """
+    exact = [name for name in _COMPARED if name != "volume_52wk_avg"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*CANDLE_KEY, F.struct(*exact).alias(name), F.col("volume_52wk_avg").alias(f"{name}_mean"))
+
+    fresh = with_52wk_statistics(candles).to(CANDLES_52WK.schema)
+    pairs = side(fresh, "fresh").join(side(stored_52wk, "stored"), list(CANDLE_KEY), "full")
+    same_mean = F.expr("fresh_mean <=> stored_mean OR (abs(fresh_mean - stored_mean) <= 2e-7 * abs(fresh_mean)) IS TRUE")
+    problem = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("fresh"), "orphaned")
+        .when((F.col("fresh") != F.col("stored")) | ~same_mean, "stale")
+    )
+    return pairs.select(*CANDLE_KEY, problem.alias("problem")).where(F.isnotnull("problem"))

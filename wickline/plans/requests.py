@@ -1,5 +1,6 @@
 """What to ask the data vendor for next."""
 
+from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -15,6 +16,24 @@ BEGINNING_OF_TIME = -62_135_596_800
 _TOP_K_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class RequestOptions:
+    """How candle requests are planned.
+
+    zone: where a day begins, and how a time that names no zone is read.
+    resolution: the length of a candle, in the vendor's notation.
+    start, end: replace the computed bounds of every request.
+    skip, limit: plan only a `page` of the symbols.
+    """
+
+    zone: str = "UTC"
+    resolution: str = "D"
+    start: datetime | None = None
+    end: datetime | None = None
+    skip: int = -1
+    limit: int = -1
+
+
 def high_water_marks(candles: DataFrame, job_runs: DataFrame) -> DataFrame:
     """(symbol, latest_ts): each symbol's newest candle that a successful run wrote.
 
@@ -25,30 +44,26 @@ def high_water_marks(candles: DataFrame, job_runs: DataFrame) -> DataFrame:
 
 
 def plan_requests(
-    symbols: DataFrame,
-    marks: DataFrame,
-    now: datetime,
-    *,
-    zone: str = "UTC",
-    resolution: str = "D",
-    start: datetime | None = None,
-    end: datetime | None = None,
+    symbols: DataFrame, marks: DataFrame, now: datetime, options: RequestOptions = RequestOptions()
 ) -> DataFrame:
     """Add to `symbols` the range of their next candle request, in epoch seconds.
 
-    It runs from one second after the high-water mark to yesterday's midnight in `zone`, unless `start`
-    or `end` replaces them. If the end comes first the two are `swapped`, which re-reads a few candles.
+    It runs from one second after the high-water mark to yesterday's local midnight, unless the options
+    replace either. If the end comes first the two are `swapped`, which re-reads a few candles.
     """
-    local = ZoneInfo(zone)
-    end = end or datetime.combine(in_zone(now, zone).astimezone(local).date() - timedelta(days=1), time.min)
-    last = F.lit(epoch_seconds(in_zone(end, zone))).cast("long")
-    if start is None:
+    zone = options.zone
+    yesterday = in_zone(now, zone).astimezone(ZoneInfo(zone)).date() - timedelta(days=1)
+    last = F.lit(epoch_seconds(in_zone(options.end or datetime.combine(yesterday, time.min), zone))).cast("long")
+    if options.start is None:
         first = F.coalesce(F.unix_seconds("latest_ts"), F.lit(BEGINNING_OF_TIME)) + 1
     else:
-        first = F.lit(epoch_seconds(in_zone(start, zone))).cast("long")
+        first = F.lit(epoch_seconds(in_zone(options.start, zone))).cast("long")
+    if options.skip > 0 or options.limit >= 0:
+        chosen = page(symbols.select("symbol").distinct(), options.skip, options.limit)
+        symbols = symbols.join(chosen, "symbol", "left_semi").select(*symbols.columns)
     return symbols.join(marks, "symbol", "left").select(
         *symbols.columns,
-        F.lit(resolution).alias("resolution"),
+        F.lit(options.resolution).alias("resolution"),
         "latest_ts",
         F.least(first, last).alias("from_epoch"),
         F.greatest(first, last).alias("to_epoch"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import instant
 from wickline.functions.strict_json import with_document
-from wickline.operators.upsert import classify, count_effects, latest, replay
 from wickline.operators.spans import Spans
+from wickline.operators.upsert import classify, count_effects, latest, modified_rows, replay
 from wickline.schemas import CANDLE_KEY, CANDLE_PAYLOAD, CANDLE_VALUES, PROFILE_VALUES, STOCK_VALUES
 from wickline.scratch import checkpoint, materialize
 from wickline.sources import screening
@@ -36,9 +36,7 @@ def compare(warehouse: Warehouse, target: str, offers: DataFrame, label: str = "
     If they were already written under `label`, the effects are the same as the first time.
     """
     table = warehouse.stage[target]
-    stored = table.read(before=label)
-    if target == CANDLES:
-        stored = Spans.of(offers).select(stored)
+    stored = table.read(within=Spans.of(offers) if target == CANDLES else None, before=label)
     return checkpoint(replay(offers, stored, table.spec.key, _COMPARED[target]))
 
 
@@ -57,7 +55,7 @@ def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime
     warehouse.quarantine[CANDLE_UPDATES].upsert(screening.rejected(screened).dropDuplicates(["source_id"]))
 
     offers = screening.accepted(screened).select(*CANDLE_KEY, "source_id", "job_run_id", *CANDLE_VALUES)
-    stored = Spans.of(offers).select(warehouse.candles.read())
+    stored = warehouse.candles.read(within=Spans.of(offers))
     outcomes = classify(latest(offers, CANDLE_KEY, ["source_id"]), stored, CANDLE_KEY, CANDLE_VALUES)
     outcomes = materialize(outcomes.withColumn("created", F.col("stored.created")).drop("stored"))
     warehouse.candles.upsert(_stamped(modified_rows(outcomes), now))
@@ -69,11 +67,6 @@ def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime
     return outcomes
 
 
-def modified_rows(outcomes: DataFrame) -> DataFrame:
-    """The classified rows that have to be written."""
-    return outcomes.where(F.col("action") != "noop").withColumn("is_new", F.col("action") == "insert")
-
-
 def preview_updates(candles: DataFrame, stocks: DataFrame, candle_updates: DataFrame) -> DataFrame:
     """Count per run and symbol what applying the updates one by one would do. Nothing is written."""
     offers = screening.accepted(screen_updates(candle_updates, stocks))

@@ -7,11 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def hadoop_path(spark: SparkSession, path: str):
-    """The Hadoop file system that serves `path`, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from wickline.files import hadoop_path
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,7 +1,10 @@
-"""Starting a session, and running independent Spark actions side by side."""
+"""Starting and configuring a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -21,16 +24,40 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_lock = threading.Lock()
+
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. No result depends on the tuning, so any other session works too."""
     return SparkSession.builder.appName("wickline").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, until the last thread has left its block."""
+    with _default_lock:
+        applied = [key for key in settings if _default_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _default_users[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _default_lock:
+            for key in applied:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit the actions at once and return their results. An error is raised only after all have ended."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -1,18 +1,28 @@
-"""A folder of input tables, each stored as `<name>.parquet`: one file or a folder of many.
+"""A folder of input tables, each stored as `<name>.parquet` or `<name>.json`: one file or a folder of many.
+
+JSON files hold one row per line, which suits a fetcher that logs its responses as they come. A `payload`
+may be embedded as an object, or be a string, which also keeps a broken one from breaking its line.
 
 A warehouse folder serves as an input folder too, with its current ledger and stage tables.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from wickline import schemas
+from wickline import files, schemas
 from wickline.schemas import TableSpec
-from wickline.scratch import hadoop_path
 from wickline.warehouse.layout import Warehouse
 
 
+def read_files(reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec) -> DataFrame:
+    """Read JSON lines if the path ends in `.json`, else Parquet. A line that is no row of the table is an error."""
+    if path.endswith(".json"):
+        return reader.schema(spec.schema).options(mode="FAILFAST", timeZone="UTC").json(path)
+    return reader.schema(spec.schema).parquet(path)
+
+
 def _table(spec: TableSpec) -> property:
     return property(lambda inputs: inputs.read(spec), doc=f"The table `{spec.name}`.")
 
@@ -23,15 +33,16 @@ class Inputs:
     folder: str
 
     def path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/{spec.name}.parquet"
+        as_json = f"{self.folder}/{spec.name}.json"
+        return as_json if files.exists(self.spark, as_json) else f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        file_system, location = hadoop_path(self.spark, self.path(spec))
-        if spec in schemas.STORED and not file_system.exists(location):
+        path = self.path(spec)
+        if spec in schemas.STORED and not files.exists(self.spark, path):
             stored = Warehouse(self.spark, self.folder).table(spec.name)
             if stored.version():
                 return stored.read()
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        return read_files(self.spark.read, path, spec)
 
     def by_name(self, *specs: TableSpec) -> dict[str, DataFrame]:
         return {spec.name: self.read(spec) for spec in specs}

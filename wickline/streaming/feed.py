@@ -8,19 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.bars import bar_values
-from wickline.analytics.ranges import broken_levels, newest_candles, statistics_at, summarize_window
+from wickline.analytics.ranges import broken_levels, newest_candles, statistics_at, summarize_window, window_candles
 from wickline.functions.calendar import YEAR_DAYS, add_days, utc_date
 from wickline.functions.values import positive
 from wickline.operators.joins import lookup
-from wickline.operators.spans import Spans, time_spans
+from wickline.operators.spans import Spans
 from wickline.operators.upsert import latest, newer_than_stored
-from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, DATE, DOUBLE, FLOAT, INSTANT, LONG, PRICES, TEXT
-from wickline.schemas import TableSpec, struct
-from wickline.scratch import cached
-from wickline.session import in_parallel
+from wickline.schemas import (
+    CANDLE_KEY,
+    CANDLE_VALUES,
+    DATE,
+    DOUBLE,
+    FLOAT,
+    INSTANT,
+    LONG,
+    PRICES,
+    TEXT,
+    TableSpec,
+    struct,
+)
+from wickline.scratch import cached, checkpoint
 from wickline.sources import screening
 from wickline.sources.candles import screen_updates
-from wickline.streaming.loads import starting_table
 from wickline.streaming.runner import StreamJob
 from wickline.warehouse.table import Table
 
@@ -44,7 +53,9 @@ LATEST_52WK = TableSpec(
     ("symbol",),
 )
 ALERTS = TableSpec(
-    "alerts", struct(update_id=LONG, side=TEXT, symbol=TEXT, ts=INSTANT, price=FLOAT, level=FLOAT), ("update_id", "side")
+    "alerts",
+    struct(update_id=LONG, side=TEXT, symbol=TEXT, ts=INSTANT, price=FLOAT, level=FLOAT),
+    ("update_id", "side"),
 )
 
 
@@ -55,35 +66,37 @@ def weekly_bars(candle_updates: DataFrame, folder: str) -> StreamJob:
 
     def process(batch: DataFrame, label: str) -> None:
         updates = screening.accepted(screen_updates(batch))
-        with cached(time_spans(updates)) as per_symbol:
-            spans = Spans.measure(per_symbol)
-            _store_newest(candles, updates, spans, label)
-            nearby = spans.select(candles.read(), days_before=7, days_after=7).withColumn("week_start", _week_start())
-            touched = updates.select("symbol", _week_start().alias("week_start")).distinct()
-            weeks = nearby.join(touched, list(WEEKLY_BARS.key), "left_semi").groupBy(*WEEKLY_BARS.key)
-            bars.upsert(weeks.agg(*bar_values("ts"), F.count("*").alias("candles")), label)
+        spans = Spans.of(updates)
+        _store_newest(candles, updates, spans, label)
+        nearby = candles.read(within=spans.widened(days_before=7, days_after=7)).withColumn("week_start", _week_start())
+        touched = updates.select("symbol", _week_start().alias("week_start")).distinct()
+        weeks = nearby.groupBy(*WEEKLY_BARS.key).agg(*bar_values("ts"), F.count("*").alias("candles"))
+        bars.upsert(weeks.join(touched, list(WEEKLY_BARS.key), "left_semi"), label)
 
     return StreamJob(candle_updates, process, bars, folder)
 
 
 def latest_52wk(candle_updates: DataFrame, candles: DataFrame, stocks: DataFrame, folder: str) -> StreamJob:
-    """Keep the 52-week statistics of each symbol's newest candle, starting from the stored `candles`."""
-    history, statistics = in_parallel(
-        candles.sparkSession,
-        lambda: starting_table(folder, FED_CANDLES, candles),
-        lambda: _starting_statistics(f"{folder}/{LATEST_52WK.name}", candles),
-    )
+    """Keep the 52-week statistics of each symbol's newest candle, starting from the stored `candles`.
+
+    That window only moves forward, so the job takes over just the last 52 weeks of each symbol.
+    """
+    spark = candle_updates.sparkSession
+    history, statistics = (Table(spark, f"{folder}/{spec.name}", spec) for spec in (FED_CANDLES, LATEST_52WK))
+    if not history.version():
+        last_year = window_candles(candles.select(*CANDLE_KEY, *CANDLE_VALUES), checkpoint(newest_candles(candles)))
+        history.create(last_year.withColumn("source_id", F.lit(None)))
+    statistics.create(summarize_window(history.read()))
 
     def process(batch: DataFrame, label: str) -> None:
         updates = screening.accepted(screen_updates(batch, stocks))
-        with cached(time_spans(updates)) as per_symbol:
-            _store_newest(history, updates, Spans.measure(per_symbol), label)
+        _store_newest(history, updates, Spans.of(updates), label)
 
-            window_end = F.greatest("span_end", "ts")
-            window_start = add_days(window_end, -YEAR_DAYS)
-            touched = per_symbol.join(statistics.read(), "symbol", "left").where(F.col("span_end") >= window_start)
-            with cached(touched.select("symbol", window_start.alias("span_start"), window_end.alias("span_end"))) as windows:
-                statistics.upsert(summarize_window(Spans.measure(windows).select(history.read())), label)
+        arrivals = newest_candles(updates).join(statistics.read(), "symbol", "left")
+        window_end = F.greatest("window_end", "ts")
+        touched = arrivals.where(F.col("window_end") >= add_days(window_end, -YEAR_DAYS))
+        with cached(touched.select("symbol", window_end.alias("window_end"))) as window_ends:
+            statistics.upsert(statistics_at(history.read(), window_ends), label)
 
     return StreamJob(candle_updates, process, statistics, folder)
 
@@ -93,15 +106,18 @@ def breakout_alerts(candle_updates: DataFrame, candles: DataFrame, folder: str)
 
     The levels come from positive prices only, and are fixed when the job first starts.
     """
-    believable = candles.withColumns({"high": positive("high"), "low": positive("low")})
-    levels = _starting_statistics(f"{folder}/levels", believable).read()
-    levels = levels.select("symbol", F.col("ts").alias("stored_until"), "high_52wk", "low_52wk")
-    alerts = Table(candles.sparkSession, f"{folder}/{ALERTS.name}", ALERTS)
+    spark = candle_updates.sparkSession
+    ranges, alerts = Table(spark, f"{folder}/levels", LATEST_52WK), Table(spark, f"{folder}/{ALERTS.name}", ALERTS)
+    if not ranges.version():
+        believable = candles.withColumns({"high": positive("high"), "low": positive("low")})
+        ranges.create(statistics_at(believable, checkpoint(newest_candles(candles))))
+    levels = ranges.read().select("symbol", F.col("ts").alias("stored_until"), "high_52wk", "low_52wk")
 
     def process(batch: DataFrame, label: str) -> None:
-        fresh = lookup(batch, levels, "symbol").where(F.col("ts") > F.col("stored_until"))
+        prices = batch.select("update_id", *CANDLE_KEY, "high", "low")
+        fresh = lookup(prices, levels, "symbol").where(F.col("ts") > F.col("stored_until"))
         raised = fresh.select("update_id", *CANDLE_KEY, broken_levels("high_52wk", "low_52wk")).distinct()
-        alerts.upsert(raised.join(alerts.read(), list(ALERTS.key), "left_anti").withColumn("is_new", F.lit(True)), label)
+        alerts.append(raised.join(alerts.read(), list(ALERTS.key), "left_anti"), label)
 
     return StreamJob(candle_updates, process, alerts, folder)
 
@@ -112,12 +128,4 @@ def _week_start() -> Column:
 
 def _store_newest(candles: Table, updates: DataFrame, spans: Spans, label: str) -> None:
     offers = latest(updates.select(*FED_CANDLES.columns), CANDLE_KEY, ["source_id"])
-    candles.upsert(newer_than_stored(offers, spans.select(candles.read()), CANDLE_KEY, ["source_id"]), label)
-
-
-def _starting_statistics(path: str, candles: DataFrame) -> Table:
-    table = Table(candles.sparkSession, path, LATEST_52WK)
-    if not table.version():
-        with cached(newest_candles(candles)) as window_ends:
-            table.create(statistics_at(candles, window_ends))
-    return table
+    candles.upsert(newer_than_stored(offers, candles.read(within=spans), CANDLE_KEY, ["source_id"]), label)

@@ -4,13 +4,26 @@ Each stored row remembers which version it came from, and only a later version r
 tables end the same in whatever order and batches the input arrives.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.spans import Spans, time_spans
+from wickline.operators.spans import Spans
 from wickline.operators.upsert import latest, newer_than_stored
-from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, INSTANT, INT, LONG, PROFILE_VALUES, STOCK_VALUES, TEXT
-from wickline.schemas import TableSpec, struct
+from wickline.schemas import (
+    CANDLE_KEY,
+    CANDLE_VALUES,
+    INSTANT,
+    INT,
+    LONG,
+    PROFILE_VALUES,
+    STOCK_VALUES,
+    TEXT,
+    TableSpec,
+    struct,
+)
 from wickline.scratch import cached
 from wickline.session import in_parallel
 from wickline.sources import screening
@@ -22,7 +35,9 @@ from wickline.warehouse.table import Table
 
 VERSION = {"job_run_id": LONG, "source_id": LONG}
 
-LIVE_CANDLES = TableSpec("live_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, **VERSION, pos=INT), CANDLE_KEY)
+LIVE_CANDLES = TableSpec(
+    "live_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, **VERSION, pos=INT), CANDLE_KEY
+)
 LIVE_PROFILES = TableSpec("live_profiles", struct(symbol=TEXT, **PROFILE_VALUES, **VERSION), ("symbol",))
 LIVE_STOCKS = TableSpec(
     "live_stocks", struct(symbol=TEXT, **STOCK_VALUES, runs_listed=LONG, last_listed_at=INSTANT, **VERSION), ("symbol",)
@@ -41,32 +56,29 @@ def candle_load(raw_candles: DataFrame, candles: DataFrame, stocks: DataFrame, f
     """Merge a stream of candle responses for known `stocks` into a table that starts as `candles`."""
     table, version = starting_table(folder, LIVE_CANDLES, candles), [*VERSION, "pos"]
 
-    def merge(responses: DataFrame, label: str) -> None:
-        offers = unfold(screening.accepted(responses))
-        with cached(time_spans(offers)) as spans:
-            stored = Spans.measure(spans).select(table.read())
-            table.upsert(newer_than_stored(latest(offers, CANDLE_KEY, version), stored, CANDLE_KEY, version), label)
+    def screen(batch: DataFrame) -> DataFrame:
+        return screening.reject_unlisted(decode_responses(batch), stocks.select("symbol"), skewed_like=batch)
 
-    def process(batch: DataFrame, label: str) -> None:
-        with cached(screening.reject_unlisted(decode_responses(batch), stocks.select("symbol"), skewed_like=batch)) as rows:
-            in_parallel(table.spark, lambda: merge(rows, label), lambda: quarantine(rows, folder, label))
+    def merge(responses: DataFrame, label: str) -> None:
+        offers = unfold(responses)
+        stored = table.read(within=Spans.of(offers))
+        table.upsert(newer_than_stored(latest(offers, CANDLE_KEY, version), stored, CANDLE_KEY, version), label)
 
-    return StreamJob(raw_candles, process, table, folder)
+    return _screening_job(raw_candles, screen, merge, table, folder)
 
 
 def profile_load(raw_profiles: DataFrame, profiles: DataFrame, stocks: DataFrame, folder: str) -> StreamJob:
     """Merge a stream of profile responses for known `stocks` into a table that starts as `profiles`."""
     table, key, version = starting_table(folder, LIVE_PROFILES, profiles), LIVE_PROFILES.key, list(VERSION)
 
+    def screen(batch: DataFrame) -> DataFrame:
+        return screening.reject_unlisted(decode_profiles(batch), stocks.select("symbol"), skewed_like=batch)
+
     def merge(responses: DataFrame, label: str) -> None:
-        offers = latest(screening.accepted(responses).select(*LIVE_PROFILES.columns), key, version)
+        offers = latest(responses.select(*LIVE_PROFILES.columns), key, version)
         table.upsert(newer_than_stored(offers, table.read(), key, version), label)
 
-    def process(batch: DataFrame, label: str) -> None:
-        with cached(screening.reject_unlisted(decode_profiles(batch), stocks.select("symbol"), skewed_like=batch)) as rows:
-            in_parallel(table.spark, lambda: merge(rows, label), lambda: quarantine(rows, folder, label))
-
-    return StreamJob(raw_profiles, process, table, folder)
+    return _screening_job(raw_profiles, screen, merge, table, folder)
 
 
 def stock_load(raw_listings: DataFrame, stocks: DataFrame, folder: str) -> StreamJob:
@@ -78,28 +90,41 @@ def stock_load(raw_listings: DataFrame, stocks: DataFrame, folder: str) -> Strea
     table = starting_table(folder, LIVE_STOCKS, stocks.withColumns(unlisted))
     sightings = Table(table.spark, f"{folder}/{SIGHTINGS.name}", SIGHTINGS)
 
+    def merge(entries: DataFrame, label: str) -> None:
+        seen = sightings.read(before=label)
+        unseen = entries.select(*SIGHTINGS.key).distinct().join(seen, list(SIGHTINGS.key), "left_anti")
+        facts = (
+            table.read()
+            .join(entries.select("symbol").distinct(), "symbol", "left_semi")
+            .unionByName(entries.withColumnRenamed("fetched_at", "last_listed_at"), allowMissingColumns=True)
+            .unionByName(unseen.select("symbol", F.lit(1).alias("runs_listed")), allowMissingColumns=True)
+        )
+        merged = facts.groupBy("symbol").agg(
+            F.max(F.struct(*VERSION, *STOCK_VALUES)).alias("newest"),
+            F.sum("runs_listed").alias("runs_listed"),
+            F.max("last_listed_at").alias("last_listed_at"),
+        )
+        in_parallel(
+            table.spark,
+            partial(table.upsert, merged.select("*", "newest.*"), label),
+            partial(sightings.append, unseen, label),
+        )
+
+    return _screening_job(raw_listings, decode_listings, merge, table, folder)
+
+
+def _screening_job(
+    source: DataFrame,
+    screen: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, str], None],
+    table: Table,
+    folder: str,
+) -> StreamJob:
+    """A job that decodes each batch once, merges its accepted rows and quarantines the others."""
+
     def process(batch: DataFrame, label: str) -> None:
-        with cached(decode_listings(batch)) as rows:
-            entries = screening.accepted(rows).withColumnRenamed("fetched_at", "last_listed_at")
-            unseen = entries.select(*SIGHTINGS.key).distinct().join(
-                sightings.read(before=label), list(SIGHTINGS.key), "left_anti"
-            )
-            facts = (
-                table.read()
-                .join(entries.select("symbol").distinct(), "symbol", "left_semi")
-                .unionByName(entries, allowMissingColumns=True)
-                .unionByName(unseen.select("symbol", F.lit(1).alias("runs_listed")), allowMissingColumns=True)
-            )
-            merged = facts.groupBy("symbol").agg(
-                F.max(F.struct(*VERSION, *STOCK_VALUES)).alias("newest"),
-                F.sum("runs_listed").alias("runs_listed"),
-                F.max("last_listed_at").alias("last_listed_at"),
-            )
-            in_parallel(
-                table.spark,
-                lambda: table.upsert(merged.select("*", "newest.*"), label),
-                lambda: sightings.upsert(unseen.withColumn("is_new", F.lit(True)), label),
-                lambda: quarantine(rows, folder, label),
-            )
-
-    return StreamJob(raw_listings, process, table, folder)
+        with cached(screen(batch)) as rows:
+            accepted = screening.accepted(rows)
+            in_parallel(table.spark, partial(merge, accepted, label), partial(quarantine, rows, folder, label))
+
+    return StreamJob(source, process, table, folder)

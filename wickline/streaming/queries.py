@@ -5,85 +5,98 @@ the input tables' folders instead. Its tables and its checkpoint lie under `fold
 in the shared checkpoint folder; starting it on the same folder again resumes it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.schemas import CANDLE_UPDATES, RAW_CANDLES, RAW_LISTINGS, RAW_PROFILES
+from wickline.schemas import CANDLE_UPDATES, RAW_CANDLES, RAW_LISTINGS, RAW_PROFILES, TableSpec
 from wickline.scratch import new_folder
 from wickline.sources.tables import Inputs
 from wickline.streaming import feed, loads, monitors
-from wickline.streaming.runner import stream_table
+from wickline.streaming.runner import replay, watch
+
+
+@dataclass(frozen=True)
+class _Place:
+    """Where a job finds its input and keeps its tables."""
+
+    inputs: Inputs
+    folder: str
+    follows: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, folder: str | None, every: str | None) -> "_Place":
+        return cls(Inputs(spark, data_dir), folder or new_folder(spark, "stream"), follows=bool(every))
+
+    def stream(self, spec: TableSpec) -> DataFrame:
+        if self.follows:
+            return watch(self.inputs.spark, self.inputs.path(spec), spec)
+        return replay(self.inputs, spec, self.folder)
 
 
 def stream_load_stocks(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The stock table kept current from listing entries, with when each symbol was last listed."""
-    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
-    entries = stream_table(inputs, RAW_LISTINGS, follow=bool(every))
-    return loads.stock_load(entries, inputs.stocks, folder).run(every).drop(*loads.VERSION)
+    place = _Place.of(spark, data_dir, folder, every)
+    job = loads.stock_load(place.stream(RAW_LISTINGS), place.inputs.stocks, place.folder)
+    return job.run(every).drop(*loads.VERSION)
 
 
 def stream_load_profiles(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The profile table with responses merged in as they arrive."""
-    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
-    responses = stream_table(inputs, RAW_PROFILES, follow=bool(every))
-    table = loads.profile_load(responses, inputs.profiles, inputs.stocks, folder).run(every)
-    return table.drop("job_run_id").withColumnRenamed("source_id", "response_id")
+    place = _Place.of(spark, data_dir, folder, every)
+    job = loads.profile_load(place.stream(RAW_PROFILES), place.inputs.profiles, place.inputs.stocks, place.folder)
+    return job.run(every).drop("job_run_id").withColumnRenamed("source_id", "response_id")
 
 
 def stream_load_candles(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The candle table with responses merged in as they arrive."""
-    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
-    responses = stream_table(inputs, RAW_CANDLES, follow=bool(every))
-    table = loads.candle_load(responses, inputs.candles, inputs.stocks, folder).run(every)
-    return table.drop("job_run_id", "pos").withColumnRenamed("source_id", "response_id")
+    place = _Place.of(spark, data_dir, folder, every)
+    job = loads.candle_load(place.stream(RAW_CANDLES), place.inputs.candles, place.inputs.stocks, place.folder)
+    return job.run(every).drop("job_run_id", "pos").withColumnRenamed("source_id", "response_id")
 
 
 def stream_latest_52wk(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Each symbol's current 52-week statistics, kept live under new, late and corrected candles."""
-    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
-    updates = stream_table(inputs, CANDLE_UPDATES, follow=bool(every))
-    return feed.latest_52wk(updates, inputs.candles, inputs.stocks, folder).run(every)
+    place = _Place.of(spark, data_dir, folder, every)
+    job = feed.latest_52wk(place.stream(CANDLE_UPDATES), place.inputs.candles, place.inputs.stocks, place.folder)
+    return job.run(every)
 
 
 def stream_weekly_bars(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Weekly bars kept from a feed in which candles are revised and come late."""
-    updates = stream_table(Inputs(spark, data_dir), CANDLE_UPDATES, follow=bool(every))
-    return feed.weekly_bars(updates, folder or new_folder(spark, "stream")).run(every)
+    place = _Place.of(spark, data_dir, folder, every)
+    return feed.weekly_bars(place.stream(CANDLE_UPDATES), place.folder).run(every)
 
 
 def stream_breakout_alerts(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """One alert for each arriving candle that breaks its symbol's stored 52-week range."""
-    inputs, folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
-    updates = stream_table(inputs, CANDLE_UPDATES, follow=bool(every))
-    return feed.breakout_alerts(updates, inputs.candles, folder).run(every)
+    place = _Place.of(spark, data_dir, folder, every)
+    return feed.breakout_alerts(place.stream(CANDLE_UPDATES), place.inputs.candles, place.folder).run(every)
 
 
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Answered, throttled and failed requests per quarter of an hour."""
-    responses = _response_streams(Inputs(spark, data_dir), follow=bool(every))
-    return monitors.fetch_health(*responses, folder or new_folder(spark, "stream")).run(every)
+    place = _Place.of(spark, data_dir, folder, every)
+    return monitors.fetch_health(place.stream(RAW_CANDLES), place.stream(RAW_PROFILES), place.folder).run(every)
 
 
 def stream_symbol_completion(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Which symbols of a run have both their candles and their profile."""
-    responses = _response_streams(Inputs(spark, data_dir), follow=bool(every))
-    return monitors.symbol_completion(*responses, folder or new_folder(spark, "stream")).run(every)
-
-
-def _response_streams(inputs: Inputs, follow: bool) -> list[DataFrame]:
-    return [stream_table(inputs, spec, follow=follow) for spec in (RAW_CANDLES, RAW_PROFILES)]
+    place = _Place.of(spark, data_dir, folder, every)
+    return monitors.symbol_completion(place.stream(RAW_CANDLES), place.stream(RAW_PROFILES), place.folder).run(every)

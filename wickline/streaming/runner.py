@@ -14,15 +14,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline import files
 from wickline.schemas import REJECTS, TableSpec
-from wickline.scratch import new_folder
+from wickline.session import default_settings
 from wickline.sources import screening
-from wickline.sources.tables import Inputs
+from wickline.sources.tables import Inputs, read_files
 from wickline.warehouse.table import Table
 
 _FILES_PER_BATCH = 1_000
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State in RocksDB is not limited by memory, and with a changelog a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,24 +42,15 @@ class StreamJob:
     folder: str
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start from the checkpoint with a trigger such as `processingTime="1 minute"`.
-
-        Unless the session names a state store, state is kept in RocksDB, so it is not limited by memory.
-        """
-        conf = self.source.sparkSession.conf
+        """Start from the checkpoint with a trigger such as `processingTime="1 minute"`."""
         writer = (
             self.source.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.process(batch, f"batch-{batch_id}"))
             .trigger(**trigger)
         )
-        if conf.get(_STATE_STORE, None):
-            return writer.start()
-        conf.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with default_settings(self.source.sparkSession, _STATE_SETTINGS):
             return writer.start()
-        finally:
-            conf.unset(_STATE_STORE)
 
     def run(self, every: str | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the table.
@@ -65,23 +63,22 @@ class StreamJob:
 
 
 def watch(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream."""
-    return spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The files that arrive in `folder`, as a stream."""
+    return read_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, spec)
 
 
-def stream_table(inputs: Inputs, spec: TableSpec, *, follow: bool = False) -> DataFrame:
-    """An input table as a stream: to `follow` as files arrive in its folder, or to replay in several batches.
+def replay(inputs: Inputs, spec: TableSpec, job_folder: str) -> DataFrame:
+    """A stored input table as a stream of several batches.
 
-    A table of many files is replayed where it lies. A single file is first cut in two.
+    A table of many files is replayed where it lies. A file is the smallest unit of a stream, so a single
+    one is cut in two under the job's folder, where a job that is started again finds the same parts.
     """
-    spark, folder = inputs.spark, inputs.path(spec)
-    if follow:
-        return watch(spark, folder, spec)
-    rows = inputs.read(spec)
+    spark, folder, rows = inputs.spark, inputs.path(spec), inputs.read(spec)
     if len(rows.inputFiles()) < 2:
-        folder = new_folder(spark, spec.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(folder)
-        rows = spark.read.schema(spec.schema).parquet(folder)
+        folder = f"{job_folder}/replay/{spec.name}"
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(folder, mode="append")
+        rows = read_files(spark.read, folder, spec)
     return watch(spark, folder, spec, min(math.ceil(len(rows.inputFiles()) / 2), _FILES_PER_BATCH))
 
 

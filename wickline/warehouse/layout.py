@@ -41,7 +41,12 @@ class Warehouse:
         self.profiles = self._add(f"stage/{PROFILES}", schemas.PROFILES)
         self.candles = self._add(f"stage/{CANDLES}", schemas.CANDLES)
         self.candles_52wk = self._add(f"stage/{CANDLES_52WK}", schemas.CANDLES_52WK)
-        self.stage = {STOCKS: self.stocks, PROFILES: self.profiles, CANDLES: self.candles, CANDLES_52WK: self.candles_52wk}
+        self.stage = {
+            STOCKS: self.stocks,
+            PROFILES: self.profiles,
+            CANDLES: self.candles,
+            CANDLES_52WK: self.candles_52wk,
+        }
 
     def _add(self, name: str, spec: schemas.TableSpec) -> Table:
         self.tables.append(Table(self.spark, f"{self.root}/{name}", spec))

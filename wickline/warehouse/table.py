@@ -3,39 +3,55 @@
 Every write goes to a new numbered folder, and counts once Spark has put its `_SUCCESS` marker there:
 
     stage/candles/00000001-snapshot-/            the whole table
-    stage/candles/00000002-changes-run-175/      rows inserted (is_new=true) or replaced since then
+    stage/candles/00000018-digest-/              all changes since that snapshot, merged
+    stage/candles/00000019-changes-run-175/      rows inserted (is_new=true) or replaced since then
 
 So a write costs only as much as the rows it changes, a reader never sees half of one, and nothing is
 ever overwritten or deleted. A table takes one writer at a time.
 """
 
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wickline.operators.upsert import latest
+from wickline import files
+from wickline.operators.spans import Spans
 from wickline.schemas import TableSpec
-from wickline.scratch import hadoop_path
-from wickline.session import literal_rows
+from wickline.session import default_settings, literal_rows
 
-COMPACT_AFTER = 16
 VERSION = "_version"
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(snapshot|changes)-(.*)")
+# After this many writes the changes are merged: into a digest, or into a snapshot if they are this share of the table.
+COMPACT_AFTER = 16
+SNAPSHOT_SHARE = 0.1
+
+_SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_DIGEST}|{_CHANGES})-([\w-]*)")
 _MARKER, _INSERTED, _REPLACED = "_SUCCESS", "is_new=true", "is_new=false"
 
+# Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 @dataclass(frozen=True)
 class Commit:
+    """A finished write. `added` and `replacing` are its folders of rows with new keys and with maybe known ones."""
+
     version: int
-    is_snapshot: bool
+    kind: str
     label: str
     folder: str
-    contents: frozenset[str]
+    added: str | None
+    replacing: str | None
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.kind == _SNAPSHOT
 
 
 class Table:
@@ -48,18 +64,13 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
         self._file_schema = T.StructType([*spec.schema, T.StructField(VERSION, T.LongType())])
+        self._seen: dict[str, Commit | None] = {}
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        contents = defaultdict(set)
-        for path in self._glob(f"*/{{{_MARKER},is_new=*}}"):
-            folder, _, name = path.rpartition("/")
-            contents[folder].add(name)
-        commits = []
-        for folder, names in sorted(contents.items()):
-            if _MARKER in names and (parts := _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])):
-                commits.append(Commit(int(parts[1]), parts[2] == "snapshot", parts[3], folder, frozenset(names)))
-        return commits
+        """The finished writes, oldest first. They never change, so each is inspected only once."""
+        found = {name: self._seen.get(name) or self._inspect(name) for name in files.list_names(self.spark, self.path)}
+        self._seen = found
+        return [commit for commit in found.values() if commit]
 
     def version(self) -> int:
         """The number of the latest finished write; 0 if the table does not exist."""
@@ -67,23 +78,26 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and bool(self._glob(f"????????-{{snapshot,changes}}-{label}/{_MARKER}"))
+        return bool(label) and any(commit.label == label for commit in self.commits())
 
-    def read(self, *, before: str | None = None, versions: bool = False) -> DataFrame:
+    def read(self, *, within: Spans | None = None, before: str = "", versions: bool = False) -> DataFrame:
         """The current rows, or those from before the write labelled `before`, if there is one.
 
-        With `versions`, the column `_version` tells which write last touched a row. Later writes do not
-        alter the returned DataFrame.
+        `within` narrows the rows before replaced ones are weeded out, which can take a shuffle. With `versions`,
+        the column `_version` tells which write last touched a row. Later writes do not alter the result.
         """
-        commits = self.commits()
-        labels = [commit.label for commit in commits]
-        rows = self._merged(_since_snapshot(commits[: labels.index(before)] if before and before in labels else commits))
+        commits = list(takewhile(lambda commit: not before or commit.label != before, self.commits()))
+        rows = self._merged(_live(commits), within)
         return rows if versions else rows.drop(VERSION)
 
     def changes(self, after_version: int) -> DataFrame:
         """The current rows that were written after a version. Older files are not opened."""
-        recent = [commit for commit in _since_snapshot(self.commits()) if commit.version > after_version]
-        return self._merged(recent).where(F.col(VERSION) > after_version).drop(VERSION)
+        return self._merged(self._live_after(after_version)).where(F.col(VERSION) > after_version).drop(VERSION)
+
+    def written_keys(self, after_version: int = 0) -> DataFrame:
+        """The keys of `changes`, straight from the files, so a key that was replaced may come more than once."""
+        rows = self._scan(_folders(self._live_after(after_version)))
+        return rows.where(F.col(VERSION) > after_version).select(*self.spec.key)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table, empty or with these first rows, unless it exists."""
@@ -92,13 +106,13 @@ class Table:
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        if not self.read().isEmpty():
+        if self.commits() and not self.read().isEmpty():
             self.replace(self._scan([]))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         if not self.has(label):
-            self._write(rows, "snapshot", label)
+            self._write(rows, _SNAPSHOT, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace `rows`, which hold each key once.
@@ -108,63 +122,95 @@ class Table:
         """
         if self.has(label):
             return
-        if len(_since_snapshot(self.commits())) > COMPACT_AFTER:
-            self.compact()
-        self._write(rows if "is_new" in rows.columns else rows.withColumn("is_new", F.lit(False)), "changes", label)
+        if len(live := _live(self.commits())) > COMPACT_AFTER:
+            self._shorten(live)
+        self._write(rows if "is_new" in rows.columns else rows.withColumn("is_new", F.lit(False)), _CHANGES, label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Insert `rows`, whose keys the table is known to lack."""
+        self.upsert(rows.withColumn("is_new", F.lit(True)), label)
 
     def compact(self) -> None:
         """Fold the changes since the last snapshot into a new one."""
-        if any(not commit.is_snapshot for commit in _since_snapshot(self.commits())):
-            self._write(self.read(versions=True), "snapshot", "", keep_versions=True)
+        if any(not commit.is_snapshot for commit in _live(self.commits())):
+            self._write(self.read(versions=True), _SNAPSHOT, keep_versions=True)
 
     def superseded(self) -> list[Commit]:
         """The writes that a new reader no longer needs. The last labelled one is kept for restarts."""
         commits = self.commits()
-        labelled = [index for index, commit in enumerate(commits) if commit.label]
-        older = commits[: len(commits) - len(_since_snapshot(commits))]
-        return [commit for index, commit in enumerate(older) if index not in labelled[-1:]]
+        needed = set(_live(commits))
+        if labelled := [commit for commit in commits if commit.label]:
+            needed.add(labelled[-1])
+        return [commit for commit in commits if commit not in needed]
+
+    def _shorten(self, live: Sequence[Commit]) -> None:
+        """Merge many small writes, without rewriting a large snapshot for the sake of a few changes."""
+        sizes = {commit: files.size_in_bytes(self.spark, commit.folder) for commit in live}
+        changes = [commit for commit in live if not commit.is_snapshot]
+        if sum(sizes[commit] for commit in changes) >= SNAPSHOT_SHARE * sum(sizes.values()):
+            self.compact()
+            return
+        added = self._scan([commit.added for commit in changes]).withColumn("is_new", F.lit(True))
+        replacing = self._scan([commit.replacing for commit in changes]).withColumn("is_new", F.lit(False))
+        self._write(self._without_replaced(added.union(replacing), replacing), _DIGEST, keep_versions=True)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, *, keep_versions: bool = False) -> None:
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"a label must be usable in a folder name: {label!r}")
-        started = [_FOLDER_NAME.fullmatch(path.rpartition("/")[2]) for path in self._glob("*")]
+    def _write(self, rows: DataFrame, kind: str, label: str = "", *, keep_versions: bool = False) -> None:
+        started = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         version = 1 + max((int(parts[1]) for parts in started if parts), default=0)
-        partitions = ["is_new"] if kind == "changes" else []
+        if not _FOLDER_NAME.fullmatch(name := f"{version:08d}-{kind}-{label}"):
+            raise ValueError(f"a label must be usable in a folder name: {label!r}")
+
+        partitions = [] if kind == _SNAPSHOT else ["is_new"]
         columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.spec.schema]
         rows = rows.selectExpr(*columns, VERSION if keep_versions else f"{version}L AS {VERSION}", *partitions)
         if "ts" in self.spec.key:
             rows = rows.sortWithinPartitions(*partitions, "ts")
-        # Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
-        self.spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partitions).parquet(f"{self.path}/{version:08d}-{kind}-{label}")
-
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        rows = self._scan([commit.folder for commit in commits if commit.is_snapshot] + _parts(commits, _INSERTED))
-        if folders := _parts(commits, _REPLACED):
-            replacements = self._scan(folders)
-            newest = replacements if len(folders) == 1 else latest(replacements, self.spec.key, [VERSION])
-            return newest.unionByName(rows.join(replacements, list(self.spec.key), "left_anti"))
-        return rows
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partitions)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(f"{self.path}/{name}")
+
+    def _inspect(self, name: str) -> Commit | None:
+        folder, parts = f"{self.path}/{name}", _FOLDER_NAME.fullmatch(name)
+        if not parts or not files.exists(self.spark, f"{folder}/{_MARKER}"):
+            return None
+        if parts[2] == _SNAPSHOT:
+            return Commit(int(parts[1]), parts[2], parts[3], folder, added=folder, replacing=None)
+        inside = files.list_names(self.spark, folder)
+        added, replacing = (f"{folder}/{part}" if part in inside else None for part in (_INSERTED, _REPLACED))
+        return Commit(int(parts[1]), parts[2], parts[3], folder, added, replacing)
+
+    def _live_after(self, version: int) -> list[Commit]:
+        return [commit for commit in _live(self.commits()) if commit.version > version]
+
+    def _merged(self, commits: Sequence[Commit], within: Spans | None = None) -> DataFrame:
+        rows = self._scan(_folders(commits))
+        if within:
+            rows = within.select(rows)
+        replacing = [commit.replacing for commit in commits[1:]]
+        return self._without_replaced(rows, self._scan(replacing)) if any(replacing) else rows
+
+    def _without_replaced(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
+        later = replacements.selectExpr(*(f"`{name}` AS `_later_{name}`" for name in (*self.spec.key, VERSION)))
+        same_key = " AND ".join(f"`{name}` = `_later_{name}`" for name in self.spec.key)
+        return rows.join(later, F.expr(f"{same_key} AND {VERSION} < _later_{VERSION}"), "left_anti")
+
+    def _scan(self, folders: Sequence[str | None]) -> DataFrame:
+        # Spark reads a path as a glob pattern.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders if folder]
+        if not paths:
             return literal_rows(self.spark, [], self._file_schema)
-        return self.spark.read.schema(self._file_schema).parquet(*map(_literal, folders))
-
-    def _glob(self, pattern: str) -> list[str]:
-        file_system, location = hadoop_path(self.spark, f"{_literal(self.path)}/{pattern}")
-        return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def _literal(path: str) -> str:
-    """Hadoop and Spark read a path as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        return self.spark.read.schema(self._file_schema).parquet(*paths)
 
 
-def _since_snapshot(commits: list[Commit]) -> list[Commit]:
-    return commits[max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """The writes that make up the table: a snapshot stands for all before it, a digest for the changes before it."""
+    live = []
+    for commit in commits:
+        if commit.kind != _CHANGES:
+            live = [older for older in live if older.is_snapshot and commit.kind == _DIGEST]
+        live.append(commit)
+    return live
 
 
-def _parts(commits: list[Commit], name: str) -> list[str]:
-    return [f"{commit.folder}/{name}" for commit in commits if name in commit.contents]
+def _folders(commits: Sequence[Commit]) -> list[str | None]:
+    return [folder for commit in commits for folder in (commit.added, commit.replacing)]
