@@ -46,7 +46,8 @@ def top_movers(candles: DataFrame, stocks: DataFrame, places: int = 10) -> DataF
 def breadth(candles: DataFrame) -> DataFrame:
     """Per day, how many symbols rose, fell or closed beyond their 52-week range, and the advance-decline line."""
     close, previous = F.col("close"), F.col("previous_close")
-    ranged = over_trailing_year(daily_moves(candles), {"top": highest(close), "bottom": lowest(close)}, include_today=False)
+    extremes = {"top": highest(close), "bottom": lowest(close)}
+    ranged = over_trailing_year(daily_moves(candles), extremes, include_today=False)
     days = ranged.groupBy("day").agg(
         F.count("*").alias("symbols"),
         F.count_if(close > previous).alias("advancers"),
@@ -116,7 +117,8 @@ def ipo_cohorts(
     short stretches are dropped before the shuffle.
     """
     listed = profiles.where(F.col("ipo").isNotNull()).select("symbol", "ipo")
-    aged = lookup(candles.where(F.col("close") > 0), listed, "symbol").withColumn("age", F.datediff(utc_date("ts"), "ipo"))
+    closes = candles.where(F.col("close") > 0).select("symbol", "ts", "close")
+    aged = lookup(closes, listed, "symbol").withColumn("age", F.datediff(utc_date("ts"), "ipo"))
     stretches = {weeks: F.col("age").between(7 * weeks, 7 * weeks + grace_days) for weeks in (0, *horizons)}
     first_daily_close = F.struct("age", -F.unix_micros("ts"))
     prices = (
@@ -159,12 +161,12 @@ def active_symbols(candles: DataFrame, profiles: DataFrame) -> DataFrame:
     periods = F.create_map(
         F.lit("day"), F.col("day"), F.lit("month"), F.trunc("day", "month"), F.lit("year"), F.trunc("day", "year")
     )
-    return (
-        days.select("*", F.explode(periods).alias("grain", "period_start"))
-        .groupBy("exchange", "grain", "period_start")
-        .agg(F.sum("candles").alias("candles"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_symbols"))
+    spread = days.select("*", F.explode(periods).alias("grain", "period_start"))
+    return spread.groupBy("exchange", "grain", "period_start").agg(
+        F.sum("candles").alias("candles"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_symbols")
     )
 
 
 def _with_profile_text(candles: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
-    return lookup(candles, profiles.select("symbol", column), "symbol", "left").fillna({column: ""})
+    volumes = candles.select("symbol", "ts", "volume")
+    return lookup(volumes, profiles.select("symbol", column), "symbol", "left").fillna({column: ""})

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
-from wickline.audits import histories, incoming, integrity
+from wickline.audits import histories, incoming, integrity, vendor
 from wickline.scratch import checkpoint
 from wickline.sources.tables import Inputs
 
@@ -38,6 +38,23 @@ def restated_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return incoming.restatements(inputs.raw_candles, inputs.candles)
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run, how many symbols were answered at once, only after retries, or never."""
+    inputs = Inputs(spark, data_dir)
+    return vendor.retries(inputs.raw_candles, inputs.raw_profiles)
+
+
+def stray_candle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses with candles outside the requested range, repeated or out of order."""
+    return vendor.stray_times(Inputs(spark, data_dir).raw_candles)
+
+
+def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how often the responses and the update feed state the same candle differently."""
+    inputs = Inputs(spark, data_dir)
+    return vendor.disagreements(inputs.raw_candles, inputs.candle_updates)
+
+
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols, runs and job definitions that some row names but that do not exist."""
     return integrity.missing_parents([*schemas.STORED, *schemas.INCOMING], Inputs(spark, data_dir).read)

@@ -1,10 +1,12 @@
-"""Every named query and job: the public functions of (spark, data_dir) in each package's `queries` module."""
+"""What can be run by name: the warehouse commands, and the queries and jobs in each package's `queries` module."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from wickline import commands
 from wickline.analytics import queries as analytics
 from wickline.audits import queries as audits
 from wickline.models import queries as models
@@ -14,9 +16,18 @@ from wickline.streaming import queries as streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of (spark, data_dir) by name."""
+    return _public_functions(plans, sources, streaming, audits, analytics, models)
+
+
+def named_commands() -> dict[str, Callable[..., DataFrame | None]]:
+    return _public_functions(commands)
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
-        name: function
-        for module in (plans, sources, streaming, audits, analytics, models)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,69 +1,25 @@
-"""The command line: load and query a warehouse, or run any named query."""
+"""The command line: operate and query a warehouse, or run any named query."""
 
 import argparse
 import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.catalog import named_queries
-from wickline.plans import maintenance
-from wickline.plans.landing import Feeds
-from wickline.plans.load import LoadOptions, load
-from wickline.plans.refresh import refresh_52wk
-from wickline.plans.staging import merge_updates
+from wickline.catalog import named_commands, named_queries
 from wickline.session import create_session
-from wickline.sources.tables import Inputs
-from wickline.warehouse.layout import Warehouse
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def load_command(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str,
-    *,
-    now: datetime | None = None,
-    zone: str = "UTC",
-    resolution: str = "D",
-    catch_up: bool = False,
-    strict: bool = False,
-) -> DataFrame:
-    """Load the waiting runs of the raw tables in a folder into a warehouse, which is created if need be."""
-    options = LoadOptions(catch_up=catch_up, strict=strict, zone=zone, resolution=resolution)
-    feeds = Feeds.from_inputs(Inputs(spark, data_dir))
-    return load(Warehouse(spark, warehouse), feeds, now or datetime.now(UTC), options).orderBy("job_run_id", "target")
-
-
-def merge_command(spark: SparkSession, data_dir: str, warehouse: str, *, now: datetime | None = None) -> DataFrame:
-    """Merge the update feed in a folder into a warehouse, and refresh its 52-week table."""
-    target = Warehouse(spark, warehouse)
-    outcomes = merge_updates(target, Inputs(spark, data_dir).candle_updates, now or datetime.now(UTC))
-    refresh_52wk(target)
-    return outcomes.groupBy("action").count()
-
-
-def sql_command(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Query report_stocks, report_company_profiles, report_candles and report_candles_52wk."""
-    Warehouse(spark, warehouse).publish()
-    return spark.sql(statement)
-
-
-def compact_command(spark: SparkSession, warehouse: str) -> None:
-    """Compact a warehouse's tables, and print the folders that may then be expired."""
-    for folder in maintenance.compact(Warehouse(spark, warehouse)):
-        print(folder)
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (load_command, merge_command, sql_command, compact_command):
-        _add_command(commands, function.__name__.removesuffix("_command"), function)
+    for name, function in named_commands().items():
+        _add_command(commands, name, function)
     names = commands.add_parser("run", help="Run a named query or job.").add_subparsers(required=True, metavar="NAME")
     for name, function in named_queries().items():
         _add_command(names, name, function)
@@ -76,13 +32,12 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame | None])
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-        flag = f"--{parameter.name.replace('_', '-')}"
+        parse, flag = _PARSERS.get(kind, kind), f"--{parameter.name.replace('_', '-')}"
         if parameter.kind != parameter.KEYWORD_ONLY:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, type=parse)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            parse = _PARSERS.get(kind, kind)
             parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     parser.set_defaults(function=function)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.calendar import utc_date
 from wickline.functions.values import positive
 from wickline.operators.joins import lookup
-from wickline.operators.windows import highest, lowest, running
+from wickline.operators.windows import with_neighbours
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
 from wickline.scratch import checkpoint, materialize
 from wickline.session import in_parallel
@@ -29,44 +29,32 @@ def score_candles(candles: DataFrame, min_market_candles: int = 10) -> DataFrame
     Impossible and missing values score 1.
     """
     measured = materialize(_measures(candles))
-    sizes = {"price_spike": F.abs("step_in"), "wide_range": F.col("wide_range"), "volume_jump": F.abs("volume_step")}
-    typical = [F.percentile_approx(F.nullif(size, F.lit(0.0)), 0.5, _ACCURACY).alias(name) for name, size in sizes.items()]
-    days = measured.where("closes_day").groupBy(utc_date("ts").alias("day")).agg(
-        F.count("step_in").alias("candles"),
-        F.percentile_approx("step_in", 0.5, _ACCURACY).alias("market_in"),
-        F.percentile_approx("step_back", 0.5, _ACCURACY).alias("market_back"),
-    )
     habits, market_days = in_parallel(
         candles.sparkSession,
-        lambda: checkpoint(measured.groupBy("symbol").agg(F.count("*").alias("seen"), F.struct(*typical).alias("own"))),
-        lambda: checkpoint(days.where(F.col("candles") >= min_market_candles).drop("candles")),
+        lambda: checkpoint(_habits(measured)),
+        lambda: checkpoint(_market_steps(measured, min_market_candles)),
     )
-    market = habits.agg(*(F.percentile_approx(f"own.{name}", 0.5, _ACCURACY).alias(name) for name in sizes)).first()
+    market = habits.agg(*(_median(f"own.{name}").alias(name) for name in ALARM_MULTIPLES)).first()
 
-    dated = lookup(measured.withColumn("day", utc_date("ts")), market_days, "day", "left")
+    dated = measured.withColumn("day", utc_date("ts")).join(F.broadcast(market_days), "day", "left")
     net_of_market = _beyond_both(F.col("step_in") - F.col("market_in"), F.col("step_back") - F.col("market_back"))
     rows = lookup(dated, habits, "symbol", skewed_like=candles).withColumn(
         "price_spike", F.least(_beyond_both(F.col("step_in"), F.col("step_back")), net_of_market)
     )
 
-    def finding(name: str) -> Column:
-        prior = F.lit(market[name] or _SMALLEST_SCALE)
-        blended = (F.col("seen") * F.coalesce(f"own.{name}", prior) + _PRIOR_CANDLES * prior) / (F.col("seen") + _PRIOR_CANDLES)
-        alarm = F.coalesce(name, F.lit(0.0)) / (ALARM_MULTIPLES[name] * F.greatest(blended, F.lit(_SMALLEST_SCALE)))
-        return F.struct((alarm / (1 + alarm)).alias("score"), F.lit(name).alias("reason"))
-
+    findings = [_finding(name, market[name] or _SMALLEST_SCALE) for name in ALARM_MULTIPLES]
     certain = F.when(F.col("fault").isNotNull(), F.struct(F.lit(1.0).alias("score"), F.col("fault").alias("reason")))
-    worst = rows.withColumn("worst", F.greatest(certain, *map(finding, ALARM_MULTIPLES)))
-    return worst.select(*CANDLE_KEY, "worst.score", F.when(F.col("worst.score") >= 0.5, F.col("worst.reason")).alias("reason"))
+    worst = rows.withColumn("worst", F.greatest(certain, *findings)).select(*CANDLE_KEY, "worst.*")
+    return worst.withColumn("reason", F.when(F.col("score") >= 0.5, F.col("reason")))
 
 
 def _measures(candles: DataFrame) -> DataFrame:
-    """Log steps from the neighbours with a positive close, the bar's log range, and any outright `fault`."""
-    priced = F.when(F.col("close") > 0, F.struct("ts", "close", "volume"))
-    rows = running(candles, before={"previous": highest(priced)}, after={"next": lowest(priced)}, include_current=False)
+    """Log steps from the nearest positive closes and volumes, the bar's log range, and any outright `fault`."""
+    priced_day = F.when(F.col("close") > 0, utc_date("ts"))
+    rows = with_neighbours(candles, close=positive("close"), volume=positive("volume"), day=priced_day)
 
     def step(name: str, neighbour: str) -> Column:
-        return F.log(positive(name) / positive(f"{neighbour}.{name}")).cast("float")
+        return F.log(positive(name) / F.col(f"{neighbour}_{name}")).cast("float")
 
     impossible = (
         (F.least(*PRICES) <= 0)
@@ -74,10 +62,11 @@ def _measures(candles: DataFrame) -> DataFrame:
         | (F.col("high") < F.greatest(*PRICES))
         | (F.col("low") > F.least(*PRICES))
     )
+    incomplete = F.greatest(*map(F.isnull, CANDLE_VALUES))
     return rows.select(
         *CANDLE_KEY,
-        F.when(impossible, "impossible_value").when(F.greatest(*map(F.isnull, CANDLE_VALUES)), "missing_value").alias("fault"),
-        (~utc_date("ts").eqNullSafe(utc_date("next.ts"))).alias("closes_day"),
+        F.when(impossible, "impossible_value").when(incomplete, "missing_value").alias("fault"),
+        (~utc_date("ts").eqNullSafe(F.col("next_day"))).alias("closes_day"),
         step("close", "previous").alias("step_in"),
         step("close", "next").alias("step_back"),
         F.abs(F.log(positive("high") / positive("low"))).cast("float").alias("wide_range"),
@@ -86,6 +75,36 @@ def _measures(candles: DataFrame) -> DataFrame:
     )
 
 
+def _habits(measured: DataFrame) -> DataFrame:
+    """Per symbol, the candles `seen` and its `own` typical size of each measure, leaving out zeros."""
+    sizes = {"price_spike": F.abs("step_in"), "wide_range": F.col("wide_range"), "volume_jump": F.abs("volume_step")}
+    typical = [_median(F.nullif(size, F.lit(0.0))).alias(name) for name, size in sizes.items()]
+    return measured.groupBy("symbol").agg(F.count("*").alias("seen"), F.struct(*typical).alias("own"))
+
+
+def _market_steps(measured: DataFrame, min_candles: int) -> DataFrame:
+    """One row per date with enough symbols: their median steps from the candle before and the candle after."""
+    days = measured.where("closes_day").groupBy(utc_date("ts").alias("day"))
+    steps = days.agg(
+        F.count("step_in").alias("candles"),
+        _median("step_in").alias("market_in"),
+        _median("step_back").alias("market_back"),
+    )
+    return steps.where(F.col("candles") >= min_candles).drop("candles")
+
+
+def _finding(name: str, market_size: float) -> Column:
+    """(score, reason) of one measure, against the symbol's typical size blended with the market's."""
+    own_weight = F.col("seen") / (F.col("seen") + _PRIOR_CANDLES)
+    typical = own_weight * F.coalesce(f"own.{name}", F.lit(market_size)) + (1 - own_weight) * market_size
+    alarm = F.coalesce(name, F.lit(0.0)) / (ALARM_MULTIPLES[name] * F.greatest(typical, F.lit(_SMALLEST_SCALE)))
+    return F.struct((alarm / (1 + alarm)).alias("score"), F.lit(name).alias("reason"))
+
+
+def _median(value: Column | str) -> Column:
+    return F.percentile_approx(value, 0.5, _ACCURACY)
+
+
 def _beyond_both(from_previous: Column, from_next: Column) -> Column:
     """How far a value lies outside its two neighbours, given its distance from each; null without both."""
     same_side = from_previous * from_next > 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.calendar import instant
-from wickline.plans import exports, history, maintenance, requests, staging
+from wickline.plans import exports, history, maintenance, repairs, requests, staging
 from wickline.plans.landing import Feeds, land, read_landed, screen_readable
 from wickline.plans.load import LoadOptions, backfill, load, scheduled_load
 from wickline.plans.refresh import refresh_52wk
@@ -43,10 +43,6 @@ def _seeded(inputs: Inputs, folder: str | None, *specs: schemas.TableSpec) -> Wa
     return warehouse
 
 
-def _candle_feeds(inputs: Inputs) -> Feeds:
-    return Feeds(inputs.raw_listings, candles=inputs.raw_candles)
-
-
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest candle from a successful run."""
     inputs = Inputs(spark, data_dir)
@@ -70,6 +66,11 @@ def fetch_plan(
     return requests.plan_requests(symbols, marks, now, RequestOptions(zone, resolution, start, end, skip, limit))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str, *, bridge_days: int = 7) -> DataFrame:
+    """The requests that would mend each history's gaps, bad candles and unadjusted splits."""
+    return repairs.plan_repairs(Inputs(spark, data_dir).candles, bridge_days)
+
+
 def symbol_page(spark: SparkSession, data_dir: str, *, skip: int = 5, limit: int = 50) -> DataFrame:
     """The slice of the stocks that a partial load works on."""
     stocks = Inputs(spark, data_dir).stocks.select("symbol", *schemas.STOCK_VALUES)
@@ -90,7 +91,7 @@ def load_stocks(
     """Load the waiting listings; returns the stock table."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.STOCKS)
-    load(warehouse, Feeds(inputs.raw_listings), now, LoadOptions(steps=[STOCKS], catch_up=True))
+    load(warehouse, Feeds.from_inputs(inputs, STOCKS), now, LoadOptions(steps=[STOCKS], catch_up=True))
     return warehouse.stocks.read()
 
 
@@ -100,7 +101,7 @@ def load_company_profiles(
     """Load the waiting profile responses; returns the profile table."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.PROFILES)
-    load(warehouse, Feeds(inputs.raw_listings, inputs.raw_profiles), now, LoadOptions(steps=[PROFILES], catch_up=True))
+    load(warehouse, Feeds.from_inputs(inputs, PROFILES), now, LoadOptions(steps=[PROFILES], catch_up=True))
     return warehouse.profiles.read()
 
 
@@ -110,7 +111,7 @@ def load_candles(
     """Load the waiting candle responses; returns the candle table."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.CANDLES)
-    load(warehouse, _candle_feeds(inputs), now, LoadOptions(steps=[CANDLES], catch_up=True))
+    load(warehouse, Feeds.from_inputs(inputs, CANDLES), now, LoadOptions(steps=[CANDLES], catch_up=True))
     return warehouse.candles.read()
 
 
@@ -120,7 +121,7 @@ def load_candles_52wk(
     """Load the waiting candle responses and refresh the 52-week table; returns its report view."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.CANDLES)
-    load(warehouse, _candle_feeds(inputs), now, _CANDLE_LOAD)
+    load(warehouse, Feeds.from_inputs(inputs, CANDLES), now, _CANDLE_LOAD)
     return warehouse.report(CANDLES_52WK)
 
 
@@ -146,7 +147,7 @@ def restart_stopped_load(
 ) -> DataFrame:
     """A recovery drill: stop the last run between its two writes, restart, and total both tables per symbol."""
     inputs = Inputs(spark, data_dir)
-    feeds = _candle_feeds(inputs)
+    feeds = Feeds.from_inputs(inputs, CANDLES)
     last_run = feeds.candles.agg(F.max("job_run_id")).first()[0]
     earlier = feeds.of_runs([run for run in feeds.run_ids() if last_run is None or run < last_run])
 
@@ -188,7 +189,8 @@ def backfill_date_range(
 ) -> DataFrame:
     """Reload the candles between two local times; returns that range with what happened to each candle."""
     inputs = Inputs(spark, data_dir)
-    return backfill(_seeded(inputs, folder, schemas.CANDLES), _candle_feeds(inputs), start, end, zone, now)
+    warehouse = _seeded(inputs, folder, schemas.CANDLES)
+    return backfill(warehouse, Feeds.from_inputs(inputs, CANDLES), start, end, zone, now)
 
 
 def land_latest_run(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:

@@ -42,6 +42,11 @@ def decode_responses(raw_candles: DataFrame) -> DataFrame:
     return responses.withColumn("reason", reason)
 
 
+def sound_responses(raw_candles: DataFrame) -> DataFrame:
+    """The decoded responses that can be unfolded, whatever their symbol. Copies stay."""
+    return screening.accepted(decode_responses(raw_candles.where(screening.answered())))
+
+
 def screen_responses(raw_candles: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """One decoded row per response. If `listed` is given, those that match none of its rows are turned away."""
     responses = decode_responses(raw_candles.dropDuplicates(["response_id"]))

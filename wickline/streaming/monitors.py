@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.schemas import INSTANT, LONG, TEXT, TableSpec, struct
+from wickline.sources.attempts import attempts
 from wickline.sources.screening import HTTP_OK, HTTP_THROTTLED, answered
 from wickline.streaming.runner import StreamJob
 from wickline.warehouse.layout import CANDLES, PROFILES
@@ -27,7 +28,7 @@ COMPLETION = TableSpec(
 def fetch_health(raw_candles: DataFrame, raw_profiles: DataFrame, folder: str, window: str = "15 minutes") -> StreamJob:
     """Count the answered, throttled, unanswered and failed requests of each kind per window of fetch time."""
     status = F.col("http_status")
-    responses = _responses(raw_candles, raw_profiles).dropDuplicates(["kind", "response_id"])
+    responses = attempts(raw_candles, raw_profiles).dropDuplicates(["kind", "response_id"])
     counts = responses.groupBy("kind", F.window("fetched_at", window)["start"].alias("window_start")).agg(
         F.count("*").alias("responses"),
         F.count_if(status == HTTP_OK).alias("answered"),
@@ -43,7 +44,8 @@ def symbol_completion(raw_candles: DataFrame, raw_profiles: DataFrame, folder: s
 
     Aggregating the union keeps two times per symbol and run, where a join of the streams would keep every row.
     """
-    first_answers = _responses(raw_candles, raw_profiles).groupBy(*COMPLETION.key).agg(
+    requests = attempts(raw_candles, raw_profiles).groupBy(*COMPLETION.key)
+    first_answers = requests.agg(
         F.min(F.when(answered() & (F.col("kind") == CANDLES), F.col("fetched_at"))).alias("candles_at"),
         F.min(F.when(answered() & (F.col("kind") == PROFILES), F.col("fetched_at"))).alias("profile_at"),
     )
@@ -56,12 +58,6 @@ def symbol_completion(raw_candles: DataFrame, raw_profiles: DataFrame, folder: s
     return _upserting(states, folder, COMPLETION)
 
 
-def _responses(raw_candles: DataFrame, raw_profiles: DataFrame) -> DataFrame:
-    columns = ("response_id", "job_run_id", "symbol", "fetched_at", "http_status")
-    candles = raw_candles.select(F.lit(CANDLES).alias("kind"), *columns)
-    return candles.union(raw_profiles.select(F.lit(PROFILES).alias("kind"), *columns))
-
-
 def _upserting(changes: DataFrame, folder: str, spec: TableSpec) -> StreamJob:
     table = Table(changes.sparkSession, f"{folder}/{spec.name}", spec)
 
