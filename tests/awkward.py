@@ -12,7 +12,16 @@ STORED_RUNS = [None, 1, 2, 3, 4, 5]
 INPUT_RUNS = [7, 8, 11]
 
 BROKEN_JSON = [None, "", " ", "null", "[]", "[{}]", "7", '"text"', '{"t":[1', "{} {}", "{}}", "{},{}", "{'s':'ok'}"]
-MISTYPED_ARRAYS = [{"t": [1.5]}, {"t": ["1"]}, {"t": 1}, {"o": "n/a"}, {"c": ["NaN"]}, {"s": 5}, {"v": [[1]]}, {"h": [True]}]
+MISTYPED_ARRAYS = [
+    {"t": [1.5]},
+    {"t": ["1"]},
+    {"t": 1},
+    {"o": "n/a"},
+    {"c": ["NaN"]},
+    {"s": 5},
+    {"v": [[1]]},
+    {"h": [True]},
+]
 MISTYPED_PROFILES = [{"name": 7}, {"ipo": 20200101}, {"phone": ["1"]}, {"marketCapitalization": "12"}, {"logo": False}]
 IPO_TEXTS = [None, "", "2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01\n", "0000-01-01", "0001-01-01", "9999-12-31"]
 
@@ -57,7 +66,8 @@ def _ids(rng):
 def _candles(rng):
     histories = {symbol: [day(n) for n in range(-150, 420) if n % 7 < 5 and rng.random() < 0.93] for symbol in TRADED}
     histories["É"] = [ts for ts in histories["É"] if not day(-60) < ts < day(330)]
-    moments = [day(rng.choice([-3, 4, 68, 69, 361, 368, 375, 432]), rng.randrange(0, 86_400, 900)) for _ in range(1_500)]
+    busy_days = [-3, 4, 68, 69, 361, 368, 375, 432]
+    moments = [day(rng.choice(busy_days), rng.randrange(0, 86_400, 900)) for _ in range(1_500)]
     histories["BUSY"] = sorted(set(moments))
     histories["EDGE"] = [day(n, second) for n in (0, 28, 91, 182, 363, 364, 378) for second in (-1, 0, 1, 21_600)]
     histories["OLD"] = [datetime(1970, 1, 1, tzinfo=UTC) + timedelta(hours=221 * n) for n in range(-45, 45)]
@@ -74,7 +84,8 @@ def _candles(rng):
             row |= {"created": created, "modified": created + timedelta(days=rng.choice([0, 0, 3]))}
             row["job_run_id"] = 5 if rng.random() < 0.003 else rng.choice(STORED_RUNS[:-1])
             if rng.random() < 0.15:
-                row[rng.choice(["open", "high", "low", "close", "volume"])] = rng.choice([None, None, 0.0, -3.0, 9_000.0])
+                fault = rng.choice([None, None, 0.0, -3.0, 9_000.0])
+                row[rng.choice(["open", "high", "low", "close", "volume"])] = fault
             rows.append(row | ({"close": price} if symbol == "FLAT" else {}))
     return rows
 
@@ -82,7 +93,8 @@ def _candles(rng):
 def _profiles(rng):
     tickers = {symbol: rng.choice([symbol, "", "A", "NOWHERE"]) for symbol in SYMBOLS if symbol != "a"}
     tickers |= {f"CHAIN{n}": f"CHAIN{n + 1}" for n in range(11)}
-    tickers |= {"LOOP1": "LOOP2", "LOOP2": "LOOP3", "LOOP3": "LOOP1", "TAIL": "LOOP1", "PAIR1": "PAIR2", "PAIR2": "PAIR1"}
+    tickers |= {"LOOP1": "LOOP2", "LOOP2": "LOOP3", "LOOP3": "LOOP1", "TAIL": "LOOP1"}
+    tickers |= {"PAIR1": "PAIR2", "PAIR2": "PAIR1"}
     rows = []
     for index, (symbol, ticker) in enumerate(tickers.items()):
         contacts = ["", " ", "x", "X ", "\tx", "é", "É"]
@@ -91,15 +103,17 @@ def _profiles(rng):
             phone, site = f"phone {index // 2}", f"site {(index + 1) // 2}"
         row = profile(symbol, ticker=ticker, phone=phone, web_url=site, name=rng.choice(["", "Ore Co", "Code Co"]))
         row |= {name: rng.choice(["", "one", "One"]) for name in ("country", "currency", "exchange", "industry")}
-        row |= {name: rng.choice([0.0, -1.0, 2.5, 2.5, 40.0]) for name in ("market_capitalization", "shares_outstanding")}
+        sizes = [0.0, -1.0, 2.5, 2.5, 40.0]
+        row |= {name: rng.choice(sizes) for name in ("market_capitalization", "shares_outstanding")}
         rows.append(row | {"ipo": rng.choice([None, date(2022, 12, 25), date(2022, 12, 30), date(2023, 1, 2)])})
     return rows
 
 
 def _listings(rng):
     ids = _ids(rng)
+    descriptions = ["first", "first", "Second", None, 'a "b"\n']
     rows = [
-        listing(next(ids), run_id, symbol, rng.choice(["first", "first", "Second", None, 'a "b"\n']), fetched_at=_moment(rng))
+        listing(next(ids), run_id, symbol, rng.choice(descriptions), fetched_at=_moment(rng))
         for run_id in INPUT_RUNS
         for symbol in [*SYMBOLS, "NEW", " ", None]
         for _ in range(rng.choice([0, 1, 1, 1, 1, 1 if run_id == 8 else 3]))
@@ -130,13 +144,16 @@ def _profile_responses(rng):
 
 
 def _candle_responses(rng):
-    times = [day(0), day(-1, 21_600), day(-1, 21_599), day(363, 21_600), day(363, 21_601), day(-140), day(430), day(431)]
+    times = [day(0), day(-1, 21_600), day(-1, 21_599), day(363, 21_600), day(363, 21_601)]
+    times += [day(-140), day(430), day(431)]
 
     def payload():
-        return arrays(*((rng.choice(times), rng.choice([1, 1, 1.0, 60.1, 0, None])) for _ in range(rng.randrange(1, 7))))
+        prices = [1, 1, 1.0, 60.1, 0, None]
+        return arrays(*((rng.choice(times), rng.choice(prices)) for _ in range(rng.randrange(1, 7))))
 
     ragged = [payload() | {key: rng.choice([None, [], [1.0] * 9])} for key in "ohlcv" * 2]
-    timeless = [payload() | {"t": []}, payload() | {"t": None}, {"s": "no_data"}, {}, arrays((day(1), 2)) | {"t": [None]}]
+    timeless = [payload() | {"t": []}, payload() | {"t": None}, {"s": "no_data"}, {}]
+    timeless.append(arrays((day(1), 2)) | {"t": [None]})
     return _responses(rng, [*(payload() for _ in range(120)), *ragged, *timeless * 2, *MISTYPED_ARRAYS, *BROKEN_JSON])
 
 
@@ -151,5 +168,7 @@ def _updates(rng, candles):
     rows += [sent(candle("A", day(440), rng.choice([1.0, 1.0, 2.0, None]))) for _ in range(100)]
     for _ in range(120):
         ts = rng.choice([None, day(-400), *(day(n, second) for n in (433, 434, 800) for second in (-1, 0))])
-        rows.append(sent(update(0, 0, rng.choice([*SYMBOLS, None, "STRANGER"]), ts, rng.choice([None, -1.0, 0.1, 1e5]))))
-    return rows
+        symbol = rng.choice([*SYMBOLS, None, "STRANGER"])
+        rows.append(sent(update(0, 0, symbol, ts, rng.choice([None, -1.0, 0.1, 1e5]))))
+    also_fetched = [(symbol, day(n)) for symbol in SYMBOLS for n in (430, 431)]
+    return rows + [sent(update(0, 0, *key, rng.choice([None, 0.0, 1.0, 1.0]))) for key in also_fetched]

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Thousands of short jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "257",

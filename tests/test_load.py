@@ -6,7 +6,21 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import NOW, START, arrays, candle, day, listing, records, response, run, stock, update, write_folder
+from tests.rows import (
+    NOW,
+    START,
+    arrays,
+    candle,
+    day,
+    frame,
+    listing,
+    records,
+    response,
+    run,
+    stock,
+    update,
+    write_folder,
+)
 from wickline import plain_sql, schemas
 from wickline.analytics.ranges import with_52wk_statistics
 from wickline.plans import maintenance, queries
@@ -26,13 +40,20 @@ CANDLES_ONLY = LoadOptions(steps=(CANDLES, CANDLES_52WK), catch_up=True)
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     """Run 2 lowers an old high of A and extends it; run 3 adds B and brings one of each kind of bad row."""
+    prices = {-10: 1.0, 0: 9.0, 100: 2.0, 364: 3.0, 365: 4.0}
     folder = write_folder(
         tmp_path_factory.mktemp("input"),
         job_definitions=[{"id": 1, "name": "market data load"}],
         job_runs=[run(1)],
         stage_stocks=[stock("A")],
-        stage_candles=[candle("A", day(n), price) for n, price in {-10: 1.0, 0: 9.0, 100: 2.0, 364: 3.0, 365: 4.0}.items()],
-        raw_listings=[listing(1, 2, "A"), listing(2, 3, "A"), listing(3, 3, "B", "old"), listing(4, 3, "B"), listing(5, 3, "")],
+        stage_candles=[candle("A", day(n), price) for n, price in prices.items()],
+        raw_listings=[
+            listing(1, 2, "A"),
+            listing(2, 3, "A"),
+            listing(3, 3, "B", "old"),
+            listing(4, 3, "B"),
+            listing(5, 3, ""),
+        ],
         raw_profiles=[response(1, 2, "A", {"name": "Ant"}), response(2, 3, "C", {}), response(3, 3, "B", "[]")],
         raw_candles=[
             response(1, 2, "A", arrays((day(0), 1.5), (day(100), 2.0), (day(400), 5.0))),
@@ -40,7 +61,11 @@ def inputs(spark, tmp_path_factory):
             response(3, 3, "A", arrays((day(402), 7.0)) | {"c": []}),
             response(4, 3, "A", None, http_status=None),
         ],
-        candle_updates=[update(1, 4, "A", day(100), 2.0, open=1.0), update(2, 4, "A", day(0), 9.0), update(3, 4, "Z", day(0))],
+        candle_updates=[
+            update(1, 4, "A", day(100), 2.0, open=1.0),
+            update(2, 4, "A", day(0), 9.0),
+            update(3, 4, "Z", day(0)),
+        ],
     )
     return Inputs(spark, folder)
 
@@ -88,7 +113,8 @@ def test_a_correction_reaches_the_364_days_after_it_and_no_other_row(loaded):
         (day(365), 4.0, 1, START),
         (day(400), 5.0, 2, NOW),
     ]
-    assert records(loaded.refresh_counts.read(), "symbol", "rows_affected", "rows_modified") == [("A", 4, 4), ("B", 1, 1)]
+    counts = records(loaded.refresh_counts.read(), "symbol", "rows_affected", "rows_modified")
+    assert counts == [("A", 4, 4), ("B", 1, 1)]
 
 
 def test_runs_are_recorded_and_the_landing_zone_holds_only_the_last(loaded):
@@ -147,6 +173,31 @@ def test_an_interrupted_load_is_completed_by_the_next(spark, warehouse, inputs,
     assert_same_rows(warehouse.candles_52wk.read(), loaded.candles_52wk.read())
 
 
+def test_runs_that_stopped_together_resume_together_whatever_the_options(warehouse, inputs, loaded):
+    def stop(run_ids, step):
+        raise RunStopped(step)
+
+    feeds, together = Feeds.from_inputs(inputs, CANDLES), LoadOptions(steps=[CANDLES], catch_up=True)
+    with pytest.raises(RunStopped):
+        load(warehouse, feeds, NOW, replace(together, after_step=stop))
+    counts = load(warehouse, feeds, LATER, replace(together, catch_up=False))
+    assert records(counts) == [(2, "candles", 3, 2), (3, "candles", 1, 1)]
+    assert_same_rows(warehouse.candles.read(), loaded.candles.read())
+
+
+@pytest.mark.parametrize("steps", [["prices"], ["candle_requests"]])
+def test_impossible_steps_are_refused(steps):
+    with pytest.raises(ValueError, match=steps[0]):
+        LoadOptions(steps=steps)
+
+
+def test_a_change_without_a_run_is_refreshed_too(spark, warehouse):
+    refresh_52wk(warehouse)
+    warehouse.candles.upsert(frame(spark, schemas.CANDLES, [candle("A", day(0), 0.5, job_run_id=None)]))
+    assert records(refresh_52wk(warehouse), "ts", "job_run_id") == [(day(n), None) for n in (0, 100, 364)]
+    assert_52wk_table_is_current(warehouse)
+
+
 def test_a_strict_load_fails_the_run_with_a_symbol_listed_twice(warehouse, inputs):
     with pytest.raises(StrictInputError, match="run 3: 'B' is listed more than once"):
         load(warehouse, Feeds(inputs.raw_listings), NOW, LoadOptions(steps=["stocks"], strict=True))
@@ -169,7 +220,8 @@ def test_merging_twice_modifies_nothing_and_unchanged_52wk_rows_keep_their_run(w
     assert records(warehouse.quarantine["candle_updates"].read(), "source_id", "reason") == [(3, "unlisted")]
 
     warehouse.candles.compact()
-    assert records(refresh_52wk(warehouse), "ts", "action") == [(day(100), "update"), (day(364), "noop"), (day(365), "noop")]
+    refreshed = records(refresh_52wk(warehouse), "ts", "action")
+    assert refreshed == [(day(100), "update"), (day(364), "noop"), (day(365), "noop")]
     assert records(warehouse.candles_52wk.read().where("job_run_id = 4"), "ts", "modified") == [(day(100), NOW)]
     assert maintenance.compact(warehouse)
     assert_52wk_table_is_current(warehouse)

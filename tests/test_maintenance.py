@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import NOW, candle, day, frame, records, run, stock, write_folder
 from wickline import schemas
-from wickline.plans import exports, maintenance, queries, requests
+from wickline.plans import exports, maintenance, queries, repairs, requests
 from wickline.sources.tables import Inputs
 from wickline.warehouse.constraints import ConstraintError
 from wickline.warehouse.layout import Warehouse
@@ -66,6 +66,19 @@ def test_a_lenient_import_reports_orphans_and_keeps_them(warehouse, tmp_path, ca
     assert warehouse.candles.read().count() == 1
 
 
+def test_verifying_finds_missing_orphaned_and_stale_52wk_rows(spark, warehouse, tmp_path):
+    set_up(warehouse, tmp_path)
+    assert maintenance.verify(warehouse).isEmpty()
+    candles = [candle("A", day(0), volume=None), candle("B", day(0))]
+    warehouse.candles.replace(frame(spark, schemas.CANDLES, candles))
+    assert records(maintenance.verify(warehouse), "table_name", "problem", "cases") == [
+        ("stage_candles", "symbol not in stage_stocks", 1),
+        ("stage_candles_52wk", "missing", 1),
+        ("stage_candles_52wk", "orphaned", 1),
+        ("stage_candles_52wk", "stale", 1),
+    ]
+
+
 def test_a_run_is_stored_open_before_it_is_closed(warehouse):
     ledger = Ledger(warehouse)
     with pytest.raises(UnknownJobError, match="nightly"):
@@ -105,9 +118,26 @@ def test_pages(spark, skip, limit, places):
     assert records(paged, "place", "symbol") == [(place, symbols[place - 1]) for place in places]
 
 
+def test_a_partial_plan_covers_one_page_of_the_stocks(spark, tmp_path):
+    data_dir = write_folder(tmp_path, stage_stocks=map(stock, "DCBA"))
+    assert records(queries.fetch_plan(spark, data_dir, skip=1, limit=2), "symbol") == [("B",), ("C",)]
+
+
+def test_faults_close_together_share_a_repair_request(spark):
+    days = {"SOUND": range(60), "FULL": range(60), "HOLES": [n for n in range(60) if n not in (10, 11, 40)]}
+    prices = {("HOLES", 18): None} | {("FULL", n): 2.0 for n in range(30)}
+    rows = [candle(symbol, day(n), prices.get((symbol, n), 1.0)) for symbol, numbers in days.items() for n in numbers]
+    assert records(repairs.plan_repairs(frame(spark, schemas.CANDLES, rows))) == [
+        ("FULL", requests.BEGINNING_OF_TIME, day(31, -1).timestamp(), 0, 0, 1),
+        ("HOLES", day(10).timestamp(), day(19, -1).timestamp(), 1, 1, 0),
+        ("HOLES", day(40).timestamp(), day(41, -1).timestamp(), 1, 0, 0),
+    ]
+
+
 def test_exports_follow_their_cursor_and_double_no_row(spark, tmp_path):
     def export(rows, since=None):
-        return records(exports.export_changes(frame(spark, schemas.CANDLES, rows), str(tmp_path), since), "ts", "change")
+        batch = exports.export_changes(frame(spark, schemas.CANDLES, rows), str(tmp_path), since)
+        return records(batch, "ts", "change")
 
     stored = [candle("A", day(0)), candle("A", day(1), created=day(2), modified=day(2))]
     assert export(stored, since=day(0)) == export(stored, since=day(0)) == [(day(1), "insert")]
@@ -122,4 +152,5 @@ def test_json_pages_keep_every_bit_of_their_floats(spark, tmp_path):
     candles = frame(spark, schemas.CANDLES, [candle("A", ts, price) for ts, price in zip(times, prices, strict=True)])
     exports.write_pages(candles, str(tmp_path / "pages"))
     page = exports.read_pages(spark, str(tmp_path / "pages")).first()
-    assert list(zip(page["t"], page["c"], strict=True)) == [(ts.timestamp(), c) for ts, c in records(candles, "ts", "close")]
+    expected = [(ts.timestamp(), close) for ts, close in records(candles, "ts", "close")]
+    assert list(zip(page["t"], page["c"], strict=True)) == expected

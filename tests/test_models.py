@@ -111,7 +111,8 @@ def test_breakout_probabilities_separate_the_outcomes(spark, large_sample_dir):
     expected = run_sql(
         f"""WITH months AS ({plain_sql.statements()["month_closes"]})
             SELECT own.symbol, own.month, own.close, own.top_close, later.month_high > own.top_close AS broke_out
-            FROM months own JOIN months later ON later.symbol = own.symbol AND later.month = own.month + INTERVAL 1 MONTH
+            FROM months own
+            JOIN months later ON later.symbol = own.symbol AND later.month = own.month + INTERVAL 1 MONTH
             WHERE own.month >= '2023-06-01' ORDER BY ALL""",
         large_sample_dir,
     ).to_pandas()
@@ -129,7 +130,8 @@ def test_breakout_probabilities_separate_the_outcomes(spark, large_sample_dir):
 def test_forecasts_do_not_see_the_future(spark, awkward_dir, model, period, output):
     candles = Inputs(spark, awkward_dir).candles
     is_future = F.col("ts") >= day(301 if period == "day" else 303)
-    altered = candles.withColumns({name: F.col(name) * F.when(is_future, 3).otherwise(1) for name in ("close", "volume")})
+    distortion = F.when(is_future, 3).otherwise(1)
+    altered = candles.withColumns({name: F.col(name) * distortion for name in ("close", "volume")})
     known, changed = (
         table(model(rows, date(2023, 6, 1)).where(F.col(period) <= day(301).date()).orderBy("symbol", period))[output]
         for rows in (candles, altered)
@@ -182,7 +184,8 @@ def test_a_profile_never_learns_from_its_own_label(spark, labels, predictions):
     rows = [profile(f"S{n}", name=f"Only{n}", industry=label) for n, label in enumerate(labels)]
     result = industries.infer_industry(frame(spark, PROFILES, rows), frame(spark, STOCKS, []))
     found = records(result, "symbol", "predicted", "confidence")
-    assert [(predicted, confidence is None) for _, predicted, confidence in found] == [(p, p is None) for p in predictions]
+    expected = [(predicted, predicted is None) for predicted in predictions]
+    assert [(predicted, confidence is None) for _, predicted, confidence in found] == expected
 
 
 def test_planted_errors_score_high_but_splits_and_market_shocks_do_not(spark):
@@ -191,8 +194,10 @@ def test_planted_errors_score_high_but_splits_and_market_shocks_do_not(spark):
     for symbol in (f"S{n}" for n in range(15)):
         price = 100.0
         for n in range(80):
-            price *= math.exp(rng.gauss(0, 0.01)) * {40: 0.7, 41: 1 / 0.7}.get(n, 1) / (4 if (symbol, n) == ("S9", 60) else 1)
-            rows[symbol, n] = candle(symbol, day(n), price, high=price * 1.01, low=price * 0.99, volume=rng.uniform(80, 120))
+            shock, split = {40: 0.7, 41: 1 / 0.7}.get(n, 1), 4 if (symbol, n) == ("S9", 60) else 1
+            price *= math.exp(rng.gauss(0, 0.01)) * shock / split
+            volume = rng.uniform(80, 120)
+            rows[symbol, n] = candle(symbol, day(n), price, high=price * 1.01, low=price * 0.99, volume=volume)
     # Feed errors made up for the test.
     rows["S1", 10] |= {name: 100 * rows["S1", 10][name] for name in ("open", "high", "low", "close")}
     rows["S2", 20]["high"] *= 10

@@ -51,7 +51,8 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_to_fit(settings, facts, d
 def test_places_run_on_across_partitions(settings, facts):
     rows = facts.dropna().withColumn("score", F.col("id") % 7)
     with settings(NO_COALESCING):
-        placed = records(with_place(rows, ["key"], [F.desc("score"), "id"]), "key", "place", "score", "id", "group_size")
+        numbered = with_place(rows, ["key"], [F.desc("score"), "id"])
+        placed = records(numbered, "key", "place", "score", "id", "group_size")
     assert placed == sorted(placed, key=lambda row: (row[0], -row[2], row[3]))
     sizes = Counter(key for (key,) in records(rows, "key"))
     assert [(row[0], row[1], row[4]) for row in placed] == [

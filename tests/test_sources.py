@@ -25,7 +25,8 @@ def test_anything_but_one_well_typed_object_is_malformed(spark):
 
 
 def test_spacing_nulls_and_unknown_keys_are_fine(spark):
-    payloads = ["{}", ' \n{ "t" : null , "s" : null }\t', '{"T":"x","other":{"t":"y"},"_envelope":[1]}', '{"o":[1,2e3]}']
+    payloads = ["{}", ' \n{ "t" : null , "s" : null }\t']
+    payloads += ['{"T":"x","other":{"t":"y"},"_envelope":[1]}', '{"o":[1,2e3]}']
     assert reasons(spark, payloads) == [None] * len(payloads)
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs must end in the same state whatever the batches, also across a crash."""
 
+import json
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,3 +68,23 @@ def test_a_replay_takes_several_batches_and_quarantines_each_reject_once(spark,
     quarantine = quarantine_table(spark, folder)
     assert [commit.label for commit in quarantine.commits()] == ["batch-0", "batch-1"]
     assert records(quarantine.read(), "source_id", "reason") == [(2, "unlisted"), (3, "ragged")]
+
+
+def test_a_replay_that_is_started_again_has_nothing_left_to_do(spark, awkward_dir, tmp_path):
+    first = records(queries.stream_weekly_bars(spark, awkward_dir, folder=str(tmp_path)))
+    written = sorted(tmp_path.glob("weekly_bars/*"))
+    assert records(queries.stream_weekly_bars(spark, awkward_dir, folder=str(tmp_path))) == first
+    assert sorted(tmp_path.glob("weekly_bars/*")) == written
+
+
+@pytest.mark.parametrize(("lateness", "windows"), [(None, [0, 8, 9]), ("2 days", [8, 9])])
+def test_late_responses_count_unless_a_lateness_is_set(spark, tmp_path, lateness, windows):
+    candles, profiles = tmp_path / "raw_candles.json", tmp_path / "raw_profiles.json"
+    candles.mkdir()
+    profiles.mkdir()
+    for days in ([9], [0, 8, 9]):
+        lines = (json.dumps(response(n, 1, "A", {}, fetched_at=day(n)), default=datetime.isoformat) for n in days)
+        (candles / f"{len(days)}.json").write_text("\n".join(lines))
+        streams = watch(spark, str(candles), RAW_CANDLES), watch(spark, str(profiles), RAW_PROFILES)
+        counts = monitors.fetch_health(*streams, str(tmp_path / "job"), lateness=lateness).run()
+    assert records(counts, "window_start", "responses") == [(day(n), 1) for n in windows]

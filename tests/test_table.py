@@ -69,3 +69,28 @@ def test_compaction_keeps_rows_and_their_versions_and_deletes_nothing(table, not
     assert records(table.changes(after_version=2), "id") == [(2,), (3,)]
     assert [commit.version for commit in table.superseded()] == [1, 2, 3]
     assert len(list(Path(table.path).iterdir())) == 5
+
+
+def test_a_few_changes_to_a_large_table_merge_without_rewriting_it(spark, table, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 3)
+    table.create(spark.range(10_000).selectExpr("id", "sha1(string(id)) AS text"))
+    table.append(notes((-1, "added"), (-2, "added")))
+    for text in "abcde":
+        table.upsert(notes((-1, text), (ord(text), text)))
+    assert [commit.version for commit in table.commits() if commit.kind != "changes"] == [1, 5, 8]
+    assert [commit.version for commit in table.superseded()] == [2, 3, 4, 5, 6, 7]
+    changed = [(-2, "added"), (-1, "e"), *((ord(text), text) for text in "abcde")]
+    assert records(table.changes(after_version=1)) == records(table.read().where("length(text) < 40")) == changed
+    assert records(table.written_keys(after_version=6).distinct()) == [(-1,), (ord("d"),), (ord("e"),)]
+    assert table.read().count() == 10_002
+
+
+def test_a_write_leaves_the_session_settings_as_they_were(spark, table, notes):
+    before = spark.conf.getAll
+    table.create(notes((1, "a")))
+    assert spark.conf.getAll == before
+
+
+def test_a_label_cannot_leave_the_table_folder(table, notes):
+    with pytest.raises(ValueError, match="folder name"):
+        table.upsert(notes((1, "a")), "../elsewhere")

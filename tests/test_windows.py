@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import candle, day, frame, records
 from wickline.operators.sliding_median import trailing_median
 from wickline.operators.smoothing import exponential_averages
-from wickline.operators.windows import highest, lowest, running, tally, total, trailing
+from wickline.operators.windows import highest, lowest, running, tally, total, trailing, with_neighbours
 from wickline.schemas import CANDLES
 
 DAY = 86_400
@@ -76,6 +76,22 @@ def test_running_folds_equal_brute_force(spark, history, include_current):
     assert_folded(result, "after", history, nearest, float("inf"))
 
 
+@pytest.mark.parametrize(("first", "last"), [(day(364), day(365, 1)), (day(500), day(720)), (day(-9), day(3))])
+def test_folds_between_two_times_equal_those_of_the_whole_history(spark, history, first, last):
+    rows, bounds = frame(spark, CANDLES, history), (F.lit(first), F.lit(last))
+    expected = records(trailing(rows, {364: folds(364)}).where(F.col("ts").between(*bounds)))
+    assert expected and records(trailing(rows, {364: folds(364)}, between=bounds)) == expected
+
+
+def test_neighbours_skip_nulls_and_empty_slices(spark, history):
+    result = with_neighbours(frame(spark, CANDLES, history), close=F.col("close"))
+    found = {row[:2]: row[2:] for row in records(result, "symbol", "ts", "previous_close", "next_close")}
+    assert len(found) == len(history)
+    for row in history:
+        earlier, later = window_of(history, row, float("-inf"), -1), window_of(history, row, 1, float("inf"))
+        assert found[row["symbol"], row["ts"]] == ([None, *earlier][-1], [*later, None][0])
+
+
 def test_trailing_median_is_exact_for_ordinary_symbols(spark, history):
     found = {row[:2]: row[2:] for row in records(trailing_median(frame(spark, CANDLES, history), "close", 364))}
     for row in history:

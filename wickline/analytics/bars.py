@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.analytics.daily import by_day, market_calendar, per_day
-from wickline.functions.values import first_known, last_known, positive
+from wickline.analytics.daily import by_day, daily_closes, market_calendar, per_day
+from wickline.functions.values import first_known, last_known, one_row_each
 from wickline.scratch import checkpoint
 
 
@@ -21,22 +21,17 @@ def bar_values(order: str) -> list[Column]:
 
 def resample(candles: DataFrame) -> DataFrame:
     """Daily (D), weekly (W, from Monday) and monthly (M) bars. The longer ones are built from the daily ones."""
-    days = per_day(candles.withColumn("candles", F.lit(1)), *bar_values("ts"), F.sum("candles").alias("candles"))
-    periods = F.create_map(F.lit("W"), F.trunc("day", "week"), F.lit("M"), F.trunc("day", "month"))
-    longer = (
-        days.select("*", F.explode(periods).alias("resolution", "period_start"))
-        .groupBy("symbol", "resolution", "period_start")
-        .agg(*bar_values("day"), F.sum("candles").alias("candles"))
-    )
-    return longer.unionByName(days.withColumnRenamed("day", "period_start").withColumn("resolution", F.lit("D")))
+    counted = F.sum("candles").alias("candles")
+    days = per_day(candles.withColumn("candles", F.lit(1)), *bar_values("ts"), counted)
+    starts = {"D": F.col("day"), "W": F.trunc("day", "week"), "M": F.trunc("day", "month")}
+    periods = days.select("*", one_row_each(starts).alias("resolution", "period_start"))
+    return periods.groupBy("symbol", "resolution", "period_start").agg(*bar_values("day"), counted)
 
 
 def filled_closes(candles: DataFrame) -> DataFrame:
     """A close for every market day between a symbol's first and last, carrying the latest one over gaps."""
-    days = per_day(candles.withColumn("close", positive("close")), last_known("close", "ts").alias("close"))
-    calendar = F.broadcast(checkpoint(market_calendar(days)))
-
-    closes = days.where(F.col("close").isNotNull()).join(calendar, "day")
+    calendar = F.broadcast(checkpoint(market_calendar(candles)))
+    closes = daily_closes(candles).join(calendar, "day")
     in_force = closes.select(
         "symbol",
         "close",

@@ -1,10 +1,9 @@
 """What the company profiles say about size and about which symbols belong together."""
 
-import string
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.values import ascii_lower, one_row_each
 from wickline.operators.graph import connected_components, follow_pointers
 from wickline.operators.joins import lookup
 from wickline.scratch import checkpoint
@@ -50,22 +49,18 @@ def issuer_groups(profiles: DataFrame) -> DataFrame:
     paired with each other. Only a profile whose phone and site have different anchors adds an edge.
     """
     contact = ["kind", "value"]
-    both = F.create_map(F.lit("phone"), _comparable("phone"), F.lit("site"), _comparable("web_url"))
-    contacts = profiles.select("symbol", F.explode(both).alias(*contact)).where(F.col("value") != "")
+    both = {name: ascii_lower(F.trim(name)) for name in ("phone", "web_url")}
+    contacts = profiles.select("symbol", one_row_each(both).alias(*contact)).where(F.col("value") != "")
     holders = contacts.groupBy(*contact).agg(F.min("symbol").alias("anchor"), F.count("*").alias("holders"))
     anchored = lookup(contacts, checkpoint(holders.where("holders > 1")), contact)
     anchors = checkpoint(anchored.groupBy("symbol").agg(F.min("anchor").alias("node"), F.max("anchor").alias("other")))
 
     components = connected_components(anchors.where(F.col("node") != F.col("other")))
-    members = lookup(anchors, components, "node", "left").select("symbol", F.coalesce("component", "node").alias("component"))
+    labelled = lookup(anchors, components, "node", "left")
+    members = labelled.select("symbol", F.coalesce("component", "node").alias("component"))
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     return profiles.join(lookup(members, groups, "component"), "symbol", "left").select(
         "symbol",
         F.coalesce("group_symbol", "symbol").alias("group_symbol"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def _comparable(name: str) -> Column:
-    """Without surrounding spaces, and with only A to Z folded to lower case."""
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

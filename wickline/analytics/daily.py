@@ -116,12 +116,14 @@ def of_next_month(name: str) -> Column:
     return F.when(adjacent, F.lead(name).over(by_day()))
 
 
-def market_calendar(symbol_days: DataFrame) -> DataFrame:
-    """One row per date of the distinct (symbol, day) rows. A market day is one with two symbols or more.
+def market_calendar(candles: DataFrame) -> DataFrame:
+    """One row per date with a candle. A market day is one on which two symbols or more have one.
 
     Market days are numbered from 1; `days_through` counts those up to the date and `days_before`
-    those before it.
+    those before it. Symbols are told apart by two 64-bit hashes, so a task sends just one row per date.
     """
-    dates = symbol_days.groupBy("day").agg((F.count("*") >= 2).alias("is_market_day"))
+    hashes = [F.xxhash64(F.lit(seed), "symbol") for seed in (1, 2)]
+    varied = F.greatest(*(F.min(digest) < F.max(digest) for digest in hashes))
+    dates = candles.groupBy(utc_date("ts").alias("day")).agg(varied.alias("is_market_day"))
     counted = dates.withColumn("days_through", F.count_if("is_market_day").over(Window.orderBy("day")).cast("int"))
     return counted.withColumn("days_before", F.col("days_through") - F.col("is_market_day").cast("int"))

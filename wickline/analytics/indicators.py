@@ -47,7 +47,10 @@ def relative_strength(candles: DataFrame, periods: int = 14) -> DataFrame:
     moves = daily_moves(candles).withColumn("moves", F.row_number().over(by_day()) - 1)
     # The first moves add up to their plain mean; only then does the average start to forget.
     keep = F.when(F.col("moves") <= periods, 1.0).otherwise((periods - 1) / periods)
-    terms = {"gain": (keep, F.greatest(move, F.lit(0.0)) / periods), "loss": (keep, F.greatest(-move, F.lit(0.0)) / periods)}
+    terms = {
+        "gain": (keep, F.greatest(move, F.lit(0.0)) / periods),
+        "loss": (keep, F.greatest(-move, F.lit(0.0)) / periods),
+    }
     index = F.coalesce(100 * F.try_divide("gain", F.col("gain") + F.col("loss")), F.lit(50.0))
     return linear_recurrence(moves, ["symbol"], "day", terms).select(
         "symbol", "day", "close", F.when(F.col("moves") >= periods, index).alias("rsi")
@@ -101,7 +104,8 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
     ended = running(
         checkpoint(episodes), after={"next_peak": lowest(F.col("peak_ts"))}, include_current=False, order=["peak_ts"]
     )
-    deepest = ended.groupBy("symbol").agg(F.max(F.struct("trough", "peak_ts", "peak_close", "next_peak")).alias("worst"))
+    episode = F.struct("trough", "peak_ts", "peak_close", "next_peak")
+    deepest = ended.groupBy("symbol").agg(F.max(episode).alias("worst"))
     return deepest.select(
         "symbol",
         "worst.trough.drawdown",

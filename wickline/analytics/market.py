@@ -15,7 +15,7 @@ from wickline.analytics.daily import (
     over_trailing_year,
 )
 from wickline.functions.calendar import utc_date
-from wickline.functions.values import as_double
+from wickline.functions.values import as_double, one_row_each
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import exact_medians, with_place
 from wickline.operators.windows import highest, lowest
@@ -128,7 +128,8 @@ def ipo_cohorts(
     )
 
     def outcome(weeks: int) -> Column:
-        return F.struct(F.lit(weeks).alias("weeks"), (as_double(f"week_{weeks}") / as_double("week_0") - 1).alias("gain"))
+        gain = as_double(f"week_{weeks}") / as_double("week_0") - 1
+        return F.struct(F.lit(weeks).alias("weeks"), gain.alias("gain"))
 
     cohort = ["ipo_year", "weeks"]
     gains = checkpoint(prices.select("ipo_year", F.inline(F.array(*map(outcome, horizons)))).dropna())
@@ -158,10 +159,8 @@ def active_symbols(candles: DataFrame, profiles: DataFrame) -> DataFrame:
     days = traded.groupBy("exchange", utc_date("ts").alias("day")).agg(
         F.count("*").alias("candles"), F.hll_sketch_agg(F.xxhash64("symbol"), _LOG2_HLL_REGISTERS).alias("sketch")
     )
-    periods = F.create_map(
-        F.lit("day"), F.col("day"), F.lit("month"), F.trunc("day", "month"), F.lit("year"), F.trunc("day", "year")
-    )
-    spread = days.select("*", F.explode(periods).alias("grain", "period_start"))
+    starts = {"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")}
+    spread = days.select("*", one_row_each(starts).alias("grain", "period_start"))
     return spread.groupBy("exchange", "grain", "period_start").agg(
         F.sum("candles").alias("candles"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_symbols")
     )

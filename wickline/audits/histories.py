@@ -42,17 +42,17 @@ def coverage(
 
 def gaps(candles: DataFrame) -> DataFrame:
     """The stretches of market days that a symbol lacks between its first and its last candle."""
-    present = per_day(candles)
     market_day = F.when(F.col("is_market_day"), F.col("day"))
     passed = (Window.unboundedPreceding, -1)
-    calendar = market_calendar(present).withColumns(
+    calendar = market_calendar(candles).withColumns(
         {
             "previous_market_day": F.max(market_day).over(Window.orderBy("day").rowsBetween(*passed)),
             "next_market_day": F.min(market_day).over(Window.orderBy(F.desc("day")).rowsBetween(*passed)),
         }
     )
     is_end = F.lag("day").over(by_day()).isNull() | F.lead("day").over(by_day()).isNull()
-    posts = present.join(F.broadcast(calendar), "day").withColumn("is_end", is_end).where("is_market_day OR is_end")
+    present = per_day(candles).join(F.broadcast(calendar), "day")
+    posts = present.withColumn("is_end", is_end).where("is_market_day OR is_end")
     return posts.select(
         "symbol",
         F.lag("next_market_day").over(by_day()).alias("gap_start"),

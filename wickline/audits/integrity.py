@@ -44,7 +44,8 @@ def missing_values(specs: Iterable[TableSpec], rows_of: Callable[[TableSpec], Da
         columns = rows_of(spec).agg(F.array(*(F.expr(counts(spec, field)) for field in spec.schema)).alias("columns"))
         return columns.select(F.lit(spec.name).alias("table_name"), F.inline("columns"))
 
-    return reduce(DataFrame.union, map(audit, specs)).withColumn("passed", ~F.col("required") | (F.col("null_count") == 0))
+    passed = ~F.col("required") | (F.col("null_count") == 0)
+    return reduce(DataFrame.union, map(audit, specs)).withColumn("passed", passed)
 
 
 def run_lineage(
@@ -72,7 +73,9 @@ def run_lineage(
     }
     owned = reduce(stack, staged).join(owners, "job_run_id", "left").groupBy("owner")
     totals = owned.agg(
-        *(count.alias(name) for name, count in counts.items()), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        *(count.alias(name) for name, count in counts.items()),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
     lineage = stack(runs, detached).join(totals, F.col("id").eqNullSafe(F.col("owner")), "left")
     return lineage.drop("owner").withColumnRenamed("id", "job_run_id").fillna(0, list(counts))

@@ -68,7 +68,9 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the warehouse each run last wrote."""
     inputs = Inputs(spark, data_dir)
-    return integrity.run_lineage(inputs.job_definitions, inputs.job_runs, inputs.stocks, inputs.profiles, inputs.candles)
+    return integrity.run_lineage(
+        inputs.job_definitions, inputs.job_runs, inputs.stocks, inputs.profiles, inputs.candles
+    )
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

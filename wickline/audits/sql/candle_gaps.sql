@@ -6,4 +6,5 @@ missed AS (
     JOIN market_days ON day > first_day AND day < last_day
     ANTI JOIN present USING (symbol, day)
 )
-SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missing_days FROM missed GROUP BY symbol, gap
+SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missing_days
+FROM missed GROUP BY symbol, gap

@@ -1,5 +1,7 @@
 """Checks of the data vendor: does it answer, does it send what was asked for, and does the second source agree?"""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def stray_times(raw_candles: DataFrame) -> DataFrame:
     past days that were never asked for.
     """
 
-    def count_times(is_stray) -> Column:
+    def count_times(is_stray: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("times", is_stray))
 
     times = F.transform("document.t", lambda time: F.coalesce(time, F.lit(0)))

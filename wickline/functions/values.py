@@ -1,4 +1,7 @@
-"""Small expressions over prices and volumes."""
+"""Small expressions over prices, volumes and texts."""
+
+import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +24,13 @@ def first_known(value: Column | str, order: str) -> Column:
 def last_known(value: Column | str, order: str) -> Column:
     """Aggregate: the non-null value with the greatest `order`."""
     return F.max_by(value, F.when(F.isnotnull(value), F.col(order)))
+
+
+def one_row_each(values: Mapping[str, Column]) -> Column:
+    """Generator of (name, value): one row for each of the named values."""
+    return F.explode(F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value))))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Fold only A to Z to lower case, which does not depend on a locale or a Unicode version."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -59,7 +59,9 @@ def _sketches(series: DataFrame, bands: int, band_bits: int) -> DataFrame:
                 fingerprints = np.packbits(signs[:, :_FINGERPRINT_BITS], axis=1).view(np.int64)
                 patterns = signs[:, _FINGERPRINT_BITS:].reshape(-1, bands, band_bits) @ (1 << np.arange(band_bits))
                 buckets = patterns + (np.arange(bands) << band_bits)
-                yield pa.record_batch({"symbol": rows["symbol"], "fingerprint": list(fingerprints), "buckets": list(buckets)})
+                yield pa.record_batch(
+                    {"symbol": rows["symbol"], "fingerprint": list(fingerprints), "buckets": list(buckets)}
+                )
 
     return series.mapInArrow(sketch, "symbol string, fingerprint array<long>, buckets array<long>")
 

@@ -50,7 +50,8 @@ def liquid_correlations(candles: DataFrame, symbols: int = 500, min_days: int =
         )
 
     pairs = tiles.groupBy("row_band", "column_band").applyInArrow(measure, _PAIRS)
-    return pairs.withColumns({"symbol_a": F.least("symbol_a", "symbol_b"), "symbol_b": F.greatest("symbol_a", "symbol_b")})
+    both = ("symbol_a", "symbol_b")
+    return pairs.withColumns({"symbol_a": F.least(*both), "symbol_b": F.greatest(*both)})
 
 
 def _pairwise(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -37,12 +37,9 @@ def forecast_volume(candles: DataFrame, cutoff: date, min_history: int = 20) ->
         "long_run": mean_since(Window.unboundedPreceding),
     }
     known = days.withColumns({**past, "recent": mean_since(-min_history), "seen": F.row_number().over(by_day()) - 1})
-    features = {f"{name}_gap": F.col(name) - F.col("recent") for name in past}
-    examples = materialize(
-        known.where(F.col("seen") >= min_history).select(
-            "symbol", "day", "actual", "previous", "recent", *(gap.cast("float").alias(name) for name, gap in features.items())
-        )
-    )
+    features = {f"{name}_gap": (F.col(name) - F.col("recent")).cast("float") for name in past}
+    described = known.where(F.col("seen") >= min_history).withColumns(features)
+    examples = materialize(described.select("symbol", "day", "actual", "previous", "recent", *features))
     training = examples.where(F.col("day") < cutoff).withColumn("label", F.col("actual") - F.col("recent"))
     gap = _fitted_score(LinearRegression(solver="normal", regParam=_PENALTY), training, list(features))
     return examples.where(F.col("day") >= cutoff).select(
@@ -69,13 +66,16 @@ def predict_breakouts(candles: DataFrame, cutoff: date) -> DataFrame:
     described = months.withColumns({**features, "broke_out": of_next_month("month_high") > F.col("top_close")})
     cases = checkpoint(described.where(F.col("broke_out").isNotNull()))
     training = cases.where(F.col("month") < cutoff).withColumn("label", F.col("broke_out").cast("double"))
-    log_odds = _fitted_score(LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4), training, list(features))
+    classifier = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4)
+    log_odds = _fitted_score(classifier, training, list(features))
     return cases.where(F.col("month") >= cutoff).select(
         "symbol", "month", "close", "top_close", "broke_out", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )
 
 
-def _fitted_score(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[str]) -> Column:
+def _fitted_score(
+    estimator: LinearRegression | LogisticRegression, training: DataFrame, features: Sequence[str]
+) -> Column:
     """Fit a linear model and return its score as a plain column expression; 0 if there is nothing to learn from."""
     if training.isEmpty():
         return F.lit(0.0)

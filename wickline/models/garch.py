@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickline.models.series import informative, return_series
+from wickline.schemas import DOUBLE, INT, TEXT, struct
 
 MAX_PERSISTENCE = 0.999
 
 _GRID_STEP = 0.05
 _REFINEMENTS = 5
 _SYMBOLS_AT_ONCE = 128
-_FITS = "symbol string, days int, long_variance double, alpha double, beta double, log_likelihood double, next_variance double"
+_FITS = struct(
+    symbol=TEXT, days=INT, long_variance=DOUBLE, alpha=DOUBLE, beta=DOUBLE, log_likelihood=DOUBLE, next_variance=DOUBLE
+)
 
 
 def fit_garch(candles: DataFrame, min_returns: int = 250) -> DataFrame:

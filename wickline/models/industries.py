@@ -1,8 +1,9 @@
 """Guessing a company's industry from the words in its name and its stock's description."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.values import ascii_lower
 from wickline.operators.joins import lookup
 from wickline.scratch import checkpoint
 
@@ -23,8 +24,8 @@ def infer_industry(profiles: DataFrame, stocks: DataFrame) -> DataFrame:
     trained without it, so the predictions on labelled profiles measure held-out accuracy. Subtracting
     one can only demote a word's first industry to second place, so two per word are all that is needed.
     """
-    described = profiles.select("symbol", "industry", "name").join(stocks.select("symbol", "description"), "symbol", "left")
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "description")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    described = profiles.join(stocks.select("symbol", "description"), "symbol", "left")
+    words = F.regexp_extract_all(ascii_lower(F.concat_ws(" ", "name", "description")), F.lit(r"[\p{L}\p{N}]+"), 0)
     uses = checkpoint(
         described.select("symbol", "industry", F.explode(F.array_union(words, F.lit([_ANY_PROFILE]))).alias("word"))
     )
@@ -32,14 +33,11 @@ def infer_industry(profiles: DataFrame, stocks: DataFrame) -> DataFrame:
     labelled = F.col("industry") != ""
     counts = uses.where(labelled).groupBy("word", F.col("industry").alias("predicted")).count()
     by_word = Window.partitionBy("word")
-    ranked = counts.withColumns(
-        {"users": F.sum("count").over(by_word), "place": F.row_number().over(by_word.orderBy(F.desc("count"), "predicted"))}
-    )
-    leaders = ranked.where("place <= 2").groupBy("word", "users").agg(
-        F.collect_list(F.struct("predicted", "count")).alias("leaders")
-    )
+    place = F.row_number().over(by_word.orderBy(F.desc("count"), "predicted"))
+    top_two = counts.withColumns({"users": F.sum("count").over(by_word), "place": place}).where("place <= 2")
+    leaders = top_two.groupBy("word", "users").agg(F.collect_list(F.struct("predicted", "count")).alias("leaders"))
 
-    def without_own(leader):
+    def without_own(leader: Column) -> Column:
         others = leader["count"] - (leader["predicted"] == F.col("industry")).cast("long")
         share = others / (F.col("users") - labelled.cast("long") + _DOUBT)
         return F.struct((-share).alias("minus_share"), leader["predicted"].alias("predicted"))

@@ -43,8 +43,8 @@ def cluster_symbols(candles: DataFrame, clusters: int = 5) -> DataFrame:
     # k-means can strand a centre without points; another start mends that.
     assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
     for seed in range(20):
-        model = Pipeline(stages=[assembler, KMeans(k=wanted, seed=seed, maxIter=200, tol=3e-3, predictionCol="cluster")])
-        fitted = model.fit(points)
+        k_means = KMeans(k=wanted, seed=seed, maxIter=200, tol=3e-3, predictionCol="cluster")
+        fitted = Pipeline(stages=[assembler, k_means]).fit(points)
         if sum(size > 0 for size in fitted.stages[-1].summary.clusterSizes) == wanted:
             break
     return fitted.transform(points).select("symbol", *FEATURES, "cluster")

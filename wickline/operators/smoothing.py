@@ -84,5 +84,8 @@ def exponential_averages(rows: DataFrame, value: str, weights: Mapping[str, floa
     terms = {}
     for name, weight in weights.items():
         start = F.col(f"_entering_{name}")
-        terms[name] = F.lit(1 - weight), F.when(opens_slice, start + weight * (number - start)).otherwise(weight * number)
-    return linear_recurrence(sliced.join(entering, slice_key), slice_key, "ts", terms).select(*rows.columns, *weights)
+        opening = start + weight * (number - start)
+        terms[name] = F.lit(1 - weight), F.when(opens_slice, opening).otherwise(weight * number)
+    # Every row finds its slice. An outer join adds no null filter to one side, so both read the same shuffle.
+    entered = sliced.join(entering.hint("merge"), slice_key, "left")
+    return linear_recurrence(entered, slice_key, "ts", terms).select(*rows.columns, *weights)

@@ -16,11 +16,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
+from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, YEAR_DAYS, time_slice
 from wickline.functions.values import first_known, last_known
 
-# With fewer lanes than this, a lane would hold too large a share of a busy symbol.
-_MIN_LANES = 8
+# A symbol's slices are dealt into this many lanes in turn, so that slices 52 weeks apart share one.
+_LANES = YEAR_DAYS // SLICE_DAYS
 
 
 @dataclass(frozen=True)
@@ -176,17 +176,16 @@ def _with_tails(sliced: DataFrame, folds: Folds, reaches: Mapping[str, int], sli
     """Add `_tail_<name>`: each fold over what the row's window holds of the slice `reach` slices back.
 
     It is read from echoes: copies of the rows moved forward by the window's width. Those inside a row's
-    window fall into the row's own slice, at or after its own time. Slices that are a width apart share a
-    lane. Where there are enough lanes, the rows are shuffled by lane first, and no echo is shuffled at all.
+    window fall into the row's own slice, at or after its own time. The rows are shuffled by lane, so an
+    echo that stays in its lane is made only after the shuffle.
     """
-    lanes = math.gcd(*reaches.values())
-    laned = sliced.withColumn("_lane", F.pmod("_slice", F.lit(lanes)))
-    if lanes >= _MIN_LANES:
-        laned = laned.repartition("symbol", "_lane")
+    staying = {reach for reach in reaches.values() if reach % _LANES == 0}
+    echoed = _with_echoes(sliced.withColumn("_step", F.lit(0)), set(reaches.values()) - staying)
+    echoed = echoed.withColumn("_lane", F.pmod("_slice", F.lit(_LANES)))
+    if staying:
+        echoed = _with_echoes(echoed.repartition("symbol", "_lane"), staying)
 
     step = F.col("_step")
-    steps = F.when(F.isnull("_carry"), F.lit([0, *sorted(set(reaches.values()))])).otherwise(F.lit([0]))
-    echoed = laned.withColumn("_step", F.explode(steps)).withColumn("_slice", F.col("_slice") + step)
     moved = F.unix_micros("ts") + step * (slice_days * DAY_MICROS)
     later = _growing(["symbol", "_lane", "_slice"], [moved.desc(), step.desc()], include_current=True)
     tails = {
@@ -194,3 +193,12 @@ def _with_tails(sliced: DataFrame, folds: Folds, reaches: Mapping[str, int], sli
         for name, fold in folds.items()
     }
     return echoed.withColumns(tails).where(step == 0)
+
+
+def _with_echoes(sliced: DataFrame, steps: set[int]) -> DataFrame:
+    """Add a copy of each real row for each of the `steps`, that many slices later."""
+    if not steps:
+        return sliced
+    is_real, move = F.isnull("_carry") & (F.col("_step") == 0), F.col("_move")
+    copies = sliced.withColumn("_move", F.explode(F.when(is_real, F.lit([0, *sorted(steps)])).otherwise(F.lit([0]))))
+    return copies.withColumns({"_step": F.col("_step") + move, "_slice": F.col("_slice") + move})

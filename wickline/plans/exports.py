@@ -2,14 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions.calendar import epoch_micros
 from wickline.operators.windows import running, tally
-from wickline.schemas import CANDLE_ARRAYS, CANDLE_KEY, CANDLE_VALUES, FLOAT, INSTANT, INT, LONG, STAMPS, TEXT
-from wickline.schemas import TableSpec, struct
+from wickline.schemas import (
+    CANDLE_ARRAYS,
+    CANDLE_KEY,
+    CANDLE_VALUES,
+    FLOAT,
+    INSTANT,
+    INT,
+    LONG,
+    STAMPS,
+    TEXT,
+    TableSpec,
+    struct,
+)
 from wickline.warehouse.table import Table
 
 PAGE_CANDLES = 500
@@ -40,7 +51,7 @@ def export_changes(candles: DataFrame, folder: str, since: datetime | None = Non
     batches, cursor = Table(spark, f"{folder}/batches", CHANGED_CANDLES), Table(spark, f"{folder}/cursor", CURSOR)
     start = epoch_micros(since) if since else cursor.read().agg(F.unix_micros(F.max("exported_until"))).first()[0]
 
-    def is_later(stamp: str):
+    def is_later(stamp: str) -> Column:
         return F.lit(True) if start is None else F.col(stamp) > F.timestamp_micros(F.lit(start))
 
     change = F.when(is_later("created"), "insert").otherwise("update")

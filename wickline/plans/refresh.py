@@ -94,7 +94,8 @@ def drift(candles: DataFrame, stored_52wk: DataFrame) -> DataFrame:
 
     fresh = with_52wk_statistics(candles).to(CANDLES_52WK.schema)
     pairs = side(fresh, "fresh").join(side(stored_52wk, "stored"), list(CANDLE_KEY), "full")
-    same_mean = F.expr("fresh_mean <=> stored_mean OR (abs(fresh_mean - stored_mean) <= 2e-7 * abs(fresh_mean)) IS TRUE")
+    mean, stored_mean = F.col("fresh_mean"), F.col("stored_mean")
+    same_mean = F.coalesce(F.abs(mean - stored_mean) <= 2e-7 * F.abs(mean), mean.eqNullSafe(stored_mean))
     problem = (
         F.when(F.isnull("stored"), "missing")
         .when(F.isnull("fresh"), "orphaned")

@@ -1,6 +1,7 @@
 -- The stored candles (step 0) and each offer after them, with whether it changed the row.
 -- uses: run_listings, unfold_candle_payloads
-SELECT *, [open, high, low, close, volume] IS DISTINCT FROM lag([open, high, low, close, volume]) OVER history AS changes,
+SELECT *, [open, high, low, close, volume]
+           IS DISTINCT FROM lag([open, high, low, close, volume]) OVER history AS changes,
        first(created) OVER history AS first_created
 FROM (
     SELECT *, 0 AS step FROM stage_candles

@@ -8,7 +8,8 @@ SELECT 'company_profiles',
        count(*), count(DISTINCT symbol), max(modified)
 FROM stage_profiles
 UNION ALL
-SELECT 'candles', 'symbol,ts,open,high,low,close,volume,created,modified', count(*), count(DISTINCT symbol), max(modified)
+SELECT 'candles', 'symbol,ts,open,high,low,close,volume,created,modified',
+       count(*), count(DISTINCT symbol), max(modified)
 FROM stage_candles
 UNION ALL
 SELECT 'candles_52wk',

@@ -9,7 +9,8 @@ WITH accepted AS (
     FROM (
         SELECT *, 0 AS step FROM stage_profiles
         UNION ALL BY NAME
-        SELECT * EXCLUDE (response_id, fetched_at, payload, ipo_unreadable), row_number() OVER (ORDER BY job_run_id) AS step,
+        SELECT * EXCLUDE (response_id, fetched_at, payload, ipo_unreadable),
+               row_number() OVER (ORDER BY job_run_id) AS step,
                TIMESTAMPTZ '2024-03-25 00:00:00+00' AS created, created AS modified
         FROM accepted
     )

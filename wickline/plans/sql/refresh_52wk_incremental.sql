@@ -11,5 +11,6 @@ WITH fresh AS (
     FROM candles_52wk
 )
 SELECT fresh.*,
-       CASE WHEN former.ts IS NULL THEN 'insert' WHEN fresh IS DISTINCT FROM former THEN 'update' ELSE 'noop' END AS action
+       CASE WHEN former.ts IS NULL THEN 'insert'
+            WHEN fresh IS DISTINCT FROM former THEN 'update' ELSE 'noop' END AS action
 FROM fresh LEFT JOIN former ON fresh.symbol = former.symbol AND fresh.ts = former.ts

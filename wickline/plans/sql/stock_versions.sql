@@ -1,6 +1,7 @@
 -- The stored stocks (step 0) and each offer after them, with whether it changed the row.
 -- uses: run_listings
-SELECT *, row(display_symbol, description) IS DISTINCT FROM lag(row(display_symbol, description)) OVER history AS changes,
+SELECT *, row(display_symbol, description)
+           IS DISTINCT FROM lag(row(display_symbol, description)) OVER history AS changes,
        first(created) OVER history AS first_created
 FROM (
     SELECT *, 0 AS step FROM stage_stocks

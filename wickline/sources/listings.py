@@ -33,5 +33,5 @@ def screen_listings(raw_listings: DataFrame) -> DataFrame:
 
 def run_listings(raw_listings: DataFrame) -> DataFrame:
     """What each run lists: the texts of its last valid entry for each symbol."""
-    entries = screening.accepted(decode_listings(raw_listings)).select("job_run_id", "symbol", "source_id", *STOCK_VALUES)
-    return latest(entries, ["job_run_id", "symbol"], ["source_id"])
+    entries, key = screening.accepted(decode_listings(raw_listings)), ["job_run_id", "symbol"]
+    return latest(entries.select(*key, "source_id", *STOCK_VALUES), key, ["source_id"])

@@ -42,7 +42,8 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def reject_unlisted(screened: DataFrame, listed: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
     """Turn away the rows that match no row of `listed` in its columns; `listed` must be distinct."""
-    marked = lookup(screened, listed.withColumn("_listed", F.lit(True)), listed.columns, "left", skewed_like=skewed_like)
+    flags = listed.withColumn("_listed", F.lit(True))
+    marked = lookup(screened, flags, listed.columns, "left", skewed_like=skewed_like)
     return _reject(marked, F.col("_listed").isNull(), UNLISTED).drop("_listed")
 
 

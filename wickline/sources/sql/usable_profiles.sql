@@ -21,5 +21,7 @@ SELECT response_id, job_run_id, symbol, fetched_at, payload,
 FROM parsed
 WHERE json_type(doc) = 'OBJECT'
   AND list_has_all(['VARCHAR', 'NULL'], json_type(doc, [
-      '$.country', '$.currency', '$.exchange', '$.name', '$.ticker', '$.ipo', '$.logo', '$.phone', '$.weburl', '$.industry']))
-  AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'], json_type(doc, ['$.marketCapitalization', '$.shareOutstanding']))
+      '$.country', '$.currency', '$.exchange', '$.name', '$.ticker', '$.ipo',
+      '$.logo', '$.phone', '$.weburl', '$.industry']))
+  AND list_has_all(['DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'],
+                   json_type(doc, ['$.marketCapitalization', '$.shareOutstanding']))

@@ -25,18 +25,31 @@ COMPLETION = TableSpec(
 )
 
 
-def fetch_health(raw_candles: DataFrame, raw_profiles: DataFrame, folder: str, window: str = "15 minutes") -> StreamJob:
-    """Count the answered, throttled, unanswered and failed requests of each kind per window of fetch time."""
+def fetch_health(
+    raw_candles: DataFrame,
+    raw_profiles: DataFrame,
+    folder: str,
+    window: str = "15 minutes",
+    lateness: str | None = None,
+) -> StreamJob:
+    """Count the answered, throttled, unanswered and failed requests of each kind per window of fetch time.
+
+    Every response id is remembered, so that a copy never counts twice. A `lateness` such as "30 days" bounds
+    that state with a watermark, at the price of ignoring responses that come later still.
+    """
     status = F.col("http_status")
-    responses = attempts(raw_candles, raw_profiles).dropDuplicates(["kind", "response_id"])
-    counts = responses.groupBy("kind", F.window("fetched_at", window)["start"].alias("window_start")).agg(
+    responses = attempts(raw_candles, raw_profiles)
+    if lateness:
+        responses = responses.withWatermark("fetched_at", lateness)
+    distinct = responses.dropDuplicates(["kind", "response_id", "fetched_at"])
+    counts = distinct.groupBy("kind", F.window("fetched_at", window)).agg(
         F.count("*").alias("responses"),
         F.count_if(status == HTTP_OK).alias("answered"),
         F.count_if(status == HTTP_THROTTLED).alias("throttled"),
         F.count_if(status.isNull()).alias("silent"),
         F.count_if(~status.isin(HTTP_OK, HTTP_THROTTLED)).alias("failed"),
     )
-    return _upserting(counts, folder, FETCH_HEALTH)
+    return _upserting(counts.withColumn("window_start", F.col("window.start")), folder, FETCH_HEALTH)
 
 
 def symbol_completion(raw_candles: DataFrame, raw_profiles: DataFrame, folder: str) -> StreamJob:

@@ -4,7 +4,7 @@ A job keeps its checkpoint and its tables under one folder. Each micro-batch wri
 `batch-<id>`, and a table commits a label once. When Spark repeats a batch after a stop, the writes
 that had finished are skipped and the others are made, so no row is lost or doubled.
 
-There are no watermarks, because a correction counts however late it comes.
+No job sets a watermark by default, because a correction counts however late it comes.
 """
 
 import math
