@@ -21,6 +21,7 @@ from wickline.functions.values import first_known, last_known
 
 # A symbol's slices are dealt into this many lanes in turn, so that slices 52 weeks apart share one.
 _LANES = YEAR_DAYS // SLICE_DAYS
+_LANED_SLICE = ["symbol", "_lane", "_slice"]
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,11 @@ def trailing(
         needed = ((F.col("_slice") + step).between(first, last) for step in {0, *reaches.values()})
         sliced, kept = sliced.where(reduce(or_, needed, ~kept)), F.col("ts").between(*between)
 
-    head = _growing(["symbol", "_lane", "_slice"], [F.asc_nulls_first("ts")], include_current)
-    results = {
-        name: fold.combine(fold.aggregate(values[name]).over(head), F.col(f"_tail_{name}"))
-        for name, fold in folds.items()
-    }
-    folded = _with_tails(sliced, folds, reaches, slice_days).withColumns(results)
-    return folded.where(kept).select(*rows.columns, *folds)
+    so_far = _growing(_LANED_SLICE, [F.asc_nulls_first("ts")], include_current)
+    heads = {f"_head_{name}": fold.aggregate(values[name]).over(so_far) for name, fold in folds.items()}
+    parts = _with_heads_and_tails(sliced, heads, folds, reaches, slice_days).where(kept)
+    results = (fold.combine(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, fold in folds.items())
+    return parts.select(*rows.columns, *results)
 
 
 def running(
@@ -172,33 +171,36 @@ def _with_carries(
     return sliced.unionByName(carries, allowMissingColumns=True), values
 
 
-def _with_tails(sliced: DataFrame, folds: Folds, reaches: Mapping[str, int], slice_days: int) -> DataFrame:
-    """Add `_tail_<name>`: each fold over what the row's window holds of the slice `reach` slices back.
+def _with_heads_and_tails(
+    sliced: DataFrame, heads: dict[str, Column], folds: Folds, reaches: Mapping[str, int], slice_days: int
+) -> DataFrame:
+    """Add the `heads`, and as `_tail_<name>` each fold over the window's part of the slice `reach` slices back.
 
-    It is read from echoes: copies of the rows moved forward by the window's width. Those inside a row's
-    window fall into the row's own slice, at or after its own time. The rows are shuffled by lane, so an
-    echo that stays in its lane is made only after the shuffle.
+    A tail is read from echoes: copies of the rows moved forward by the window's width. Those inside a row's
+    window fall into the row's own slice, at or after its own place there. The rows are shuffled by lane, so
+    an echo that stays in its lane is made only once the real rows are shuffled and sorted.
     """
-    staying = {reach for reach in reaches.values() if reach % _LANES == 0}
-    echoed = _with_echoes(sliced.withColumn("_step", F.lit(0)), set(reaches.values()) - staying)
-    echoed = echoed.withColumn("_lane", F.pmod("_slice", F.lit(_LANES)))
-    if staying:
-        echoed = _with_echoes(echoed.repartition("symbol", "_lane"), staying)
+    step, place = F.col("_step"), F.pmod(F.unix_micros("ts"), F.lit(slice_days * DAY_MICROS))
+    later = _growing(_LANED_SLICE, [place.desc(), step.desc()], include_current=True)
 
-    step = F.col("_step")
-    moved = F.unix_micros("ts") + step * (slice_days * DAY_MICROS)
-    later = _growing(["symbol", "_lane", "_slice"], [moved.desc(), step.desc()], include_current=True)
-    tails = {
-        f"_tail_{name}": fold.aggregate(F.when(step == reaches[name], fold.value)).over(later)
-        for name, fold in folds.items()
-    }
-    return echoed.withColumns(tails).where(step == 0)
+    def with_tails(echoed: DataFrame, steps: set[int]) -> DataFrame:
+        tails = {
+            f"_tail_{name}": folds[name].aggregate(F.when(step == reach, folds[name].value)).over(later)
+            for name, reach in reaches.items()
+            if reach in steps
+        }
+        return echoed.withColumns(tails).where(step == 0) if steps else echoed
+
+    staying = {reach for reach in reaches.values() if reach % _LANES == 0}
+    crossing = set(reaches.values()) - staying
+    laned = _with_echoes(sliced, crossing).withColumn("_lane", F.pmod("_slice", F.lit(_LANES)))
+    headed = with_tails(laned.repartition("symbol", "_lane") if staying else laned, crossing).withColumns(heads)
+    return with_tails(_with_echoes(headed, staying), staying)
 
 
 def _with_echoes(sliced: DataFrame, steps: set[int]) -> DataFrame:
-    """Add a copy of each real row for each of the `steps`, that many slices later."""
+    """Add a copy of each real row for each of the `steps`, that many slices later; the originals have `_step` 0."""
     if not steps:
         return sliced
-    is_real, move = F.isnull("_carry") & (F.col("_step") == 0), F.col("_move")
-    copies = sliced.withColumn("_move", F.explode(F.when(is_real, F.lit([0, *sorted(steps)])).otherwise(F.lit([0]))))
-    return copies.withColumns({"_step": F.col("_step") + move, "_slice": F.col("_slice") + move})
+    all_steps = F.when(F.isnull("_carry"), F.lit([0, *sorted(steps)])).otherwise(F.lit([0]))
+    return sliced.withColumn("_step", F.explode(all_steps)).withColumn("_slice", F.col("_slice") + F.col("_step"))
