@@ -40,10 +40,12 @@ def fetched(tmp_path):
     return folder
 
 
-def test_a_warehouse_is_loaded_corrected_exported_and_tidied(wickline, fetched, tmp_path):
+def test_a_warehouse_is_loaded_corrected_exported_and_tidied(wickline, fetched, tmp_path, capsys):
     warehouse, exported = tmp_path / "warehouse", tmp_path / "export"
     highs = "SELECT high_52wk FROM report_candles_52wk UNION ALL SELECT high_52wk FROM computed_candles_52wk"
     assert wickline("init", warehouse, columns=["row_count"]) == [(0,)] * 4
+    cli.main(["start_run", str(warehouse), "--now", "2023-01-05"])
+    assert capsys.readouterr().out == "1\n"
     assert wickline("load", fetched, warehouse, "--now", "2023-01-05") == [
         (1, "candles", 2, 2),
         (1, "company_profiles", 1, 1),

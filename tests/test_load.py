@@ -1,5 +1,6 @@
 """What a load leaves in the warehouse, also when it is repeated, fails or is stopped."""
 
+import random
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -198,6 +199,20 @@ def test_a_change_without_a_run_is_refreshed_too(spark, warehouse):
     assert_52wk_table_is_current(warehouse)
 
 
+def test_refreshes_after_random_changes_equal_a_full_recomputation(spark, awkward_dir, tmp_path):
+    rng = random.Random(2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.candles.create(Inputs(spark, awkward_dir).candles)
+    refresh_52wk(warehouse)
+    for first_day, last_day in ((433, 440), (-200, 100), (60, 900)):
+        times = (day(rng.randrange(first_day, last_day), rng.choice([-1, 0, 0, 900])) for _ in range(30))
+        keys = sorted({(rng.choice(["A", "BUSY", "EDGE", "NEW"]), ts) for ts in times})
+        changes = [candle(*key, rng.choice([None, 0.5, 9_999.0])) for key in keys]
+        warehouse.candles.upsert(frame(spark, schemas.CANDLES, changes))
+        refresh_52wk(warehouse)
+        assert_52wk_table_is_current(warehouse)
+
+
 def test_a_strict_load_fails_the_run_with_a_symbol_listed_twice(warehouse, inputs):
     with pytest.raises(StrictInputError, match="run 3: 'B' is listed more than once"):
         load(warehouse, Feeds(inputs.raw_listings), NOW, LoadOptions(steps=["stocks"], strict=True))

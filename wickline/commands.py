@@ -14,6 +14,7 @@ from wickline.plans.requests import RequestOptions, high_water_marks, in_zone, p
 from wickline.plans.staging import merge_updates
 from wickline.sources.tables import Inputs
 from wickline.warehouse.layout import CANDLES, Warehouse
+from wickline.warehouse.ledger import LOAD_JOB, Ledger
 
 
 def init(spark: SparkSession, warehouse: str, *, import_from: str | None = None, strict: bool = False) -> DataFrame:
@@ -24,6 +25,11 @@ def init(spark: SparkSession, warehouse: str, *, import_from: str | None = None,
     return maintenance.describe_views(target)
 
 
+def start_run(spark: SparkSession, warehouse: str, *, now: datetime | None = None) -> None:
+    """Open a run in the ledger and print its id, which a fetcher puts on the rows that it delivers."""
+    print(Ledger(_existing(spark, warehouse)).start_run(LOAD_JOB, _or_now(now)))
+
+
 def plan(
     spark: SparkSession,
     warehouse: str,

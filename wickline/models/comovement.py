@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from wickline.scratch import checkpoint
 _FINGERPRINT_WORDS = 8
 _FINGERPRINT_BITS = 64 * _FINGERPRINT_WORDS
 _SKETCH_ROWS = 1_024
+_PAIRS_PER_CELL = 8_192
 
 
 def comoving_pairs(
@@ -36,13 +38,7 @@ def comoving_pairs(
     band_bits = max(10, series.count().bit_length() + 2)
     bands = math.ceil(-math.log(miss_rate) / agreement**band_bits)
     candidates = _candidates(checkpoint(_sketches(series, bands, band_bits)), agreement, tile_size)
-
-    pairs = candidates = checkpoint(candidates)
-    for side in ("a", "b"):
-        own = series.select(F.col("symbol").alias(f"symbol_{side}"), F.struct("days", "returns").alias(side))
-        pairs = lookup(pairs, own, f"symbol_{side}", skewed_like=candidates)
-    checked = pairs.mapInArrow(_cosines, "symbol_a string, symbol_b string, similarity double")
-    return checked.where(F.col("similarity") >= threshold)
+    return _with_cosines(checkpoint(candidates), series).where(F.col("similarity") >= threshold)
 
 
 def _sketches(series: DataFrame, bands: int, band_bits: int) -> DataFrame:
@@ -70,17 +66,20 @@ def _candidates(sketches: DataFrame, agreement: float, tile_size: int) -> DataFr
     """The distinct pairs that share a bucket and whose fingerprints are close enough.
 
     Many near-copies can fill one bucket. Its members are then dealt into tiles of about `tile_size`,
-    and every pair of tiles is a join key of its own, so no task gets the bucket whole.
+    and every pair of tiles is a join key of its own, so no task gets the bucket whole. A pair that has
+    already met in the band before is passed over, so copies come out once and not once per band.
     """
-    members = sketches.select("symbol", "fingerprint", F.explode("buckets").alias("bucket"))
+    members = sketches.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
+        "symbol", "fingerprint", "bucket", F.get("buckets", F.col("band") - 1).alias("bucket_before")
+    )
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     members = lookup(members, checkpoint(sizes.where("tiles > 1")), "bucket", "left").fillna({"tiles": 1})
     members = members.withColumn("own", F.pmod(F.xxhash64("symbol"), "tiles"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
 
     def side(name: str, tile_a: str, tile_b: str) -> DataFrame:
-        columns = members.select("bucket", tile_a, tile_b, "symbol", "fingerprint")
-        return columns.toDF("bucket", "tile_a", "tile_b", f"symbol_{name}", name)
+        columns = members.select("bucket", tile_a, tile_b, "symbol", "bucket_before", "fingerprint")
+        return columns.toDF("bucket", "tile_a", "tile_b", f"symbol_{name}", f"before_{name}", name)
 
     def differing_bits(word: int) -> Column:
         return F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word]))
@@ -88,13 +87,28 @@ def _candidates(sketches: DataFrame, agreement: float, tile_size: int) -> DataFr
     expected = _FINGERPRINT_BITS * (1 - agreement)
     close = sum(map(differing_bits, range(_FINGERPRINT_WORDS))) <= expected + 4 * math.sqrt(expected * agreement)
     met = side("a", "own", "other").join(side("b", "other", "own").hint("merge"), ["bucket", "tile_a", "tile_b"])
-    return met.where((F.col("symbol_a") < F.col("symbol_b")) & close).select("symbol_a", "symbol_b").distinct()
+    newly_met = met.where("(before_a IS NULL OR before_a != before_b) AND symbol_a < symbol_b")
+    return newly_met.where(close).select("symbol_a", "symbol_b").distinct()
+
 
+def _with_cosines(candidates: DataFrame, series: DataFrame) -> DataFrame:
+    """Add each candidate's exact `similarity`.
 
-def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = [pa.RecordBatch.from_struct_array(batch[side]) for side in ("a", "b")]
-        calendar = np.union1d(*map(calendar_of, sides))
-        a, b = (to_matrix(side, calendar) for side in sides)
-        cosines = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-        yield batch.select(["symbol_a", "symbol_b"]).append_column("similarity", pa.array(cosines))
+    The pairs are hashed into a square grid by their two symbols. A series is sent once to each cell that
+    needs it, so the members of a crowd travel a few times and not once for every partner.
+    """
+    width = math.isqrt(candidates.count() // _PAIRS_PER_CELL) + 1
+    row, column = (F.pmod(F.xxhash64(name), F.lit(width)) for name in ("symbol_a", "symbol_b"))
+    cell = row * width + column
+    pairs = candidates.withColumn("cell", cell)
+    needed = candidates.select(cell.alias("cell"), F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
+    cells = pairs.groupBy("cell").cogroup(needed.distinct().join(series, "symbol").groupBy("cell"))
+    return cells.applyInArrow(_cosines, "symbol_a string, symbol_b string, similarity double")
+
+
+def _cosines(pairs: pa.Table, series: pa.Table) -> pa.Table:
+    returns = to_matrix(series, calendar_of(series))
+    squares = np.vecdot(returns, returns)
+    a, b = (pc.index_in(pairs[name], series["symbol"]).to_numpy() for name in ("symbol_a", "symbol_b"))
+    cosines = np.vecdot(returns[a], returns[b]) / np.sqrt(squares[a] * squares[b])
+    return pairs.select(["symbol_a", "symbol_b"]).append_column("similarity", pa.array(cosines))

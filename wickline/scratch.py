@@ -11,16 +11,25 @@ from wickline.files import hadoop_path
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
+    own_folder = tempfile.mkdtemp(prefix="wickline-")
+    context.setCheckpointDir(own_folder)
+    _remove_at_exit(spark, own_folder)
     return context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Only for a folder that this application has just made under a random name."""
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet, inside the one named by `spark.checkpoint.dir`."""
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -44,8 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
