@@ -1 +1 @@
-"""Column expressions: UTC calendar arithmetic and strict JSON decoding."""
+"""Column expressions: UTC calendar arithmetic, strict JSON decoding and small helpers for values."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.models.series import return_series, to_matrix
 from wickline.schemas import DOUBLE, INT, LONG, struct
-from wickline.scratch import cached
+from wickline.scratch import checkpoint
 from wickline.session import literal_rows
 
 _BLOCK = 24
@@ -23,16 +23,17 @@ def leading_factor(candles: DataFrame) -> DataFrame:
     The vector has length 1 and its largest entry is positive. `explained_share` is the part of the
     summed squared returns that it accounts for. Both are null if no price ever moved.
     """
-    with cached(return_series(candles)) as series:
-        entries = series.select(F.inline(F.arrays_zip("days", "returns")))
-        days = sorted(entries.groupBy("days").agg(F.count("*"), F.sum(F.col("returns") * F.col("returns"))).collect())
-        squares = sum(day[2] for day in days)
-        factor, share = [None] * len(days), None
-        if squares > 0:
-            value, vector = _top_eigenpair(series, np.array([day[0] for day in days]))
-            largest = np.flatnonzero(np.isclose(np.abs(vector), np.abs(vector).max(), rtol=1e-12, atol=0))[0]
-            factor, share = (vector * np.sign(vector[largest])).tolist(), value / squares
-    rows = [(day[0], day[1], entry, share) for day, entry in zip(days, factor, strict=True)]
+    series = checkpoint(return_series(candles).drop("symbol"))
+    entries = series.select(F.inline(F.arrays_zip("days", "returns"))).toDF("day", "value")
+    squares = F.sum(F.col("value") * F.col("value"))
+    dates = sorted(entries.groupBy("day").agg(F.count("*").alias("symbols"), squares.alias("squares")).collect())
+
+    factor, share = [None] * len(dates), None
+    if total_squares := sum(date["squares"] for date in dates):
+        value, vector = _top_eigenpair(series, np.array([date["day"] for date in dates]))
+        largest = np.flatnonzero(np.isclose(np.abs(vector), np.abs(vector).max(), rtol=1e-12, atol=0))[0]
+        factor, share = (vector * np.sign(vector[largest])).tolist(), value / total_squares
+    rows = [(date["day"], date["symbols"], entry, share) for date, entry in zip(dates, factor, strict=True)]
     return literal_rows(candles.sparkSession, rows, _FACTOR).withColumn("day", F.date_from_unix_date("day"))
 
 

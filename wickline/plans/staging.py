@@ -1,6 +1,7 @@
 """Upserts into the stage tables. A row is stamped with a run and a time only when it really changes."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wickline.operators.spans import Spans
 from wickline.operators.upsert import classify, count_effects, latest, modified_rows, replay
 from wickline.schemas import CANDLE_KEY, CANDLE_PAYLOAD, CANDLE_VALUES, PROFILE_VALUES, STOCK_VALUES
 from wickline.scratch import checkpoint, materialize
+from wickline.session import in_parallel
 from wickline.sources import screening
 from wickline.sources.candles import screen_updates, unfold
 from wickline.sources.listings import decode_listings
@@ -52,12 +54,12 @@ def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime
     and modified per run. Returns the batch's candles with their `action`: insert, update or noop.
     """
     screened = screen_updates(candle_updates, warehouse.stocks.read())
-    warehouse.quarantine[CANDLE_UPDATES].upsert(screening.rejected(screened).dropDuplicates(["source_id"]))
-
-    offers = screening.accepted(screened).select(*CANDLE_KEY, "source_id", "job_run_id", *CANDLE_VALUES)
-    stored = warehouse.candles.read(within=Spans.of(offers))
-    outcomes = classify(latest(offers, CANDLE_KEY, ["source_id"]), stored, CANDLE_KEY, CANDLE_VALUES)
-    outcomes = materialize(outcomes.withColumn("created", F.col("stored.created")).drop("stored"))
+    rejects = screening.rejected(screened).dropDuplicates(["source_id"])
+    outcomes, _ = in_parallel(
+        warehouse.spark,
+        partial(_classify_updates, warehouse, screening.accepted(screened)),
+        partial(warehouse.quarantine[CANDLE_UPDATES].upsert, rejects),
+    )
     warehouse.candles.upsert(_stamped(modified_rows(outcomes), now))
 
     counts = outcomes.groupBy("job_run_id", F.lit(CANDLE_UPDATES).alias("target")).agg(
@@ -67,6 +69,12 @@ def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime
     return outcomes
 
 
+def _classify_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    offers = latest(updates.select(*CANDLE_KEY, "source_id", "job_run_id", *CANDLE_VALUES), CANDLE_KEY, ["source_id"])
+    outcomes = classify(offers, warehouse.candles.read(within=Spans.of(updates)), CANDLE_KEY, CANDLE_VALUES)
+    return materialize(outcomes.withColumn("created", F.col("stored.created")).drop("stored"))
+
+
 def preview_updates(candles: DataFrame, stocks: DataFrame, candle_updates: DataFrame) -> DataFrame:
     """Count per run and symbol what applying the updates one by one would do. Nothing is written."""
     offers = screening.accepted(screen_updates(candle_updates, stocks))

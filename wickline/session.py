@@ -30,7 +30,18 @@ _default_lock = threading.Lock()
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. No result depends on the tuning, so any other session works too."""
-    return SparkSession.builder.appName("wickline").config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("wickline").config(map=SETTINGS | (settings or {})).getOrCreate()
+    for key, value in single_machine_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core suits a single machine better than Spark's 200. Empty on a cluster."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline import files
 from wickline.schemas import REJECTS, TableSpec
-from wickline.session import default_settings
+from wickline.session import default_settings, single_machine_settings
 from wickline.sources import screening
 from wickline.sources.tables import Inputs, read_files
 from wickline.warehouse.table import Table
@@ -42,14 +42,18 @@ class StreamJob:
     folder: str
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start from the checkpoint with a trigger such as `processingTime="1 minute"`."""
+        """Start from the checkpoint with a trigger such as `processingTime="1 minute"`.
+
+        A job with state opens a store per shuffle partition, and keeps the number that it first started with.
+        """
+        spark = self.source.sparkSession
         writer = (
             self.source.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.process(batch, f"batch-{batch_id}"))
             .trigger(**trigger)
         )
-        with default_settings(self.source.sparkSession, _STATE_SETTINGS):
+        with default_settings(spark, _STATE_SETTINGS | single_machine_settings(spark)):
             return writer.start()
 
     def run(self, every: str | None = None) -> DataFrame:
