@@ -5,6 +5,8 @@ and a sliding frame is aggregated afresh for every row, which is quadratic in th
 The operators here cut each symbol's history into time slices instead. Rows meet only the rows of
 their own slice, through growing frames that cost one step a row. What lies in other slices is worked
 out on a table with one summary per slice, and enters each slice as one extra first row: its carry.
+
+The input is read a second time for the summaries, so checkpoint it if it is costly.
 """
 
 import math
