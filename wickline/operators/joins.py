@@ -14,14 +14,16 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    spread_by: Sequence[str] | None = None,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts` to a `dimension` with one row per key; `how` is inner, left, left_semi or left_anti.
 
     The dimension is measured first and broadcast only if it fits the session's broadcast limit.
     Beyond that the sides are shuffled, and every key with more rows than an average partition is
-    salted over as many partitions as it fills. The salt is a hash of the whole row, so that a task that
-    is run again deals its rows out as before; pass only the columns that are needed.
+    salted over as many partitions as it fills. The salt is a hash of the columns `spread_by`, so that a task
+    that is run again deals its rows out as before. By default that is `ts` where the facts have it and it is
+    no key, and else the whole row, which keeps every column from being pruned.
 
     Measuring runs a job, so a costly dimension should be checkpointed. Finding the hot keys reads
     `facts`; where those are costly, `skewed_like` names cheaper rows with the same hot keys.
@@ -31,7 +33,8 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
 
     salts = _salts_per_key(facts if skewed_like is None else skewed_like, keys)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts).cast("int"))
+    spread_by = spread_by or (["ts"] if "ts" in set(facts.columns) - set(keys) else facts.columns)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
