@@ -162,9 +162,12 @@ def _concatenate(lists: pa.ListArray, picks: pa.Array | np.ndarray, offsets: np.
 def _spellings(ids: dict[str, int], special_ids: dict[str, int], as_bytes: bool) -> pa.Array:
     """Each id's token in UTF-8, or else the bytes that its letters stand for."""
     stand_ins = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
-    spelled = {n: token.translate(stand_ins).encode("latin-1") if as_bytes else token.encode() for token, n in ids.items()}
-    spelled |= {n: token.encode() for token, n in special_ids.items()}
-    return pa.array([spelled[n] for n in range(len(spelled))], pa.binary())
+    spelled = {
+        number: token.translate(stand_ins).encode("latin-1") if as_bytes else token.encode()
+        for token, number in ids.items()
+    }
+    spelled |= {number: token.encode() for token, number in special_ids.items()}
+    return pa.array([spelled[number] for number in range(len(spelled))], pa.binary())
 
 
 def _check_supported(spec: dict) -> None:

@@ -19,7 +19,8 @@ class Features(NamedTuple):
     def take(self, words: np.ndarray) -> "Features":
         lengths = self.offsets[words + 1] - self.offsets[words]
         offsets = offsets_of(lengths)
-        return Features(self.ids[np.arange(offsets[-1]) + np.repeat(self.offsets[words] - offsets[:-1], lengths)], offsets)
+        places = np.arange(offsets[-1]) + np.repeat(self.offsets[words] - offsets[:-1], lengths)
+        return Features(self.ids[places], offsets)
 
 
 @dataclass
@@ -82,7 +83,8 @@ class Trainer:
         posteriors, expected = self.field.forward_backward(self.field.odds(features), offsets)
         touched, slots = np.unique(features.ids, return_inverse=True)
         for label, (weights, squares) in enumerate(zip(self.field.weights, self.squares.weights, strict=True)):
-            gradient = np.bincount(slots, np.repeat((labels == label) - posteriors[:, label], np.diff(features.offsets)))
+            by_word = (labels == label) - posteriors[:, label]
+            gradient = np.bincount(slots, np.repeat(by_word, np.diff(features.offsets)))
             squares[touched] += gradient**2
             weights[touched] += self.word_rate * gradient / np.sqrt(squares[touched])
 

@@ -44,7 +44,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SL
                 links = spanning_stars(np.hstack([links, pairs]))
             yield pa.record_batch(list(links), ["node", "other"])
 
-    return tiles.repartition("key", "tile").sortWithinPartitions("key", "tile").mapInArrow(verify, "node long, other long")
+    gathered = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
+    return gathered.mapInArrow(verify, "node long, other long")
 
 
 def spanning_stars(pairs: np.ndarray) -> np.ndarray:

@@ -71,7 +71,8 @@ class LanguageModel:
 
 def train(docs: DataFrame, training: Training = Training(), *, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit a model to a bounded sample of the rows that have a text and a language. Reruns give the same model."""
-    passages = [(own, words) for own, passage in _sample(docs, training, text, lang) if (words := letter_words(passage))]
+    sample = _sample(docs, training, text, lang)
+    passages = [(own, own_words) for own, passage in sample if (own_words := letter_words(passage))]
     languages = sorted({own for own, _ in passages})
     labels = np.searchsorted(languages, [own for own, _ in passages])
     words = number_words(own_words for _, own_words in passages)

@@ -2,14 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wickline.llm import bpe, exact_copies, languages, mixing, simhash
+from wickline.llm import bpe, exact_copies, languages, mixing, secret_scan, simhash, top_k, toxicity, url_filter
+from wickline.llm.url_filter import ALLOW, BLOCK
+from wickline.session import literal_rows
 
 MIX = mixing.Recipe(mixing.cyclic_weights([3, 1, 2]), scale=1.5, max_epochs=2)
+SEVERITY = toxicity.Training(steps_at_words=(4, 8))
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+SITES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+
+# Where no site rule fits: the marks of adult, gambling, pharmacy, spam and advertising pages.
+BLOCKED_PATTERNS = [
+    *("^adult-x^", "^adult^*^videos^", "^porn^", "^xxx^"),
+    *("^casino^", "^free-bets^", "^online-poker^"),
+    *("^cheap-pills^", "^viagra^"),
+    *("^spam-farm^", "^link-farm^"),
+    *("^ads-track^", "^adserver^", "/ads/*^banner^"),
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -25,6 +40,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), MIX)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, and the site rule or else the pattern that says so."""
+    sites = literal_rows(spark, SITES, StructType.fromDDL("host string, path string, verdict string"))
+    blocked = [(pattern, BLOCK) for pattern in BLOCKED_PATTERNS]
+    patterns = literal_rows(spark, blocked, StructType.fromDDL("pattern string, verdict string"))
+    rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -47,9 +71,40 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies.group_copies(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3: harmless, or toxic with few, four or eight abusive words."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train(docs, labels, SEVERITY, grade="toxic")
+    return toxicity.score(docs.select("doc_id", "text"), model).drop("text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as `kind:start:end`, with counts and a digest of those that the base rules find."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(joined(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third of them that is `held_out`."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = languages.train(docs.where(~F.col("held_out")))
     return languages.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", top_k.quantize("embedding", 1024))
+    return top_k.search(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10, exclude_own_id=True)
