@@ -4,6 +4,7 @@ import json
 
 from tests.awkward import BROKEN_JSON, MISTYPED_ARRAYS
 from tests.rows import arrays, day, frame, records, response, stock, update, write_folder
+from wickline.functions.calendar import LAST_EPOCH_SECOND
 from wickline.schemas import CANDLE_UPDATES, RAW_CANDLES, RAW_PROFILES, STOCKS
 from wickline.sources import queries
 from wickline.sources.candles import decode_responses, screen_updates
@@ -19,11 +20,17 @@ def reasons(spark, payloads):
 
 
 def test_anything_but_one_well_typed_object_is_malformed(spark):
-    unrepresentable = arrays((day(0), 1)) | {"t": [10**18]}
-    payloads = [*BROKEN_JSON, *NOT_JSON, *MISTYPED_ARRAYS, unrepresentable]
+    forged_ends = ['{},{"_envelope":0}]} junk', '{},{"_envelope":"end"}]}']
+    payloads = [*BROKEN_JSON, *NOT_JSON, *MISTYPED_ARRAYS, *forged_ends, '{"o":[1e39]}', '{"v":[null,1,-1e39]}']
     assert reasons(spark, payloads) == ["malformed"] * len(payloads)
 
 
+def test_only_times_that_no_timestamp_can_hold_are_out_of_range(spark):
+    times = [5 * 10**12, LAST_EPOCH_SECOND, -LAST_EPOCH_SECOND, LAST_EPOCH_SECOND + 1, -(10**18)]
+    payloads = [arrays((day(0), 1)) | {"t": [time]} for time in times]
+    assert reasons(spark, payloads) == [None] * 3 + ["time_out_of_range"] * 2
+
+
 def test_spacing_nulls_and_unknown_keys_are_fine(spark):
     payloads = ["{}", ' \n{ "t" : null , "s" : null }\t']
     payloads += ['{"T":"x","other":{"t":"y"},"_envelope":[1]}', '{"o":[1,2e3]}']

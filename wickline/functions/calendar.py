@@ -10,6 +10,10 @@ DAY_MICROS = DAY_SECONDS * 1_000_000
 YEAR_DAYS = 52 * 7
 SLICE_DAYS = 28
 
+# A timestamp counts microseconds in 64 bits.
+_LAST_EPOCH_MICRO = 2**63 - 1
+LAST_EPOCH_SECOND = _LAST_EPOCH_MICRO // 1_000_000
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -28,8 +32,10 @@ def instant(moment: datetime) -> Column:
 
 
 def add_days(ts: Column | str, days: int) -> Column:
-    """Unlike an SQL day interval, this ignores daylight saving."""
-    return F.timestamp_micros(F.unix_micros(ts) + days * DAY_MICROS)
+    """Unlike an SQL day interval, this ignores daylight saving. It stops at the ends of time and never overflows."""
+    micros, step = F.unix_micros(ts), days * DAY_MICROS
+    limit = (_LAST_EPOCH_MICRO if days > 0 else -_LAST_EPOCH_MICRO) - step
+    return F.timestamp_micros(F.when(micros > limit if days > 0 else micros < limit, limit).otherwise(micros) + step)
 
 
 def time_slice(ts: Column | str, days: int = SLICE_DAYS) -> Column:
@@ -41,6 +47,12 @@ def time_slice(ts: Column | str, days: int = SLICE_DAYS) -> Column:
     return F.floor(F.unix_seconds(ts) / (days * DAY_SECONDS)).cast("int")
 
 
+def slice_start(number: int) -> Column:
+    """The first instant of a `time_slice`, or the nearest one that a timestamp can hold."""
+    second = max(-LAST_EPOCH_SECOND, min(LAST_EPOCH_SECOND, number * SLICE_DAYS * DAY_SECONDS))
+    return F.timestamp_seconds(F.lit(second))
+
+
 def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(time_slice(ts, days=1))
 

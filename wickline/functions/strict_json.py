@@ -4,9 +4,11 @@
 value, and it turns a number or an object into text where a string is declared. Both gaps are
 closed here within a single parse. The text is parsed inside an envelope whose closing marker is
 reached only if the text is exactly one value, and strings are read as variants, which keep their
-JSON type.
+JSON type. The marker is a digest of the text, which the text itself cannot hold. A number that is too
+large for its type is refused as well, where Spark would read it as infinite.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
@@ -25,15 +27,16 @@ def with_document(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame
 
     Declared keys may be absent or null, and other keys are ignored.
     """
-    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_ENVELOPE}":"end"}}]}}'))
+    digest = F.sha2(text, 256)
+    wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), text, F.lit(f',{{"{_ENVELOPE}":"'), digest, F.lit('"}]}'))
     member = _strings_as_variants(schema).add(_ENVELOPE, T.StringType())
     envelope = T.StructType().add(_ENVELOPE, T.ArrayType(member)).add(_CORRUPT, T.StringType())
 
     def unwrap(parsed: Column) -> Column:
         members = parsed[_ENVELOPE]
         value, marker = F.get(members, 0), F.get(members, 1)[_ENVELOPE]
-        complete = parsed[_CORRUPT].isNull() & (F.size(members) == 2) & value.isNotNull() & marker.isNotNull()
-        return F.when(reduce(and_, _string_checks(value, schema), complete), _typed(value, schema))
+        complete = parsed[_CORRUPT].isNull() & (F.size(members) == 2) & value.isNotNull() & (marker == digest)
+        return F.when(reduce(and_, _value_checks(value, schema), complete), _typed(value, schema))
 
     # Filters are not pushed through a generator, so they cannot copy the parse into themselves.
     document = F.explode(F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), unwrap))
@@ -46,12 +49,16 @@ def _strings_as_variants(data_type: T.DataType) -> T.DataType:
     return T.VariantType() if isinstance(data_type, T.StringType) else data_type
 
 
-def _string_checks(value: Column, data_type: T.DataType) -> Iterator[Column]:
+def _value_checks(value: Column, data_type: T.DataType) -> Iterator[Column]:
     if isinstance(data_type, T.StructType):
         for field in data_type:
-            yield from _string_checks(value[field.name], field.dataType)
+            yield from _value_checks(value[field.name], field.dataType)
     elif isinstance(data_type, T.StringType):
         yield value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    elif isinstance(data_type, T.FloatType):
+        yield value.isNull() | (F.abs(value) < math.inf)
+    elif data_type == T.ArrayType(T.FloatType()):
+        yield from _value_checks(F.greatest(F.array_max(value), -F.array_min(value)), data_type.elementType)
 
 
 def _typed(value: Column, data_type: T.DataType) -> Column:

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.calendar import LAST_EPOCH_SECOND
 from wickline.functions.strict_json import with_document
 from wickline.schemas import CANDLE_ARRAYS, CANDLE_PAYLOAD, CANDLE_VALUES
 from wickline.sources import screening
 
-_LARGEST_EPOCH_SECOND = 2**62 // 1_000_000
-
 
 def array_length(array: Column) -> Column:
     """An absent array counts as empty."""
@@ -32,12 +31,12 @@ def first_mismatch(arrays: Column) -> Column:
 def decode_responses(raw_candles: DataFrame) -> DataFrame:
     """Add each response's `document` and `reason`, row by row; `response_id` becomes `source_id`.
 
-    A time too large for a timestamp makes the payload malformed, so that it cannot fail a whole load.
+    Like a ragged payload, one with a time that no timestamp can hold is readable but cannot be unfolded.
     """
     times = F.col("document.t")
-    overflows = (F.array_max(times) > _LARGEST_EPOCH_SECOND) | (F.array_min(times) < -_LARGEST_EPOCH_SECOND)
+    overflows = (F.array_max(times) > LAST_EPOCH_SECOND) | (F.array_min(times) < -LAST_EPOCH_SECOND)
     ragged = first_mismatch(F.col("document")).isNotNull()
-    reason = screening.response_fault().when(ragged, screening.RAGGED).when(overflows, screening.MALFORMED)
+    reason = screening.response_fault().when(ragged, screening.RAGGED).when(overflows, screening.TIME_OUT_OF_RANGE)
     responses = with_document(raw_candles.withColumnRenamed("response_id", "source_id"), "payload", CANDLE_PAYLOAD)
     return responses.withColumn("reason", reason)
 

@@ -16,9 +16,13 @@ MALFORMED = "malformed"
 RAGGED = "ragged"
 SYMBOL_MISSING = "symbol_missing"
 TIME_MISSING = "time_missing"
+TIME_OUT_OF_RANGE = "time_out_of_range"
 UNLISTED = "unlisted"
 SUPERSEDED = "superseded"
 
+# In a quarantine table, a response that was unlisted and has been staged since.
+RELEASED = "released"
+
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
