@@ -101,7 +101,7 @@ def test_trailing_median_is_exact_for_ordinary_symbols(spark, history):
 
 @pytest.mark.parametrize("days", [364, 14])
 def test_trailing_median_of_a_busy_symbol_is_within_one_percent_of_rank(spark, history, days):
-    result = trailing_median(frame(spark, CANDLES, history), "close", days, exact_rows=10)
+    result = trailing_median(frame(spark, CANDLES, history), "close", days, summary_points=100)
     found = {row[:2]: row[2:] for row in records(result)}
     assert len(found) == len(history)
     for row in history:

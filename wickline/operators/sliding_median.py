@@ -1,79 +1,95 @@
 """The median over a trailing time window, for every row."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_MICROS, time_slice
-from wickline.operators.joins import lookup
-from wickline.scratch import checkpoint
+from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, time_slice
 
-EXACT_ROWS = 20_000
-_SLICE_DAYS = 14
-_POINTS = 64
-_SKETCH_ACCURACY = 1_000
+SUMMARY_POINTS = 512
 
+_ANSWERED_AT_ONCE = 1 << 15
 
-def trailing_median(rows: DataFrame, value: str, days: int, *, exact_rows: int = EXACT_ROWS) -> DataFrame:
+
+def trailing_median(rows: DataFrame, value: str, days: int, *, summary_points: int = SUMMARY_POINTS) -> DataFrame:
     """(symbol, ts, observations, median) of the non-null values from `ts` minus `days` days to `ts`.
 
-    A symbol with at most `exact_rows` rows is one group, and its medians are exact. A busier one is
-    cut into time slices. A slice's group holds its own rows and those of the slice where its windows
-    start, and sees each slice between them as 64 evenly spaced quantiles. That moves the median's
-    rank by less than 1 percent of the window. `observations` is always exact.
+    Every history is cut into time slices. A slice's group holds its own rows and those of the slice where its
+    windows start. It sees each slice between them as one summary: the least value and the size of each of
+    `summary_points` equal shares. That moves the median's rank by less than one such share of the window, and
+    not at all while slices have no more rows than points. `observations` is always exact.
     """
-    slice_days = math.gcd(_SLICE_DAYS, days)
-    reach = days // slice_days
-    busy = checkpoint(rows.groupBy("symbol").count().where(F.col("count") > exact_rows))
-    points = rows.select(
-        "symbol",
-        time_slice("ts", slice_days).alias("slice"),
-        F.unix_micros("ts").alias("at"),
-        F.col(value).cast("double").alias("value"),
-    )
-    points = lookup(points, busy, "symbol", "left")
-    is_busy = F.col("count").isNotNull()
+    slice_days = math.gcd(SLICE_DAYS, days)
+    reach, slice_micros = days // slice_days, slice_days * DAY_MICROS
+    points = rows.select("symbol", "ts", time_slice("ts", slice_days).alias("slice"), F.col(value).cast("double"))
 
-    singles = points.withColumn("step", F.explode(F.when(is_busy, F.lit([0, reach])).otherwise(F.lit([0])))).select(
+    # A row's `place` orders its group: the echoed first slice, the summaries, and the slice itself.
+    step, offset = F.col("step"), F.pmod(F.unix_micros("ts"), F.lit(slice_micros))
+    singles = points.withColumn("step", F.explode(F.lit([0, reach]))).select(
         "symbol",
-        F.when(is_busy, F.col("slice") + F.col("step")).otherwise(0).alias("slice"),
-        "at",
-        "value",
-        F.when(F.col("value").isNull(), 0).otherwise(_POINTS).cast("long").alias("weight"),
-        (F.col("step") == 0).alias("asks"),
+        (F.col("slice") + step).alias("slice"),
+        F.when(step == 0, offset + slice_micros + 1).otherwise(offset).alias("place"),
+        F.when(step == 0, F.unix_micros("ts")).alias("at"),
+        F.array(value).alias("values"),
+        F.array(F.isnotnull(value).cast("long")).alias("weights"),
     )
-    shares = [(point + 0.5) / _POINTS for point in range(_POINTS)]
+    share = F.ntile(summary_points).over(Window.partitionBy("symbol", "slice").orderBy(value))
+    shares = points.dropna(subset=[value]).withColumn("share", share).groupBy("symbol", "slice", "share")
     summaries = (
-        points.where(is_busy)
+        shares.agg(F.struct(F.min(value).alias("values"), F.count("*").alias("weights")).alias("point"))
         .groupBy("symbol", "slice")
-        .agg(
-            F.min("at").alias("at"),
-            F.count("value").alias("weight"),
-            F.percentile_approx("value", shares, _SKETCH_ACCURACY).alias("value"),
-        )
+        .agg(F.collect_list("point").alias("points"))
         .withColumn("step", F.explode(F.lit(list(range(1, reach))).cast("array<int>")))
-        .withColumn("value", F.explode("value"))
-        .withColumns({"slice": F.col("slice") + F.col("step"), "asks": F.lit(False)})
-        .drop("step")
+        .select("symbol", F.col("slice") + step, F.lit(slice_micros), F.lit(None), "points.values", "points.weights")
     )
 
-    def answer(group: pa.Table) -> pa.Table:
-        group = group.sort_by("at")
-        asking = group.filter(group["asks"])
-        times, ends = group["at"].to_numpy(), asking["at"].to_numpy()
-        start, stop = np.searchsorted(times, ends - days * DAY_MICROS), np.searchsorted(times, ends, side="right")
-        weight, median = _range_medians(group["value"].to_numpy(), group["weight"].to_numpy(), start, stop)
-        found = {"observations": weight // _POINTS, "median": pa.array(median, mask=weight == 0)}
-        return pa.table({"symbol": asking["symbol"], "at": asking["at"], **found})
-
-    groups = singles.unionByName(summaries).groupBy("symbol", "slice")
-    medians = groups.applyInArrow(answer, "symbol string, at long, observations long, median double")
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches):
+            yield from _answer(groups, slice_micros).to_batches()
+
+    ordered = singles.union(summaries).repartition("symbol", "slice").sortWithinPartitions("symbol", "slice", "place")
+    medians = ordered.mapInArrow(answer, "symbol string, at long, observations long, median double")
     return medians.select("symbol", F.timestamp_micros("at").alias("ts"), "observations", "median")
 
 
+def _opens_group(rows: pa.Table) -> np.ndarray:
+    differs = pc.or_(*(pc.not_equal(rows[name][1:], rows[name][:-1]) for name in ("symbol", "slice")))
+    return np.append(True, differs.to_numpy())
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup the sorted rows into tables of about `_ANSWERED_AT_ONCE` points that split no group."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        starts = np.flatnonzero(_opens_group(rows))[1:]
+        points_before = batch["values"].offsets.to_numpy()[starts]
+        done = 0
+        for cut in starts[np.diff(points_before // _ANSWERED_AT_ONCE, prepend=-1) > 0]:
+            yield pa.concat_tables([*waiting, rows[done:cut]])
+            waiting, done = [], cut
+        waiting.append(rows[done:])
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
+def _answer(groups: pa.Table, slice_micros: int) -> pa.Table:
+    """Lay the groups end to end on one axis, on which every window is a range of points."""
+    values, weights = (groups[name].combine_chunks() for name in ("values", "weights"))
+    axis = np.cumsum(_opens_group(groups)) * (2 * slice_micros + 1) + groups["place"].to_numpy()
+    first_points = np.append(0, np.cumsum(values.value_lengths().to_numpy()))
+    asking = np.flatnonzero(groups["at"].is_valid().to_numpy())
+    start, stop = first_points[axis.searchsorted(axis[asking] - slice_micros - 1)], first_points[asking + 1]
+    weight, median = _range_medians(*(own.flatten().to_numpy(False) for own in (values, weights)), start, stop)
+    found = {"observations": weight, "median": pa.array(median, mask=weight == 0)}
+    return pa.table({name: groups[name].take(asking) for name in ("symbol", "at")} | found)
+
+
 def _range_medians(
     values: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
