@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.analytics import bars, companies, indicators, market, ranges, splits
+from wickline.analytics import backtest, bars, companies, indicators, market, ranges, splits
 from wickline.sources.tables import Inputs
 
 
@@ -16,6 +16,11 @@ def trailing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.trailing_ranges(Inputs(spark, data_dir).candles)
 
 
+def backtest_52wk_breakout(spark: SparkSession, data_dir: str, *, stop: float = 0.8) -> DataFrame:
+    """The trades of buying at a new 52-week closing high and selling at a trailing stop."""
+    return backtest.breakout_trades(Inputs(spark, data_dir).candles, stop)
+
+
 def age_of_52wk_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """When every candle's 52-week high and low were set."""
     return ranges.age_of_extremes(Inputs(spark, data_dir).candles)
