@@ -50,9 +50,24 @@ def write(folder, seed=0):
         raw_profiles=_delivered(rng, _profile_responses(rng)),
         raw_candles=_delivered(rng, _candle_responses(rng)),
         candle_updates=_delivered(rng, _updates(rng, candles)),
+        legacy_candles=candles,
+        legacy_candles_52wk=_neglected_52wk_rows(rng, candles),
     )
 
 
+def _neglected_52wk_rows(rng, candles):
+    """The rows of some candles as if each were alone in its window, which is right only for a symbol's first."""
+    firsts = {row["symbol"]: row for row in sorted(candles, key=lambda row: row["ts"], reverse=True)}
+    chosen = {(row["symbol"], row["ts"]): row for row in (*firsts.values(), *rng.sample(candles, 50))}
+    rows = [*chosen.values(), candle("one", day(5)), candle("ONE", day(5, 1), None)]
+    return [
+        row
+        | {"high_52wk": row["high"], "low_52wk": row["low"], "volume_52wk_avg": row["volume"]}
+        | {"timestamp_52wk_count": rng.choice([1, 1, 1, None]), "created": rng.choice([None, day(-1)])}
+        for row in rows
+    ]
+
+
 def _delivered(rng, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 4) + [rows[0]] * 20
     return rng.sample(rows, len(rows))

@@ -13,7 +13,7 @@ from wickline import schemas
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for spec in (*schemas.STORED, *schemas.INCOMING):
+    for spec in (*schemas.STORED, *schemas.INCOMING, *schemas.LEGACY):
         path = Path(data_dir, f"{spec.name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(spec.name)
     return connection

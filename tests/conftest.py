@@ -10,7 +10,9 @@ from wickline.session import create_session
 pytest.register_assert_rewrite("tests.comparison")
 
 # Thousands of short jobs finish sooner without the optimising compiler and the concurrent collector.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

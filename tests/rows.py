@@ -36,7 +36,7 @@ def records(rows, *columns):
 def write_folder(folder, **rows_by_name):
     """An input folder with the given tables; the others are empty."""
     Path(folder).mkdir(exist_ok=True)
-    for spec in (*schemas.STORED, *schemas.INCOMING):
+    for spec in (*schemas.STORED, *schemas.INCOMING, *schemas.LEGACY):
         pq.write_table(arrow_table(spec, rows_by_name.get(spec.name, [])), Path(folder, f"{spec.name}.parquet"))
     return str(folder)
 

@@ -1,7 +1,7 @@
 """A warehouse's life from the command line. The vendor's answers are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import count
 
 import pytest
@@ -42,7 +42,7 @@ def fetched(tmp_path):
 
 def test_a_warehouse_is_loaded_corrected_exported_and_tidied(wickline, fetched, tmp_path, capsys):
     warehouse, exported = tmp_path / "warehouse", tmp_path / "export"
-    highs = "SELECT high_52wk FROM report_candles_52wk UNION ALL SELECT high_52wk FROM computed_candles_52wk"
+    highs = "SELECT high_52wk FROM candles_52wk UNION ALL SELECT high_52wk FROM calculate_candles_52wk"
     assert wickline("init", warehouse, columns=["row_count"]) == [(0,)] * 4
     cli.main(["start_run", str(warehouse), "--now", "2023-01-05"])
     assert capsys.readouterr().out == "1\n"
@@ -71,6 +71,14 @@ def test_a_mistyped_warehouse_path_is_an_error(wickline, tmp_path):
         wickline("check", tmp_path / "nowhere")
 
 
+def test_named_jobs_run_at_the_present_and_ask_for_their_other_times(capsys):
+    before = datetime.now(UTC)
+    assert cli.build_parser().parse_args(["run", "weekly_load", "input"]).now >= before
+    with pytest.raises(SystemExit):
+        cli.main(["run", "purge_old_runs", "input"])
+    assert "required: --before" in capsys.readouterr().err
+
+
 def test_help_names_every_command_and_query(capsys):
     for arguments, names in ((["--help"], named_commands()), (["run", "--help"], named_queries())):
         with pytest.raises(SystemExit):

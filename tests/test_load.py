@@ -29,10 +29,10 @@ from wickline.plans.landing import Feeds, read_landed
 from wickline.plans.load import LoadOptions, StrictInputError, backfill, load
 from wickline.plans.refresh import refresh_52wk
 from wickline.plans.requests import BEGINNING_OF_TIME
-from wickline.plans.staging import merge_updates
+from wickline.plans.updates import merge_updates
 from wickline.sources.tables import Inputs
 from wickline.warehouse.layout import CANDLES, CANDLES_52WK, Warehouse
-from wickline.warehouse.ledger import RunStopped
+from wickline.warehouse.ledger import Ledger, RunStopped
 
 LATER = NOW + timedelta(days=7)
 CANDLES_ONLY = LoadOptions(steps=(CANDLES, CANDLES_52WK), catch_up=True)
@@ -142,7 +142,7 @@ def test_each_run_requests_from_the_mark_that_the_runs_before_it_left(loaded):
 
 
 def test_a_rerun_writes_nothing_and_reports_the_same_counts(loaded, inputs):
-    before, counts = versions(loaded), records(loaded.load_counts.read())
+    before, counts = versions(loaded), records(Ledger(loaded).counts())
     assert records(load(loaded, Feeds.from_inputs(inputs), LATER)) == counts
     assert versions(loaded) == before
 
@@ -152,19 +152,20 @@ def test_run_by_run_writes_the_same_tables_as_the_single_loads(spark, awkward_di
     written, statements = Warehouse(spark, str(tmp_path)), plain_sql.statements()
     for target in ("stocks", "company_profiles", "candles"):
         assert_same_rows(written.stage[target].read(), run_sql(statements[f"load_{target}"], awkward_dir))
-    assert_same_rows(spark.table("report_candles_52wk"), run_sql(statements["load_candles_52wk"], awkward_dir))
+    assert_same_rows(written.report(CANDLES_52WK), run_sql(statements["load_candles_52wk"], awkward_dir))
 
 
 @pytest.mark.parametrize(("interruption", "success"), [(RunStopped, None), (OSError, False)])
 def test_an_interrupted_load_is_completed_by_the_next(spark, warehouse, inputs, loaded, interruption, success):
     def interrupt(run_ids, step):
-        raise interruption(step)
+        if (run_ids, step) == ([3], CANDLES):
+            raise interruption(step)
 
     feeds = Feeds.from_inputs(inputs)
     with pytest.raises(interruption, match=CANDLES):
         load(warehouse, feeds, NOW, replace(CANDLES_ONLY, after_step=interrupt))
     assert records(warehouse.job_runs.read(), "id", "success") == [(1, True), (2, success), (3, success)]
-    assert (warehouse.candles.read().count(), warehouse.candles_52wk.read().count()) == (7, 5)
+    assert (warehouse.candles.read().count(), warehouse.candles_52wk.read().count()) == (7, 6)
 
     candles_version = warehouse.candles.version()
     counts = load(Warehouse(spark, warehouse.root), feeds, LATER, CANDLES_ONLY)
@@ -230,8 +231,8 @@ def test_a_backfill_takes_its_dates_in_either_order_and_refreshes_beyond_them(wa
 def test_merging_twice_modifies_nothing_and_unchanged_52wk_rows_keep_their_run(warehouse, inputs):
     refresh_52wk(warehouse)
     assert records(merge_updates(warehouse, inputs.candle_updates, NOW), "action") == [("noop",), ("update",)]
-    assert records(warehouse.load_counts.read()) == [(4, "candle_updates", 2, 1)]
     assert records(merge_updates(warehouse, inputs.candle_updates, LATER), "action") == [("noop",), ("noop",)]
+    assert records(Ledger(warehouse).counts()) == [(4, "candle_updates", 2, 1)]
     assert records(warehouse.quarantine["candle_updates"].read(), "source_id", "reason") == [(3, "unlisted")]
 
     warehouse.candles.compact()

@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import NOW, candle, day, frame, records, run, stock, write_folder
 from wickline import schemas
-from wickline.plans import exports, maintenance, queries, repairs, requests
+from wickline.plans import exports, maintenance, mending, queries, repairs, requests
 from wickline.sources.tables import Inputs
 from wickline.warehouse.constraints import ConstraintError
 from wickline.warehouse.layout import Warehouse
@@ -39,7 +39,8 @@ def test_setting_up_and_purging_again_change_nothing(spark, warehouse, tmp_path)
     created = versions(warehouse)
     set_up(warehouse, tmp_path)
     assert all(created) and versions(warehouse) == created
-    assert records(spark.sql("SELECT timestamp_52wk_count FROM report_candles_52wk")) == [(1,), (2,)]
+    view = spark.table(f"{warehouse.reports.namespace}.candles_52wk")
+    assert records(view, "timestamp_52wk_count") == [(1,), (2,)]
 
     maintenance.purge_runs(warehouse, created_before=day(9))
     purged = versions(warehouse)
@@ -74,7 +75,7 @@ def test_verifying_finds_missing_orphaned_and_stale_52wk_rows(spark, warehouse,
     assert records(maintenance.verify(warehouse), "table_name", "problem", "cases") == [
         ("stage_candles", "symbol not in stage_stocks", 1),
         ("stage_candles_52wk", "missing", 1),
-        ("stage_candles_52wk", "orphaned", 1),
+        ("stage_candles_52wk", "orphan", 1),
         ("stage_candles_52wk", "stale", 1),
     ]
 
@@ -146,6 +147,27 @@ def test_exports_follow_their_cursor_and_double_no_row(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/batches/*").count() == 2
 
 
+def test_an_export_from_an_old_cursor_returns_all_changes_and_writes_only_the_new_ones(spark, tmp_path):
+    rows = [candle("A", day(n), modified=day(2 + n % 2)) for n in range(3)]
+    for count in (1, 2, 3):
+        exported = exports.export_changes(frame(spark, schemas.CANDLES, rows[:count]), str(tmp_path), day(1))
+        written = spark.read.parquet(f"{tmp_path}/batches/*")
+        assert records(exported, "ts") == records(written, "ts") == [(day(n),) for n in range(count)]
+
+
+def test_a_repair_is_recorded_and_leaves_nothing_to_repair(spark, awkward_dir, tmp_path):
+    outcomes = queries.repair_52wk_table(spark, awkward_dir, folder=str(tmp_path))
+    actions = dict(outcomes.groupBy("action").count().collect())
+    warehouse = Warehouse(spark, str(tmp_path))
+    mended = records(warehouse.candles_52wk.read())
+    assert set(actions) == {"insert", "update", "delete", "noop"} and len(mended) == warehouse.candles.read().count()
+    assert records(mending.repair(warehouse, NOW).select("action").distinct()) == [("noop",)]
+    assert records(warehouse.candles_52wk.read()) == mended
+    assert records(warehouse.job_runs.read().where("id > 8"), "id", "success") == [(9, True), (10, True)]
+    counts = [(9, actions["insert"], actions["update"], actions["delete"]), (10, 0, 0, 0)]
+    assert records(warehouse.repair_counts.read()) == counts
+
+
 def test_json_pages_keep_every_bit_of_their_floats(spark, tmp_path):
     prices = [1e-45, 3.4028235e38, 0.1, 16_777_217.0, None, -1.17549435e-38]
     times = [datetime(1969, 12, 31, 23, 59, second, tzinfo=UTC) for second in range(len(prices))]

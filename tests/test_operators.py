@@ -111,7 +111,8 @@ def test_replay_equals_upserting_one_by_one(spark, id_spacing):
     offered = frame(spark, CANDLE_UPDATES, offers).withColumnRenamed("update_id", "source_id")
     effects = replay(offered, frame(spark, CANDLES, stored), CANDLE_KEY, ["close"])
     changed = sorted((ts, *state) for ts, state in table.items() if state[0] != 1)
-    assert records(effects.where("is_final"), "ts", "job_run_id", "close") == changed
+    finals = effects.where("is_final AND changed_by IS NOT NULL")
+    assert records(finals, "ts", "changed_by.job_run_id", "close") == changed
     names = ("inserted", "updated", "unchanged")
     expected = [(run_id, *(outcomes[run_id, name] for name in names)) for run_id in (5, 6, 7)]
     assert records(count_effects(effects, "job_run_id"), "job_run_id", *names) == expected

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import candle, day, frame, records
+from tests.rows import NOW, START, candle, day, frame
 from wickline import plain_sql
 from wickline.analytics import indicators, ranges
 from wickline.catalog import named_queries
-from wickline.operators import spans
-from wickline.operators.spans import Spans
+from wickline.operators.footprint import Footprint
 from wickline.schemas import CANDLES
 from wickline.warehouse.table import Table
 
@@ -67,15 +66,56 @@ def test_macd_reads_and_shuffles_its_closes_once(spark, awkward_dir, plan_of):
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<symbol:string,ts:timestamp,close:float>"]
 
 
-def test_spans_reach_the_scan_and_narrow_it_before_replaced_rows_are_matched(spark, tmp_path, plan_of):
-    table = Table(spark, str(tmp_path), CANDLES)
-    table.create(frame(spark, CANDLES, [candle(symbol, day(n)) for symbol in "AB" for n in range(9)]))
-    batch = frame(spark, CANDLES, [candle("A", day(5), 2.0)])
-    table.upsert(batch)
-    near = table.read(within=Spans.of(batch).widened(days_before=1))
-    assert records(near, "symbol", "ts", "close") == [("A", day(4), 1.0), ("A", day(5), 2.0)]
-    plan = plan_of(near)
-    assert "GreaterThanOrEqual(ts" in plan and plan.index("LeftAnti") < plan.index("LeftSemi")
+def scan_metric(rows, name):
+    """A metric summed over the file scans that computing `rows` takes. Needs adaptive execution to be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles")]
+    return sum(scan.metrics().apply(name).value() for scan in scans)
+
+
+@pytest.fixture(scope="module")
+def three_years(spark, tmp_path_factory):
+    """A stored table of 100 symbols and 1,100 days, and a batch of its last week with one correction of its first."""
+    ts = f"timestamp_seconds({int(START.timestamp())} + id DIV 100 * 86400)"
+    values = (f"1 AS {name}" for name in ("job_run_id", "open", "high", "low", "close", "volume"))
+    times = (f"{ts} AS {name}" for name in ("ts", "created", "modified"))
+    table = Table(spark, str(tmp_path_factory.mktemp("candles")), CANDLES)
+    table.create(spark.range(110_000, numPartitions=1).selectExpr("string(id % 100) AS symbol", *values, *times))
+    keys = [("7", day(3)), *((str(symbol), day(n)) for symbol in range(100) for n in range(1095, 1100))]
+    batch = frame(spark, CANDLES, [candle(*key, 2.0, modified=NOW.replace(year=2030)) for key in keys])
+    table.upsert(batch.coalesce(1))
+    return table, batch
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_weekly_batch_with_an_old_correction_skips_most_files(settings, three_years, broadcast_limit):
+    table, batch = three_years
+    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        near = table.read(within=Footprint.of(batch))
+        assert near.where("close = 2").count() == batch.count()
+        assert scan_metric(near, "numFiles") <= scan_metric(table.read().select("close"), "numFiles") / 3
+
+
+def test_a_read_by_time_of_change_skips_most_rows_also_after_a_merge(settings, three_years):
+    table, batch = three_years
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        changed = table.read().where("modified > '2029-01-01'")
+        assert changed.count() == batch.count() and scan_metric(changed, "numOutputRows") < 2_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["100m", "-1"])
+def test_a_footprint_stays_exact_for_any_number_of_symbols(spark, settings, broadcast_limit):
+    stored = spark.range(600_000).selectExpr("id", "string(id DIV 4) symbol", "timestamp_seconds(id % 4 * 1e7) ts")
+    batch = stored.where("id % 4 = id DIV 4 % 4")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert Footprint.of(batch).attach(stored).count() == 150_000
+
+
+def test_salted_lookups_compute_and_read_only_the_columns_in_use(spark, settings, awkward_dir, plan_of):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "json" not in plan_of(QUERIES["staging_counts_by_symbol"](spark, awkward_dir)).lower()
+        assert "modified" not in plan_of(QUERIES["split_adjusted_history"](spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -83,6 +123,8 @@ def test_spans_reach_the_scan_and_narrow_it_before_replaced_rows_are_matched(spa
     [
         "refresh_52wk_incremental",
         "load_candles",
+        "lookup_candle_ranges",
+        "enforce_write_constraints",
         "screener_52wk",
         "affected_52wk_windows",
         "split_adjusted_history",
@@ -90,9 +132,6 @@ def test_spans_reach_the_scan_and_narrow_it_before_replaced_rows_are_matched(spa
         "resolve_ticker_chains",
     ],
 )
-def test_results_stay_the_same_when_symbols_outgrow_broadcasts_and_buckets(
-    spark, settings, monkeypatch, awkward_dir, name
-):
-    monkeypatch.setattr(spans, "BUCKETS", 3)
+def test_results_stay_the_same_when_symbols_outgrow_broadcasts(spark, settings, awkward_dir, name):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(plain_sql.statements()[name], awkward_dir))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import arrays, day, records, response, stock, write_folder
+from tests.rows import arrays, arrow_table, day, records, response, stock, update, write_folder
 from wickline import plain_sql
 from wickline.schemas import CANDLE_UPDATES, CANDLES, PROFILES, RAW_CANDLES, RAW_LISTINGS, RAW_PROFILES, STOCKS
 from wickline.sources.tables import Inputs
@@ -62,9 +62,11 @@ def test_a_job_that_crashes_after_writing_a_batch_resumes_exactly(spark, awkward
 def test_a_replay_takes_several_batches_and_quarantines_each_reject_once(spark, tmp_path):
     sound = arrays((day(0), 1.0))
     responses = [response(1, 1, "A", sound), response(2, 1, "B", sound), response(3, 1, "A", sound | {"o": []})]
-    data_dir = write_folder(tmp_path / "input", raw_candles=responses * 2, stage_stocks=[stock("A")])
-    folder = str(tmp_path / "job")
-    assert records(queries.stream_load_candles(spark, data_dir, folder=folder), "symbol", "response_id") == [("A", 1)]
+    data_dir, folder = write_folder(tmp_path / "input", stage_stocks=[stock("A")]), str(tmp_path / "job")
+    for _ in range(2):
+        pq.write_to_dataset(arrow_table(RAW_CANDLES, responses), tmp_path / "raw_candles.parquet")
+    result = queries.stream_load_candles(spark, data_dir, folder=folder, arrivals=str(tmp_path), files_per_batch=1)
+    assert records(result, "symbol", "response_id") == [("A", 1)]
     quarantine = quarantine_table(spark, folder)
     assert [commit.label for commit in quarantine.commits()] == ["batch-0", "batch-1"]
     assert records(quarantine.read(), "source_id", "reason") == [(2, "unlisted"), (3, "ragged")]
@@ -77,6 +79,14 @@ def test_a_replay_that_is_started_again_has_nothing_left_to_do(spark, awkward_di
     assert sorted(tmp_path.glob("weekly_bars/*")) == written
 
 
+def test_a_resumed_job_gets_the_rows_added_to_its_one_input_file(spark, tmp_path):
+    updates = [update(number, 1, symbol, day(0)) for number, symbol in enumerate("ABC")]
+    for count in (1, 2, 3):
+        data_dir = write_folder(tmp_path / "odd input", candle_updates=updates[:count])
+        bars = queries.stream_weekly_bars(spark, data_dir, folder=str(tmp_path / "job"))
+        assert records(bars, "symbol", "candles") == [(symbol, 1) for symbol in "ABC"[:count]]
+
+
 @pytest.mark.parametrize(("lateness", "windows"), [(None, [0, 8, 9]), ("2 days", [8, 9])])
 def test_late_responses_count_unless_a_lateness_is_set(spark, tmp_path, lateness, windows):
     candles, profiles = tmp_path / "raw_candles.json", tmp_path / "raw_profiles.json"

@@ -34,7 +34,7 @@ def test_the_last_write_of_a_key_wins_and_earlier_readers_keep_their_rows(table,
     table.upsert(notes((2, "c"), (3, "d")).withColumn("is_new", F.col("id") == 3))
     table.upsert(notes((3, None), (4, "e")))
     assert records(table.read()) == [(1, "a"), (2, "c"), (3, None), (4, "e")]
-    assert records(table.changes(after_version=2)) == [(3, None), (4, "e")]
+    assert records(table.changed_keys(after_version=2)) == [(3,), (4,)]
     assert records(reader) == [(1, "a"), (2, "b")]
 
 
@@ -66,22 +66,21 @@ def test_compaction_keeps_rows_and_their_versions_and_deletes_nothing(table, not
         table.upsert(notes((key, "added")))
     assert [commit.is_snapshot for commit in table.commits()] == [True, False, False, True, False]
     assert records(table.read(), "id") == [(0,), (1,), (2,), (3,)]
-    assert records(table.changes(after_version=2), "id") == [(2,), (3,)]
+    assert records(table.changed_keys(after_version=2)) == [(2,), (3,)]
     assert [commit.version for commit in table.superseded()] == [1, 2, 3]
     assert len(list(Path(table.path).iterdir())) == 5
 
 
-def test_a_few_changes_to_a_large_table_merge_without_rewriting_it(spark, table, notes, monkeypatch):
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, table, notes, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AFTER", 3)
     table.create(spark.range(10_000).selectExpr("id", "sha1(string(id)) AS text"))
     table.append(notes((-1, "added"), (-2, "added")))
     for text in "abcde":
         table.upsert(notes((-1, text), (ord(text), text)))
-    assert [commit.version for commit in table.commits() if commit.kind != "changes"] == [1, 5, 8]
-    assert [commit.version for commit in table.superseded()] == [2, 3, 4, 5, 6, 7]
+    assert [commit.version for commit in table.commits() if commit.is_snapshot] == [1] and not table.superseded()
     changed = [(-2, "added"), (-1, "e"), *((ord(text), text) for text in "abcde")]
-    assert records(table.changes(after_version=1)) == records(table.read().where("length(text) < 40")) == changed
-    assert records(table.written_keys(after_version=6).distinct()) == [(-1,), (ord("d"),), (ord("e"),)]
+    assert records(table.read().where("length(text) < 40")) == changed
+    assert records(table.changed_keys(after_version=5).distinct()) == [(-1,), (ord("d"),), (ord("e"),)]
     assert table.read().count() == 10_002
 
 

@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_command(commands, name: str, function: Callable[..., DataFrame | None]) -> None:
-    """Positional parameters after `spark` become arguments, and keyword-only ones become options."""
+    """Positional parameters after `spark` become arguments, and keyword-only ones become options.
+
+    A fixed default time would be wrong for real data: `--now` is the present instead, and other times must be given.
+    """
     description = inspect.getdoc(function)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -37,6 +40,8 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame | None])
             parser.add_argument(parameter.name, type=parse)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
+        elif isinstance(parameter.default, date):
+            parser.add_argument(flag, type=parse, default=datetime.now(UTC), required=parameter.name != "now")
         else:
             parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")

@@ -5,13 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
-from wickline.analytics.ranges import with_52wk_statistics
-from wickline.plans import exports, maintenance
+from wickline.plans import exports, maintenance, mending
 from wickline.plans import load as loading
 from wickline.plans.landing import Feeds
-from wickline.plans.refresh import refresh_52wk
-from wickline.plans.requests import RequestOptions, high_water_marks, in_zone, plan_requests
-from wickline.plans.staging import merge_updates
+from wickline.plans.refresh import current_marks, refresh_52wk
+from wickline.plans.requests import RequestOptions, in_zone, plan_requests
+from wickline.plans.updates import merge_updates
 from wickline.sources.tables import Inputs
 from wickline.warehouse.layout import CANDLES, Warehouse
 from wickline.warehouse.ledger import LOAD_JOB, Ledger
@@ -44,7 +43,7 @@ def plan(
 ) -> DataFrame:
     """List the candle requests that a fetcher should make next."""
     source = _existing(spark, warehouse)
-    marks = high_water_marks(source.candles.read(), source.job_runs.read())
+    marks = current_marks(source)
     options = RequestOptions(zone, resolution, start, end, skip, limit)
     return plan_requests(source.stocks.read().select("symbol"), marks, _or_now(now, zone), options)
 
@@ -57,15 +56,29 @@ def load(
     now: datetime | None = None,
     zone: str = "UTC",
     resolution: str = "D",
+    start: datetime | None = None,
+    end: datetime | None = None,
     catch_up: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Load the waiting runs of the raw tables in a folder into a warehouse, which is created if need be."""
-    options = loading.LoadOptions(catch_up=catch_up, strict=strict, requests=RequestOptions(zone, resolution))
+    """Load the new rows of the raw tables in a folder into a warehouse, which is created if need be.
+
+    A start and an end replace the computed bounds of the candle requests that the load plans.
+    """
+    requests = RequestOptions(zone, resolution, start, end)
+    options = loading.LoadOptions(catch_up=catch_up, strict=strict, requests=requests)
     counts = loading.scheduled_load(spark, data_dir, warehouse, _or_now(now, zone), options)
     return counts.orderBy("job_run_id", "target")
 
 
+def load_files(
+    spark: SparkSession, folder: str, data_dir: str, warehouse: str, *, now: datetime | None = None
+) -> DataFrame:
+    """Load a folder of candle responses in JSON lines, for the symbols that the listings in an input folder name."""
+    listings = Inputs(spark, data_dir).raw_listings
+    return loading.load_files(_existing(spark, warehouse), folder, listings, _or_now(now)).orderBy("job_run_id")
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -75,31 +88,41 @@ def backfill(
     *,
     now: datetime | None = None,
     zone: str = "UTC",
+    strict: bool = False,
 ) -> DataFrame:
-    """Reload the candles between two times from the responses in a folder, whatever was loaded before."""
+    """Reload the candles between two times from the responses in a folder, also those that were loaded before."""
     feeds = Feeds.from_inputs(Inputs(spark, data_dir), CANDLES)
-    outcomes = loading.backfill(_existing(spark, warehouse), feeds, start, end, zone, _or_now(now, zone))
+    outcomes = loading.backfill(_existing(spark, warehouse), feeds, start, end, zone, _or_now(now, zone), strict=strict)
     return outcomes.groupBy("action").count()
 
 
-def merge(spark: SparkSession, data_dir: str, warehouse: str, *, now: datetime | None = None) -> DataFrame:
+def merge(
+    spark: SparkSession, data_dir: str, warehouse: str, *, now: datetime | None = None, strict: bool = False
+) -> DataFrame:
     """Merge the update feed in a folder into a warehouse, and refresh its 52-week table."""
     target = _existing(spark, warehouse)
-    outcomes = merge_updates(target, Inputs(spark, data_dir).candle_updates, _or_now(now))
+    outcomes = merge_updates(target, Inputs(spark, data_dir).candle_updates, _or_now(now), strict=strict)
     refresh_52wk(target)
     return outcomes.groupBy("action").count()
 
 
+def publish(spark: SparkSession, warehouse: str) -> None:
+    """Put a warehouse's views into the session's catalog, and print their namespace."""
+    source = _existing(spark, warehouse)
+    source.publish()
+    print(source.reports.namespace)
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Query the views of a warehouse.
 
-    These are report_stocks, report_company_profiles, report_candles and report_candles_52wk, and
-    computed_candles_52wk, which works the statistics out afresh.
+    These are stocks, company_profiles, candles and candles_52wk, and calculate_candles_52wk, which works
+    the statistics out afresh.
     """
-    source = _existing(spark, warehouse)
+    source, reader = _existing(spark, warehouse), spark.newSession()
     source.publish()
-    with_52wk_statistics(source.report(CANDLES)).createOrReplaceTempView("computed_candles_52wk")
-    return spark.sql(statement)
+    reader.catalog.setCurrentDatabase(source.reports.namespace)
+    return reader.sql(statement)
 
 
 def export(spark: SparkSession, warehouse: str, folder: str) -> DataFrame:
@@ -112,6 +135,11 @@ def check(spark: SparkSession, warehouse: str) -> DataFrame:
     return maintenance.verify(_existing(spark, warehouse))
 
 
+def repair(spark: SparkSession, warehouse: str, *, now: datetime | None = None) -> DataFrame:
+    """Mend the missing, stale and orphaned rows of a warehouse's 52-week table."""
+    return mending.repair(_existing(spark, warehouse), _or_now(now)).groupBy("action").count()
+
+
 def purge(spark: SparkSession, warehouse: str, before: datetime) -> None:
     """Delete the runs created before a time from the ledger. Their staged rows stay."""
     maintenance.purge_runs(_existing(spark, warehouse), in_zone(before, "UTC"))

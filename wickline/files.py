@@ -1,8 +1,12 @@
 """Looking at folders through Hadoop, so that any path that Spark can read works here too."""
 
+import re
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=256)
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path as that file system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -19,9 +23,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, because every call from Python is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return sorted(own.rpartition("/")[2] for own in joined.split("\0") if own)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, location = hadoop_path(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_glob(path: str) -> str:
+    """Spark reads a path as a pattern; this one matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -1,59 +1,89 @@
-"""Narrowing a stored candle table to the part that a batch can touch, before any shuffle."""
+"""Narrowing a stored candle table to the part that a batch can touch."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.calendar import DAY_MICROS
+from wickline.functions.calendar import SLICE_DAYS, slice_start, time_slice
+from wickline.operators.joins import fits_broadcast, lookup
 
-# At three numbers a bucket, the spans of any batch take under 3 MB and can always be broadcast.
-BUCKETS = 2**16
+# A generous size for a (symbol, slice) pair beside its text; it also covers the error of counting them by a sketch.
+_PAIR_BYTES = 48
+_SLICE_BYTES = 4
+_MAX_PUSHED_RANGES = 16
+
+# Spark overflows when it hands Parquet a bound near the ends of time.
+_FARTHEST_PUSHED_SLICE = 1_000_000
 
 
 @dataclass(frozen=True)
-class Spans:
-    """The stretch of time that a batch covers for each symbol, erring on the wide side.
+class Footprint:
+    """The time slices in which a batch has rows: `per_symbol`, and as `slices` for all symbols together.
 
-    Symbols are hashed into a fixed number of buckets, and those of a bucket share one stretch. Times are
-    in epoch microseconds; `earliest` and `latest` bound all stretches.
+    Only the latter is collected, and the calendar bounds it. `margins` add some slices before and after each.
     """
 
-    per_bucket: DataFrame
-    earliest: int
-    latest: int
+    per_symbol: DataFrame | None
+    slices: frozenset[int]
+    size_in_bytes: int
     margins: tuple[int, int] = (0, 0)
 
     @classmethod
-    def of(cls, batch: DataFrame) -> "Spans":
-        """From each symbol's first to its last `ts` in `batch`."""
-        micros = F.unix_micros("ts")
-        buckets = batch.groupBy(_bucket().alias("_bucket"))
-        spans = buckets.agg(F.min(micros).alias("_start"), F.max(micros).alias("_end")).toArrow()
-        earliest, latest = pc.min(spans["_start"]).as_py(), pc.max(spans["_end"]).as_py()
-        return cls(batch.sparkSession.createDataFrame(spans), earliest or 0, latest or 0)
-
-    def widened(self, days_before: int = 0, days_after: int = 0) -> "Spans":
-        """The same spans, but `select` also takes some days on either side of them."""
-        return replace(self, margins=(days_before * DAY_MICROS, days_after * DAY_MICROS))
+    def of(cls, batch: DataFrame) -> "Footprint":
+        """Reads `batch` now and again with each use, so checkpoint it if it is costly."""
+        sliced = batch.select("symbol", "ts", time_slice("ts").alias("slice")).dropna()
+        size = F.approx_count_distinct("symbol") * (F.max(F.octet_length("symbol")) + _PAIR_BYTES)
+        sizes = dict(sliced.groupBy("slice").agg(size).collect())
+        per_symbol = sliced.groupBy("symbol").agg(
+            F.collect_set("slice").alias("_slices"), F.min("ts").alias("span_start"), F.max("ts").alias("span_end")
+        )
+        return cls(per_symbol, frozenset(sizes), sum(sizes.values()))
+
+    def widened(self, days_before: int = 0, days_after: int = 0) -> "Footprint":
+        return replace(self, margins=(-(-days_before // SLICE_DAYS), -(-days_after // SLICE_DAYS)))
+
+    def in_any_symbol(self) -> "Footprint":
+        """The same slices for every symbol, for a read whose symbols are matched later."""
+        return replace(self, per_symbol=None)
+
+    def reached_slices(self) -> list[int]:
+        before, after = self.margins
+        return sorted({own + step for own in self.slices for step in range(-before, after + 1)})
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The rows within their symbol's stretch.
+        """At least the rows inside the footprint, for a join by key that follows. Nothing is shuffled here.
 
-        The overall bounds are constants, so they reach the Parquet scan and skip older data unread.
+        The time ranges reach the Parquet scan. The symbols are matched too if they can be broadcast; otherwise
+        matching them would shuffle the very rows that it is meant to spare the join.
         """
-        before, after = self.margins
-        overall = (F.timestamp_micros(F.lit(bound)) for bound in (self.earliest - before, self.latest + after))
-        inside = F.unix_micros("ts").between(F.col("_start") - before, F.col("_end") + after)
-        bounded = rows.where(F.col("ts").between(*overall))
-        return bounded.join(F.broadcast(self.per_bucket), (_bucket() == F.col("_bucket")) & inside, "left_semi")
+        if self.per_symbol is not None and fits_broadcast(rows.sparkSession, self._widened_size()):
+            return self.attach(rows).select(*rows.columns)
+        return rows.where(self._in_time_ranges())
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the times `span_start` and `span_end` to the rows of symbols that have a stretch."""
-        bounds = F.timestamp_micros("_start").alias("span_start"), F.timestamp_micros("_end").alias("span_end")
-        return rows.join(F.broadcast(self.per_bucket), _bucket() == F.col("_bucket")).select(*rows.columns, *bounds)
+        """Exactly the rows inside the footprint, with their symbol's first and last time: `span_start`, `span_end`."""
+        before, after = self.margins
+        reached = F.array_distinct(F.flatten(F.transform("_slices", lambda own: F.sequence(own - before, own + after))))
+        symbols = self.per_symbol.withColumn("_slices", reached)
+        matched = lookup(rows.where(self._in_time_ranges()), symbols, "symbol", size=self._widened_size())
+        return matched.where(F.array_contains("_slices", time_slice("ts"))).drop("_slices")
+
+    def _widened_size(self) -> int:
+        return self.size_in_bytes + self.size_in_bytes * _SLICE_BYTES * sum(self.margins) // _PAIR_BYTES
+
+    def _in_time_ranges(self) -> Column:
+        """A few ranges that cover the slices, leaving out the widest gaps between them."""
+        slices = self.reached_slices()
+        gaps = [(last, first) for last, first in zip(slices, slices[1:]) if first > last + 1]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
+        ends = sorted([*slices[:1], *slices[-1:], *(end for gap in widest for end in gap)])
+        return reduce(or_, map(_in_slices, ends[::2], ends[1::2]), F.lit(False))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS))
+def _in_slices(first: int, last: int) -> Column:
+    if max(-first, last) > _FARTHEST_PUSHED_SLICE:
+        return time_slice("ts").between(first, last)
+    return (F.col("ts") >= slice_start(first)) & (F.col("ts") < slice_start(last + 1))

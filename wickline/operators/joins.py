@@ -14,10 +14,11 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    size: int | None = None,
     spread_by: Sequence[str] | None = None,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts` to a `dimension` with one row per key; `how` is inner, left, left_semi or left_anti.
+    """Join `facts` to a `dimension` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
     The dimension is measured first and broadcast only if it fits the session's broadcast limit.
     Beyond that the sides are shuffled, and every key with more rows than an average partition is
@@ -25,11 +26,12 @@ def lookup(
     that is run again deals its rows out as before. By default that is `ts` where the facts have it and it is
     no key, and else the whole row, which keeps every column from being pruned.
 
-    Measuring runs a job, so a costly dimension should be checkpointed. Finding the hot keys reads
-    `facts`; where those are costly, `skewed_like` names cheaper rows with the same hot keys.
+    Measuring runs a job, unless the dimension's `size` in bytes is given, so a costly one should be
+    checkpointed. Finding the hot keys reads `facts`; where those are costly, `skewed_like` names cheaper
+    rows with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _size_in_bytes(dimension) <= _broadcast_limit(facts.sparkSession):
+    if fits_broadcast(facts.sparkSession, _size_in_bytes(dimension) if size is None else size):
         return facts.join(F.broadcast(dimension), keys, how)
 
     salts = _salts_per_key(facts if skewed_like is None else skewed_like, keys)
@@ -45,10 +47,11 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many bytes are within the session's broadcast limit."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column:

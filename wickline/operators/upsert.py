@@ -5,7 +5,7 @@ Throughout, null equals null and differs from every other value.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CHUNK_BITS = 16
@@ -46,7 +46,9 @@ def modified_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("action") != "noop").withColumn("is_new", F.col("action") == "insert")
 
 
-def replay(offers: DataFrame, stored: DataFrame, key: Sequence[str], values: Iterable[str]) -> DataFrame:
+def replay(
+    offers: DataFrame, stored: DataFrame, key: Sequence[str], values: Iterable[str], applied: str | None = None
+) -> DataFrame:
     """Work out at once what upserting the offers one by one would do.
 
     Offers are ordered by `job_run_id`, `source_id` and, if they have it, `pos`. An offer changes a
@@ -54,9 +56,12 @@ def replay(offers: DataFrame, stored: DataFrame, key: Sequence[str], values: Ite
     so no loop is needed. To keep a key with very many versions out of a single task, offers are first
     condensed within chunks of neighbouring ids, and only the chunks of a key are then lined up.
 
-    Returns one row per key, run and chunk. `offered`, `inserted` and `updated` count its offers and
-    their effects. Where `is_final` is true, the row has the key's last change: the run that made it
-    and the values that result. `created` is the stored row's, and `is_new` says that there is none.
+    `applied` names a stored column with the (job_run_id, source_id) of the newest offer so far. A chunk of
+    older offers has no effect, and of one that reaches across that version only the last offer counts.
+
+    Returns one row per key, run and chunk, with its last offer and the `stored` row. `offered`, `inserted`
+    and `updated` count its offers and their effects. The row that `is_final` has the values that result,
+    and as `changed_by` the (job_run_id, source_id) of the key's last change, if there is one.
     """
     values = list(values)
     chunk = [*key, "job_run_id", "_chunk"]
@@ -65,37 +70,53 @@ def replay(offers: DataFrame, stored: DataFrame, key: Sequence[str], values: Ite
     steps = steps.withColumns(
         {
             "_first": F.first("_last").over(in_chunk),
-            "_differs": F.col("_last") != F.lag("_last").over(in_chunk),
+            "_first_id": F.first("source_id").over(in_chunk),
+            "_revising_id": F.when(F.col("_last") != F.lag("_last").over(in_chunk), F.col("source_id")),
             "_closes": F.lead("source_id").over(in_chunk).isNull(),
             "offered": F.count("*").over(in_chunk),
         }
     )
-    chunks = steps.withColumn("_revisions", F.count_if("_differs").over(in_chunk)).where("_closes")
+    revisions = F.count("_revising_id").over(in_chunk), F.max("_revising_id").over(in_chunk)
+    chunks = steps.withColumn("_course", _course(F.col("_first"), F.col("_first_id"), *revisions)).where("_closes")
 
-    whole_key = Window.partitionBy(*key)
-    in_order = whole_key.orderBy("job_run_id", "_chunk")
-    standing = F.coalesce(F.lag("_last").over(in_order), "_stored")
-    effects = chunks.join(stored.select(*key, F.struct(*values).alias("_stored"), "created"), list(key), "left")
-    effects = effects.withColumns(
-        {
-            "inserted": standing.isNull().cast("long"),
-            "updated": F.col("_revisions") + F.when(standing != F.col("_first"), 1).otherwise(0),
-        }
-    )
-    changes = F.col("inserted") + F.col("updated")
+    others = [name for name in stored.columns if name not in key]
+    effects = chunks.join(stored.select(*key, F.struct(*others).alias("stored")), list(key), "left")
+    is_current, course = F.lit(True), F.col("_course")
+    if applied:
+        version = F.col(f"stored.{applied}")
+        is_current = version.isNull() | (F.struct("job_run_id", "source_id") >= version)
+        overlaps = F.struct("job_run_id", F.col("_first_id").alias("source_id")) <= version
+        only_last = _course(F.col("_last"), F.col("source_id"), F.lit(0), F.lit(None))
+        effects = effects.withColumn("_course", F.when(overlaps, only_last).otherwise(course))
+
+    in_order = Window.partitionBy(*key).orderBy("job_run_id", "_chunk")
+    as_stored = F.when(F.isnotnull("stored"), F.struct(*(f"stored.{name}" for name in values)))
+    as_offered = F.lag(F.when(is_current, F.col("_last"))).over(in_order)
+    effects = effects.withColumn("_standing", F.coalesce(as_offered, as_stored))
+    inserts = F.isnull("_standing")
+    opens_with_change = inserts | (is_current & (F.col("_standing") != course["first"]))
+    changing_id = F.coalesce(course["revising_id"], F.when(opens_with_change, course["first_id"]))
+    change = F.when(changing_id.isNotNull(), F.struct("job_run_id", changing_id.alias("source_id")))
     return effects.select(
         *key,
         "job_run_id",
+        "source_id",
         "_last.*",
-        "created",
+        "stored",
         "offered",
-        "inserted",
-        "updated",
-        F.col("_stored").isNull().alias("is_new"),
-        ((changes > 0) & (F.sum(changes).over(in_order) == F.sum(changes).over(whole_key))).alias("is_final"),
+        inserts.cast("long").alias("inserted"),
+        (course["revisions"] + (opens_with_change & ~inserts).cast("long")).alias("updated"),
+        (is_current & F.lead("source_id").over(in_order).isNull()).alias("is_final"),
+        F.max(change).over(in_order).alias("changed_by"),
     )
 
 
+def _course(first: Column, first_id: Column, revisions: Column, revising_id: Column) -> Column:
+    """How a chunk goes: its first offer, how many of the others differ from the one before, and the last that does."""
+    named = {"first": first, "first_id": first_id, "revisions": revisions, "revising_id": revising_id}
+    return F.struct(*(column.alias(name) for name, column in named.items()))
+
+
 def count_effects(effects: DataFrame, *group: str) -> DataFrame:
     """Total the result of `replay`: rows staged and modified, and how many were inserted, updated or left."""
     staged, inserted, updated = F.sum("offered"), F.sum("inserted"), F.sum("updated")

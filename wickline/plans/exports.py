@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wickline import files
 from wickline.functions.calendar import epoch_micros
 from wickline.operators.windows import running, tally
 from wickline.schemas import (
@@ -21,6 +22,7 @@ from wickline.schemas import (
     TableSpec,
     struct,
 )
+from wickline.scratch import materialize
 from wickline.warehouse.table import Table
 
 PAGE_CANDLES = 500
@@ -40,12 +42,11 @@ CURSOR = TableSpec("export_cursor", struct(exported_until=INSTANT), key=("export
 
 
 def export_changes(candles: DataFrame, folder: str, since: datetime | None = None) -> DataFrame:
-    """Write the candles modified after a cursor as one batch under `folder`, and return that batch.
+    """Export the candles modified after a cursor to `folder`, and return them.
 
     The cursor is `since`, or else the one that the last export stored; without either, all candles
-    go out. A batch is labelled with the cursor that it starts from, and the new cursor is stored only
-    after it. An export that is repeated, say after a crash between the two, finds its batch and does
-    not write it again. An empty batch is not written, so it cannot stand in for later changes.
+    go out. Each version of a candle is written once: a batch holds only what no earlier one has, so an export
+    that is repeated, say after a crash, doubles no row. The new cursor is stored only after the batch.
     """
     spark = candles.sparkSession
     batches, cursor = Table(spark, f"{folder}/batches", CHANGED_CANDLES), Table(spark, f"{folder}/cursor", CURSOR)
@@ -56,15 +57,19 @@ def export_changes(candles: DataFrame, folder: str, since: datetime | None = Non
 
     change = F.when(is_later("created"), "insert").otherwise("update")
     changed = candles.where(is_later("modified")).withColumn("change", change).select(*CHANGED_CANDLES.columns)
-    if changed.isEmpty():
+    changed = unsent = materialize(changed)
+    reached = changed.agg(F.unix_micros(F.max("modified"))).first()[0]
+    if reached is None:
         return changed
-    label = "all" if start is None else f"since-{start}"
-    batches.replace(changed, label)
-    written = next(commit.folder for commit in batches.commits() if commit.label == label)
-    batch = spark.read.schema(CHANGED_CANDLES.schema).parquet(written)
-    reached = cursor.read().union(batch.select("modified"))
-    cursor.replace(reached.agg(F.max("exported_until").alias("exported_until")))
-    return batch
+    if folders := [files.as_glob(batch.folder) for batch in batches.commits()]:
+        sent = spark.read.schema(CHANGED_CANDLES.schema).parquet(*folders).where(is_later("modified"))
+        version = F.struct(*CANDLE_KEY, *CANDLE_VALUES, "modified")
+        unsent = changed.join(sent.select(version.alias("sent")), version == F.col("sent"), "left_anti")
+    if not unsent.isEmpty():
+        batches.replace(unsent)
+    cursors = cursor.read().union(spark.range(1).select(F.timestamp_micros(F.lit(reached))))
+    cursor.replace(cursors.agg(F.max("exported_until").alias("exported_until")))
+    return changed
 
 
 def pack_pages(candles: DataFrame, page_candles: int = PAGE_CANDLES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A job that writes does so under `folder`, by default a new one in the shared checkpoint folder. If
 that warehouse lacks a table the job starts from, the input folder's table is copied into it first.
-The default times belong to the sample data; pass your own for anything else.
+The default times are fixed so that a call can be repeated; the command line does not use them.
 """
 
 import logging
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.calendar import instant
-from wickline.plans import exports, history, maintenance, repairs, requests, staging
+from wickline.plans import exports, history, lookups, maintenance, mending, repairs, requests, updates
 from wickline.plans.landing import Feeds, land, read_landed, screen_readable
 from wickline.plans.load import LoadOptions, backfill, load, scheduled_load
 from wickline.plans.refresh import refresh_52wk
@@ -208,14 +208,14 @@ def merge_candle_updates(
     """Merge the update feed as one batch; returns the candle table with what happened to each candle."""
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.STOCKS, schemas.CANDLES)
-    actions = staging.merge_updates(warehouse, inputs.candle_updates, now).select(*CANDLE_KEY, "action")
+    actions = updates.merge_updates(warehouse, inputs.candle_updates, now).select(*CANDLE_KEY, "action")
     return warehouse.candles.read().join(actions, list(CANDLE_KEY), "left").fillna({"action": "keep"})
 
 
 def staging_counts_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and symbol, how many updates would insert a candle, change one or leave it alone."""
     inputs = Inputs(spark, data_dir)
-    return staging.preview_updates(inputs.candles, inputs.stocks, inputs.candle_updates)
+    return updates.preview_updates(inputs.candles, inputs.stocks, inputs.candle_updates)
 
 
 def refresh_52wk_incremental(
@@ -225,10 +225,63 @@ def refresh_52wk_incremental(
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.STOCKS, schemas.CANDLES)
     refresh_52wk(warehouse)
-    staging.merge_updates(warehouse, inputs.candle_updates, now)
+    updates.merge_updates(warehouse, inputs.candle_updates, now)
     return refresh_52wk(warehouse).select(*CANDLE_KEY, *CANDLE_VALUES, *_STATISTICS, "timestamp_52wk_count", "action")
 
 
+def enforce_write_constraints(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """Merge the update feed so that each run's rows for a symbol are written or refused whole; returns the verdicts."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _seeded(inputs, folder, schemas.JOB_RUNS, schemas.STOCKS, schemas.CANDLES)
+    return updates.merge_whole_deliveries(warehouse, inputs.candle_updates, now)
+
+
+def lookup_candle_ranges(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """Merge the update feed, then answer the ranges of all candle requests from the stored table."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _seeded(inputs, folder, schemas.STOCKS, schemas.CANDLES)
+    updates.merge_updates(warehouse, inputs.candle_updates, now)
+    return lookups.candles_in_ranges(warehouse.candles, inputs.raw_candles)
+
+
+def verify_52wk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the legacy 52-week table that are missing, stale or without a candle."""
+    return mending.drift(*map(Inputs(spark, data_dir).read, schemas.LEGACY))
+
+
+def repair_52wk_table(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """Mend the legacy 52-week table in a recorded run; returns every row with what happened to it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, folder)
+    legacy = zip((schemas.CANDLES.name, schemas.CANDLES_52WK.name), map(inputs.read, schemas.LEGACY), strict=True)
+    warehouse.seed(dict(legacy) | inputs.by_name(schemas.JOB_DEFINITIONS, schemas.JOB_RUNS))
+    return mending.repair(warehouse, now)
+
+
+def serve_report_views(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, now: datetime = LOAD_TIME
+) -> DataFrame:
+    """Set up, load, and merge a day later; returns the totals that another session reads from the views each time."""
+    inputs, warehouse, reader = Inputs(spark, data_dir), Warehouse(spark, folder), spark.newSession()
+
+    def seen_after(phase: str) -> DataFrame:
+        totals = maintenance.view_totals(reader, warehouse.reports.namespace).select(F.lit(phase).alias("phase"), "*")
+        return spark.createDataFrame(totals.toArrow(), totals.schema)
+
+    maintenance.set_up(warehouse, inputs.by_name(*schemas.STORED))
+    seen = seen_after("setup")
+    load(warehouse, Feeds.from_inputs(inputs), now)
+    seen = seen.union(seen_after("load"))
+    updates.merge_updates(warehouse, inputs.candle_updates, now + timedelta(days=1))
+    refresh_52wk(warehouse)
+    return seen.union(seen_after("merge"))
+
+
 def create_warehouse(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -276,7 +329,7 @@ def purge_old_runs(
             "ts" if "ts" in table.spec.key else F.lit(None).cast("timestamp").alias("ts"),
             "job_run_id",
             "modified",
-            (F.col(VERSION) > versions[table]).alias("detached"),
+            ((F.col(VERSION) > versions[table]) & F.isnull("job_run_id")).alias("detached"),
         )
 
     return reduce(DataFrame.union, map(outcome, versions))

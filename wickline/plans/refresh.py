@@ -1,22 +1,26 @@
-"""Keeping the stored 52-week table equal to a full recomputation, at the cost of the changes only.
+"""Keeping the tables that are derived from the candles current, at the cost of the changes only.
 
-Each write to the 52-week table is labelled with the version of the candle table that it reflects.
+Each write to such a table is labelled with the version of the candle table that it reflects.
 A refresh works through the candle writes after that version. It needs nothing else, so it also
 completes the work of a load that stopped after writing its candles.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.analytics.ranges import with_52wk_statistics
-from wickline.functions.calendar import YEAR_DAYS, add_days
-from wickline.operators.spans import Spans
+from wickline.functions.calendar import YEAR_DAYS, add_days, slice_start, time_slice
+from wickline.operators.footprint import Footprint
 from wickline.operators.upsert import classify, modified_rows
 from wickline.operators.windows import highest
+from wickline.plans.requests import high_water_marks
 from wickline.schemas import CANDLE_KEY, CANDLES_52WK
 from wickline.scratch import checkpoint
+from wickline.session import in_parallel
 from wickline.warehouse.layout import Warehouse
-from wickline.warehouse.table import VERSION, Table
+from wickline.warehouse.table import CHANGED_IN, Table, gathered_by_period
 
 _LABEL_PREFIX = "candles-"
 _COMPARED = [name for name in CANDLES_52WK.columns if name not in (*CANDLE_KEY, "job_run_id")]
@@ -25,32 +29,40 @@ _COMPARED = [name for name in CANDLES_52WK.columns if name not in (*CANDLE_KEY,
 _NO_RUN = -(2**63)
 
 
-def reflected_version(warehouse: Warehouse) -> int | None:
-    """The version of the candle table that the 52-week table reflects; None if it was never filled."""
-    labels = [commit.label for commit in warehouse.candles_52wk.commits() if commit.label.startswith(_LABEL_PREFIX)]
-    return int(labels[-1].removeprefix(_LABEL_PREFIX)) if labels else None
+def reflected_version(derived: Table) -> int | None:
+    """The version of the candle table that a derived table reflects; None if it was never filled."""
+    labels = [commit.label for commit in derived.commits() if commit.label.startswith(_LABEL_PREFIX)]
+    return int(labels[-1].split("-")[1]) if labels else None
+
 
+def reflecting(warehouse: Warehouse) -> str:
+    """The label, or the start of one, for a write that reflects the candles as they are now."""
+    return f"{_LABEL_PREFIX}{warehouse.candles.version()}"
 
-def mark_current(warehouse: Warehouse) -> None:
-    """Record that the candle writes since the last refresh left every 52-week statistic as it was."""
-    table = warehouse.candles_52wk
-    table.upsert(table.read().limit(0), f"{_LABEL_PREFIX}{warehouse.candles.version()}")
 
+def refresh_all(warehouse: Warehouse) -> None:
+    """`refresh_52wk` and `refresh_marks` side by side."""
+    reflected, changes = reflected_version(warehouse.run_marks), None
+    if reflected == reflected_version(warehouse.candles_52wk) and reflected not in (None, warehouse.candles.version()):
+        changes = Footprint.of(warehouse.candles.changed_keys(reflected))
+    in_parallel(warehouse.spark, partial(refresh_52wk, warehouse, changes), partial(refresh_marks, warehouse, changes))
 
-def refresh_52wk(warehouse: Warehouse) -> DataFrame | None:
-    """Bring the 52-week table up to date with the candle table.
+
+def refresh_52wk(warehouse: Warehouse, changes: Footprint | None = None) -> DataFrame | None:
+    """Bring the 52-week table up to date with the candle table, whose `changes` since then may be known already.
 
     Returns the recomputed rows with their `action`, and records their numbers per symbol in
     `refresh_counts`. Returns None if the table was current, or had to be filled for the first time.
     """
-    reflected, current = reflected_version(warehouse), warehouse.candles.version()
-    label = f"{_LABEL_PREFIX}{current}"
+    reflected, current = reflected_version(warehouse.candles_52wk), warehouse.candles.version()
+    label = reflecting(warehouse)
     if reflected is None:
-        warehouse.candles_52wk.replace(with_52wk_statistics(warehouse.candles.read()), label)
+        filled = with_52wk_statistics(warehouse.candles.read())
+        warehouse.candles_52wk.replace(gathered_by_period(filled), label)
     if reflected in (None, current):
         return None
 
-    changes = Spans.of(warehouse.candles.written_keys(reflected))
+    changes = changes or Footprint.of(warehouse.candles.changed_keys(reflected))
     affected = _affected_rows(warehouse.candles, reflected, changes)
     stored = warehouse.candles_52wk.read(within=changes.widened(days_after=YEAR_DAYS))
     outcomes = checkpoint(classify(affected, stored, CANDLE_KEY, _COMPARED).drop("stored"))
@@ -64,41 +76,44 @@ def refresh_52wk(warehouse: Warehouse) -> DataFrame | None:
     return outcomes
 
 
-def _affected_rows(candles: Table, after_version: int, changes: Spans) -> DataFrame:
-    """The 52-week row of every candle whose window holds a candle that was written after a version.
+def _affected_rows(candles: Table, after_version: int, changes: Footprint) -> DataFrame:
+    """The 52-week row of every candle whose window holds a candle that was changed after a version.
 
     A change reaches the windows of the 52 weeks after it, and these look 52 weeks back, so only that much
     is read around the `changes`. For new candles at the end of the table, most of that year is needed only
     as summaries. The pass that recomputes the windows also finds the newest run among the changes in each,
     which stamps the row; a row without one is not affected.
     """
-    last_change = F.timestamp_micros(F.lit(changes.latest))
-    newest = candles.written_keys().where(F.col("ts") >= last_change).agg(F.unix_micros(F.max("ts"))).first()[0]
-    reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), F.timestamp_micros(F.lit(newest or 0)))
-
-    history = changes.attach(candles.read(within=changes.widened(YEAR_DAYS, YEAR_DAYS), versions=True))
-    changed_by = highest(F.when(F.col(VERSION) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
+    around = changes.widened(YEAR_DAYS, YEAR_DAYS)
+    history = around.attach(candles.read(within=around.in_any_symbol(), versions=True))
+    reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), slice_start(candles.last_slice() + 1))
+    changed_by = highest(F.when(F.col(CHANGED_IN) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
     affected = with_52wk_statistics(history, between=reached, changed_by=changed_by).where(F.isnotnull("changed_by"))
     return affected.withColumn("job_run_id", F.nullif("changed_by", F.lit(_NO_RUN))).to(CANDLES_52WK.schema)
 
 
-def drift(candles: DataFrame, stored_52wk: DataFrame) -> DataFrame:
-    """(symbol, ts, problem) where a 52-week table differs from a full recomputation: missing, orphaned or stale.
+def refresh_marks(warehouse: Warehouse, changes: Footprint | None = None) -> None:
+    """Keep each run's newest candle for every symbol and time slice. Only the slices that were changed are redone."""
+    candles, reflected = warehouse.candles, reflected_version(warehouse.run_marks)
+    if reflected == candles.version():
+        return
+    if reflected is None:
+        touched = candles.read()
+    else:
+        changes = changes or Footprint.of(candles.changed_keys(reflected))
+        touched = changes.attach(candles.read(within=changes.in_any_symbol()))
+    newest = touched.groupBy("symbol", time_slice("ts").alias("slice"), "job_run_id").agg(F.max("ts").alias("ts"))
+    marks = newest.groupBy("symbol", "slice").agg(F.collect_list(F.struct("job_run_id", "ts")).alias("marks"))
+    warehouse.run_marks.upsert(marks, reflecting(warehouse))
+
 
-    The mean volume may differ in its last bit, as it depends on the order in which the volumes were added.
+def current_marks(warehouse: Warehouse) -> DataFrame:
+    """The warehouse's `high_water_marks`, without reading its candles if `refresh_marks` has seen them all.
+
+    Which runs count is looked up afresh, as one may fail or be purged later. Nothing is written.
     """
-    exact = [name for name in _COMPARED if name != "volume_52wk_avg"]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*CANDLE_KEY, F.struct(*exact).alias(name), F.col("volume_52wk_avg").alias(f"{name}_mean"))
-
-    fresh = with_52wk_statistics(candles).to(CANDLES_52WK.schema)
-    pairs = side(fresh, "fresh").join(side(stored_52wk, "stored"), list(CANDLE_KEY), "full")
-    mean, stored_mean = F.col("fresh_mean"), F.col("stored_mean")
-    same_mean = F.coalesce(F.abs(mean - stored_mean) <= 2e-7 * F.abs(mean), mean.eqNullSafe(stored_mean))
-    problem = (
-        F.when(F.isnull("stored"), "missing")
-        .when(F.isnull("fresh"), "orphaned")
-        .when((F.col("fresh") != F.col("stored")) | ~same_mean, "stale")
-    )
-    return pairs.select(*CANDLE_KEY, problem.alias("problem")).where(F.isnotnull("problem"))
+    if reflected_version(warehouse.run_marks) == warehouse.candles.version():
+        newest = warehouse.run_marks.read().select("symbol", F.inline("marks"))
+    else:
+        newest = warehouse.candles.read()
+    return high_water_marks(newest, warehouse.job_runs.read())

@@ -1,30 +1,46 @@
-"""Upserts into the stage tables. A row is stamped with a run and a time only when it really changes."""
+"""Upserts into the stage tables. A row is stamped with a run and a time only when it really changes.
+
+Each row also notes the newest version that each feed has offered for it, changed or not. An older one that comes
+in a later call therefore has no effect.
+"""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.calendar import instant
 from wickline.functions.strict_json import with_document
-from wickline.operators.spans import Spans
-from wickline.operators.upsert import classify, count_effects, latest, modified_rows, replay
-from wickline.schemas import CANDLE_KEY, CANDLE_PAYLOAD, CANDLE_VALUES, PROFILE_VALUES, STOCK_VALUES
-from wickline.scratch import checkpoint, materialize
-from wickline.session import in_parallel
+from wickline.operators.footprint import Footprint
+from wickline.operators.upsert import replay
+from wickline.schemas import (
+    CANDLE_KEY,
+    CANDLE_PAYLOAD,
+    CANDLE_VALUES,
+    FETCHED,
+    PROFILE_VALUES,
+    SOURCE,
+    STAMPS,
+    STOCK_VALUES,
+)
+from wickline.scratch import checkpoint
 from wickline.sources import screening
-from wickline.sources.candles import screen_updates, unfold
+from wickline.sources.candles import unfold
 from wickline.sources.listings import decode_listings
 from wickline.sources.profiles import decode_profiles
-from wickline.warehouse.layout import CANDLE_UPDATES, CANDLES, PROFILES, STOCKS, Warehouse
+from wickline.warehouse.layout import CANDLES, PROFILES, STOCKS, Warehouse
+from wickline.warehouse.table import CHANGED_IN
 
 _COMPARED = {STOCKS: STOCK_VALUES, PROFILES: PROFILE_VALUES, CANDLES: CANDLE_VALUES}
 
 
 def landed_offers(warehouse: Warehouse, source: str) -> DataFrame:
     """The typed rows inside one landing table."""
-    landed = warehouse.landing[source].read()
+    return typed_offers(warehouse.landing[source].read(), source)
+
+
+def typed_offers(landed: DataFrame, source: str) -> DataFrame:
+    """The typed rows inside a source's accepted payloads."""
     if source == CANDLES:
         return unfold(with_document(landed, "payload", CANDLE_PAYLOAD))
     if source == PROFILES:
@@ -32,55 +48,41 @@ def landed_offers(warehouse: Warehouse, source: str) -> DataFrame:
     return decode_listings(landed)
 
 
-def compare(warehouse: Warehouse, target: str, offers: DataFrame, label: str = "") -> DataFrame:
-    """The `replay` effects of applying the offers to a stage table in order.
+def compare(warehouse: Warehouse, target: str, offers: DataFrame, label: str = "", feed: str = FETCHED) -> DataFrame:
+    """The `replay` effects of applying a feed's offers to a stage table in order.
 
     If they were already written under `label`, the effects are the same as the first time.
     """
-    table = warehouse.stage[target]
-    stored = table.read(within=Spans.of(offers) if target == CANDLES else None, before=label)
-    return checkpoint(replay(offers, stored, table.spec.key, _COMPARED[target]))
+    table, touched = warehouse.stage[target], None
+    if target == CANDLES:
+        offers = checkpoint(offers)
+        touched = Footprint.of(offers)
+    stored = table.read(within=touched, before=label, versions=True)
+    return checkpoint(replay(offers, stored, table.spec.key, _COMPARED[target], applied=feed))
 
 
-def commit(warehouse: Warehouse, target: str, effects: DataFrame, now: datetime, label: str = "") -> None:
+def commit(
+    warehouse: Warehouse, target: str, effects: DataFrame, now: datetime, label: str = "", feed: str = FETCHED
+) -> None:
     """Write the outcome of `compare`, all or nothing and at most once per label."""
-    warehouse.stage[target].upsert(_stamped(effects.where("is_final"), now), label)
-
-
-def merge_updates(warehouse: Warehouse, candle_updates: DataFrame, now: datetime) -> DataFrame:
-    """Merge one batch of the update feed, of which only the newest version of each candle counts.
-
-    Updates without a time or a known symbol are quarantined, and `load_counts` gets the rows staged
-    and modified per run. Returns the batch's candles with their `action`: insert, update or noop.
-    """
-    screened = screen_updates(candle_updates, warehouse.stocks.read())
-    rejects = screening.rejected(screened).dropDuplicates(["source_id"])
-    outcomes, _ = in_parallel(
-        warehouse.spark,
-        partial(_classify_updates, warehouse, screening.accepted(screened)),
-        partial(warehouse.quarantine[CANDLE_UPDATES].upsert, rejects),
-    )
-    warehouse.candles.upsert(_stamped(modified_rows(outcomes), now))
-
-    counts = outcomes.groupBy("job_run_id", F.lit(CANDLE_UPDATES).alias("target")).agg(
-        F.count("*").alias("rows_staged"), F.count_if(F.col("action") != "noop").alias("rows_modified")
-    )
-    warehouse.load_counts.upsert(counts)
-    return outcomes
-
-
-def _classify_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    offers = latest(updates.select(*CANDLE_KEY, "source_id", "job_run_id", *CANDLE_VALUES), CANDLE_KEY, ["source_id"])
-    outcomes = classify(offers, warehouse.candles.read(within=Spans.of(updates)), CANDLE_KEY, CANDLE_VALUES)
-    return materialize(outcomes.withColumn("created", F.col("stored.created")).drop("stored"))
-
-
-def preview_updates(candles: DataFrame, stocks: DataFrame, candle_updates: DataFrame) -> DataFrame:
-    """Count per run and symbol what applying the updates one by one would do. Nothing is written."""
-    offers = screening.accepted(screen_updates(candle_updates, stocks))
-    effects = replay(offers.dropDuplicates(["source_id"]), Spans.of(offers).select(candles), CANDLE_KEY, CANDLE_VALUES)
-    return count_effects(effects, "job_run_id", "symbol")
-
-
-def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
-    return rows.withColumns({"created": F.coalesce("created", instant(now)), "modified": instant(now)})
+    table, changed = warehouse.stage[target], F.isnotnull("changed_by")
+    if_changed = {
+        **{name: F.col(name) for name in _COMPARED[target]},
+        "job_run_id": F.col("changed_by.job_run_id"),
+        "created": F.coalesce("stored.created", instant(now)),
+        "modified": instant(now),
+        SOURCE: F.col("changed_by.source_id"),
+        CHANGED_IN: F.lit(None),
+    }
+    version = F.struct("job_run_id", "source_id")
+    columns = {name: F.col(f"stored.{name}") for name in table.spec.notes}
+    columns |= {feed: version, "is_new": F.isnull("stored")}
+    columns |= {name: F.when(changed, value).otherwise(F.col(f"stored.{name}")) for name, value in if_changed.items()}
+    is_news = changed | ~version.eqNullSafe(F.col(f"stored.{feed}"))
+    table.upsert(effects.where(F.col("is_final") & is_news).withColumns(columns), label)
+
+
+def traced_candles(warehouse: Warehouse) -> DataFrame:
+    """The candles that input has inserted or changed since the import, with the id of the last row that did."""
+    written = warehouse.candles.read(versions=True).where(F.isnotnull(SOURCE))
+    return written.select(*CANDLE_KEY, "job_run_id", F.col(SOURCE).alias("response_id"), *CANDLE_VALUES, *STAMPS)

@@ -1,7 +1,7 @@
 """Declared schemas and constraints of every table and payload. Nothing is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -21,7 +21,10 @@ def struct(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its key, the columns that may be null and the parent table of each foreign key."""
+    """A table's columns, its key, the columns that may be null and the parent table of each foreign key.
+
+    `notes` are further stored columns that only the writers see. A table `by_period` is partitioned by its `ts`.
+    """
 
     name: str
     schema: T.StructType
@@ -29,6 +32,8 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     also_unique: tuple[str, ...] = ()
     parents: Mapping[str, "TableSpec"] = field(default_factory=dict)
+    notes: Mapping[str, T.DataType] = field(default_factory=dict)
+    by_period: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -93,8 +98,22 @@ JOB_RUNS = TableSpec(
 )
 LOAD_COUNTS = TableSpec(
     "load_counts",
-    struct(job_run_id=LONG, target=TEXT, rows_staged=LONG, rows_modified=LONG),
-    key=("job_run_id", "target"),
+    struct(job_run_id=LONG, target=TEXT, delivery=TEXT, rows_staged=LONG, rows_modified=LONG),
+    key=("job_run_id", "target", "delivery"),
+)
+RECEIPTS = TableSpec(
+    "receipts",
+    struct(target=TEXT, source_id=LONG, digest=LONG, job_run_id=LONG, symbol=TEXT, accepted=BOOLEAN),
+    key=("target", "source_id", "digest"),
+    optional=("job_run_id", "symbol"),
+)
+RUN_MARKS = TableSpec(
+    "run_marks",
+    struct(symbol=TEXT, slice=INT, marks=T.ArrayType(struct(job_run_id=LONG, ts=INSTANT))),
+    key=("symbol", "slice"),
+)
+REPAIR_COUNTS = TableSpec(
+    "repair_counts", struct(job_run_id=LONG, inserted=LONG, updated=LONG, deleted=LONG), key=("job_run_id",)
 )
 REFRESH_COUNTS = TableSpec(
     "refresh_counts",
@@ -102,7 +121,12 @@ REFRESH_COUNTS = TableSpec(
     key=("candles_version", "symbol"),
 )
 
-# Stage
+# Stage. A row notes the newest version that was fetched for it, the newest that the update feed sent,
+# and the id of the input row that last really changed it.
+
+FETCHED, FED, SOURCE = "_fetched", "_fed", "_source_id"
+_INPUT_VERSION = struct(job_run_id=LONG, source_id=LONG)
+_ORIGIN = {FETCHED: _INPUT_VERSION, SOURCE: LONG}
 
 STOCKS = TableSpec(
     "stage_stocks",
@@ -110,6 +134,7 @@ STOCKS = TableSpec(
     key=("symbol",),
     optional=("job_run_id",),
     parents={"job_run_id": JOB_RUNS},
+    notes=_ORIGIN,
 )
 _STOCK_AND_RUN = {"symbol": STOCKS, "job_run_id": JOB_RUNS}
 PROFILES = TableSpec(
@@ -118,6 +143,7 @@ PROFILES = TableSpec(
     key=("symbol",),
     optional=("job_run_id", "ipo"),
     parents=_STOCK_AND_RUN,
+    notes=_ORIGIN,
 )
 CANDLES = TableSpec(
     "stage_candles",
@@ -125,6 +151,8 @@ CANDLES = TableSpec(
     key=CANDLE_KEY,
     optional=("job_run_id", *CANDLE_VALUES),
     parents=_STOCK_AND_RUN,
+    notes=_ORIGIN | {FED: _INPUT_VERSION},
+    by_period=True,
 )
 CANDLES_52WK = TableSpec(
     "stage_candles_52wk",
@@ -142,8 +170,14 @@ CANDLES_52WK = TableSpec(
     key=CANDLE_KEY,
     optional=("job_run_id", "high_52wk", "low_52wk", "volume_52wk_avg", *CANDLE_VALUES),
     parents={"symbol": STOCKS},
+    by_period=True,
 )
 
+# The candles of an older warehouse, and its stored 52-week table.
+LEGACY_CANDLES = replace(CANDLES, name="legacy_candles")
+LEGACY_CANDLES_52WK = replace(CANDLES_52WK, name="legacy_candles_52wk")
+LEGACY = (LEGACY_CANDLES, LEGACY_CANDLES_52WK)
+
 STAGED = (STOCKS, PROFILES, CANDLES)
 STORED = (JOB_DEFINITIONS, JOB_RUNS, *STAGED)
 
@@ -217,3 +251,9 @@ REJECTS = TableSpec(
     key=("source_id",),
     optional=("symbol", "payload"),
 )
+REJECTED_CANDLES = TableSpec(
+    "rejected_candles",
+    T.StructType([*REJECTS.schema, *struct(from_epoch=LONG, to_epoch=LONG, line=TEXT)]),
+    key=("source_id",),
+    optional=("symbol", "payload", "from_epoch", "to_epoch", "line"),
+)

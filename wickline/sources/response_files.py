@@ -1,21 +1,24 @@
-"""Candle responses that a fetcher has left as JSON lines: `job_run_id=<run>/*`, `{"symbol": ..., "data": ...}`."""
+"""Candle responses that a fetcher has left as JSON lines, in one folder `job_run_id=<run>` per run.
+
+A line is `{"id": ..., "symbol": ..., "from": ..., "to": ..., "data": <payload>}`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.strict_json import with_document
-from wickline.schemas import CANDLE_PAYLOAD, TEXT, struct
+from wickline.schemas import CANDLE_PAYLOAD, LONG, TEXT, struct
 from wickline.sources.candles import array_length, first_mismatch
+from wickline.sources.screening import HTTP_OK
 
-RESPONSE_LINE = struct(symbol=TEXT, data=CANDLE_PAYLOAD)
+RESPONSE_LINE = struct(id=LONG, symbol=TEXT, data=CANDLE_PAYLOAD, **{"from": LONG, "to": LONG})
 CONDITIONS = ("corrupt", "without_candles", "ragged", "sound")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(job_run_id, symbol, document, condition, line) for every line; `condition` is one of `CONDITIONS`.
+    """Every `line` with its run, its request, its payload as `document`, and one of the `CONDITIONS`.
 
-    The run comes from the folder name, so a filter on it skips the other runs' files. Sound lines
-    are ready for `candles.unfold` once they are given a `source_id`.
+    The run comes from the folder name, so a filter on it skips the other runs' files.
     """
     texts = spark.read.text(folder)
     run = F.col("job_run_id") if "job_run_id" in texts.columns else F.lit(None)
@@ -29,13 +32,35 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     return lines.select(
         "job_run_id",
+        "document.id",
         "document.symbol",
+        F.col("document.from").alias("from_epoch"),
+        F.col("document.to").alias("to_epoch"),
         arrays.alias("document"),
         condition.alias("condition"),
         F.col("value").alias("line"),
     )
 
 
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines as answered responses that a load can take, each with its `line`. A corrupt one has no payload.
+
+    A line that gives no id is known by a negative hash of its run and text, whatever file it is in.
+    """
+    own_id = F.xxhash64("job_run_id", "line").bitwiseOR(F.lit(-(2**63)))
+    no_run = F.raise_error(f"the files must lie in folders named job_run_id=<run> inside {folder}")
+    return read_lines(spark, folder).select(
+        F.coalesce("id", own_id).alias("response_id"),
+        F.coalesce("job_run_id", no_run).alias("job_run_id"),
+        "symbol",
+        "from_epoch",
+        "to_epoch",
+        F.lit(HTTP_OK).alias("http_status"),
+        F.to_json("document").alias("payload"),
+        "line",
+    )
+
+
 def inspect_files(spark: SparkSession, folder: str, quarantine_folder: str) -> DataFrame:
     """Set the corrupt lines aside in a new folder, and count each run's lines by condition and its candles."""
     lines = read_lines(spark, folder)

@@ -11,8 +11,8 @@ from wickline.analytics.bars import bar_values
 from wickline.analytics.ranges import broken_levels, newest_candles, statistics_at, summarize_window, window_candles
 from wickline.functions.calendar import YEAR_DAYS, add_days, utc_date
 from wickline.functions.values import positive
+from wickline.operators.footprint import Footprint
 from wickline.operators.joins import lookup
-from wickline.operators.spans import Spans
 from wickline.operators.upsert import latest, newer_than_stored
 from wickline.schemas import (
     CANDLE_KEY,
@@ -33,7 +33,9 @@ from wickline.sources.candles import screen_updates
 from wickline.streaming.runner import StreamJob
 from wickline.warehouse.table import Table
 
-FED_CANDLES = TableSpec("fed_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, source_id=LONG), CANDLE_KEY)
+FED_CANDLES = TableSpec(
+    "fed_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, source_id=LONG), CANDLE_KEY, by_period=True
+)
 WEEKLY_BARS = TableSpec(
     "weekly_bars",
     struct(symbol=TEXT, week_start=DATE, **dict.fromkeys(PRICES, FLOAT), volume=DOUBLE, candles=LONG),
@@ -66,9 +68,10 @@ def weekly_bars(candle_updates: DataFrame, folder: str) -> StreamJob:
 
     def process(batch: DataFrame, label: str) -> None:
         updates = screening.accepted(screen_updates(batch))
-        spans = Spans.of(updates)
-        _store_newest(candles, updates, spans, label)
-        nearby = candles.read(within=spans.widened(days_before=7, days_after=7)).withColumn("week_start", _week_start())
+        footprint = Footprint.of(updates)
+        _store_newest(candles, updates, footprint, label)
+        nearby = candles.read(within=footprint.widened(days_before=7, days_after=7))
+        nearby = nearby.withColumn("week_start", _week_start())
         touched = updates.select("symbol", _week_start().alias("week_start")).distinct()
         weeks = nearby.groupBy(*WEEKLY_BARS.key).agg(*bar_values("ts"), F.count("*").alias("candles"))
         bars.upsert(weeks.join(touched, list(WEEKLY_BARS.key), "left_semi"), label)
@@ -79,7 +82,8 @@ def weekly_bars(candle_updates: DataFrame, folder: str) -> StreamJob:
 def latest_52wk(candle_updates: DataFrame, candles: DataFrame, stocks: DataFrame, folder: str) -> StreamJob:
     """Keep the 52-week statistics of each symbol's newest candle, starting from the stored `candles`.
 
-    That window only moves forward, so the job takes over just the last 52 weeks of each symbol.
+    That window only moves forward, so the job takes over just the last 52 weeks of each symbol, and a batch
+    does not open the periods that have left the windows of its symbols.
     """
     spark = candle_updates.sparkSession
     history, statistics = (Table(spark, f"{folder}/{spec.name}", spec) for spec in (FED_CANDLES, LATEST_52WK))
@@ -90,13 +94,14 @@ def latest_52wk(candle_updates: DataFrame, candles: DataFrame, stocks: DataFrame
 
     def process(batch: DataFrame, label: str) -> None:
         updates = screening.accepted(screen_updates(batch, stocks))
-        _store_newest(history, updates, Spans.of(updates), label)
+        _store_newest(history, updates, Footprint.of(updates), label)
 
         arrivals = newest_candles(updates).join(statistics.read(), "symbol", "left")
         window_end = F.greatest("window_end", "ts")
         touched = arrivals.where(F.col("window_end") >= add_days(window_end, -YEAR_DAYS))
         with cached(touched.select("symbol", window_end.alias("window_end"))) as window_ends:
-            statistics.upsert(statistics_at(history.read(), window_ends), label)
+            years = Footprint.of(window_ends.withColumnRenamed("window_end", "ts")).widened(days_before=YEAR_DAYS)
+            statistics.upsert(statistics_at(history.read(within=years.in_any_symbol()), window_ends), label)
 
     return StreamJob(candle_updates, process, statistics, folder)
 
@@ -126,6 +131,6 @@ def _week_start() -> Column:
     return F.trunc(utc_date("ts"), "week")
 
 
-def _store_newest(candles: Table, updates: DataFrame, spans: Spans, label: str) -> None:
+def _store_newest(candles: Table, updates: DataFrame, footprint: Footprint, label: str) -> None:
     offers = latest(updates.select(*FED_CANDLES.columns), CANDLE_KEY, ["source_id"])
-    candles.upsert(newer_than_stored(offers, candles.read(within=spans), CANDLE_KEY, ["source_id"]), label)
+    candles.upsert(newer_than_stored(offers, candles.read(within=footprint), CANDLE_KEY, ["source_id"]), label)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.spans import Spans
+from wickline.operators.footprint import Footprint
 from wickline.operators.upsert import latest, newer_than_stored
 from wickline.schemas import (
     CANDLE_KEY,
@@ -36,7 +36,7 @@ from wickline.warehouse.table import Table
 VERSION = {"job_run_id": LONG, "source_id": LONG}
 
 LIVE_CANDLES = TableSpec(
-    "live_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, **VERSION, pos=INT), CANDLE_KEY
+    "live_candles", struct(symbol=TEXT, ts=INSTANT, **CANDLE_VALUES, **VERSION, pos=INT), CANDLE_KEY, by_period=True
 )
 LIVE_PROFILES = TableSpec("live_profiles", struct(symbol=TEXT, **PROFILE_VALUES, **VERSION), ("symbol",))
 LIVE_STOCKS = TableSpec(
@@ -61,7 +61,7 @@ def candle_load(raw_candles: DataFrame, candles: DataFrame, stocks: DataFrame, f
 
     def merge(responses: DataFrame, label: str) -> None:
         offers = unfold(responses)
-        stored = table.read(within=Spans.of(offers))
+        stored = table.read(within=Footprint.of(offers))
         table.upsert(newer_than_stored(latest(offers, CANDLE_KEY, version), stored, CANDLE_KEY, version), label)
 
     return _screening_job(raw_candles, screen, merge, table, folder)

@@ -1,102 +1,142 @@
 """Named streaming jobs over the raw tables of an input folder.
 
-A job replays what is there and returns its final table. Given an interval as `every`, it keeps following
-the input tables' folders instead. Its tables and its checkpoint lie under `folder`, by default a new one
-in the shared checkpoint folder; starting it on the same folder again resumes it.
+A job works through what is there, `files_per_batch` files at a time, and returns its final table. Given an
+interval as `every`, it keeps looking for new files instead. The raw tables may lie in a folder of their own,
+`arrivals`. The job's tables and its checkpoint lie under `folder`, by default a new one in the shared checkpoint
+folder; starting it on the same folder again resumes it.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.schemas import CANDLE_UPDATES, RAW_CANDLES, RAW_LISTINGS, RAW_PROFILES, TableSpec
 from wickline.scratch import new_folder
 from wickline.sources.tables import Inputs
 from wickline.streaming import feed, loads, monitors
-from wickline.streaming.runner import replay, watch
+from wickline.streaming.runner import FILES_PER_BATCH, follow
 
 
-@dataclass(frozen=True)
 class _Place:
     """Where a job finds its input and keeps its tables."""
 
-    inputs: Inputs
-    folder: str
-    follows: bool
-
-    @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, folder: str | None, every: str | None) -> "_Place":
-        return cls(Inputs(spark, data_dir), folder or new_folder(spark, "stream"), follows=bool(every))
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None, arrivals: str | None, batch_files: int):
+        self.inputs, self.folder = Inputs(spark, data_dir), folder or new_folder(spark, "stream")
+        self._arrivals, self._batch_files = Inputs(spark, arrivals or data_dir), batch_files
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        if self.follows:
-            return watch(self.inputs.spark, self.inputs.path(spec), spec)
-        return replay(self.inputs, spec, self.folder)
+        return follow(self._arrivals, spec, self.folder, self._batch_files)
 
 
 def stream_load_stocks(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """The stock table kept current from listing entries, with when each symbol was last listed."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     job = loads.stock_load(place.stream(RAW_LISTINGS), place.inputs.stocks, place.folder)
     return job.run(every).drop(*loads.VERSION)
 
 
 def stream_load_profiles(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """The profile table with responses merged in as they arrive."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     job = loads.profile_load(place.stream(RAW_PROFILES), place.inputs.profiles, place.inputs.stocks, place.folder)
     return job.run(every).drop("job_run_id").withColumnRenamed("source_id", "response_id")
 
 
 def stream_load_candles(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """The candle table with responses merged in as they arrive."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     job = loads.candle_load(place.stream(RAW_CANDLES), place.inputs.candles, place.inputs.stocks, place.folder)
     return job.run(every).drop("job_run_id", "pos").withColumnRenamed("source_id", "response_id")
 
 
 def stream_latest_52wk(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Each symbol's current 52-week statistics, kept live under new, late and corrected candles."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     job = feed.latest_52wk(place.stream(CANDLE_UPDATES), place.inputs.candles, place.inputs.stocks, place.folder)
     return job.run(every)
 
 
 def stream_weekly_bars(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Weekly bars kept from a feed in which candles are revised and come late."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     return feed.weekly_bars(place.stream(CANDLE_UPDATES), place.folder).run(every)
 
 
 def stream_breakout_alerts(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """One alert for each arriving candle that breaks its symbol's stored 52-week range."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     return feed.breakout_alerts(place.stream(CANDLE_UPDATES), place.inputs.candles, place.folder).run(every)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Answered, throttled and failed requests per quarter of an hour."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     return monitors.fetch_health(place.stream(RAW_CANDLES), place.stream(RAW_PROFILES), place.folder).run(every)
 
 
 def stream_symbol_completion(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Which symbols of a run have both their candles and their profile."""
-    place = _Place.of(spark, data_dir, folder, every)
+    place = _Place(spark, data_dir, folder, arrivals, files_per_batch)
     return monitors.symbol_completion(place.stream(RAW_CANDLES), place.stream(RAW_PROFILES), place.folder).run(every)

@@ -7,21 +7,24 @@ that had finished are skipped and the others are made, so no row is lost or doub
 No job sets a watermark by default, because a correction counts however late it comes.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline import files
-from wickline.schemas import REJECTS, TableSpec
+from wickline.schemas import INSTANT, LONG, REJECTS, TEXT, TableSpec, struct
+from wickline.scratch import checkpoint
 from wickline.session import default_settings, single_machine_settings
 from wickline.sources import screening
 from wickline.sources.tables import Inputs, read_files
 from wickline.warehouse.table import Table
 
-_FILES_PER_BATCH = 1_000
+FILES_PER_BATCH = 1_000
+
+_INPUT_FILES = TableSpec("input_files", struct(path=TEXT, modificationTime=INSTANT, length=LONG), ("path",))
 
 # State in RocksDB is not limited by memory, and with a changelog a batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -66,24 +69,30 @@ class StreamJob:
         return self.table.read()
 
 
-def watch(spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
-    """The files that arrive in `folder`, as a stream."""
-    return read_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, spec)
+def watch(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A file, or the files that arrive in a folder, as a stream."""
+    parent, _, name = files.as_glob(files.qualified(spark, path)).rpartition("/")
+    # Spark streams a single file only if a pattern names it.
+    pattern = f"{parent}/{{{name.removesuffix('.json')}}}" + ".json" * name.endswith(".json")
+    return read_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), pattern, spec)
 
 
-def replay(inputs: Inputs, spec: TableSpec, job_folder: str) -> DataFrame:
-    """A stored input table as a stream of several batches.
+def follow(inputs: Inputs, spec: TableSpec, job_folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """An input table as a stream, read where it lies, whatever its number of files.
 
-    A table of many files is replayed where it lies. A file is the smallest unit of a stream, so a single
-    one is cut in two under the job's folder, where a job that is started again finds the same parts.
+    Spark takes each file name once. So a file that was written anew since the job last started is copied
+    under the job's folder, which is streamed too. Its old rows then come a second time, as any row may.
     """
-    spark, folder, rows = inputs.spark, inputs.path(spec), inputs.read(spec)
-    if len(rows.inputFiles()) < 2:
-        folder = f"{job_folder}/replay/{spec.name}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 2)).parquet(folder, mode="append")
-        rows = read_files(spark.read, folder, spec)
-    return watch(spark, folder, spec, min(math.ceil(len(rows.inputFiles()) / 2), _FILES_PER_BATCH))
+    spark, rewritten = inputs.spark, f"{job_folder}/rewritten/{spec.name}"
+    known = Table(spark, f"{job_folder}/input_files/{spec.name}", _INPUT_FILES)
+    present = spark.read.format("binaryFile").load(files.as_glob(inputs.path(spec))).select(*_INPUT_FILES.columns)
+    present = checkpoint(present)
+    changed = present.subtract(known.read()).join(known.read(), "path", "left_semi")
+    if paths := [files.as_glob(row["path"]) for row in changed.collect()]:
+        rows = reduce(DataFrame.union, (read_files(spark.read, path, spec) for path in paths))
+        rows.write.parquet(rewritten, mode="append")
+    known.replace(present)
+    return watch(spark, inputs.path(spec), spec, files_per_batch).union(watch(spark, rewritten, spec, files_per_batch))
 
 
 def quarantine(screened: DataFrame, folder: str, label: str) -> None:

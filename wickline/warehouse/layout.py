@@ -1,6 +1,6 @@
 """The layers of a warehouse folder: ledger, landing, quarantine, stage and the report views on top."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,54 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import schemas
 from wickline.scratch import new_folder
 from wickline.session import in_parallel
+from wickline.warehouse.reports import CALCULATED_52WK, Reports
 from wickline.warehouse.table import Table
 
 STOCKS, PROFILES, CANDLES, CANDLES_52WK = "stocks", "company_profiles", "candles", "candles_52wk"
 CANDLE_UPDATES = "candle_updates"
+VIEWS = (STOCKS, PROFILES, CANDLES, CANDLES_52WK, CALCULATED_52WK)
 
 
 class Warehouse:
     """The tables under `root`, or under a new folder in the shared checkpoint folder.
 
-    A table that has not been written yet reads as empty.
+    A table that has not been written yet reads as empty. Every write to a stage table renews its report view.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "warehouse")
         self.tables: list[Table] = []
+        self.reports = Reports(spark, self.root)
 
         self.job_definitions = self._add("ledger/job_definitions", schemas.JOB_DEFINITIONS)
         self.job_runs = self._add("ledger/job_runs", schemas.JOB_RUNS)
         self.load_counts = self._add("ledger/load_counts", schemas.LOAD_COUNTS)
         self.refresh_counts = self._add("ledger/refresh_counts", schemas.REFRESH_COUNTS)
+        self.repair_counts = self._add("ledger/repair_counts", schemas.REPAIR_COUNTS)
+        self.receipts = self._add("ledger/receipts", schemas.RECEIPTS)
+        self.run_marks = self._add("ledger/run_marks", schemas.RUN_MARKS)
         self.candle_requests = self._add("ledger/candle_requests", schemas.CANDLE_REQUESTS)
 
         landed = {STOCKS: schemas.LANDED, PROFILES: schemas.LANDED, CANDLES: schemas.LANDED_CANDLES}
         self.landing = {source: self._add(f"landing/{source}", spec) for source, spec in landed.items()}
-        self.quarantine = {
-            source: self._add(f"quarantine/{source}", schemas.REJECTS) for source in (*landed, CANDLE_UPDATES)
-        }
-
-        self.stocks = self._add(f"stage/{STOCKS}", schemas.STOCKS)
-        self.profiles = self._add(f"stage/{PROFILES}", schemas.PROFILES)
-        self.candles = self._add(f"stage/{CANDLES}", schemas.CANDLES)
-        self.candles_52wk = self._add(f"stage/{CANDLES_52WK}", schemas.CANDLES_52WK)
-        self.stage = {
-            STOCKS: self.stocks,
-            PROFILES: self.profiles,
-            CANDLES: self.candles,
-            CANDLES_52WK: self.candles_52wk,
-        }
-
-    def _add(self, name: str, spec: schemas.TableSpec) -> Table:
-        self.tables.append(Table(self.spark, f"{self.root}/{name}", spec))
+        rejects = dict.fromkeys((*landed, CANDLE_UPDATES), schemas.REJECTS) | {CANDLES: schemas.REJECTED_CANDLES}
+        self.quarantine = {source: self._add(f"quarantine/{source}", spec) for source, spec in rejects.items()}
+
+        staged = zip((STOCKS, PROFILES, CANDLES, CANDLES_52WK), (*schemas.STAGED, schemas.CANDLES_52WK), strict=True)
+        self.stage = {name: self._add(f"stage/{name}", spec, partial(self.publish, name)) for name, spec in staged}
+        self.stocks, self.profiles, self.candles, self.candles_52wk = self.stage.values()
+
+    def _add(self, name: str, spec: schemas.TableSpec, on_commit: Callable[[], None] = lambda: None) -> Table:
+        self.tables.append(Table(self.spark, f"{self.root}/{name}", spec, on_commit))
         return self.tables[-1]
 
     def table(self, name: str) -> Table:
         """A ledger or stage table by its declared name."""
         return {table.spec.name: table for table in self.tables}[name]
 
+    def rows_of(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.table(spec.name).read()
+
     def create(self) -> None:
         """Create each missing table, empty and with its declared schema."""
         in_parallel(self.spark, *(table.create for table in self.tables))
@@ -65,11 +66,15 @@ class Warehouse:
         in_parallel(self.spark, *(partial(self.table(name).create, rows) for name, rows in rows_by_name.items()))
 
     def publish(self, *names: str) -> None:
-        """Point the views `report_<name>`, by default all four, at the current rows of their stage tables."""
-        for name in names or self.stage:
-            self.stage[name].read().drop("job_run_id").createOrReplaceTempView(f"report_{name}")
+        """Put the named views, by default all five, into the catalog under `reports.namespace`."""
+        for name in names or VIEWS:
+            if name == CALCULATED_52WK:
+                self.publish(CANDLES)
+                self.reports.publish_calculated(CANDLES)
+            else:
+                self.reports.publish(name, self.stage[name])
 
     def report(self, name: str) -> DataFrame:
-        """Publish one report view and read it."""
+        """Read a report view, which is published first if this catalog lacks it."""
         self.publish(name)
-        return self.spark.table(f"report_{name}")
+        return self.spark.table(f"{self.reports.namespace}.{name}")

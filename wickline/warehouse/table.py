@@ -1,37 +1,39 @@
 """Atomic upserts on plain Parquet, which has no MERGE.
 
-Every write goes to a new numbered folder, and counts once Spark has put its `_SUCCESS` marker there:
+Every write goes to a new numbered folder, and counts once a `_SUCCESS` marker is there:
 
-    stage/candles/00000001-snapshot-/            the whole table
-    stage/candles/00000018-digest-/              all changes since that snapshot, merged
-    stage/candles/00000019-changes-run-175/      rows inserted (is_new=true) or replaced since then
+    stage/candles/00000001-snapshot-/period=235/         the whole table; candles by periods of twelve weeks
+    stage/candles/00000002-changes-batch-7/is_new=true/  rows inserted, or else replaced, since then
 
 So a write costs only as much as the rows it changes, a reader never sees half of one, and nothing is
 ever overwritten or deleted. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wickline import files
-from wickline.operators.spans import Spans
-from wickline.schemas import TableSpec
+from wickline.functions.calendar import SLICE_DAYS, time_slice
+from wickline.operators.footprint import Footprint
+from wickline.schemas import LONG, TableSpec, struct
 from wickline.session import default_settings, literal_rows
 
-VERSION = "_version"
+# The write that stored a row, and the one that last changed more of it than its notes.
+VERSION, CHANGED_IN = "_version", "_changed_in"
 
-# After this many writes the changes are merged: into a digest, or into a snapshot if they are this share of the table.
+PERIOD_SLICES = 3
+
+# The changes are folded into a new snapshot once there are more than so many, and they are this share of the table.
 COMPACT_AFTER = 16
 SNAPSHOT_SHARE = 0.1
 
-_SNAPSHOT, _DIGEST, _CHANGES = "snapshot", "digest", "changes"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_DIGEST}|{_CHANGES})-([\w-]*)")
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_CHANGES})-([\w-]*)")
 _MARKER, _INSERTED, _REPLACED = "_SUCCESS", "is_new=true", "is_new=false"
 
 # Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
@@ -43,27 +45,24 @@ class Commit:
     """A finished write. `added` and `replacing` are its folders of rows with new keys and with maybe known ones."""
 
     version: int
-    kind: str
+    is_snapshot: bool
     label: str
     folder: str
     added: str | None
     replacing: str | None
 
-    @property
-    def is_snapshot(self) -> bool:
-        return self.kind == _SNAPSHOT
-
 
 class Table:
-    """A keyed table at `path`.
+    """A keyed table at `path`. `on_commit` is called after each write.
 
-    A write may carry a `label` that names the unit of work, such as a run or a micro-batch. A label
+    A write may carry a `label` that names the unit of work, such as a delivery or a micro-batch. A label
     is committed at most once, which makes it safe to repeat that work after a crash.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
-        self._file_schema = T.StructType([*spec.schema, T.StructField(VERSION, T.LongType())])
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, on_commit: Callable[[], None] = lambda: None):
+        self.spark, self.path, self.spec, self._on_commit = spark, path, spec, on_commit
+        columns = {field.name: field.dataType for field in spec.schema}
+        self.file_schema = struct(**columns, **spec.notes, **{VERSION: LONG, CHANGED_IN: LONG})
         self._seen: dict[str, Commit | None] = {}
 
     def commits(self) -> list[Commit]:
@@ -72,6 +71,12 @@ class Table:
         self._seen = found
         return [commit for commit in found.values() if commit]
 
+    def live(self, before: str = "") -> list[Commit]:
+        """The writes that make up the table, or did before the one labelled `before`: a snapshot and its changes."""
+        commits = list(takewhile(lambda commit: not before or commit.label != before, self.commits()))
+        start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
+        return [commit for commit in commits[start:] if commit.added or commit.replacing]
+
     def version(self) -> int:
         """The number of the latest finished write; 0 if the table does not exist."""
         return max((commit.version for commit in self.commits()), default=0)
@@ -80,51 +85,58 @@ class Table:
         """Whether a write with this label has finished."""
         return bool(label) and any(commit.label == label for commit in self.commits())
 
-    def read(self, *, within: Spans | None = None, before: str = "", versions: bool = False) -> DataFrame:
+    def read(self, *, within: Footprint | None = None, before: str = "", versions: bool = False) -> DataFrame:
         """The current rows, or those from before the write labelled `before`, if there is one.
 
-        `within` narrows the rows before replaced ones are weeded out, which can take a shuffle. With `versions`,
-        the column `_version` tells which write last touched a row. Later writes do not alter the result.
+        `within` skips the other periods' files, and narrows the rows before replaced ones are weeded out. With
+        `versions` come the table's notes, `_version` and `_changed_in`. Later writes do not alter the result.
         """
-        commits = list(takewhile(lambda commit: not before or commit.label != before, self.commits()))
-        rows = self._merged(_live(commits), within)
-        return rows if versions else rows.drop(VERSION)
+        rows = self._merged(self.live(before), within)
+        return rows if versions else rows.select(*self.spec.columns)
+
+    def changed_keys(self, after_version: int) -> DataFrame:
+        """The keys that were changed after a version, some maybe more than once. Older files are not opened."""
+        rows = self._scan([commit for commit in self.live() if commit.version > after_version])
+        return rows.where(F.col(CHANGED_IN) > after_version).select(*self.spec.key)
 
-    def changes(self, after_version: int) -> DataFrame:
-        """The current rows that were written after a version. Older files are not opened."""
-        return self._merged(self._live_after(after_version)).where(F.col(VERSION) > after_version).drop(VERSION)
+    def slices(self) -> list[int]:
+        """The time slices of the periods in which a table of candles has rows. The snapshot's files are not opened."""
+        return self._slices(self._scan(self.live()[1:]).select(_period("ts")).distinct().collect())
 
-    def written_keys(self, after_version: int = 0) -> DataFrame:
-        """The keys of `changes`, straight from the files, so a key that was replaced may come more than once."""
-        rows = self._scan(_folders(self._live_after(after_version)))
-        return rows.where(F.col(VERSION) > after_version).select(*self.spec.key)
+    def last_slice(self) -> int:
+        """The last of the `slices`, or 0."""
+        newest = self._scan(self.live()[1:]).orderBy(F.desc("ts")).select(_period("ts")).take(1)
+        return max(self._slices(newest), default=0)
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Write the table, empty or with these first rows, unless it exists."""
         if not self.commits():
-            self.replace(self._scan([]) if rows is None else rows)
+            self._write(rows, _SNAPSHOT)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        if self.commits() and not self.read().isEmpty():
-            self.replace(self._scan([]))
+        if self.live():
+            self._write(None, _SNAPSHOT)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         if not self.has(label):
             self._write(rows, _SNAPSHOT, label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace `rows`, which hold each key once.
+    def upsert(self, rows: DataFrame | None, label: str = "") -> None:
+        """Insert or replace `rows`, which hold each key once. Without rows, only the label is recorded.
 
         An `is_new` column may mark the keys that the table is known to lack. Readers add those rows
         without any join, so only real replacements have to be matched against the rest of the table.
+        A row that brings its `_changed_in` along does not count as changed.
         """
         if self.has(label):
             return
-        if len(live := _live(self.commits())) > COMPACT_AFTER:
-            self._shorten(live)
-        self._write(rows if "is_new" in rows.columns else rows.withColumn("is_new", F.lit(False)), _CHANGES, label)
+        if len(live := self.live()) > COMPACT_AFTER:
+            sizes = [files.size_in_bytes(self.spark, commit.folder) for commit in live]
+            if sum(sizes[1:]) >= SNAPSHOT_SHARE * sum(sizes):
+                self.compact()
+        self._write(rows, _CHANGES if live else _SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Insert `rows`, whose keys the table is known to lack."""
@@ -132,85 +144,97 @@ class Table:
 
     def compact(self) -> None:
         """Fold the changes since the last snapshot into a new one."""
-        if any(not commit.is_snapshot for commit in _live(self.commits())):
-            self._write(self.read(versions=True), _SNAPSHOT, keep_versions=True)
+        if any(not commit.is_snapshot for commit in self.live()):
+            self._write(self.read(versions=True), _SNAPSHOT)
 
     def superseded(self) -> list[Commit]:
         """The writes that a new reader no longer needs. The last labelled one is kept for restarts."""
         commits = self.commits()
-        needed = set(_live(commits))
-        if labelled := [commit for commit in commits if commit.label]:
-            needed.add(labelled[-1])
+        needed = {*self.live(), *commits[-1:], *[commit for commit in commits if commit.label][-1:]}
         return [commit for commit in commits if commit not in needed]
 
-    def _shorten(self, live: Sequence[Commit]) -> None:
-        """Merge many small writes, without rewriting a large snapshot for the sake of a few changes."""
-        sizes = {commit: files.size_in_bytes(self.spark, commit.folder) for commit in live}
-        changes = [commit for commit in live if not commit.is_snapshot]
-        if sum(sizes[commit] for commit in changes) >= SNAPSHOT_SHARE * sum(sizes.values()):
-            self.compact()
-            return
-        added = self._scan([commit.added for commit in changes]).withColumn("is_new", F.lit(True))
-        replacing = self._scan([commit.replacing for commit in changes]).withColumn("is_new", F.lit(False))
-        self._write(self._without_replaced(added.union(replacing), replacing), _DIGEST, keep_versions=True)
+    def _slices(self, changed_periods: list[Row]) -> list[int]:
+        names = [name for snapshot in self.live()[:1] for name in files.list_names(self.spark, snapshot.folder)]
+        periods = {int(name.removeprefix("period=")) for name in names if name.startswith("period=")}
+        periods.update(period for (period,) in changed_periods)
+        return [period * PERIOD_SLICES + step for period in sorted(periods) for step in range(PERIOD_SLICES)]
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "", *, keep_versions: bool = False) -> None:
+    def _write(self, rows: DataFrame | None, kind: str, label: str = "") -> None:
         started = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
         version = 1 + max((int(parts[1]) for parts in started if parts), default=0)
         if not _FOLDER_NAME.fullmatch(name := f"{version:08d}-{kind}-{label}"):
             raise ValueError(f"a label must be usable in a folder name: {label!r}")
 
-        partitions = [] if kind == _SNAPSHOT else ["is_new"]
-        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.spec.schema]
-        rows = rows.selectExpr(*columns, VERSION if keep_versions else f"{version}L AS {VERSION}", *partitions)
-        if "ts" in self.spec.key:
-            rows = rows.sortWithinPartitions(*partitions, "ts")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partitions)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(f"{self.path}/{name}")
+        if rows is None:
+            files.write_text(self.spark, f"{self.path}/{name}/{_MARKER}", self.spec.schema.json())
+        else:
+            partitions = ["is_new"] if kind == _CHANGES else ["period"] if self.spec.by_period else []
+            writer = self._laid_out(rows, version, partitions).write.partitionBy(*partitions)
+            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        self._on_commit()
+
+    def _laid_out(self, rows: DataFrame, version: int, partitions: list[str]) -> DataFrame:
+        """The columns of the files, with null for missing notes, in an order that lets statistics skip most pages.
+
+        Within a period that is by symbol, but the few candles that were modified long after it come last.
+        """
+        given = set(rows.columns)
+        values = {name: f"`{name}`" if name in given else "NULL" for name in (*self.spec.notes, CHANGED_IN)}
+        values |= {VERSION: version, CHANGED_IN: f"coalesce({values[CHANGED_IN]}, {version})"}
+        columns = [
+            f"CAST({values.get(field.name, f'`{field.name}`')} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in self.file_schema
+        ]
+        if "is_new" in partitions:
+            columns.append("is_new" if "is_new" in given else "false AS is_new")
+        rows = rows.selectExpr(*columns)
+        if not self.spec.by_period:
+            return rows
+        revised = [_period("modified") > F.col("period") + 1] if "modified" in self.spec.columns else []
+        order = dict.fromkeys([*partitions, "period"])
+        rows = rows.withColumn("period", _period("ts")).sortWithinPartitions(*order, *revised, *self.spec.key)
+        return rows if "period" in partitions else rows.drop("period")
 
     def _inspect(self, name: str) -> Commit | None:
         folder, parts = f"{self.path}/{name}", _FOLDER_NAME.fullmatch(name)
-        if not parts or not files.exists(self.spark, f"{folder}/{_MARKER}"):
+        inside = files.list_names(self.spark, folder) if parts else []
+        if _MARKER not in inside:
             return None
         if parts[2] == _SNAPSHOT:
-            return Commit(int(parts[1]), parts[2], parts[3], folder, added=folder, replacing=None)
-        inside = files.list_names(self.spark, folder)
+            return Commit(int(parts[1]), True, parts[3], folder, folder if len(inside) > 1 else None, None)
         added, replacing = (f"{folder}/{part}" if part in inside else None for part in (_INSERTED, _REPLACED))
-        return Commit(int(parts[1]), parts[2], parts[3], folder, added, replacing)
-
-    def _live_after(self, version: int) -> list[Commit]:
-        return [commit for commit in _live(self.commits()) if commit.version > version]
-
-    def _merged(self, commits: Sequence[Commit], within: Spans | None = None) -> DataFrame:
-        rows = self._scan(_folders(commits))
-        if within:
-            rows = within.select(rows)
-        replacing = [commit.replacing for commit in commits[1:]]
-        return self._without_replaced(rows, self._scan(replacing)) if any(replacing) else rows
-
-    def _without_replaced(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
-        later = replacements.selectExpr(*(f"`{name}` AS `_later_{name}`" for name in (*self.spec.key, VERSION)))
+        return Commit(int(parts[1]), False, parts[3], folder, added, replacing)
+
+    def _merged(self, commits: Sequence[Commit], within: Footprint | None = None) -> DataFrame:
+        rows = within.select(self._scan(commits, within)) if within else self._scan(commits)
+        if not (replacing := [commit.replacing for commit in commits[1:] if commit.replacing]):
+            return rows
+        renamed = (f"`{name}` AS `_later_{name}`" for name in (*self.spec.key, VERSION))
+        later = self._files(replacing).selectExpr(*renamed)
         same_key = " AND ".join(f"`{name}` = `_later_{name}`" for name in self.spec.key)
         return rows.join(later, F.expr(f"{same_key} AND {VERSION} < _later_{VERSION}"), "left_anti")
 
-    def _scan(self, folders: Sequence[str | None]) -> DataFrame:
-        # Spark reads a path as a glob pattern.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders if folder]
-        if not paths:
-            return literal_rows(self.spark, [], self._file_schema)
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+    def _scan(self, commits: Sequence[Commit], within: Footprint | None = None) -> DataFrame:
+        folders = [folder for commit in commits for folder in (commit.added, commit.replacing) if folder]
+        if not folders:
+            return literal_rows(self.spark, [], self.file_schema)
+        if not (self.spec.by_period and commits[0].is_snapshot):
+            return self._files(folders)
+        snapshot = self._files(folders[:1])
+        if within:
+            periods = {own // PERIOD_SLICES for own in within.reached_slices()}
+            snapshot = snapshot.where(F.col("period").isin(sorted(periods)))
+        return snapshot.drop("period").union(self._files(folders[1:])) if folders[1:] else snapshot.drop("period")
+
+    def _files(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.file_schema).parquet(*map(files.as_glob, folders))
 
 
-def _live(commits: Sequence[Commit]) -> list[Commit]:
-    """The writes that make up the table: a snapshot stands for all before it, a digest for the changes before it."""
-    live = []
-    for commit in commits:
-        if commit.kind != _CHANGES:
-            live = [older for older in live if older.is_snapshot and commit.kind == _DIGEST]
-        live.append(commit)
-    return live
+def gathered_by_period(rows: DataFrame) -> DataFrame:
+    """For a snapshot that comes from many small tasks, each of which would write a small file into every period."""
+    return rows.withColumn("period", _period("ts")).hint("rebalance", "period").drop("period")
 
 
-def _folders(commits: Sequence[Commit]) -> list[str | None]:
-    return [folder for commit in commits for folder in (commit.added, commit.replacing)]
+def _period(stamp: str) -> Column:
+    return time_slice(stamp, PERIOD_SLICES * SLICE_DAYS)
