@@ -1,14 +1,13 @@
 """Small corpora. All texts are made up for the tests."""
 
 import random
-from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import wickline.llm
+from wickline import plain_sql
 from wickline.session import literal_rows
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,4 +47,4 @@ def run_sql(name, data_dir):
     with duckdb.connect() as connection:
         for view in ("documents", "pages", "embeddings"):
             connection.read_parquet(f"{data_dir}/{view}.parquet").create_view(view)
-        return connection.sql(Path(wickline.llm.__file__).with_name("sql").joinpath(f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(plain_sql.statements()[name]).to_arrow_table()

@@ -42,7 +42,8 @@ def test_calls_and_results_come_in_topological_order_as_canonical_json(spark):
     (record,) = records.collect()
     parsed = json.loads(record.json)["messages"]
     assert record[:6] == (1, 0, 7, 4, True, [])
-    assert [own["id"] for own in parsed[1]["tool_calls"]] == [own["tool_call_id"] for own in parsed[2:6]] == list("abcd")
+    assert [own["id"] for own in parsed[1]["tool_calls"]] == list("abcd")
+    assert [own["tool_call_id"] for own in parsed[2:6]] == list("abcd")
     assert '"arguments":{"n":2,"z":[1,{"a":"é","b":null}]}' in record.json
     assert record.json == json.dumps({"messages": parsed}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     plan = records._jdf.queryExecution().executedPlan().toString()
@@ -85,7 +86,8 @@ def test_a_long_conversation_continues_in_parts(spark):
 
 def test_conversations_without_tool_columns_survive_a_round_trip(spark, sample_dir):
     records = chats.format_chats(queries.read_table(spark, sample_dir, "conversations"), {}).collect()
-    found = [(row.conv_id, own["role"], own["content"]) for row in sorted(records) for own in json.loads(row.json)["messages"]]
+    parsed = [(row.conv_id, own) for row in sorted(records) for own in json.loads(row.json)["messages"]]
+    found = [(conv_id, own["role"], own["content"]) for conv_id, own in parsed]
     stored = sorted(stored_rows(sample_dir, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
     assert found == [(row["conv_id"], row["role"], row["text"]) for row in stored]
 
@@ -98,10 +100,12 @@ def test_schemas_are_checked_at_every_depth(spark):
     tags = {"type": "array", "items": {"type": "string", "pattern": "^a", "maxLength": 3}, "minItems": 1}
     number = {"type": ["number", "null"], "minimum": 0, "maximum": 9}
     members = {"tags": tags, "n": number, "mode": {"enum": ["on", 1]}, "inner": {"required": ["x"]}}
-    schema = {"type": "object", "properties": members, "required": ["tags"], "additionalProperties": {"type": "boolean"}}
-    sound = ['"tags":["ab"]', '"tags":["a"],"n":null,"mode":1.0,"inner":{"x":null},"flag":true', '"tags":["a"],"inner":5']
+    schema = {"type": "object", "properties": members, "required": ["tags"]}
+    schema["additionalProperties"] = {"type": "boolean"}
+    sound = ['"tags":["ab"]', '"tags":["a"],"n":null,"mode":1.0,"inner":{"x":null},"b":true', '"tags":["a"],"inner":5']
     faulty = ["", '"tags":[]', '"tags":["b"]', '"tags":["abcd"]', '"tags":[1]', '"tags":[null]', '"tags":"a"']
-    faulty += [f'"tags":["a"],{more}' for more in ('"n":"1"', '"n":9.5', '"mode":"1"', '"mode":null', '"inner":{}', '"x":0')]
+    additions = ['"n":"1"', '"n":9.5', '"mode":"1"', '"mode":null', '"inner":{}', '"x":0']
+    faulty += [f'"tags":["a"],{more}' for more in additions]
     texts = [f"{{{members}}}" for members in sound + faulty] + ["null", "[]"]
     values = table(spark, "text string", zip(texts)).select(parse_strictly(F.col("text")).alias("value"))
     verdicts = [row[0] for row in values.select(conforms(F.col("value"), schema)).collect()]

@@ -3,7 +3,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing_columns
 from wickline.llm import languages, queries
@@ -71,7 +70,7 @@ def test_without_labelled_text_every_language_is_undetermined(spark):
 
 
 def test_the_sample_holds_the_least_keys_of_each_stratum_however_many_rows_repeat(spark):
-    rows = spark.range(9000).select((F.col("id") < 5).alias("rare"), F.xxhash64(F.least("id", F.lit(1000))).alias("key"))
+    rows = spark.range(9000).selectExpr("id < 5 AS rare", "xxhash64(least(id, 1000)) AS key")
     distinct = sorted(set(rows.collect()))
     assert sorted(bounded_sample(rows, "rare", "key", 40, 2).collect()) == distinct[:40] + distinct[-5:]
     with pytest.raises(ValueError, match="more than 1"):

@@ -76,7 +76,7 @@ def test_the_mix_equals_a_walk_through_each_source_in_key_order(spark, odd_rows,
 
     mixed = mixing.mix(docs, recipe)
     assert mixed.select("document.*").columns == docs.columns
-    found = Counter((row.document.doc_id, row.epoch, tuple(row.document.text.encode().split())) for row in mixed.collect())
+    found = Counter((doc.doc_id, epoch, tuple(doc.text.encode().split())) for doc, epoch, _ in mixed.collect())
     assert found == expected
 
 

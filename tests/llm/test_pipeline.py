@@ -15,7 +15,8 @@ def words(rows):
 def test_each_stage_takes_effect_on_odd_rows(spark):
     long = prose(0, 20_000)
     rows = [(n, prose(n, 300), "en", [None, "a", "b"][n % 3]) for n in range(30)]
-    rows += [(30, None), (31, "1 2 3"), (32, rows[1][1]), (33, long, None), (34, long + " ther"), rows[2], (None, "thing")]
+    rows += [(30, None), (31, "1 2 3"), (32, rows[1][1]), (33, long, None), (34, long + " ther")]
+    rows += [rows[2], (None, "thing")]
     docs, results = with_clashing_columns(documents(spark, rows)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         given, docs = docs, materialize(stage(spark, docs, ""))

@@ -21,7 +21,7 @@ PATTERNS = st.recursive(
     ATOMS,
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)
     | st.tuples(inner, inner).map(lambda options: f"(?:{'|'.join(options)})")
-    | st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}", "{4}", "{1,2}"])).map(lambda own: "(?:{}){}".format(*own)),
+    | st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{4}", "{1,2}"])),
     max_leaves=6,
 )
 
@@ -35,7 +35,8 @@ def candidates(pattern, texts):
 @given(PATTERNS, st.randoms(use_true_random=True))
 def test_the_index_never_rules_out_a_match(pattern, chance):
     texts = ["".join(chance.choices(["a", "b", "B", "é", "abc", " "], k=chance.randint(0, 7))) for _ in range(150)]
-    assert {row for row, text in enumerate(texts) if re.search(pattern, text, re.ASCII)} <= set(candidates(pattern, texts))
+    matching = {row for row, text in enumerate(texts) if re.search(pattern, text, re.ASCII)}
+    assert matching <= set(candidates(pattern, texts))
 
 
 def test_only_texts_with_the_mandatory_trigrams_are_verified():

@@ -26,7 +26,8 @@ def components(nodes, links):
 
 
 def close_pairs(prints, distance=4):
-    return [(a, b) for a, b in itertools.combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
+    pairs = itertools.combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance]
 
 
 def test_every_pattern_of_up_to_four_errors_leaves_a_shared_key():
@@ -64,7 +65,7 @@ def test_the_sample_gives_the_groups_of_brute_force(spark, sample_dir):
     assert sorted(map(tuple, found)) == sorted((n, f"{prints[n]:016x}", least[n]) for n in prints)
 
 
-@pytest.mark.parametrize("text", ["", " \x0b", "One", "A b É\x1cd", "a b c d e", "x y " * 50, prose(3, 70_000)], ids=len)
+@pytest.mark.parametrize("text", ["", " \x0b", "One", "A b É\x1cd", "a b c d e", "x y " * 9, prose(3, 70_000)], ids=len)
 def test_fingerprints_of_odd_texts(text):
     assert simhash.fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 

@@ -13,7 +13,7 @@ VECTOR = "vec_id long, vector array<long>"
 def brute_force(asked, candidates, k):
     found = []
     for query_id, query in asked:
-        scores = [(sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(sum(map(math.prod, zip(query, vector))), own) for own, vector in candidates if own != query_id]
         best = sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:k]
         found += [(query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(best, 1)]
     return sorted(found)

@@ -57,7 +57,7 @@ def test_the_index_finds_what_trying_every_pattern_finds(spark, settings, broadc
             regex = re.escape(pattern).replace(r"\*", ".*").replace(r"\^", r"(?:[^a-z0-9]|\A|\Z)")
             return re.search(regex, address, re.ASCII | re.IGNORECASE)
 
-        fitting = [(len(pattern), verdict == "block", pattern, verdict) for pattern, verdict in patterns if fits(pattern)]
+        fitting = [(len(own), verdict == "block", own, verdict) for own, verdict in patterns if fits(own)]
         return max(fitting, default=(0, False, None, "allow"))[2:]
 
     with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
