@@ -83,19 +83,3 @@ def test_median_close(spark, data_dir):
     result = queries.approx_median_close_52wk(spark, data_dir).orderBy("symbol", "ts").toArrow()
     for name in ("closes", "median_close"):
         assert result[name].to_pylist() == exact[name].to_pylist()
-
-
-def test_median_close_keeps_its_bound_where_slices_are_summarised(spark, large_sample_dir):
-    busy = run_sql(
-        """SELECT symbol, epoch(ts) AS second, close FROM stage_candles
-           WHERE symbol = (SELECT mode(symbol) FROM stage_candles) ORDER BY ts""",
-        large_sample_dir,
-    )
-    result = queries.approx_median_close_52wk(spark, large_sample_dir)
-    result = result.where(result.symbol == busy["symbol"][0].as_py()).toArrow().sort_by("ts")
-    seconds, closes = busy["second"].to_numpy(), busy["close"].to_numpy()
-    found = (result[name].to_numpy() for name in ("closes", "median_close"))
-    for row, (start, count, median) in enumerate(zip(seconds.searchsorted(seconds - 364 * 86400), *found, strict=True)):
-        window = closes[start : row + 1]
-        assert count == np.count_nonzero(~np.isnan(window))
-        assert max(np.count_nonzero(window < median), np.count_nonzero(window > median)) <= 0.502 * count

@@ -25,15 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     # Joined in the JVM, because every call from Python is a round trip.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-    return sorted(own.rpartition("/")[2] for own in joined.split("\0") if own)
-
-
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = hadoop_path(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{joined}".split(f",{qualified(spark, folder).rstrip('/')}/")[1:])
 
 
+@lru_cache(maxsize=256)
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme."""
     file_system, location = hadoop_path(spark, path)
