@@ -33,7 +33,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert Counter(row.doc_id for row in tokens) == ids[3] and all(row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
-@pytest.mark.parametrize(("place", "rows_left"), enumerate([0, 1, 1, 0, 2]))
+@pytest.mark.parametrize(("place", "rows_left"), list(enumerate([0, 1, 1, 0, 2])))
 def test_each_stage_takes_no_rows_and_rows_of_nulls(spark, place, rows_left):
     _, stage = corpus_pipeline.STAGES[place]
     assert stage(spark, documents(spark, []), "").collect() == []

@@ -2,7 +2,7 @@
 
 A partition is taken in blocks of bounded size. The distinct words of a block are merged together through one index
 of pair occurrences, and the texts are then put together from the tokens of their words. The library only normalises
-and splits the distinct stretches between spaces, since that depends on its own Unicode tables.
+and splits those distinct stretches between spaces that are not one Latin word, as that needs its own Unicode tables.
 
 Nothing is shuffled, truncated or padded, and no special token is added; one that is spelled out in a text gets its
 own id. A null text is encoded as the empty one, to no tokens. Every row is answered by itself, so repeated rows stay.
@@ -25,12 +25,14 @@ from tokenizers.pre_tokenizers import PreTokenizer
 from wickline.llm.pair_index import MergeTable, apply_merges
 from wickline.llm.texts import number_words, offsets_of, text_of, utf8_bytes, with_computed
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _BLOCK_TOKENS = 1 << 21
 
 # The bytes that a byte-level vocabulary spells as themselves. The others take the letters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_LETTERS = 0x200 - len(_PRINTABLE_BYTES)
+_STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
+
+_LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
 
 # The last byte of each white space character in UTF-8.
 _SPACE_ENDINGS = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
@@ -38,13 +40,13 @@ _SPACE_ENDINGS = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a tokenizer file says. `letter_ids` has the ids of the bytes' letters inside a word, and at its end."""
+    """What a tokenizer file says. `byte_ids` has the ids of the bytes inside a word, and then at its end."""
 
     normalizer: Normalizer | None
     pre_tokenizer: PreTokenizer
     special_ids: dict[str, int]
     special: re.Pattern
-    letter_ids: np.ndarray
+    byte_ids: np.ndarray
     merges: MergeTable
     spellings: pa.Array
     separator: bytes
@@ -58,26 +60,26 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(special_ids, key=len, reverse=True)
+        alphabet = sorted(map(chr, [*_PRINTABLE_BYTES, *_STAND_INS]), key=_as_bytes)
         splitter = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         vocabulary = cls(
             normalizer=splitter.normalizer,
             pre_tokenizer=splitter.pre_tokenizer,
             special_ids=special_ids,
             special=re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"),
-            letter_ids=np.array([[ids.get(chr(code) + end, 0) for code in range(_LETTERS)] for end in ("", word_end)]),
+            byte_ids=np.array([[ids[letter + end] for letter in alphabet] for end in ("", word_end)], np.int32),
             merges=MergeTable.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
             spellings=_spellings(ids, special_ids, as_bytes=bool(spec["decoder"])),
             separator=b"" if spec["decoder"] else b" ",
         )
-        vocabulary._check_cuts()
+        vocabulary._check_shortcuts()
         return vocabulary
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         stretches, text_offsets = _stretches(texts)
         stretches = stretches.dictionary_encode()
-        words = number_words(map(self._words, stretches.dictionary.to_pylist()))
-        stretch_tokens = _concatenate(self._merged(words.distinct), words.numbers, words.offsets)
-        return _concatenate(stretch_tokens, stretches.indices, text_offsets)
+        is_word = pc.match_substring_regex(stretches.dictionary, f"^ ?[{_LATIN_LETTERS}]+$")
+        return _concatenate(self._tokens(stretches.dictionary, is_word), stretches.indices, text_offsets)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Without a decoder in the file, the text is the tokens as they are spelled, joined by spaces."""
@@ -85,34 +87,41 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(ids.flatten())), self.separator)
         return [text.as_py().decode(errors="replace") for text in joined]
 
-    def _words(self, text: str) -> list[str | int]:
-        """The words of a text, spelled with one letter per byte, and between them the ids of special tokens."""
+    def _tokens(self, stretches: pa.Array, is_word: pa.BooleanArray) -> pa.ListArray:
+        """The tokens of each stretch. Those that are one Latin word at most lose their space and their capitals."""
+        plain, (example,) = stretches.filter(is_word), self._words(" A")
+        plain = pc.utf8_lower(plain) if example.islower() else plain
+        plain = (plain if example.startswith(b" ") else pc.utf8_ltrim(plain, " ")).dictionary_encode()
+        others = number_words(map(self._words, stretches.filter(pc.invert(is_word)).to_pylist()))
+
+        spelled = pa.array([word if isinstance(word, bytes) else b"?" for word in others.distinct], pa.large_binary())
+        data, offsets = utf8_bytes(pa.concat_arrays([spelled, plain.dictionary.cast(spelled.type)]))
+        symbols, last = self.byte_ids[0, data], offsets[1:] - 1
+        symbols[last] = self.byte_ids[1, data[last]]
+        for special in set(self.special_ids.values()).intersection(others.distinct):
+            symbols[offsets[others.distinct.index(special)]] = special
+        tokens, offsets = apply_merges(symbols, offsets, self.merges)
+
+        words = pa.ListArray.from_arrays(offsets, tokens)
+        parts = _concatenate(words, others.numbers, others.offsets), words[len(spelled) :].take(plain.indices)
+        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_word)))
+
+    def _words(self, text: str) -> list[bytes | int]:
+        """The normalised words of a text, and between them the ids of special tokens."""
         words = []
         for place, part in enumerate(self.special.split(text)):
             if place % 2:
                 words.append(self.special_ids[part])
             else:
                 normal = self.normalizer.normalize_str(part) if self.normalizer is not None else part
-                words += [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
+                words += [_as_bytes(word) for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
         return words
 
-    def _merged(self, words: list[str | int]) -> pa.ListArray:
-        spelled = [word if isinstance(word, str) else "?" for word in words]
-        letters = np.frombuffer("".join(spelled).encode("utf-16-le"), np.uint16)
-        offsets = offsets_of(list(map(len, spelled)))
-        symbols, last = self.letter_ids[0, letters], offsets[1:] - 1
-        symbols[last] = self.letter_ids[1, letters[last]]
-        for special in set(self.special_ids.values()).intersection(words):
-            symbols[offsets[words.index(special)]] = special
-        tokens, offsets = apply_merges(symbols, offsets, self.merges)
-        return pa.ListArray.from_arrays(offsets, tokens)
-
-    def _check_cuts(self) -> None:
-        """The file must split a text wherever `_stretches` cuts it, and spell it in bytes."""
-        probe = " ".join(["It's 12 o'clock, ÉTÉ  a.\nB ... (x) \t 語", *self.special_ids, "end. "])
-        words, stretches = self._words(probe), _stretches(pa.array([probe]))[0].to_pylist()
-        if words != [word for stretch in stretches for word in self._words(stretch)] or "語" in str(words):
-            raise ValueError("unsupported pre-tokenizer: it must be byte-level and end words at spaces and stops")
+    def _check_shortcuts(self) -> None:
+        """The file must split a text wherever `_stretches` cuts it, and treat Latin words as `_tokens` does."""
+        probe = pa.array([" ".join(["It's 12 o'clock, ÉTÉ  a.\nB ... (x) \t 語", *self.special_ids, _LATIN_LETTERS])])
+        if len(self._words(" A")) != 1 or self.encode(probe) != self._tokens(probe, pa.array([False])):
+            raise ValueError("unsupported normalizer or pre-tokenizer: words must end at spaces and keep their letters")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
@@ -138,8 +147,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts where a word is sure to end: before a space that follows no white space, and before a comma or
-    full stop that follows an ASCII letter. Returns the stretches, and where those of each text start."""
+    """Cut the texts where a word is sure to end: returns the stretches, and where those of each text start.
+
+    That is before a space that follows no white space, before a comma or full stop that follows an ASCII letter,
+    and between a lone line break and such a letter.
+    """
     data, offsets = utf8_bytes(texts)
     may_end_space = np.isin(np.arange(256), _SPACE_ENDINGS)[data]
     may_end_space[1:] &= data[:-1] <= 0xC2
@@ -147,6 +159,7 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts, following = np.zeros(len(data) + 1, bool), data[1:]
     cuts[1:-1] = (following == ord(" ")) & ~may_end_space[:-1]
     cuts[1:-1] |= ((following == ord(",")) | (following == ord("."))) & is_letter[:-1]
+    cuts[2:-1] |= ~may_end_space[:-2] & (data[1:-1] == ord("\n")) & is_letter[2:]
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts)
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -159,20 +172,20 @@ def _concatenate(lists: pa.ListArray, picks: pa.Array | np.ndarray, offsets: np.
     return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)
 
 
+def _as_bytes(letters: str) -> bytes:
+    return letters.translate(_STAND_INS).encode("latin-1")
+
+
 def _spellings(ids: dict[str, int], special_ids: dict[str, int], as_bytes: bool) -> pa.Array:
     """Each id's token in UTF-8, or else the bytes that its letters stand for."""
-    stand_ins = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 0x100))
-    spelled = {
-        number: token.translate(stand_ins).encode("latin-1") if as_bytes else token.encode()
-        for token, number in ids.items()
-    }
+    spelled = {number: _as_bytes(token) if as_bytes else token.encode() for token, number in ids.items()}
     spelled |= {number: token.encode() for token, number in special_ids.items()}
     return pa.array([spelled[number] for number in range(len(spelled))], pa.binary())
 
 
 def _check_supported(spec: dict) -> None:
     model, decoder = spec["model"], spec["decoder"] or {"type": "ByteLevel"}
-    if model["type"] != "BPE" or decoder["type"] != "ByteLevel":
+    if model["type"] != "BPE" or decoder["type"] != "ByteLevel" or "ByteLevel" not in str(spec["pre_tokenizer"]):
         raise ValueError("not a byte-level BPE vocabulary")
     options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
     matching = ["single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else [])]
