@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -40,6 +41,14 @@ def test_each_stage_takes_no_rows_and_rows_of_nulls(spark, place, rows_left):
     assert len(stage(spark, documents(spark, [(None,) * 4] * 2), "").collect()) == rows_left
 
 
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark):
+    # A text corrupted for the test.
+    docs = documents(spark, [(1, "thing ")]).withColumn("text", F.concat("text", F.unhex(F.lit("FF")).cast("string")))
+    tokens = corpus_pipeline.tokenize(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "")
+    expected = corpus_pipeline.tokenize(spark, documents(spark, [(1, "thing \ufffd")]), "")
+    assert tokens.first().ids == expected.first().ids
+
+
 def test_the_sample_comes_out_tokenised_without_its_copies(spark, sample_dir):
     tokens = corpus_pipeline.run(spark, sample_dir).select("doc_id", "n_tokens").collect()
     kept = {row.doc_id for row in queries.exact_copy_groups(spark, sample_dir).where("kept").collect()}

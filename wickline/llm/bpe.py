@@ -23,7 +23,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from wickline.llm.pair_index import MergeTable, apply_merges
-from wickline.llm.texts import number_words, offsets_of, text_of, utf8_bytes, with_computed
+from wickline.llm.texts import number_words, offsets_of, unicode_of, utf8_bytes, with_computed
 
 _BLOCK_BYTES = 8 << 20
 _BLOCK_TOKENS = 1 << 21
@@ -76,10 +76,10 @@ class Vocabulary:
         return vocabulary
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        stretches, text_offsets = _stretches(texts)
+        stretches, unicode_offsets = _stretches(texts)
         stretches = stretches.dictionary_encode()
         is_word = pc.match_substring_regex(stretches.dictionary, f"^ ?[{_LATIN_LETTERS}]+$")
-        return _concatenate(self._tokens(stretches.dictionary, is_word), stretches.indices, text_offsets)
+        return _concatenate(self._tokens(stretches.dictionary, is_word), stretches.indices, unicode_offsets)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Without a decoder in the file, the text is the tokens as they are spelled, joined by spaces."""
@@ -126,7 +126,7 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add `ids`, the tokens of the whole text."""
-    return with_computed(docs, text_of(text), lambda texts: [vocabulary.encode(texts)], "ids array<int>", _BLOCK_BYTES)
+    return with_computed(docs, unicode_of(text), lambda texts: [vocabulary.encode(texts)], "ids array<int>", _BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> DataFrame:
@@ -143,7 +143,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
         ids = vocabulary.encode(texts)
         return [ids, vocabulary.decode(ids)]
 
-    return with_computed(docs, text_of(text), compute, "ids array<int>, decoded string", _BLOCK_BYTES)
+    return with_computed(docs, unicode_of(text), compute, "ids array<int>, decoded string", _BLOCK_BYTES)
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

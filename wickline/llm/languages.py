@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.crf import ChainField, Features, Trainer
 from wickline.llm.sampling import bounded_sample
-from wickline.llm.texts import NumberedWords, letter_words, number_words, offsets_of, text_of, with_computed
+from wickline.llm.texts import NumberedWords, letter_words, number_words, offsets_of, unicode_of, with_computed
 
 UNDETERMINED = "und"
 
@@ -104,7 +104,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> Da
         shares[worded] = totals / lengths[worded, None]
         return model.best(shares.round(6))
 
-    return with_computed(docs, text_of(text), compute, "lang_pred string, score double", model.block_bytes)
+    return with_computed(docs, unicode_of(text), compute, "lang_pred string, score double", model.block_bytes)
 
 
 def label_words(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -117,7 +117,7 @@ def label_words(docs: DataFrame, model: LanguageModel, *, text: str = "text") ->
         return [pa.ListArray.from_arrays(words.offsets, labelled)]
 
     column = "words array<struct<word: string, lang: string, probability: double>>"
-    return with_computed(docs, text_of(text), compute, column, model.block_bytes)
+    return with_computed(docs, unicode_of(text), compute, column, model.block_bytes)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, *, text: str = "text") -> DataFrame:
@@ -158,7 +158,7 @@ def _sample(docs: DataFrame, training: Training, text: str, lang: str) -> list[t
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"),
         key.alias("key"),
-        F.substring(text, start + 1, training.passage_chars).alias("passage"),
+        F.make_valid_utf8(F.substring(text, start + 1, training.passage_chars)).alias("passage"),
     )
     sample = bounded_sample(labelled, "lang", "key", training.documents_per_language, training.max_languages)
     return [(row.lang, row.passage) for row in sorted(sample.collect())]

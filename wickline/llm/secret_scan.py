@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wickline.llm.texts import text_of, with_computed
+from wickline.llm.texts import unicode_of, with_computed
 from wickline.llm.trigrams import TrigramIndex, query_for
 
 Span = tuple[str, int, int]
@@ -83,7 +83,7 @@ class Scanner:
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, *, text: str = "text") -> DataFrame:
     """Add `secrets`: (kind, start, end) in code points, the end exclusive, by start and then in the rules' order."""
     scanner, column = Scanner(rules), "secrets array<struct<kind: string, start: int, end: int>>"
-    return with_computed(docs, text_of(text), lambda texts: [scanner.scan(texts)], column)
+    return with_computed(docs, unicode_of(text), lambda texts: [scanner.scan(texts)], column)
 
 
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]", *, text: str = "text") -> DataFrame:
@@ -93,7 +93,7 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]
     def compute(texts: pa.Array) -> list[list[str]]:
         return [[mark.join(_around(*pair)) for pair in zip(texts.to_pylist(), scanner.scan(texts), strict=True)]]
 
-    return with_computed(docs, text_of(text), compute, "redacted string")
+    return with_computed(docs, unicode_of(text), compute, "redacted string")
 
 
 def _around(text: str, spans: list[Span]) -> Iterator[str]:

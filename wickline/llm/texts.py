@@ -23,6 +23,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def unicode_of(column: str) -> Column:
+    """Like `text_of`, for code that decodes the text: bytes that are no UTF-8 become replacement characters."""
+    return F.make_valid_utf8(text_of(column))
+
+
 def letter_words(text: str) -> list[str]:
     """The runs of letters in lower case, each with its combining marks."""
     return _LETTER_WORD.findall(text.lower(), concurrent=False)

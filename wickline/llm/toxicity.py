@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import ordinal
 from wickline.llm.sampling import bounded_sample
-from wickline.llm.texts import letter_words, text_of, with_computed
+from wickline.llm.texts import letter_words, unicode_of, with_computed
 from wickline.scratch import materialize
 
 _MAX_GRADES = 16
@@ -75,7 +75,7 @@ def train(
     the same grade count once. With a single grade the model always answers that one, and with no label at all 0.
     """
     graded = labels.select(F.col(doc_id).alias("doc_id"), F.col(grade).cast("int").alias("grade")).dropna()
-    texts = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), unicode_of(text).alias("text"))
     word_sets = _sampled_word_sets(texts, graded, training)
     examples = word_sets.select("example", "grade").toArrow().sort_by("example")
     given = examples["grade"].to_numpy()
@@ -104,7 +104,7 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
     """Add `severity`, the expected grade; the median `grade`; the chance of one above 0; and whether that is likely."""
     columns = "severity double, grade int, toxic_probability double, toxic boolean"
-    return with_computed(docs, text_of(text), model.predict, columns)
+    return with_computed(docs, unicode_of(text), model.predict, columns)
 
 
 def _sampled_word_sets(texts: DataFrame, graded: DataFrame, training: Training) -> DataFrame:
