@@ -25,7 +25,6 @@ from tokenizers.pre_tokenizers import PreTokenizer
 from wickline.llm.pair_index import MergeTable, apply_merges
 from wickline.llm.texts import number_words, offsets_of, unicode_of, utf8_bytes, with_computed
 
-_BLOCK_BYTES = 8 << 20
 _BLOCK_TOKENS = 1 << 21
 
 # The bytes that a byte-level vocabulary spells as themselves. The others take the letters from U+0100 on.
@@ -126,7 +125,7 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
     """Add `ids`, the tokens of the whole text."""
-    return with_computed(docs, unicode_of(text), lambda texts: [vocabulary.encode(texts)], "ids array<int>", _BLOCK_BYTES)
+    return with_computed(docs, unicode_of(text), lambda texts: [vocabulary.encode(texts)], "ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> DataFrame:
@@ -143,7 +142,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -
         ids = vocabulary.encode(texts)
         return [ids, vocabulary.decode(ids)]
 
-    return with_computed(docs, unicode_of(text), compute, "ids array<int>, decoded string", _BLOCK_BYTES)
+    return with_computed(docs, unicode_of(text), compute, "ids array<int>, decoded string")
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

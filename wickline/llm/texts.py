@@ -54,6 +54,7 @@ def with_computed(
             for block in _blocks(batch, block_size):
                 results = [pa.array(values, field.type) for values, field in zip(compute(block), fields, strict=True)]
                 yield pa.StructArray.from_arrays(results, fields=fields)
+            _release_freed_memory()
 
     replaced = {name.lower() for name in schema.names}
     kept = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name.lower() not in replaced]
@@ -61,6 +62,12 @@ def with_computed(
     return rows.select(*kept, F.inline(F.array(computed(source))))
 
 
+def _release_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would keep the size of the largest block."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _blocks(values: pa.Array, size: int) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).to_numpy(), dtype=np.int64)
