@@ -12,6 +12,7 @@ ever overwritten or deleted. A table takes one writer at a time.
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -64,6 +65,7 @@ class Table:
         columns = {field.name: field.dataType for field in spec.schema}
         self.file_schema = struct(**columns, **spec.notes, **{VERSION: LONG, CHANGED_IN: LONG})
         self._seen: dict[str, Commit | None] = {}
+        self._files = lru_cache(maxsize=8)(self._list_files)
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first. They never change, so each is inspected only once."""
@@ -211,7 +213,7 @@ class Table:
         if not (replacing := [commit.replacing for commit in commits[1:] if commit.replacing]):
             return rows
         renamed = (f"`{name}` AS `_later_{name}`" for name in (*self.spec.key, VERSION))
-        later = self._files(replacing).selectExpr(*renamed)
+        later = self._files(*replacing).selectExpr(*renamed)
         same_key = " AND ".join(f"`{name}` = `_later_{name}`" for name in self.spec.key)
         return rows.join(later, F.expr(f"{same_key} AND {VERSION} < _later_{VERSION}"), "left_anti")
 
@@ -220,14 +222,14 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], self.file_schema)
         if not (self.spec.by_period and commits[0].is_snapshot):
-            return self._files(folders)
-        snapshot = self._files(folders[:1])
+            return self._files(*folders)
+        snapshot = self._files(folders[0])
         if within:
             periods = {own // PERIOD_SLICES for own in within.reached_slices()}
             snapshot = snapshot.where(F.col("period").isin(sorted(periods)))
-        return snapshot.drop("period").union(self._files(folders[1:])) if folders[1:] else snapshot.drop("period")
+        return snapshot.drop("period").union(self._files(*folders[1:])) if folders[1:] else snapshot.drop("period")
 
-    def _files(self, folders: Sequence[str]) -> DataFrame:
+    def _list_files(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.file_schema).parquet(*map(files.as_glob, folders))
 
 
