@@ -72,6 +72,6 @@ def test_without_labelled_text_every_language_is_undetermined(spark):
 def test_the_sample_holds_the_least_keys_of_each_stratum_however_many_rows_repeat(spark):
     rows = spark.range(9000).selectExpr("id < 5 AS rare", "xxhash64(least(id, 1000)) AS key")
     distinct = sorted(set(rows.collect()))
-    assert sorted(bounded_sample(rows, "rare", "key", 40, 2).collect()) == distinct[:40] + distinct[-5:]
+    assert bounded_sample(rows, "rare", "key", 40, 2) == distinct[:40] + distinct[-5:]
     with pytest.raises(ValueError, match="more than 1"):
         bounded_sample(rows, "rare", "key", 40, 1)

@@ -161,7 +161,7 @@ def _sample(docs: DataFrame, training: Training, text: str, lang: str) -> list[t
         F.make_valid_utf8(F.substring(text, start + 1, training.passage_chars)).alias("passage"),
     )
     sample = bounded_sample(labelled, "lang", "key", training.documents_per_language, training.max_languages)
-    return [(row.lang, row.passage) for row in sorted(sample.collect())]
+    return [(row.lang, row.passage) for row in sample]
 
 
 def _spliced_chains(offsets: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:

@@ -1,6 +1,9 @@
 """Repeatable samples of bounded size, for fitting models."""
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import groupby, islice
+from operator import itemgetter
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _SPARE_FACTOR, _SPARE_ROWS = 1.3, 50
@@ -11,16 +14,16 @@ def unit_interval(key: Column) -> Column:
     return key / 2.0**64 + 0.5
 
 
-def bounded_sample(rows: DataFrame, stratum: str, key: str, size: int, max_strata: int) -> DataFrame:
-    """Up to `size` rows of each non-null `stratum`: one for each of the least values of the 64-bit hash `key`.
+def bounded_sample(rows: DataFrame, stratum: str, key: str, size: int, max_strata: int) -> list[Row]:
+    """Collect up to `size` rows of each non-null `stratum`, in order: one for each least value of the hash `key`.
 
-    As hashes are uniform, a count of the keys tells where to cut, and little more than the sample is shuffled.
-    More than `max_strata` strata are an error.
+    As 64-bit hashes are uniform, a count of the keys tells where to cut, and little more than the sample is
+    shuffled and collected. More than `max_strata` strata are an error.
     """
     counts = rows.groupBy(stratum).agg(F.approx_count_distinct(key)).take(max_strata + 1)
     if len(counts) > max_strata:
         raise ValueError(f"{stratum} has more than {max_strata} values")
     shares = [F.when(F.col(stratum) == own, (_SPARE_FACTOR * size + _SPARE_ROWS) / count) for own, count in counts]
     candidates = rows.where(unit_interval(F.col(key)) <= F.coalesce(*shares, F.lit(-1))).dropDuplicates([stratum, key])
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(key))
-    return candidates.withColumn("place", place).where(F.col("place") <= size).select(*rows.columns)
+    ordered = sorted(candidates.collect(), key=itemgetter(stratum, key))
+    return [row for _, own in groupby(ordered, itemgetter(stratum)) for row in islice(own, size)]

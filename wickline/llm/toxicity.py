@@ -19,6 +19,7 @@ from wickline.llm import ordinal
 from wickline.llm.sampling import bounded_sample
 from wickline.llm.texts import letter_words, unicode_of, with_computed
 from wickline.scratch import materialize
+from wickline.session import literal_rows
 
 _MAX_GRADES = 16
 _LONGEST_WORD = 64
@@ -115,7 +116,8 @@ def _sampled_word_sets(texts: DataFrame, graded: DataFrame, training: Training)
 
     key = F.xxhash64(F.lit(training.seed), "doc_id").alias("key")
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"), key)
-    sample = materialize(bounded_sample(graded, "grade", "key", training.documents_per_grade, _MAX_GRADES))
+    sample = bounded_sample(graded, "grade", "key", training.documents_per_grade, _MAX_GRADES)
+    sample = literal_rows(graded.sparkSession, sample, graded.schema)
     chosen = texts.join(F.broadcast(sample), "doc_id").withColumn("example", F.xxhash64("text", "grade"))
     word_sets = with_computed(chosen.dropDuplicates(["example"]), F.col("text"), distinct_words, "words array<string>")
     return materialize(word_sets.select("example", "grade", "words"))
