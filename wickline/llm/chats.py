@@ -56,9 +56,9 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Mapping], max_messages
 
 
 def topological_order(calls: Column) -> Column:
-    """(ordered, stuck): Kahn's algorithm over one message's calls, taking all that are ready in each round.
+    """(ordered, stuck): Kahn's algorithm over one message's calls, taking all that are ready at each step.
 
-    Calls of one round keep their order. Those in a cycle, or behind one, are left `stuck`.
+    Calls of one step keep their order. Those in a cycle, or behind one, are left `stuck`.
     """
 
     def take_ready(state: Column, _: Column) -> Column:
