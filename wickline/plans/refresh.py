@@ -71,8 +71,11 @@ def refresh_52wk(warehouse: Warehouse, changes: Footprint | None = None) -> Data
         F.count("*").alias("rows_affected"),
         F.count_if(F.col("action") != "noop").alias("rows_modified"),
     )
-    warehouse.refresh_counts.append(counts, label)
-    warehouse.candles_52wk.upsert(modified_rows(outcomes), label)
+    in_parallel(
+        warehouse.spark,
+        partial(warehouse.refresh_counts.append, counts, label),
+        partial(warehouse.candles_52wk.upsert, modified_rows(outcomes), label),
+    )
     return outcomes
 
 
