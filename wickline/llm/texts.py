@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BLOCK_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LETTER_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -38,13 +41,18 @@ def with_computed(
     source: Column,
     compute: Callable[[pa.Array], Sequence],
     columns: str,
-    block_size: int = 4 << 20,
+    block_size: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Add `columns`, given in DDL, in place of any that have their names. Nothing is shuffled.
 
     `compute` gets the non-null texts or lists of `source` and returns one sequence per new column. It sees about
     `block_size` bytes or elements at a time, and a longer value whole. The other columns stay in the JVM.
+
+    Spark's own batches of 64 MB would be held several times over outside the heap, so the session's limit for them
+    is lowered to one block, unless it has been set.
     """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BLOCK_BYTES)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
@@ -73,7 +81,7 @@ def _blocks(values: pa.Array, size: int) -> Iterator[pa.Array]:
     ends = np.cumsum(measure(values).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), side="right")))
+        stop = 1 + int(ends.searchsorted(size + (ends[start - 1] if start else 0)))
         yield values[start:stop]
         start = stop
 
