@@ -11,7 +11,9 @@ from wickline import plain_sql
 from wickline.analytics import indicators, ranges
 from wickline.catalog import named_queries
 from wickline.operators.footprint import Footprint
+from wickline.operators.joins import in_range_of
 from wickline.schemas import CANDLES
+from wickline.streaming.loads import SIGHTINGS
 from wickline.warehouse.table import Table
 
 QUERIES = named_queries()
@@ -104,6 +106,17 @@ def test_a_read_by_time_of_change_skips_most_rows_also_after_a_merge(settings, t
         assert changed.count() == batch.count() and scan_metric(changed, "numOutputRows") < 2_000
 
 
+@pytest.mark.parametrize(("runs", "rows_read"), [([3], 100), ([2, None, 3], 200), ([None], 0), ([], 0)])
+def test_a_batch_reads_only_the_appended_rows_of_its_own_runs(spark, settings, tmp_path, runs, rows_read):
+    table = Table(spark, str(tmp_path), SIGHTINGS)
+    for run_id in range(4):
+        table.append(spark.range(100, numPartitions=1).selectExpr("string(id) AS symbol", f"{run_id} AS job_run_id"))
+    batch = frame(spark, SIGHTINGS, [{"symbol": "A", "job_run_id": run_id} for run_id in runs])
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        near = in_range_of(table.read(), batch, "job_run_id")
+        assert near.count() == scan_metric(near, "numOutputRows") == rows_read
+
+
 @pytest.mark.parametrize("broadcast_limit", ["100m", "-1"])
 def test_a_footprint_stays_exact_for_any_number_of_symbols(spark, settings, broadcast_limit):
     stored = spark.range(600_000).selectExpr("id", "string(id DIV 4) symbol", "timestamp_seconds(id % 4 * 1e7) ts")

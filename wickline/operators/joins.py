@@ -31,7 +31,7 @@ def lookup(
     rows with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(facts.sparkSession, _size_in_bytes(dimension) if size is None else size):
+    if fits_broadcast(facts.sparkSession, size_in_bytes(dimension) if size is None else size):
         return facts.join(F.broadcast(dimension), keys, how)
 
     salts = _salts_per_key(facts if skewed_like is None else skewed_like, keys)
@@ -41,7 +41,16 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose `column` is null or between the batch's least and greatest, for a join that follows.
+
+    The two bounds reach the Parquet scan, which skips most of a table that grew in about that order.
+    """
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.isnull(column) | F.col(column).between(least, greatest))
+
+
+def size_in_bytes(rows: DataFrame) -> int:
     """The uncompressed size of the rows, erring on the large side."""
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + 8 * (len(rows.columns) + 1)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -12,7 +12,7 @@ from wickline.analytics.ranges import broken_levels, newest_candles, statistics_
 from wickline.functions.calendar import YEAR_DAYS, add_days, utc_date
 from wickline.functions.values import positive
 from wickline.operators.footprint import Footprint
-from wickline.operators.joins import lookup
+from wickline.operators.joins import in_range_of, lookup, size_in_bytes
 from wickline.operators.upsert import latest, newer_than_stored
 from wickline.schemas import (
     CANDLE_KEY,
@@ -117,12 +117,14 @@ def breakout_alerts(candle_updates: DataFrame, candles: DataFrame, folder: str)
         believable = candles.withColumns({"high": positive("high"), "low": positive("low")})
         ranges.create(statistics_at(believable, checkpoint(newest_candles(candles))))
     levels = ranges.read().select("symbol", F.col("ts").alias("stored_until"), "high_52wk", "low_52wk")
+    levels_size = size_in_bytes(levels)
 
     def process(batch: DataFrame, label: str) -> None:
         prices = batch.select("update_id", *CANDLE_KEY, "high", "low")
-        fresh = lookup(prices, levels, "symbol").where(F.col("ts") > F.col("stored_until"))
+        fresh = lookup(prices, levels, "symbol", size=levels_size).where(F.col("ts") > F.col("stored_until"))
         raised = fresh.select("update_id", *CANDLE_KEY, broken_levels("high_52wk", "low_52wk")).distinct()
-        alerts.append(raised.join(alerts.read(), list(ALERTS.key), "left_anti"), label)
+        earlier = in_range_of(alerts.read(), batch, "update_id")
+        alerts.append(raised.join(earlier, list(ALERTS.key), "left_anti"), label)
 
     return StreamJob(candle_updates, process, alerts, folder)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.footprint import Footprint
+from wickline.operators.joins import in_range_of
 from wickline.operators.upsert import latest, newer_than_stored
 from wickline.schemas import (
     CANDLE_KEY,
@@ -91,7 +92,7 @@ def stock_load(raw_listings: DataFrame, stocks: DataFrame, folder: str) -> Strea
     sightings = Table(table.spark, f"{folder}/{SIGHTINGS.name}", SIGHTINGS)
 
     def merge(entries: DataFrame, label: str) -> None:
-        seen = sightings.read(before=label)
+        seen = in_range_of(sightings.read(before=label), entries, "job_run_id")
         unseen = entries.select(*SIGHTINGS.key).distinct().join(seen, list(SIGHTINGS.key), "left_anti")
         facts = (
             table.read()
