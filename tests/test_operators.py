@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import candle, day, frame, records, update
+from wickline.operators import graph
 from wickline.operators.graph import connected_components, follow_pointers
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import exact_medians, with_place
 from wickline.operators.upsert import count_effects, replay
 from wickline.schemas import CANDLE_KEY, CANDLE_UPDATES, CANDLES
+from wickline.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -89,6 +91,15 @@ def test_components_of_a_long_path_a_star_and_a_ring(spark):
     assert records(extents) == [(0, 60, 61), (1_000, 1_199, 200), (2_000, 2_002, 3)]
 
 
+def test_the_edges_of_a_hub_stay_spread_while_they_are_relabelled(spark, settings):
+    edges = spark.range(1, 8_001).selectExpr("id AS node", "0L AS other")
+    labels = spark.range(8_001).selectExpr("id AS node", "id DIV 10000 AS component")
+    with settings(NO_BROADCAST | NO_COALESCING):
+        relabelled = graph._relabel(materialize(edges), labels, "node", "other")
+        tasks = Counter(map(tuple, relabelled.withColumn("task", F.spark_partition_id()).collect()))
+    assert {task[:2] for task in tasks} == {(0, 0)} and tasks.total() == 8_000 and max(tasks.values()) < 4_500
+
+
 @pytest.mark.parametrize("id_spacing", [1, 9_000, 10**9])
 def test_replay_equals_upserting_one_by_one(spark, id_spacing):
     rng = random.Random(id_spacing)

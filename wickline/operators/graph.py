@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.joins import lookup
+from wickline.operators.joins import lookup, size_in_bytes
 from wickline.scratch import materialize
 
 
@@ -43,13 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leader = F.least(_ranked("node", len(merges)), F.min(_ranked("other", len(merges))))["name"]
         leaders = materialize(links.groupBy("node").agg(leader.alias("component")))
         merges.append(leaders)
-        for end in ("node", "other"):
-            links = _relabel(links, end, leaders)
+        links = _relabel(links, leaders, "node", "other")
         links = materialize(links.where(F.col("node") != F.col("other")).distinct())
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = materialize(_relabel(earlier, "component", labels))
+        labels = materialize(_relabel(earlier, labels, "component"))
     return labels.select("node", "component")
 
 
@@ -57,6 +56,10 @@ def _ranked(column: str, seed: int) -> Column:
     return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("name"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renaming = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, renaming, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The salt comes from the old names: under the new ones, the edges of a hub are all alike."""
+    size, matched = size_in_bytes(labels), rows
+    for column in columns:
+        renaming = labels.select(F.col("node").alias(column), F.col("component").alias(f"_new_{column}"))
+        matched = lookup(matched, renaming, column, "left", size=size, spread_by=rows.columns, skewed_like=rows)
+    return matched.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns}).select(*rows.columns)
