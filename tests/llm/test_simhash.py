@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, stored_rows, table, with_clashing_columns
-from wickline.llm import golay, hamming_join, queries, simhash
+from wickline.llm import bloom, golay, hamming_join, queries, simhash
 
 
 def plain_fingerprint(text):
@@ -82,6 +83,24 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[1], rows[4], *rows[6:]])
 
 
+def test_dropping_shuffles_little_more_than_the_copies(spark, settings, monkeypatch):
+    sides, split = [], bloom.RepeatFilter.split
+
+    def watched_split(repeats, rows):
+        sides.extend(split(repeats, rows))
+        return sides
+
+    monkeypatch.setattr(bloom.RepeatFilter, "split", watched_split)
+    originals = [(n, prose(n, 60)) for n in range(2000)]
+    copies = [(5000 + n, text.upper()) for n, text in originals[:100]] + originals[-1:] * 1000
+    docs = documents(spark, originals + copies).withColumn("tags", F.create_map("lang", "source"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(row[:2] for row in simhash.drop_near_copies(docs).collect()) == originals
+    staying, suspects = sides
+    assert len(copies) < suspects.count() < len(copies) + 20
+    assert "hashpartitioning" not in staying._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert simhash.group_near_copies(documents(spark, [])).isEmpty()
 

@@ -11,9 +11,10 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm import bloom
 from wickline.llm.hamming_join import close_links
 from wickline.llm.texts import text_of, with_computed
 from wickline.operators.graph import connected_components
@@ -71,12 +72,20 @@ def drop_near_copies(
     """Exactly one row of `docs` for each component, with all its columns: the one with the least id.
 
     A null id loses to any other. Of rows with the same id, the one with the least text hash stays, once.
+
+    The rows that must go enter a Bloom filter of repeats a second time. Only the texts that it then suspects are
+    shuffled, and rows that are repeated whole are reduced to one within each task first.
     """
-    firsts = _with_leaders(_first_rows(_fingerprints(docs, doc_id, text, shingle_words)), max_distance)
-    leaders = firsts.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("identity"))
-    rows = docs.select(F.struct("*").alias("row"), _identity(doc_id, text)).join(leaders, "identity", "left_semi")
-    repeat_number = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return rows.withColumn("repeat", repeat_number).where("repeat = 1").select("row.*")
+    prints = _fingerprints(docs, doc_id, text, shingle_words)
+    firsts = _with_leaders(_first_rows(prints), max_distance)
+    leaders = materialize(firsts.where(F.col("first") == F.col("leader")).select(F.col("leader").alias("identity")))
+    marked = prints.unionByName(prints.join(leaders, "identity", "left_anti"))
+
+    row_hash = F.xxhash64("identity")
+    rows = docs.select(F.struct("*").alias("row"), _identity(doc_id, text)).withColumn("hash", row_hash)
+    staying, suspects = bloom.find_repeats(materialize(marked.select(row_hash.alias("hash")))).split(rows)
+    once = suspects.groupBy("identity").agg(F.any_value("row").alias("row"))
+    return staying.select("row.*").union(once.join(leaders, "identity", "left_semi").select("row.*"))
 
 
 def _identity(doc_id: str, text: str) -> Column:
