@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.rows import START, records
 from wickline import schemas
 from wickline.analytics import ranges
-from wickline.warehouse.layout import Warehouse
+from wickline.operators import sparse
+from wickline.warehouse.layout import CANDLES, Warehouse
 from wickline.warehouse.reports import CALCULATED_52WK
 
 SYMBOLS, DAYS = 20, 1_500
@@ -77,3 +78,18 @@ def test_the_calculated_view_shuffles_each_candle_once_into_small_tasks(warehous
     assert shuffled_rows(view) < 1.2 * ROWS
     assert_small_tasks(view)
     assert records(view) == records(ranges.with_52wk_statistics(warehouse.candles.read()), *view.columns)
+
+
+def revise(warehouse, candles, condition, close):
+    warehouse.candles.upsert(candles.where(condition).withColumns(dict.fromkeys(["high", "close"], F.lit(close))))
+
+
+@pytest.mark.parametrize(("max_words", "most_shuffled"), [(2**21, ROWS / 4), (1, 1.1 * ROWS)])
+def test_a_read_shuffles_only_rows_that_may_be_replaced(warehouse, candles, monkeypatch, max_words, most_shuffled):
+    monkeypatch.setattr(sparse, "_MAX_WORDS", max_words)
+    revise(warehouse, candles, "id % 101 = 0", -1)
+    revise(warehouse, candles, "id % 202 = 0", -2)
+    close = "float(CASE WHEN id % 202 = 0 THEN -2 WHEN id % 101 = 0 THEN -1 ELSE close END) AS close"
+    for current in (warehouse.candles.read(), warehouse.report(CANDLES)):
+        assert shuffled_rows(current) < most_shuffled
+        assert records(current, "symbol", "ts", "close") == records(candles.selectExpr("symbol", "ts", close))

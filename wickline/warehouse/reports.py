@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from wickline import files
 from wickline.functions.calendar import DAY_SECONDS, SLICE_DAYS, YEAR_DAYS
 from wickline.operators.partitions import task_count
+from wickline.operators.sparse import KeyFilter
 from wickline.warehouse.table import VERSION, Table
 
 CALCULATED_52WK = "calculate_candles_52wk"
@@ -60,6 +61,21 @@ WITH sliced AS (
 SELECT * EXCEPT (echo) FROM folded WHERE NOT echo
 """
 
+# The current rows of a table with many replaced ones: `KeyFilter.left_join`, as SQL.
+_FILTERED_SQL = """
+WITH words AS (
+    SELECT {by.word} AS _word, bit_or({by.bits}) AS _bits FROM ({later}) GROUP BY ALL
+), newest AS (
+    SELECT {key}, max(_version) AS _newest FROM ({later}) GROUP BY ALL
+), probed AS (
+    SELECT /*+ BROADCAST(words) */ * FROM ({stored}) AS stored LEFT JOIN words ON {by.word} = _word
+)
+SELECT {columns} FROM probed WHERE NOT ({by.may_match})
+UNION ALL
+SELECT {columns} FROM probed LEFT JOIN newest USING ({key})
+WHERE {by.may_match} AND (_newest IS NULL OR _version >= _newest)
+"""
+
 
 class Reports:
     """The views of the warehouse at `root`. The `namespace` follows from that path, so no two warehouses collide."""
@@ -73,12 +89,12 @@ class Reports:
 
     def publish(self, name: str, table: Table) -> None:
         """Point a view at the current rows of a table, without their run ids."""
-        parts = {}
-        for commit in table.live():
+        parts, commits = {}, table.live()
+        for commit in commits:
             for kind, folder in (("added", commit.added), ("replacing", commit.replacing)):
                 if folder:
                     parts[f"_{name}_v{commit.version}_{kind}"] = folder
-        query = self._current_rows(table, list(parts))
+        query = self._current_rows(table, list(parts), table.replaced_keys_filter(commits))
         if self._views.get(name) == query:
             return
 
@@ -124,7 +140,7 @@ class Reports:
         self._spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS {query}")
         self._views[name] = query
 
-    def _current_rows(self, table: Table, parts: list[str]) -> str:
+    def _current_rows(self, table: Table, parts: list[str], key_filter: KeyFilter | None) -> str:
         shown = [field for field in table.spec.schema if field.name != "job_run_id"]
         if not parts:
             nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in shown)
@@ -133,10 +149,14 @@ class Reports:
         def union(names: list[str]) -> str:
             return " UNION ALL ".join(f"TABLE {self.namespace}.{name}" for name in names)
 
-        query = f"SELECT {', '.join(f'`{field.name}`' for field in shown)} FROM ({union(parts)}) AS stored"
-        if replacing := [part for part in parts if part.endswith("replacing")]:
-            same_key = " AND ".join(f"stored.`{name}` = later.`{name}`" for name in table.spec.key)
-            query += f" ANTI JOIN ({union(replacing)}) AS later ON {same_key} AND stored.{VERSION} < later.{VERSION}"
+        columns, key = ", ".join(f"`{field.name}`" for field in shown), [f"`{name}`" for name in table.spec.key]
+        stored, later = union(parts), union([part for part in parts if part.endswith("replacing")])
+        if key_filter:
+            return _FILTERED_SQL.format(columns=columns, stored=stored, later=later, key=", ".join(key), by=key_filter)
+        query = f"SELECT {columns} FROM ({stored}) AS stored"
+        if later:
+            same_key = " AND ".join(f"stored.{name} = later.{name}" for name in key)
+            query += f" ANTI JOIN ({later}) AS later ON {same_key} AND stored.{VERSION} < later.{VERSION}"
         return query
 
 

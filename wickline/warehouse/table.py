@@ -12,7 +12,7 @@ ever overwritten or deleted. A table takes one writer at a time.
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from wickline import files
 from wickline.functions.calendar import SLICE_DAYS, time_slice
 from wickline.operators.footprint import Footprint
+from wickline.operators.joins import fits_broadcast
+from wickline.operators.sparse import KeyFilter
 from wickline.schemas import LONG, TableSpec, struct
 from wickline.session import default_settings, literal_rows
 
@@ -33,6 +35,9 @@ PERIOD_SLICES = 3
 COMPACT_AFTER = 16
 SNAPSHOT_SHARE = 0.1
 
+# About what a candle takes in a file of changes.
+_STORED_ROW_BYTES = 24
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_CHANGES})-([\w-]*)")
 _MARKER, _INSERTED, _REPLACED = "_SUCCESS", "is_new=true", "is_new=false"
@@ -66,6 +71,7 @@ class Table:
         self.file_schema = struct(**columns, **spec.notes, **{VERSION: LONG, CHANGED_IN: LONG})
         self._seen: dict[str, Commit | None] = {}
         self._files = lru_cache(maxsize=8)(self._list_files)
+        self._bytes_in = cache(partial(files.size_in_bytes, spark))
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first. They never change, so each is inspected only once."""
@@ -101,6 +107,13 @@ class Table:
         commits = self.live()
         return self._scan(commits, within).count() if commits else 0
 
+    def replaced_keys_filter(self, commits: Sequence[Commit]) -> KeyFilter | None:
+        """For candles, the filter that spares a read its shuffle once the replaced keys are too many to broadcast."""
+        size = sum(self._bytes_in(own.replacing) for own in commits[1:] if own.replacing) if self.spec.by_period else 0
+        if not size or fits_broadcast(self.spark, size):
+            return None
+        return KeyFilter(self.spec.key, size // _STORED_ROW_BYTES)
+
     def changed_keys(self, after_version: int) -> DataFrame:
         """The keys that were changed after a version, some maybe more than once. Older files are not opened."""
         rows = self._scan([commit for commit in self.live() if commit.version > after_version])
@@ -217,8 +230,18 @@ class Table:
         rows = within.select(self._scan(commits, within)) if within else self._scan(commits)
         if not (replacing := [commit.replacing for commit in commits[1:] if commit.replacing]):
             return rows
-        renamed = (f"`{name}` AS `_later_{name}`" for name in (*self.spec.key, VERSION))
-        later = self._files(*replacing).selectExpr(*renamed)
+        later = self._files(*replacing).select(*self.spec.key, VERSION)
+        if key_filter := self.replaced_keys_filter(commits):
+            later = within.select(later) if within else later
+            newest = later.groupBy(*self.spec.key).agg(F.max(VERSION).alias("_newest"))
+            if within and within.per_symbol is not None:
+                # These few rows are read for a join by key, which reuses this shuffle.
+                matched = rows.join(newest, list(self.spec.key), "left")
+            else:
+                matched = key_filter.left_join(rows, newest, key_filter.words(later))
+            return matched.where(f"_newest IS NULL OR {VERSION} >= _newest").select(*rows.columns)
+
+        later = later.toDF(*(f"_later_{name}" for name in later.columns))
         same_key = " AND ".join(f"`{name}` = `_later_{name}`" for name in self.spec.key)
         return rows.join(later, F.expr(f"{same_key} AND {VERSION} < _later_{VERSION}"), "left_anti")
 
