@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.rows import START, records
 from wickline import schemas
 from wickline.analytics import ranges
-from wickline.operators import sparse
+from wickline.operators import footprint, sparse
+from wickline.plans import refresh
+from wickline.plans.mending import drift
 from wickline.warehouse.layout import CANDLES, Warehouse
 from wickline.warehouse.reports import CALCULATED_52WK
 
@@ -93,3 +95,26 @@ def test_a_read_shuffles_only_rows_that_may_be_replaced(warehouse, candles, monk
     for current in (warehouse.candles.read(), warehouse.report(CANDLES)):
         assert shuffled_rows(current) < most_shuffled
         assert records(current, "symbol", "ts", "close") == records(candles.selectExpr("symbol", "ts", close))
+
+
+@pytest.fixture
+def given_to(monkeypatch):
+    """Watches a function, and lists the first argument of each call."""
+
+    def watch(owner, name):
+        function, given = getattr(owner, name), []
+        monkeypatch.setattr(owner, name, lambda rows, *more: given.append(rows) or function(rows, *more))
+        return given
+
+    return watch
+
+
+@pytest.mark.parametrize(("groups", "most_shuffled"), [(2**20, ROWS / 4), (3, ROWS)])
+def test_a_refresh_shuffles_only_the_ends_of_windows(warehouse, candles, given_to, monkeypatch, groups, most_shuffled):
+    monkeypatch.setattr(footprint, "_SYMBOL_GROUPS", groups)
+    refresh.refresh_52wk(warehouse)
+    revise(warehouse, candles, f"id = 7 OR id >= {ROWS - SYMBOLS}", 5_000)
+    recomputed = given_to(refresh, "classify")
+    refresh.refresh_52wk(warehouse)
+    assert shuffled_rows(*recomputed) < most_shuffled
+    assert drift(warehouse.candles.read(), warehouse.candles_52wk.read()).isEmpty()

@@ -1,7 +1,8 @@
 """Narrowing a stored candle table to the part that a batch can touch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import SLICE_DAYS, slice_start, time_slice
 from wickline.operators.joins import fits_broadcast, lookup
+from wickline.scratch import checkpoint
 
 # A generous size for a (symbol, slice) pair beside its text; it also covers the error of counting them by a sketch.
 _PAIR_BYTES = 48
 _SLICE_BYTES = 4
 _MAX_PUSHED_RANGES = 16
 
+# Symbols that are too many to broadcast are hashed into this many groups, of four numbers each.
+_SYMBOL_GROUPS = 2**20
+
 # Spark overflows when it hands Parquet a bound near the ends of time.
 _FARTHEST_PUSHED_SLICE = 1_000_000
 
@@ -24,9 +29,11 @@ class Footprint:
     """The time slices in which a batch has rows: `per_symbol`, and as `slices` for all symbols together.
 
     Only the latter is collected, and the calendar bounds it. `margins` add some slices before and after each.
+    `per_group` gives a coarser table of bounded size, in which a group of symbols has one bit per slice modulo 64.
     """
 
     per_symbol: DataFrame | None
+    per_group: Callable[[], DataFrame]
     slices: frozenset[int]
     size_in_bytes: int
     margins: tuple[int, int] = (0, 0)
@@ -37,10 +44,14 @@ class Footprint:
         sliced = batch.select("symbol", "ts", time_slice("ts").alias("slice")).dropna()
         size = F.approx_count_distinct("symbol") * (F.max(F.octet_length("symbol")) + _PAIR_BYTES)
         sizes = dict(sliced.groupBy("slice").agg(size).collect())
-        per_symbol = sliced.groupBy("symbol").agg(
-            F.collect_set("slice").alias("_slices"), F.min("ts").alias("span_start"), F.max("ts").alias("span_end")
-        )
-        return cls(per_symbol, frozenset(sizes), sum(sizes.values()))
+        span = F.min("ts").alias("span_start"), F.max("ts").alias("span_end")
+        per_symbol = sliced.groupBy("symbol").agg(F.collect_set("slice").alias("_slices"), *span)
+
+        def per_group() -> DataFrame:
+            slice_bits = F.expr("bit_or(shiftleft(1L, pmod(slice, 64))) AS _slice_bits")
+            return checkpoint(sliced.groupBy(_symbol_group().alias("_group")).agg(slice_bits, *span))
+
+        return cls(per_symbol, cache(per_group), frozenset(sizes), sum(sizes.values()))
 
     def widened(self, days_before: int = 0, days_after: int = 0) -> "Footprint":
         return replace(self, margins=(-(-days_before // SLICE_DAYS), -(-days_after // SLICE_DAYS)))
@@ -56,12 +67,23 @@ class Footprint:
     def select(self, rows: DataFrame) -> DataFrame:
         """At least the rows inside the footprint, for a join by key that follows. Nothing is shuffled here.
 
-        The time ranges reach the Parquet scan. The symbols are matched too if they can be broadcast; otherwise
-        matching them would shuffle the very rows that it is meant to spare the join.
+        The time ranges reach the Parquet scan. Symbols that are too many to broadcast are matched by their groups.
         """
-        if self.per_symbol is not None and fits_broadcast(rows.sparkSession, self._widened_size()):
-            return self.attach(rows).select(*rows.columns)
-        return rows.where(self._in_time_ranges())
+        if self.per_symbol is None:
+            return rows.where(self._in_time_ranges())
+        return self.near(rows).select(*rows.columns)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """Like `attach` without its shuffle: whole further slices of a symbol may be kept, and spans may be wider."""
+        if fits_broadcast(rows.sparkSession, self._widened_size()):
+            return self.attach(rows)
+        before, after = self.margins
+        rotated = "shiftleft(_slice_bits, pmod(step, 64)) | shiftrightunsigned(_slice_bits, pmod(-step, 64))"
+        reached = F.expr(f"aggregate(sequence({-before}, {after}), 0L, (bits, step) -> bits | {rotated})")
+        groups = F.broadcast(self.per_group().withColumn("_slice_bits", reached))
+        matched = rows.where(self._in_time_ranges()).join(groups, _symbol_group() == F.col("_group"))
+        is_reached = F.getbit("_slice_bits", F.pmod(time_slice("ts"), F.lit(64))) == 1
+        return matched.where(is_reached).drop("_group", "_slice_bits")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows inside the footprint, with their symbol's first and last time: `span_start`, `span_end`."""
@@ -83,6 +105,10 @@ class Footprint:
         return reduce(or_, map(_in_slices, ends[::2], ends[1::2]), F.lit(False))
 
 
+def _symbol_group() -> Column:
+    return F.when(F.isnotnull("symbol"), F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_GROUPS)))
+
+
 def _in_slices(first: int, last: int) -> Column:
     if max(-first, last) > _FARTHEST_PUSHED_SLICE:
         return time_slice("ts").between(first, last)

@@ -88,7 +88,7 @@ def _affected_rows(candles: Table, after_version: int, changes: Footprint) -> Da
     which stamps the row; a row without one is not affected.
     """
     around = changes.widened(YEAR_DAYS, YEAR_DAYS)
-    history = around.attach(candles.read(within=around.in_any_symbol(), versions=True))
+    history = around.near(candles.read(within=around.in_any_symbol(), versions=True))
     reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), slice_start(candles.last_slice() + 1))
     changed_by = highest(F.when(F.col(CHANGED_IN) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
     affected = with_52wk_statistics(history, between=reached, changed_by=changed_by).where(F.isnotnull("changed_by"))
