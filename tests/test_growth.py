@@ -118,3 +118,25 @@ def test_a_refresh_shuffles_only_the_ends_of_windows(warehouse, candles, given_t
     refresh.refresh_52wk(warehouse)
     assert shuffled_rows(*recomputed) < most_shuffled
     assert drift(warehouse.candles.read(), warehouse.candles_52wk.read()).isEmpty()
+
+
+def test_a_refresh_does_not_match_candles_that_were_only_offered_again(warehouse, candles, given_to):
+    refresh.refresh_52wk(warehouse)
+    revise(warehouse, candles, "id = 7", 4_000)
+    warehouse.candles.compact()
+    revise(warehouse, candles, f"id >= {ROWS - SYMBOLS}", 5_000)
+    warehouse.candles.upsert(warehouse.candles.read(versions=True))
+    recomputed = given_to(refresh, "classify")
+    refresh.refresh_52wk(warehouse)
+    assert shuffled_rows(*recomputed) < ROWS / 4
+    assert drift(warehouse.candles.read(), warehouse.candles_52wk.read()).isEmpty()
+
+
+def test_marks_are_refreshed_without_shuffling_untouched_candles(warehouse, candles, given_to):
+    refresh.refresh_marks(warehouse)
+    before = records(warehouse.run_marks.read().select("symbol", F.inline("marks")))
+    revise(warehouse, candles, "id % 500 = 7", 5_000)
+    written = given_to(warehouse.run_marks, "upsert")
+    refresh.refresh_marks(warehouse)
+    assert shuffled_rows(*written) < ROWS / 10
+    assert records(warehouse.run_marks.read().select("symbol", F.inline("marks"))) == before

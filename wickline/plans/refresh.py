@@ -88,7 +88,7 @@ def _affected_rows(candles: Table, after_version: int, changes: Footprint) -> Da
     which stamps the row; a row without one is not affected.
     """
     around = changes.widened(YEAR_DAYS, YEAR_DAYS)
-    history = around.near(candles.read(within=around.in_any_symbol(), versions=True))
+    history = around.near(candles.read_for_refresh(after_version, around.in_any_symbol()))
     reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), slice_start(candles.last_slice() + 1))
     changed_by = highest(F.when(F.col(CHANGED_IN) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
     affected = with_52wk_statistics(history, between=reached, changed_by=changed_by).where(F.isnotnull("changed_by"))
@@ -104,7 +104,7 @@ def refresh_marks(warehouse: Warehouse, changes: Footprint | None = None) -> Non
         touched = candles.read()
     else:
         changes = changes or Footprint.of(candles.changed_keys(reflected))
-        touched = changes.attach(candles.read(within=changes.in_any_symbol()))
+        touched = changes.near(candles.read(within=changes.in_any_symbol()))
     newest = touched.groupBy("symbol", time_slice("ts").alias("slice"), "job_run_id").agg(F.max("ts").alias("ts"))
     marks = newest.groupBy("symbol", "slice").agg(F.collect_list(F.struct("job_run_id", "ts")).alias("marks"))
     warehouse.run_marks.upsert(marks, reflecting(warehouse))

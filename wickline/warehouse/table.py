@@ -102,6 +102,16 @@ class Table:
         rows = self._merged(self.live(before), within)
         return rows if versions else rows.select(*self.spec.columns)
 
+    def read_for_refresh(self, after_version: int, within: Footprint) -> DataFrame:
+        """Like `read` with versions, but a row not changed after a version may have an outdated run and notes.
+
+        Most replacements only note that a row was offered again. Passing them over leaves far fewer keys to match.
+        """
+        commits = self.live()
+        is_oldest = F.col(VERSION).isin([commit.version for commit in commits[:1]])
+        matters = is_oldest | (F.col(CHANGED_IN) == F.col(VERSION)) | (F.col(CHANGED_IN) > after_version)
+        return self._merged(commits, within, matters)
+
     def stored_rows(self, within: Footprint | None = None) -> int:
         """The number of rows in the files that `read` opens, replaced ones included. No column is read."""
         commits = self.live()
@@ -226,11 +236,11 @@ class Table:
         added, replacing = (f"{folder}/{part}" if part in inside else None for part in (_INSERTED, _REPLACED))
         return Commit(int(parts[1]), False, parts[3], folder, added, replacing)
 
-    def _merged(self, commits: Sequence[Commit], within: Footprint | None = None) -> DataFrame:
-        rows = within.select(self._scan(commits, within)) if within else self._scan(commits)
+    def _merged(self, commits: Sequence[Commit], within: Footprint | None, only: Column | str = "true") -> DataFrame:
+        rows = (within.select(self._scan(commits, within)) if within else self._scan(commits)).where(only)
         if not (replacing := [commit.replacing for commit in commits[1:] if commit.replacing]):
             return rows
-        later = self._files(*replacing).select(*self.spec.key, VERSION)
+        later = self._files(*replacing).where(only).select(*self.spec.key, VERSION)
         if key_filter := self.replaced_keys_filter(commits):
             later = within.select(later) if within else later
             newest = later.groupBy(*self.spec.key).agg(F.max(VERSION).alias("_newest"))
