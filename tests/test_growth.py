@@ -140,3 +140,11 @@ def test_marks_are_refreshed_without_shuffling_untouched_candles(warehouse, cand
     refresh.refresh_marks(warehouse)
     assert shuffled_rows(*written) < ROWS / 10
     assert records(warehouse.run_marks.read().select("symbol", F.inline("marks"))) == before
+
+
+def test_the_first_fill_of_the_52wk_table_shuffles_each_candle_once(warehouse, given_to, settings):
+    written = given_to(warehouse.candles_52wk, "replace")
+    with settings({"spark.sql.adaptive.enabled": "true"}):
+        refresh.refresh_52wk(warehouse)
+    assert shuffled_rows(written[0].select("*")) < 1.2 * ROWS
+    assert warehouse.candles_52wk.read().count() == ROWS

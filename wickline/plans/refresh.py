@@ -20,7 +20,7 @@ from wickline.schemas import CANDLE_KEY, CANDLES_52WK
 from wickline.scratch import checkpoint
 from wickline.session import in_parallel
 from wickline.warehouse.layout import Warehouse
-from wickline.warehouse.table import CHANGED_IN, Table, gathered_by_period
+from wickline.warehouse.table import CHANGED_IN, Table
 
 _LABEL_PREFIX = "candles-"
 _COMPARED = [name for name in CANDLES_52WK.columns if name not in (*CANDLE_KEY, "job_run_id")]
@@ -57,8 +57,7 @@ def refresh_52wk(warehouse: Warehouse, changes: Footprint | None = None) -> Data
     reflected, current = reflected_version(warehouse.candles_52wk), warehouse.candles.version()
     label = reflecting(warehouse)
     if reflected is None:
-        filled = with_52wk_statistics(warehouse.candles.read())
-        warehouse.candles_52wk.replace(gathered_by_period(filled), label)
+        warehouse.candles_52wk.replace(with_52wk_statistics(warehouse.candles.read()), label)
     if reflected in (None, current):
         return None
 

@@ -271,10 +271,5 @@ class Table:
         return self.spark.read.schema(self.file_schema).parquet(*map(files.as_glob, folders))
 
 
-def gathered_by_period(rows: DataFrame) -> DataFrame:
-    """For a snapshot that comes from many small tasks, each of which would write a small file into every period."""
-    return rows.withColumn("period", _period("ts")).hint("rebalance", "period").drop("period")
-
-
 def _period(stamp: str) -> Column:
     return time_slice(stamp, PERIOD_SLICES * SLICE_DAYS)
