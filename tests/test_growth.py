@@ -148,3 +148,12 @@ def test_the_first_fill_of_the_52wk_table_shuffles_each_candle_once(warehouse, g
         refresh.refresh_52wk(warehouse)
     assert shuffled_rows(written[0].select("*")) < 1.2 * ROWS
     assert warehouse.candles_52wk.read().count() == ROWS
+
+
+def test_the_52wk_table_is_filled_and_refreshed_in_small_tasks(warehouse, candles, given_to):
+    filled, recomputed = given_to(warehouse.candles_52wk, "replace"), given_to(refresh, "classify")
+    refresh.refresh_52wk(warehouse)
+    revise(warehouse, candles, "id % 101 = 0", 5_000)
+    refresh.refresh_52wk(warehouse)
+    assert_small_tasks(*filled)
+    assert_small_tasks(*recomputed)

@@ -47,7 +47,8 @@ def over_trailing_year(days: DataFrame, folds: Folds, *, include_today: bool = T
     are already partitioned by symbol are not shuffled again.
     """
     timed = days.withColumn("ts", F.timestamp_seconds(F.unix_date("day").cast("long") * DAY_SECONDS))
-    return trailing(timed, {YEAR_DAYS: folds}, include_current=include_today, slice_days=YEAR_DAYS).drop("ts")
+    folded = trailing(timed, {YEAR_DAYS: folds}, include_current=include_today, slice_days=YEAR_DAYS, by_symbol=True)
+    return folded.drop("ts")
 
 
 def with_moving_sums(days: DataFrame, value: Column, lengths: Iterable[int]) -> DataFrame:
