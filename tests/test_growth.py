@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import START, records
-from wickline import schemas
+from wickline import files, schemas
 from wickline.analytics import ranges
 from wickline.operators import footprint, sparse
 from wickline.plans import refresh
@@ -157,3 +157,10 @@ def test_the_52wk_table_is_filled_and_refreshed_in_small_tasks(warehouse, candle
     refresh.refresh_52wk(warehouse)
     assert_small_tasks(*filled)
     assert_small_tasks(*recomputed)
+
+
+def test_a_refresh_keeps_its_recomputed_rows_compressed(spark, warehouse, candles):
+    refresh.refresh_52wk(warehouse)
+    revise(warehouse, candles, "id % 101 = 0", 5_000)
+    outcomes = refresh.refresh_52wk(warehouse)
+    assert 0 < sum(files.size_in_bytes(spark, path) for path in outcomes.inputFiles()) < 50 * outcomes.count()

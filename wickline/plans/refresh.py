@@ -17,7 +17,7 @@ from wickline.operators.upsert import classify, modified_rows
 from wickline.operators.windows import highest
 from wickline.plans.requests import high_water_marks
 from wickline.schemas import CANDLE_KEY, CANDLES_52WK
-from wickline.scratch import checkpoint
+from wickline.scratch import materialize
 from wickline.session import in_parallel
 from wickline.warehouse.layout import Warehouse
 from wickline.warehouse.table import CHANGED_IN, Table
@@ -65,7 +65,7 @@ def refresh_52wk(warehouse: Warehouse, changes: Footprint | None = None) -> Data
     changes = changes or Footprint.of(warehouse.candles.changed_keys(reflected))
     affected = _affected_rows(warehouse.candles, reflected, changes)
     stored = warehouse.candles_52wk.read(within=changes.widened(days_after=YEAR_DAYS))
-    outcomes = checkpoint(classify(affected, stored, CANDLE_KEY, _COMPARED).drop("stored"))
+    outcomes = materialize(classify(affected, stored, CANDLE_KEY, _COMPARED).drop("stored"))
     counts = outcomes.groupBy("symbol").agg(
         F.lit(current).alias("candles_version"),
         F.count("*").alias("rows_affected"),

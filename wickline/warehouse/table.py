@@ -199,7 +199,8 @@ class Table:
             files.write_text(self.spark, f"{self.path}/{name}/{_MARKER}", self.spec.schema.json())
         else:
             partitions = ["is_new"] if kind == _CHANGES else ["period"] if self.spec.by_period else []
-            writer = self._laid_out(rows, version, partitions).write.partitionBy(*partitions)
+            laid_out = self._laid_out(rows, version, partitions)
+            writer = laid_out.write.partitionBy(*partitions).option("compression", "zstd")
             with default_settings(rows.sparkSession, _WRITE_SETTINGS):
                 writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
         self._on_commit()
