@@ -9,7 +9,7 @@ from tests.rows import START, records
 from wickline import files, schemas
 from wickline.analytics import ranges
 from wickline.operators import footprint, sparse
-from wickline.plans import refresh
+from wickline.plans import refresh, repairs
 from wickline.plans.mending import drift
 from wickline.warehouse.layout import CANDLES, Warehouse
 from wickline.warehouse.reports import CALCULATED_52WK
@@ -164,3 +164,7 @@ def test_a_refresh_keeps_its_recomputed_rows_compressed(spark, warehouse, candle
     revise(warehouse, candles, "id % 101 = 0", 5_000)
     outcomes = refresh.refresh_52wk(warehouse)
     assert 0 < sum(files.size_in_bytes(spark, path) for path in outcomes.inputFiles()) < 50 * outcomes.count()
+
+
+def test_repairs_are_planned_in_small_tasks(candles):
+    assert_small_tasks(repairs.plan_repairs(candles))

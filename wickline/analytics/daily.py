@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import DAY_MICROS, DAY_SECONDS, YEAR_DAYS, utc_date
 from wickline.functions.values import as_double
+from wickline.operators.partitions import spread
 from wickline.operators.windows import Folds, trailing
 
 _PARTS_PER_SUM = 10
@@ -24,7 +25,7 @@ def per_day(candles: DataFrame, *merges: Column) -> DataFrame:
 
     A symbol has at most one candle a day that starts at midnight, and most candles are such. These are
     shuffled just once, by symbol. The others are merged per day first, so that a busy symbol has shrunk
-    to two rows a day before it meets in one task.
+    to two rows a day before it meets in one task. The candles are counted first, to size the tasks.
     """
 
     def merged(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def per_day(candles: DataFrame, *merges: Column) -> DataFrame:
 
     dated, at_midnight = candles.withColumn("day", utc_date("ts")), F.unix_micros("ts") % DAY_MICROS == 0
     intraday = merged(dated.where(~at_midnight))
-    return merged(dated.where(at_midnight).select(*intraday.columns).union(intraday).repartition("symbol")).drop("ts")
+    both = dated.where(at_midnight).select(*intraday.columns).union(intraday)
+    return merged(spread(both, candles.count(), "symbol")).drop("ts")
 
 
 def by_day() -> WindowSpec:

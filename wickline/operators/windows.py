@@ -147,6 +147,7 @@ def running(
     other_slices = {name: _growing(["symbol"], [directions[name]("_slice")], include_current=False) for name in folds}
     sliced = rows.withColumn("_slice", time_slice(order[0]) if slice_by is None else slice_by)
     sliced, values = _with_carries(sliced, folds, other_slices)
+    sliced = spread(sliced, rows.count(), "symbol", "_slice")
 
     results = {}
     for name, fold in folds.items():
