@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import START, records
 from wickline import files, schemas
-from wickline.analytics import backtest, ranges
+from wickline.analytics import backtest, indicators, ranges
 from wickline.operators import footprint, sparse
 from wickline.plans import refresh, repairs
 from wickline.plans.mending import drift
@@ -172,3 +172,7 @@ def test_repairs_are_planned_in_small_tasks(candles):
 
 def test_a_backtest_runs_in_small_tasks(candles):
     assert_small_tasks(backtest.breakout_trades(candles, stop=0.8))
+
+
+def test_volatility_is_computed_in_small_tasks(candles):
+    assert_small_tasks(indicators.volatility(candles))
