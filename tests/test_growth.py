@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import START, records
 from wickline import files, schemas
-from wickline.analytics import backtest, indicators, ranges
+from wickline.analytics import backtest, indicators, market, ranges
 from wickline.operators import footprint, sparse
 from wickline.plans import refresh, repairs
 from wickline.plans.mending import drift
@@ -176,3 +176,7 @@ def test_a_backtest_runs_in_small_tasks(candles):
 
 def test_volatility_is_computed_in_small_tasks(candles):
     assert_small_tasks(indicators.volatility(candles))
+
+
+def test_market_breadth_is_computed_in_small_tasks(candles):
+    assert_small_tasks(market.breadth(candles))
