@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import START, records
 from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
-from wickline.operators import footprint, sparse
+from wickline.operators import footprint, sparse, windows
 from wickline.plans import refresh, repairs
 from wickline.plans.mending import drift
 from wickline.warehouse.layout import CANDLES, Warehouse
@@ -180,3 +180,15 @@ def test_volatility_is_computed_in_small_tasks(candles):
 
 def test_market_breadth_is_computed_in_small_tasks(candles):
     assert_small_tasks(market.breadth(candles))
+
+
+def test_the_age_of_extremes_is_found_in_small_tasks(candles):
+    assert_small_tasks(ranges.age_of_extremes(candles))
+
+
+def test_busy_and_quiet_symbols_get_the_same_windows_on_their_own_paths(candles):
+    mixed = candles.where("symbol = '7' OR id % 31 = 0").withColumn("symbol", F.nullif("symbol", F.lit("3")))
+    folds = {days: {f"top_{days}": windows.highest(F.struct("high", "id"))} for days in (28, 91)}
+    columns = ("id", "top_28.id AS top_28", "top_91.id AS top_91")
+    wide, plain = (fold(mixed, folds).selectExpr(*columns) for fold in (windows.wide_trailing, windows.trailing))
+    assert records(wide) == records(plain)

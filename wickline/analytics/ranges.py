@@ -14,7 +14,7 @@ from wickline.functions.values import as_double, positive
 from wickline.operators.joins import lookup
 from wickline.operators.ranking import with_place
 from wickline.operators.sliding_median import trailing_median
-from wickline.operators.windows import Fold, highest, lowest, previous, running, tally, total, trailing
+from wickline.operators.windows import Fold, highest, lowest, previous, running, tally, total, trailing, wide_trailing
 from wickline.schemas import CANDLE_KEY
 from wickline.scratch import checkpoint
 
@@ -111,7 +111,7 @@ def age_of_extremes(candles: DataFrame) -> DataFrame:
         "bottom": lowest(F.when(F.col("low").isNotNull(), F.struct("low", (-micros).alias("at")))),
     }
     high_ts, low_ts = F.timestamp_micros("top.at"), F.timestamp_micros(-F.col("bottom.at"))
-    return trailing(candles, {YEAR_DAYS: folds}).select(
+    return wide_trailing(candles, {YEAR_DAYS: folds}).select(
         *CANDLE_KEY,
         F.col("top.high").alias("high_52wk"),
         high_ts.alias("high_ts"),

@@ -7,20 +7,25 @@ that size holds millions of rows several times over. Here the tasks are sized by
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wickline.session import byte_setting
 
 _SORTED_ROW_BYTES = 128
 
 
+def task_rows(spark: SparkSession) -> float:
+    """How many sorted rows fill the session's advisory partition size."""
+    return byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") / _SORTED_ROW_BYTES
+
+
 def task_count(spark: SparkSession, row_count: int) -> int | None:
-    """How many tasks sort so many rows in pieces of the session's advisory partition size; None if one would do."""
-    needed = row_count * _SORTED_ROW_BYTES / byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    """How many tasks it takes to sort so many rows; None if one would do."""
+    needed = row_count / task_rows(spark)
     return max(math.ceil(needed), spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
-def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
     """Partition about `row_count` rows by their `keys`. A few rows are left to Spark's own sizing."""
     tasks = task_count(rows.sparkSession, row_count)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)

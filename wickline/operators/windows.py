@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from wickline.functions.calendar import DAY_MICROS, SLICE_DAYS, YEAR_DAYS, time_slice
 from wickline.functions.values import first_known, last_known
-from wickline.operators.partitions import spread
+from wickline.operators.partitions import spread, task_rows
 
 # A symbol's slices are dealt into this many lanes in turn, so that slices 52 weeks apart share one.
 _LANES = YEAR_DAYS // SLICE_DAYS
 _LANED_SLICE = ["symbol", "_lane", "_slice"]
 
+# A symbol is busy if it fills more than this share of a task, or more than an average shuffle partition.
+_BUSY_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -86,6 +89,7 @@ def trailing(
     slice_days: int = SLICE_DAYS,
     row_count: int | None = None,
     by_symbol: bool = False,
+    lanes: bool = True,
 ) -> DataFrame:
     """Add folds over the rows of the same `symbol` from `ts` minus a number of days up to `ts`.
 
@@ -100,6 +104,7 @@ def trailing(
     them. Slices that are neither the head nor the tail of a kept window are then shuffled only as summaries.
 
     A rough `row_count` saves counting the rows. Rows that are already partitioned `by_symbol` stay where they are.
+    Without `lanes`, rows are copied before they are shuffled, and no two slices have to share a task.
     """
     slice_days = math.gcd(slice_days, *windows)
     folds = {name: fold for named in windows.values() for name, fold in named.items()}
@@ -122,11 +127,30 @@ def trailing(
             return laned
         return spread(laned, (rows.count() if row_count is None else row_count) * len(windows), *keys)
 
-    parts = _with_heads_and_tails(sliced, heads, folds, reaches, slice_days, shuffle).where(kept)
+    parts = _with_heads_and_tails(sliced, heads, folds, reaches, slice_days, shuffle, lanes).where(kept)
     results = (fold.combine(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, fold in folds.items())
     return parts.select(*rows.columns, *results)
 
 
+def wide_trailing(rows: DataFrame, windows: Mapping[int, Folds]) -> DataFrame:
+    """`trailing` for many or compound folds, which would outgrow a task in an input split or a busy symbol's lane.
+
+    Most symbols are shuffled once, whole, before anything is sorted or copied. The busy ones are dealt out slice
+    by slice. Their names are collected; there are at most four for each task, or one for each partition.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
+    most = min(_BUSY_SHARE * task_rows(spark), row_count / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    busy = dict(rows.groupBy("symbol").count().where(F.col("count") > most).collect())
+    is_busy = F.coalesce(F.col("symbol").isin(list(busy)), F.lit(False))
+    whole = spread(rows.where(~is_busy), row_count * len(windows), "symbol")
+    folded = trailing(whole, windows, by_symbol=True, lanes=False)
+    if not busy:
+        return folded
+    with_echoes = 2 * sum(busy.values())
+    pieces = spread(rows.where(is_busy), with_echoes, "symbol", time_slice("ts"))
+    return folded.union(trailing(pieces, windows, row_count=with_echoes, lanes=False))
+
+
 def running(
     rows: DataFrame,
     *,
@@ -192,6 +216,7 @@ def _with_heads_and_tails(
     reaches: Mapping[str, int],
     slice_days: int,
     shuffle: Callable[..., DataFrame],
+    lanes: bool,
 ) -> DataFrame:
     """Add the `heads`, and as `_tail_<name>` each fold over the window's part of the slice `reach` slices back.
 
@@ -210,7 +235,7 @@ def _with_heads_and_tails(
         }
         return echoed.withColumns(tails).where(step == 0) if steps else echoed
 
-    staying = {reach for reach in reaches.values() if reach % _LANES == 0}
+    staying = {reach for reach in reaches.values() if lanes and reach % _LANES == 0}
     crossing = set(reaches.values()) - staying
     laned = _with_echoes(sliced, crossing).withColumn("_lane", F.pmod("_slice", F.lit(_LANES)))
     shuffled = shuffle(laned, "symbol", "_lane") if staying else shuffle(laned, *_LANED_SLICE)
