@@ -192,3 +192,8 @@ def test_busy_and_quiet_symbols_get_the_same_windows_on_their_own_paths(candles)
     columns = ("id", "top_28.id AS top_28", "top_91.id AS top_91")
     wide, plain = (fold(mixed, folds).selectExpr(*columns) for fold in (windows.wide_trailing, windows.trailing))
     assert records(wide) == records(plain)
+
+
+@pytest.mark.parametrize("weeks", [(4, 13, 26), (4, 8)])
+def test_trailing_ranges_are_computed_in_small_tasks(candles, weeks):
+    assert_small_tasks(ranges.trailing_ranges(candles, weeks))

@@ -49,7 +49,7 @@ def with_52wk_statistics(
 
 def trailing_ranges(candles: DataFrame, weeks: Sequence[int] = (4, 13, 26)) -> DataFrame:
     """The trailing high, low and mean volume of every candle, for several widths in one pass."""
-    folded = trailing(candles, {7 * width: _range_folds(f"{width}wk") for width in weeks})
+    folded = wide_trailing(candles, {7 * width: _range_folds(f"{width}wk") for width in weeks})
     return folded.select(*CANDLE_KEY, *(column for width in weeks for column in _range_columns(f"{width}wk")))
 
 
