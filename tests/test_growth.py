@@ -197,3 +197,9 @@ def test_busy_and_quiet_symbols_get_the_same_windows_on_their_own_paths(candles)
 @pytest.mark.parametrize("weeks", [(4, 13, 26), (4, 8)])
 def test_trailing_ranges_are_computed_in_small_tasks(candles, weeks):
     assert_small_tasks(ranges.trailing_ranges(candles, weeks))
+
+
+def test_top_movers_are_found_in_small_tasks(spark, candles):
+    stocks = spark.range(SYMBOLS).selectExpr("string(id) AS symbol", "'' AS description")
+    two_days = candles.selectExpr("string(id DIV 2) AS symbol", "timestamp_seconds(id % 2 * 86400) AS ts", "close")
+    assert_small_tasks(market.top_movers(two_days, stocks))
