@@ -9,8 +9,10 @@ from tests.rows import START, records
 from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
 from wickline.operators import footprint, sparse, windows
+from wickline.operators.footprint import Footprint
 from wickline.plans import refresh, repairs
 from wickline.plans.mending import drift
+from wickline.session import byte_setting
 from wickline.warehouse.layout import CANDLES, Warehouse
 from wickline.warehouse.reports import CALCULATED_52WK
 
@@ -203,3 +205,22 @@ def test_top_movers_are_found_in_small_tasks(spark, candles):
     stocks = spark.range(SYMBOLS).selectExpr("string(id) AS symbol", "'' AS description")
     two_days = candles.selectExpr("string(id DIV 2) AS symbol", "timestamp_seconds(id % 2 * 86400) AS ts", "close")
     assert_small_tasks(market.top_movers(two_days, stocks))
+
+
+def test_one_symbols_whole_history_in_a_batch_does_not_bring_in_the_others(warehouse, candles):
+    revise(warehouse, candles, "id % 101 = 0", 5_000)
+    stored = warehouse.candles.read(within=Footprint.of(candles.where("symbol = '7'")))
+    assert shuffled_rows(stored) < ROWS / 10 and stored.count() == DAYS
+
+
+def test_a_write_reads_its_input_in_pieces_that_a_task_can_sort(spark, warehouse, candles, monkeypatch):
+    writer, limits = type(candles.write), []
+    parquet = writer.parquet
+
+    def watched(*arguments):
+        limits.append(byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+        parquet(*arguments)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    warehouse.candles.replace(candles)
+    assert limits == [32 * 2**20]

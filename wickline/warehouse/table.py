@@ -42,8 +42,12 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_CHANGES})-([\w-]*)")
 _MARKER, _INSERTED, _REPLACED = "_SUCCESS", "is_new=true", "is_new=false"
 
-# Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default INT96 timestamps carry no statistics, so a time filter could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task sorts what it reads, and candles take about ten times as much room in a sort as in a file.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 
 @dataclass(frozen=True)
