@@ -10,7 +10,7 @@ from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
 from wickline.operators import footprint, sparse, windows
 from wickline.operators.footprint import Footprint
-from wickline.plans import refresh, repairs
+from wickline.plans import lookups, refresh, repairs
 from wickline.plans.mending import drift
 from wickline.session import byte_setting
 from wickline.warehouse.layout import CANDLES, Warehouse
@@ -224,3 +224,10 @@ def test_a_write_reads_its_input_in_pieces_that_a_task_can_sort(spark, warehouse
     monkeypatch.setattr(writer, "parquet", watched)
     warehouse.candles.replace(candles)
     assert limits == [32 * 2**20]
+
+
+def test_a_lookup_shuffles_only_the_requested_symbols(spark, warehouse, given_to):
+    requests = spark.sql("SELECT '7' AS symbol, 0L AS from_epoch, 4000000000L AS to_epoch")
+    written = given_to(lookups, "materialize")
+    assert lookups.candles_in_ranges(warehouse.candles, requests).count() == DAYS
+    assert shuffled_rows(written[-1]) < ROWS / 10

@@ -18,7 +18,7 @@ def candles_in_ranges(candles: Table, requests: DataFrame) -> DataFrame:
     """Each distinct (symbol, from_epoch, to_epoch) with every candle between its bounds, or once with nulls.
 
     Both bounds are included, in either order. A request is cut into the time slices that it covers and the table
-    has, which makes this a join on equal keys, and only those slices are read.
+    has, which makes this a join on equal keys, and only those slices of its symbol are shuffled.
     """
     requests = materialize(requests.select(*_REQUEST).distinct())
     first, last = F.least("from_epoch", "to_epoch"), F.greatest("from_epoch", "to_epoch")
@@ -27,7 +27,7 @@ def candles_in_ranges(candles: Table, requests: DataFrame) -> DataFrame:
     pieces = requests.withColumn("slice", F.explode(covered))
 
     start = F.greatest(F.col("slice").cast("long") * _SLICE_SECONDS, F.lit(-LAST_EPOCH_SECOND))
-    stored = candles.read(within=Footprint.of(pieces.withColumn("ts", F.timestamp_seconds(start))).in_any_symbol())
+    stored = candles.read(within=Footprint.of(pieces.withColumn("ts", F.timestamp_seconds(start))))
     pairs = lookup(stored.withColumn("slice", time_slice("ts")), pieces, ["symbol", "slice"])
     inside = F.unix_seconds("ts").between(first, last)
     matches = materialize(pairs.where(inside).select(*_REQUEST, "ts", *CANDLE_VALUES, "modified"))
