@@ -5,12 +5,12 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import START, records
+from tests.rows import START, arrays, day, listing, records, response, write_folder
 from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
 from wickline.operators import footprint, sparse, windows
 from wickline.operators.footprint import Footprint
-from wickline.plans import lookups, refresh, repairs
+from wickline.plans import lookups, queries, refresh, repairs
 from wickline.plans.mending import drift
 from wickline.session import byte_setting
 from wickline.warehouse.layout import CANDLES, Warehouse
@@ -231,3 +231,11 @@ def test_a_lookup_shuffles_only_the_requested_symbols(spark, warehouse, given_to
     written = given_to(lookups, "materialize")
     assert lookups.candles_in_ranges(warehouse.candles, requests).count() == DAYS
     assert shuffled_rows(written[-1]) < ROWS / 10
+
+
+def test_a_backfill_reports_its_range_without_shuffling_the_kept_candles(spark, warehouse, tmp_path):
+    responses = [response(1, 2, "7", arrays((day(3), 0.5), (day(3, seconds=1), 0.5)))]
+    data_dir = write_folder(tmp_path / "input", raw_listings=[listing(1, 2, "7")], raw_candles=responses)
+    result = queries.backfill_date_range(spark, data_dir, folder=warehouse.root)
+    assert shuffled_rows(result) < ROWS / 30
+    assert records(result.groupBy("action").count()) == [("insert", 1), ("keep", 364 * SYMBOLS - 1), ("update", 1)]
