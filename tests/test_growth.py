@@ -5,7 +5,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import START, arrays, day, listing, records, response, write_folder
+from tests.rows import START, arrays, day, listing, records, response, stock, update, write_folder
 from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
 from wickline.operators import footprint, sparse, windows
@@ -239,3 +239,11 @@ def test_a_backfill_reports_its_range_without_shuffling_the_kept_candles(spark,
     result = queries.backfill_date_range(spark, data_dir, folder=warehouse.root)
     assert shuffled_rows(result) < ROWS / 30
     assert records(result.groupBy("action").count()) == [("insert", 1), ("keep", 364 * SYMBOLS - 1), ("update", 1)]
+
+
+def test_a_merge_reports_the_table_without_shuffling_the_kept_candles(spark, warehouse, tmp_path):
+    updates = [update(1, 2, "7", day(3), 0.5), update(2, 2, "7", day(DAYS), 0.5)]
+    data_dir = write_folder(tmp_path / "input", stage_stocks=[stock("7")], candle_updates=updates)
+    result = queries.merge_candle_updates(spark, data_dir, folder=warehouse.root)
+    assert shuffled_rows(result) < ROWS / 30
+    assert records(result.groupBy("action").count()) == [("insert", 1), ("keep", ROWS - 1), ("update", 1)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.calendar import instant
+from wickline.operators.sparse import sparse_join
 from wickline.plans import exports, history, lookups, maintenance, mending, repairs, requests, updates
 from wickline.plans.landing import Feeds, land, read_landed, screen_readable
 from wickline.plans.load import LoadOptions, backfill, load, scheduled_load
@@ -209,7 +210,7 @@ def merge_candle_updates(
     inputs = Inputs(spark, data_dir)
     warehouse = _seeded(inputs, folder, schemas.STOCKS, schemas.CANDLES)
     actions = updates.merge_updates(warehouse, inputs.candle_updates, now).select(*CANDLE_KEY, "action")
-    return warehouse.candles.read().join(actions, list(CANDLE_KEY), "left").fillna({"action": "keep"})
+    return sparse_join(warehouse.candles.read(), actions, CANDLE_KEY).fillna({"action": "keep"})
 
 
 def staging_counts_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
