@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import START, arrays, day, listing, records, response, stock, update, write_folder
 from wickline import files, schemas
 from wickline.analytics import backtest, indicators, market, ranges
+from wickline.audits import histories
 from wickline.operators import footprint, sparse, windows
 from wickline.operators.footprint import Footprint
 from wickline.plans import lookups, queries, refresh, repairs
@@ -247,3 +248,7 @@ def test_a_merge_reports_the_table_without_shuffling_the_kept_candles(spark, war
     result = queries.merge_candle_updates(spark, data_dir, folder=warehouse.root)
     assert shuffled_rows(result) < ROWS / 30
     assert records(result.groupBy("action").count()) == [("insert", 1), ("keep", ROWS - 1), ("update", 1)]
+
+
+def test_frozen_spells_are_found_in_small_tasks(candles):
+    assert_small_tasks(histories.frozen_spells(candles))

@@ -7,6 +7,7 @@ from wickline.analytics.daily import by_day, market_calendar, per_day
 from wickline.functions.calendar import add_days, time_slice
 from wickline.functions.values import as_double
 from wickline.operators.joins import lookup
+from wickline.operators.partitions import spread
 from wickline.operators.windows import with_neighbours
 from wickline.plans.requests import high_water_marks
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
@@ -94,7 +95,7 @@ def frozen_spells(candles: DataFrame, min_candles: int = 5) -> DataFrame:
     close = F.col("close")
     in_slice = Window.partitionBy("symbol", "slice").orderBy("ts")
     sliced = candles.where(close.isNotNull()).withColumn("slice", time_slice("ts"))
-    marked = sliced.withColumns(
+    marked = spread(sliced, candles.count(), "symbol", "slice").withColumns(
         {"moved": close != F.lag(close).over(in_slice), "ends_slice": F.lead(close).over(in_slice).isNull()}
     )
     pieces = (
