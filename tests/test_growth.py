@@ -252,3 +252,7 @@ def test_a_merge_reports_the_table_without_shuffling_the_kept_candles(spark, war
 
 def test_frozen_spells_are_found_in_small_tasks(candles):
     assert_small_tasks(histories.frozen_spells(candles))
+
+
+def test_new_extremes_are_found_in_small_tasks(candles):
+    assert_small_tasks(ranges.new_extremes(candles))
