@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import START, arrays, day, listing, records, response, stock, update, write_folder
 from wickline import files, schemas
-from wickline.analytics import backtest, indicators, market, ranges
+from wickline.analytics import backtest, bars, indicators, market, ranges
 from wickline.audits import histories
 from wickline.operators import footprint, sparse, windows
 from wickline.operators.footprint import Footprint
@@ -256,3 +256,7 @@ def test_frozen_spells_are_found_in_small_tasks(candles):
 
 def test_new_extremes_are_found_in_small_tasks(candles):
     assert_small_tasks(ranges.new_extremes(candles))
+
+
+def test_daily_closes_are_filled_in_small_tasks(candles):
+    assert_small_tasks(bars.filled_closes(candles))
