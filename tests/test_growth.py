@@ -20,6 +20,7 @@ from wickline.warehouse.reports import CALCULATED_52WK
 SYMBOLS, DAYS = 20, 1_500
 ROWS = SYMBOLS * DAYS
 TASK_ROWS = 4_096
+FORTNIGHT_BARS = 14 * 360
 
 
 class Shuffle(NamedTuple):
@@ -258,5 +259,56 @@ def test_new_extremes_are_found_in_small_tasks(candles):
     assert_small_tasks(ranges.new_extremes(candles))
 
 
+@pytest.fixture
+def around_the_clock(candles):
+    """Three ordinary symbols, and one whose price rises every four minutes in two bursts that start 52 weeks apart."""
+    seconds = f"id * 240 + if(id < {FORTNIGHT_BARS}, 0, 350 * 86400)"
+    rising = {name: F.expr("float(1 + id)") for name in ("high", "low")}
+    ts = F.expr(f"timestamp_seconds({int(START.timestamp())} + {seconds})")
+    busy = candles.withColumns({"symbol": F.lit("BUSY"), "ts": ts, **rising})
+    return busy.union(candles.where("symbol IN ('1', '2', '3')"))
+
+
+@pytest.mark.parametrize(
+    ("report", "busy_rows"),
+    [(ranges.new_extremes, ROWS - FORTNIGHT_BARS), (ranges.with_52wk_statistics, ROWS), (ranges.age_of_extremes, ROWS)],
+)
+def test_a_symbol_larger_than_a_task_overfills_none(settings, around_the_clock, report, busy_rows):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = report(around_the_clock).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert (found["symbol"] == "BUSY").sum() == busy_rows
+    assert found["task"].value_counts().max() < 1.5 * TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    ("widths", "include_current", "between"),
+    [((364,), False, None), ((364,), True, (day(366, 240), day(380, 7))), ((28, 91), True, None)],
+)
+def test_a_symbol_larger_than_a_task_keeps_its_windows(settings, around_the_clock, widths, include_current, between):
+    rows = around_the_clock.withColumn("symbol", F.nullif("symbol", F.lit("3"))).select("id", "symbol", "ts", "close")
+    made = {"low": windows.lowest(F.col("id")), "sum": windows.total(F.col("close"))}
+    folds = {days: {f"{name}_{days}": fold for name, fold in made.items()} for days in widths}
+    options = {"include_current": include_current, "between": between and tuple(map(F.lit, between))}
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        expected = records(windows.trailing(rows, folds, **options).fillna(-1).fillna(""))
+    assert expected and records(windows.trailing(rows, folds, **options).fillna(-1).fillna("")) == expected
+
+
+def test_a_window_of_one_slice_never_aggregates_partial_results(around_the_clock):
+    counted = windows.Fold(F.col("close"), F.count, lambda head, tail: head + tail)
+    folded = windows.trailing(around_the_clock, {14: {"candles": counted}})
+    assert folded.agg(F.max("candles")).first()[0] == FORTNIGHT_BARS + 1
+
+
+def test_the_52wk_table_stays_exact_for_a_symbol_larger_than_a_task(spark, tmp_path, settings, around_the_clock):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.candles.create(around_the_clock)
+    refresh.refresh_52wk(warehouse)
+    revise(warehouse, around_the_clock, "id IN (4001, 29001)", 50_000)
+    refresh.refresh_52wk(warehouse)
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        assert drift(warehouse.candles.read(), warehouse.candles_52wk.read()).isEmpty()
+
+
 def test_daily_closes_are_filled_in_small_tasks(candles):
     assert_small_tasks(bars.filled_closes(candles))

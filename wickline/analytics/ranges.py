@@ -36,14 +36,18 @@ def _range_columns(suffix: str) -> list[Column | str]:
 
 
 def with_52wk_statistics(
-    candles: DataFrame, between: tuple[Column, Column] | None = None, row_count: int | None = None, **more: Fold
+    candles: DataFrame,
+    between: tuple[Column, Column] | None = None,
+    row_count: int | None = None,
+    skewed_like: DataFrame | None = None,
+    **more: Fold,
 ) -> DataFrame:
     """Add `high_52wk`, `low_52wk`, `volume_52wk_avg`, `timestamp_52wk_count` and any `more` folds.
 
-    Nulls are skipped, but the count takes in every candle of the window. See `trailing` for `between` and `row_count`.
+    Nulls are skipped, but the count takes in every candle of the window. See `trailing` for the other arguments.
     """
     folds = {**_range_folds("52wk"), "timestamp_52wk_count": tally(F.lit(True)), **more}
-    folded = trailing(candles, {YEAR_DAYS: folds}, between=between, row_count=row_count)
+    folded = trailing(candles, {YEAR_DAYS: folds}, between=between, row_count=row_count, skewed_like=skewed_like)
     return folded.select(*candles.columns, *_range_columns("52wk"), "timestamp_52wk_count", *more)
 
 

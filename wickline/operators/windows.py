@@ -88,6 +88,7 @@ def trailing(
     between: tuple[Column, Column] | None = None,
     slice_days: int = SLICE_DAYS,
     row_count: int | None = None,
+    skewed_like: DataFrame | None = None,
     by_symbol: bool = False,
     lanes: bool = True,
 ) -> DataFrame:
@@ -103,10 +104,40 @@ def trailing(
     `between` names a first and a last time, each constant within a symbol, and keeps only the rows between
     them. Slices that are neither the head nor the tail of a kept window are then shuffled only as summaries.
 
-    A rough `row_count` saves counting the rows. Rows that are already partitioned `by_symbol` stay where they are.
-    Without `lanes`, rows are copied before they are shuffled, and no two slices have to share a task.
+    A symbol with more rows than a task holds would outgrow its lanes, so it is dealt out slice by slice. If all
+    windows are longer than a slice, its slices are single days, which hold at most 86,400 candles. The names of
+    such symbols are collected; there is at most one for each task.
+
+    A rough `row_count` saves counting the rows, and `skewed_like` names cheaper rows with the same large symbols.
+    Rows that are already partitioned `by_symbol` stay where they are. Without `lanes`, rows are copied before
+    they are shuffled, and no two slices have to share a task.
     """
     slice_days = math.gcd(slice_days, *windows)
+    folded = partial(_fold_slices, windows=windows, include_current=include_current, between=between)
+    if by_symbol:
+        return folded(rows, None, slice_days, lanes=lanes)
+
+    row_count, most = rows.count() if row_count is None else row_count, task_rows(rows.sparkSession)
+    large = _symbols_above(rows if skewed_like is None else skewed_like, most) if row_count > most else {}
+    if not large:
+        return folded(rows, row_count, slice_days, lanes=lanes)
+    is_large, large_rows = _is_among(large), sum(large.values())
+    ordinary = folded(rows.where(~is_large), row_count - large_rows, slice_days, lanes=lanes)
+    with_echoes, shortest = 2 * large_rows, 1 if min(windows) > slice_days else slice_days
+    return ordinary.union(folded(rows.where(is_large), with_echoes, shortest, lanes=False))
+
+
+def _fold_slices(
+    rows: DataFrame,
+    row_count: int | None,
+    slice_days: int,
+    *,
+    windows: Mapping[int, Folds],
+    include_current: bool,
+    between: tuple[Column, Column] | None,
+    lanes: bool,
+) -> DataFrame:
+    """`trailing` with one length of slice, in tasks sized for `row_count` rows. Without it, rows are not dealt anew."""
     folds = {name: fold for named in windows.values() for name, fold in named.items()}
     reaches = {name: days // slice_days for days, named in windows.items() for name in named}
     slices = Window.partitionBy("symbol").orderBy("_slice")
@@ -123,9 +154,7 @@ def trailing(
     heads = {f"_head_{name}": fold.aggregate(values[name]).over(so_far) for name, fold in folds.items()}
 
     def shuffle(laned: DataFrame, *keys: str) -> DataFrame:
-        if by_symbol:
-            return laned
-        return spread(laned, (rows.count() if row_count is None else row_count) * len(windows), *keys)
+        return laned if row_count is None else spread(laned, row_count * len(windows), *keys)
 
     parts = _with_heads_and_tails(sliced, heads, folds, reaches, slice_days, shuffle, lanes).where(kept)
     results = (fold.combine(F.col(f"_head_{name}"), F.col(f"_tail_{name}")).alias(name) for name, fold in folds.items())
@@ -140,15 +169,15 @@ def wide_trailing(rows: DataFrame, windows: Mapping[int, Folds]) -> DataFrame:
     """
     spark, row_count = rows.sparkSession, rows.count()
     most = min(_BUSY_SHARE * task_rows(spark), row_count / int(spark.conf.get("spark.sql.shuffle.partitions")))
-    busy = dict(rows.groupBy("symbol").count().where(F.col("count") > most).collect())
-    is_busy = F.coalesce(F.col("symbol").isin(list(busy)), F.lit(False))
+    busy = _symbols_above(rows, most)
+    is_busy = _is_among(busy)
     whole = spread(rows.where(~is_busy), row_count * len(windows), "symbol")
     folded = trailing(whole, windows, by_symbol=True, lanes=False)
     if not busy:
         return folded
-    with_echoes = 2 * sum(busy.values())
-    pieces = spread(rows.where(is_busy), with_echoes, "symbol", time_slice("ts"))
-    return folded.union(trailing(pieces, windows, row_count=with_echoes, lanes=False))
+    busy_rows, with_echoes = rows.where(is_busy), 2 * sum(busy.values())
+    pieces = spread(busy_rows, with_echoes, "symbol", time_slice("ts"))
+    return folded.union(trailing(pieces, windows, row_count=with_echoes, skewed_like=busy_rows, lanes=False))
 
 
 def running(
@@ -187,6 +216,15 @@ def with_neighbours(rows: DataFrame, **values: Column) -> DataFrame:
     return running(rows, before=before, after=after, include_current=False)
 
 
+def _symbols_above(rows: DataFrame, most: float) -> dict[str, int]:
+    """The number of rows of each symbol that has more than `most`."""
+    return dict(rows.groupBy("symbol").count().where(F.col("count") > most).dropna().collect())
+
+
+def _is_among(symbols: Iterable[str]) -> Column:
+    return F.isnotnull("symbol") & F.col("symbol").isin(list(symbols))
+
+
 def _growing(partition: Sequence[str], order: Iterable[Column], include_current: bool) -> WindowSpec:
     last = Window.currentRow if include_current else -1
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

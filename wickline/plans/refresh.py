@@ -57,7 +57,8 @@ def refresh_52wk(warehouse: Warehouse, changes: Footprint | None = None) -> Data
     reflected, current = reflected_version(warehouse.candles_52wk), warehouse.candles.version()
     label = reflecting(warehouse)
     if reflected is None:
-        filled = with_52wk_statistics(warehouse.candles.read(), row_count=warehouse.candles.stored_rows())
+        table = warehouse.candles
+        filled = with_52wk_statistics(table.read(), row_count=table.stored_rows(), skewed_like=table.stored_keys())
         warehouse.candles_52wk.replace(filled, label)
     if reflected in (None, current):
         return None
@@ -91,7 +92,9 @@ def _affected_rows(candles: Table, after_version: int, changes: Footprint) -> Da
     history = around.near(candles.read_for_refresh(after_version, around.in_any_symbol()))
     reached = F.col("span_start"), F.least(add_days("span_end", YEAR_DAYS), slice_start(candles.last_slice() + 1))
     changed_by = highest(F.when(F.col(CHANGED_IN) > after_version, F.coalesce("job_run_id", F.lit(_NO_RUN))))
-    recomputed = with_52wk_statistics(history, reached, candles.stored_rows(around), changed_by=changed_by)
+    recomputed = with_52wk_statistics(
+        history, reached, candles.stored_rows(around), candles.stored_keys(around), changed_by=changed_by
+    )
     affected = recomputed.where(F.isnotnull("changed_by"))
     return affected.withColumn("job_run_id", F.nullif("changed_by", F.lit(_NO_RUN))).to(CANDLES_52WK.schema)
 

@@ -121,6 +121,10 @@ class Table:
         commits = self.live()
         return self._scan(commits, within).count() if commits else 0
 
+    def stored_keys(self, within: Footprint | None = None) -> DataFrame:
+        """The keys of the rows that `stored_rows` counts. Unlike `read`, this takes no join."""
+        return self._scan(self.live(), within).select(*self.spec.key)
+
     def replaced_keys_filter(self, commits: Sequence[Commit]) -> KeyFilter | None:
         """For candles, the filter that spares a read its shuffle once the replaced keys are too many to broadcast."""
         size = sum(self._bytes_in(own.replacing) for own in commits[1:] if own.replacing) if self.spec.by_period else 0
